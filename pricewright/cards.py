@@ -92,9 +92,14 @@ def creature_conditions() -> dict[str, Column]:
     }
 
 
+def type_words() -> Column:
+    """List the words of the type line."""
+    return words(F.col("type_line"))
+
+
 def vocabulary_terms() -> dict[str, Column]:
     """Name the lists of terms that vocabularies are learned from."""
-    return {"keyword": F.col("keywords"), "type": words(F.col("type_line"))}
+    return {"keyword": F.col("keywords"), "type": type_words()}
 
 
 def creatures(cards: DataFrame) -> DataFrame:

@@ -36,11 +36,16 @@ def or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
-def holds(values: Column, value: object) -> Column:
+def holds(values: Column, value: str) -> Column:
     """Tell whether a list holds a value; never null, even for a null list or null elements."""
     return F.coalesce(F.array_contains(values, value), F.lit(False))
 
 
+def holds_none(values: Column, wanted: Iterable[str]) -> Column:
+    """Tell whether a list holds none of the wanted values; never null."""
+    return ~F.arrays_overlap(values, constant_list(wanted)).eqNullSafe(True)
+
+
 def tagged_terms(kinds: Mapping[str, Column]) -> Column:
     """Merge several lists into one set of ``kind:term``, without nulls and repeats."""
 
@@ -55,6 +60,11 @@ def constant_list(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """Return a dictionary with text keys as one constant."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+
+
 def stacked(columns: Mapping[object, Column]) -> Column:
     """Generate a row of label and value for each entry, so that one scan serves them all."""
     cells = [cell for label, value in columns.items() for cell in (F.lit(label), value)]

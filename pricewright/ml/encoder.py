@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -12,8 +13,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import tagged_terms
 from pricewright.ml import families as family_types
-from pricewright.ml.families import Family, Flags, Number, fit_families
+from pricewright.ml.families import Family, Flags, fit_families
 from pricewright.session import small_table
 
 FEATURES_COLUMN = "features"
@@ -88,46 +90,33 @@ class FeatureModel(_HasFamilies, Model):
         return layout(self.families)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        blocks = {f"_block{at}": block for at, block in enumerate(self._blocks())}
-        encoded = dataset.withColumns(
-            {name: _block_input(dataset, block) for name, block in blocks.items()}
-        )
-        inputs = []
-        for name, block in blocks.items():
-            if isinstance(block[0], Flags):
-                slot_names = [str(slot.slot) for slot in layout(block)]
-                vectorizer = CountVectorizerModel.from_vocabulary(
-                    slot_names, name, f"{name}_vector", binary=True
-                )
-                encoded, name = vectorizer.transform(encoded), vectorizer.getOutputCol()
-            inputs.append(name)
-        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES_COLUMN)
-        return assembler.transform(encoded).drop(*blocks, *inputs)
-
-    def _blocks(self) -> list[list[Family]]:
-        """Put each number in a block of its own, and neighbouring flag families in a common one."""
-        blocks: list[list[Family]] = []
-        for family in self.families:
-            if blocks and isinstance(family, Flags) and isinstance(blocks[-1][0], Flags):
-                blocks[-1].append(family)
+        encoded, parts = dataset, []
+        with_slots = [family for family in self.families if family.slot_terms()]
+        for are_flags, run in groupby(with_slots, lambda family: isinstance(family, Flags)):
+            if are_flags:
+                parts.append(f"_part{len(parts)}")
+                encoded = _with_flag_vector(encoded, list(run), parts[-1])
             else:
-                blocks.append([family])
-        return blocks
+                numbers = {
+                    f"_part{at}": number.filled(dataset) for at, number in enumerate(run, len(parts))
+                }
+                parts.extend(numbers)
+                encoded = encoded.withColumns(numbers)
+        assembler = VectorAssembler(inputCols=parts, outputCol=FEATURES_COLUMN)
+        return assembler.transform(encoded).drop(*parts)
 
 
-def _block_input(df: DataFrame, block: Sequence[Family]) -> Column:
-    """Return a block's number, or the names of the slots that its flags set.
+def _with_flag_vector(df: DataFrame, families: Sequence[Flags], name: str) -> DataFrame:
+    """Encode neighbouring flag families at once, by looking up each row's tagged terms.
 
-    The work per row thus follows the few flags that it has, not the width of the vector.
+    The work per row thus follows the few terms that it holds, not the width of the vector.
     """
-    if isinstance(block[0], Number):
-        return block[0].filled(df).cast("double")
-    names, offset = [], 0
-    for family in block:
-        names.append(_slot_names(family.raised(df), offset))
-        offset += len(family.slot_terms())
-    return F.concat(*names)
-
-
-def _slot_names(raised: Column, offset: int) -> Column:
-    return F.transform(raised, lambda at: F.when(at > 0, at + (offset - 1)).cast("string"))
+    vocabulary, catch_alls = [], []
+    for family in families:
+        for term in family.slot_terms():
+            vocabulary.append(family.name if term is None else f"{family.name}:{term}")
+            if term is None:
+                catch_alls.append(F.when(family.otherwise(df), family.name))
+    tags = F.concat(tagged_terms({f.name: f.held(df) for f in families}), F.array(*catch_alls))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_tags", name, binary=True)
+    return vectorizer.transform(df.withColumn("_tags", tags)).drop("_tags")

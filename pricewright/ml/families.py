@@ -13,13 +13,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from pricewright.functions.columns import column, constant_list, field, holds, is_missing, or_empty
+from pricewright.functions.columns import (
+    column,
+    constant_list,
+    field,
+    holds,
+    holds_none,
+    is_missing,
+)
 from pricewright.functions.numbers import digits_to_int, finite_number
 from pricewright.functions.text import lower_words, words
-from pricewright.operators.frequencies import ALL, top_terms
+from pricewright.operators.frequencies import ALL, top_terms_by_kind
 
 # A family that takes all its terms fails beyond this many, as it would no longer suit a model.
-MAX_TERMS = 999
+MAX_TERMS = 10_000
 
 
 @dataclass(frozen=True)
@@ -97,15 +104,20 @@ class DigitsNumber(Number):
 
 @dataclass(frozen=True)
 class Flags(Family):
-    """Slots that are 1 or 0, of which a row usually sets few."""
+    """Slots that tell whether a row holds a term. A row usually sets few of them."""
 
-    def raised(self, df: DataFrame) -> Column:
-        """List the row's set slots, counted from 1; any 0 or null in the list means nothing."""
+    def held(self, df: DataFrame) -> Column:
+        """List the row's terms. Nulls and terms that have no slot set nothing."""
+        return column(self.column)
+
+    def otherwise(self, df: DataFrame) -> Column:
+        """Tell whether the row sets the slot without a term, in a family that has one."""
         raise NotImplementedError
 
     def columns(self, df: DataFrame) -> dict[str, Column]:
-        raised = self.raised(df)
-        return {name: holds(raised, at) for at, name in enumerate(self.column_names(), 1)}
+        held = self.held(df)
+        flags = [self.otherwise(df) if t is None else holds(held, t) for t in self.slot_terms()]
+        return dict(zip(self.column_names(), flags))
 
     def column_names(self) -> list[str]:
         """Name a column per slot, such as ``color_w``.
@@ -131,29 +143,19 @@ class ListFlags(Flags):
     top_k: int = ALL
     min_count: int = 1
 
-    def held(self) -> Column:
-        """List the row's terms."""
-        return column(self.column)
-
     def is_fitted(self) -> bool:
         return self.terms is not None
 
     def evidence(self, df: DataFrame) -> tuple[Column, Column]:
-        return self.held(), F.lit(None)
+        return self.held(df), F.lit(None)
 
     def fitted(self, df: DataFrame, summary: Sequence[Row]) -> Self:
         terms = tuple(row.term for row in summary if row.occurrences >= self.min_count)
-        if self.top_k == ALL:
-            return replace(self, terms=_all_of_them(terms, self))
-        return replace(self, terms=terms[: self.top_k])
+        return replace(self, terms=_all_of_them(terms, self) if self.top_k == ALL else terms)
 
     def slot_terms(self) -> Sequence[str | None]:
         return self.terms
 
-    def raised(self, df: DataFrame) -> Column:
-        vocabulary = constant_list(self.terms)
-        return F.transform(or_empty(self.held()), lambda term: F.array_position(vocabulary, term))
-
 
 @dataclass(frozen=True)
 class WordFlags(ListFlags):
@@ -161,7 +163,7 @@ class WordFlags(ListFlags):
 
     ignore_case: bool = False
 
-    def held(self) -> Column:
+    def held(self, df: DataFrame) -> Column:
         return (lower_words if self.ignore_case else words)(column(self.column))
 
 
@@ -169,7 +171,7 @@ class WordFlags(ListFlags):
 class Category(ListFlags):
     """A flag per value, by descending frequency, and a last one for null and unseen values."""
 
-    def held(self) -> Column:
+    def held(self, df: DataFrame) -> Column:
         return F.array(column(self.column))
 
     def index(self) -> Column:
@@ -180,8 +182,8 @@ class Category(ListFlags):
     def slot_terms(self) -> Sequence[str | None]:
         return [*self.terms, None]
 
-    def raised(self, df: DataFrame) -> Column:
-        return F.array(self.index() + 1)
+    def otherwise(self, df: DataFrame) -> Column:
+        return holds_none(self.held(df), self.terms)
 
 
 @dataclass(frozen=True)
@@ -193,9 +195,8 @@ class NoneOfFlag(Flags):
     def is_fitted(self) -> bool:
         return True
 
-    def raised(self, df: DataFrame) -> Column:
-        holds_any = F.arrays_overlap(column(self.column), constant_list(self.values))
-        return F.array(F.when(holds_any, 0).otherwise(1))
+    def otherwise(self, df: DataFrame) -> Column:
+        return holds_none(self.held(df), self.values)
 
     def column_names(self) -> list[str]:
         return [f"is_{self.name}"]
@@ -227,10 +228,9 @@ class StatusFlags(Flags):
     def slot_terms(self) -> Sequence[str | None]:
         return self.terms
 
-    def raised(self, df: DataFrame) -> Column:
-        statuses = [field(df, self.column, term) for term in self.terms]
-        slots = [F.when(status == self.status, at) for at, status in enumerate(statuses, 1)]
-        return F.array(*slots).cast("array<int>")
+    def held(self, df: DataFrame) -> Column:
+        met = [F.when(field(df, self.column, term) == self.status, term) for term in self.terms]
+        return F.array(*met).cast("array<string>")
 
 
 def _all_of_them(terms: Sequence[str], family: Family) -> tuple[str, ...]:
@@ -282,5 +282,6 @@ def _summarize(df: DataFrame, families: Sequence[Family]) -> list[Row]:
         .groupBy("kind", "term")
         .agg(F.count("*").alias("occurrences"), F.avg("value").alias("mean"))
     )
-    most = max(MAX_TERMS + 1, *[getattr(family, "top_k", 0) for family in families])
-    return sorted(top_terms(counts, most).collect(), key=lambda row: row.rank_no)
+    sizes = {family.name: getattr(family, "top_k", ALL) for family in families}
+    limits = {name: MAX_TERMS + 1 if size == ALL else size for name, size in sizes.items()}
+    return sorted(top_terms_by_kind(counts, limits).collect(), key=lambda row: row.rank_no)

@@ -19,7 +19,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import constant_list
+from pricewright.functions.columns import constant_map
 from pricewright.ml.encoder import FEATURES_COLUMN
 from pricewright.ml.families import MAX_TERMS
 from pricewright.operators.joins import lookup_join
@@ -83,8 +83,8 @@ class GroupMeanModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         group, means, overall = json.loads(self.getOrDefault(self.meansJson))
-        lookup = F.map_from_arrays(constant_list(means), constant_list(means.values(), "double"))
-        return dataset.withColumn("prediction", F.coalesce(lookup[F.col(group)], F.lit(overall)))
+        mean = constant_map(means, "double")[F.col(group)]
+        return dataset.withColumn("prediction", F.coalesce(mean, F.lit(overall)))
 
 
 def fit_group_means(train: DataFrame, group: str, label: str) -> GroupMeanModel:

@@ -5,12 +5,11 @@ code point order, so a vocabulary never depends on how the data is partitioned.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import stacked
+from pricewright.functions.columns import constant_map, stacked
 from pricewright.functions.numbers import percent
 from pricewright.operators.joins import lookup_join
 from pricewright.operators.ordering import top_per_group, with_row_number
@@ -19,9 +18,9 @@ from pricewright.session import checkpoint, small_table
 ALL = -1
 
 
-def by_frequency(count: str = "occurrences") -> list[Column]:
+def by_frequency() -> list[Column]:
     """Return the order in which terms rank."""
-    return [F.desc(count), F.asc("term")]
+    return [F.desc("occurrences"), F.asc("term")]
 
 
 def stack_terms(df: DataFrame, kinds: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -66,9 +65,10 @@ def top_terms(counts: DataFrame, k: int = ALL) -> DataFrame:
 
 def top_terms_by_kind(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Like ``top_terms``, with a ``k`` of its own for each kind."""
-    counts = checkpoint(counts)
-    tops = [top_terms(counts.where(F.col("kind") == kind), k) for kind, k in sizes.items()]
-    return reduce(DataFrame.union, tops)
+    size = constant_map(sizes, "int")[F.col("kind")]
+    if ALL not in sizes.values():
+        return top_per_group(counts, ["kind"], by_frequency(), size)
+    return top_terms(counts).where((size == ALL) | (F.col("rank_no") <= size))
 
 
 def frequent_term_coverage(

@@ -70,7 +70,7 @@ def as_of_join(
     right_time, *tie_breakers = right_order
     payload = [name for name in right.columns if name not in by]
     timeline = left.withColumn("_time", F.col(left_time)).unionByName(
-        right.where(F.col(right_time).isNotNull()).select(
+        right.dropna(subset=[*by, right_time]).select(
             *by, F.col(right_time).alias("_time"), F.struct(*payload).alias("_right")
         ),
         allowMissingColumns=True,

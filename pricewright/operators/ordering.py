@@ -83,7 +83,7 @@ def with_previous(
 
 
 def top_per_group(
-    df: DataFrame, by: Sequence[str], order: Order, k: int, name: str = "rank_no"
+    df: DataFrame, by: Sequence[str], order: Order, k: int | Column, name: str = "rank_no"
 ) -> DataFrame:
     """Keep and number each group's first ``k`` rows. Each task passes on at most ``k`` per group."""
 
@@ -91,8 +91,9 @@ def top_per_group(
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn(name, rank).where(F.col(name) <= k)
 
-    # Spark trims groups before the shuffle by itself, but only for limits up to this setting.
-    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    # Spark trims groups before the shuffle by itself, but only for a constant up to this setting.
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if isinstance(k, Column) or k > threshold:
         df = first_rows(df.withColumn(SOURCE, F.spark_partition_id()), [*by, SOURCE]).drop(SOURCE)
     return first_rows(df, by)
 

@@ -89,7 +89,7 @@ def frequent_trait_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     traits = {
         "color": F.col("colors"),
         "keyword": F.col("keywords"),
-        "type": F.array_remove(cards.TYPE.held(), "Creature"),
+        "type": F.array_remove(cards.type_words(), "Creature"),
     }
     rows = cards.read_eligible(spark, data_dir)
     return frequent_sets(rows, tagged_terms(traits), min_rows=5, min_percent=1).select(

@@ -17,7 +17,7 @@ MIN_COUNTS = (1, 10, cards.FREQUENT_COUNT, 500)
 
 def tokenize_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every type line into its words, numbered from 1."""
-    tokens = F.posexplode(words(F.col("type_line"))).alias("place", "token")
+    tokens = F.posexplode(cards.type_words()).alias("place", "token")
     split = cards.read_cards(spark, data_dir).select("id", tokens)
     return split.select("id", (F.col("place") + 1).alias("token_no"), "token")
 
@@ -41,7 +41,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all words of the creatures' type lines, the most frequent first."""
     creatures = cards.any_creatures(cards.read_cards(spark, data_dir))
-    ranked = frequencies.top_terms(frequencies.term_counts(creatures, {"type": cards.TYPE.held()}))
+    ranked = frequencies.top_terms(frequencies.term_counts(creatures, {"type": cards.type_words()}))
     return ranked.select("rank_no", F.col("term").alias("token"), "occurrences").orderBy("rank_no")
 
 

@@ -4,12 +4,19 @@ Reading has two steps. The first finds the records and leaves each as text in th
 ``record``, beside whatever columns tell where it came from. The second gives them types.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewright.functions.json_text import is_framing, is_one_array, is_one_value, object_text
+from pricewright.functions.json_text import (
+    ARRAY_START,
+    is_framing,
+    is_one_array,
+    is_one_value,
+    object_text,
+)
 from pricewright.operators.ordering import with_row_number
+from pricewright.session import small_table
 from pricewright.sources.json_schema import discover_schema
 
 
@@ -40,7 +47,7 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     return files.select(*_file_columns(), F.col("content").cast("string").alias("body"))
 
 
-def _file_columns() -> list:
+def _file_columns() -> list[Column]:
     utc = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
     return [F.col("_metadata.file_path").alias("file_name"), utc.alias("fetched_at")]
 
@@ -62,7 +69,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _once(value):
+def _once(value: Column) -> Column:
     """Evaluate a costly expression once per row: filters are not pushed through a generator."""
     return F.explode(F.array(value))
 
@@ -92,12 +99,23 @@ def unreadable_files(bodies: DataFrame) -> DataFrame:
     body = F.col("body")
     reason = (
         F.when(body.isNull() | ~body.rlike(r"\S"), "empty")
-        .when(body.rlike(r"\A\s*\["), "broken array")
+        .when(body.rlike(ARRAY_START), "broken array")
         .otherwise("not an array")
     )
     return bodies.where(~is_one_array(body)).withColumn("reason", reason).drop("body")
 
 
+def unreadable_files_in(spark: SparkSession, path: str) -> DataFrame:
+    """List a folder's unreadable files as ``file_name, reason``, those of zero bytes included."""
+    bodies = read_bodies(spark, path)
+    # A scan passes over files without content; only Spark's own listing of the folder has them.
+    listed = small_table(spark, zip(bodies.inputFiles()), "file_name string")
+    location = F.regexp_replace("file_name", r"\A\w+:/+", "").alias("location")
+    skipped = listed.select("*", location).join(bodies.select(location), "location", "left_anti")
+    report = unreadable_files(bodies).select("file_name", "reason")
+    return report.union(skipped.select("file_name", F.lit("empty")))
+
+
 def parse_records(records: DataFrame, schema: StructType | str) -> DataFrame:
     """Replace ``record`` with a column per field. A value that does not fit its type gives null.
 

@@ -39,6 +39,12 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Run a test on the sample tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def small_groups_are_heavy(spark):
     """Let a handful of rows count as a hot key, so that the code for splitting one is run."""

@@ -4,10 +4,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pricewright.plans.encoding_sql import CARD_FEATURES, FEATURE_LAYOUT
+from pricewright.plans.selection_sql import ELIGIBLE_CARDS
 from pricewright.schemas import FORMATS, PRICE_KEYS
 
 START = datetime(2025, 3, 3)
@@ -131,6 +134,15 @@ def run_sql(data_dir, sql):
         return database.sql(sql).to_arrow_table()
 
 
+def feature_matrix(data_dir):
+    """Build the eligible cards' feature vectors and prices from SQL alone, in order of id."""
+    labels = run_sql(data_dir, f"SELECT id, price FROM ({ELIGIBLE_CARDS}) ORDER BY id").to_pandas()
+    cells = run_sql(data_dir, CARD_FEATURES).to_pandas()
+    features = np.zeros((len(labels), run_sql(data_dir, FEATURE_LAYOUT).num_rows))
+    features[labels.id.searchsorted(cells.id), cells.slot] = cells.feature_value
+    return features, labels.price.to_numpy()
+
+
 def rows_of(df, *columns):
     """Collect rows as tuples, in an order that does not depend on the run."""
     return _in_order(tuple(row) for row in df.select(*columns or "*").collect())
