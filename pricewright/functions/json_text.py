@@ -3,20 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import constant_map
-
 OBJECT_LINE = r"(?s)\A\s*(\{.*\})\s*+,?\s*\z"
 FRAMING_LINE = r"\A\s*+[\[\]]?\s*\z"
 ARRAY_START = r"\A\s*\["
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Spark's names for the JSON types. Numbers go by many names, and are whatever is not listed.
-JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
 
 
 def is_one_value(text: Column) -> Column:
@@ -46,9 +36,3 @@ def is_framing(line: Column) -> Column:
 def object_text(line: Column) -> Column:
     """Strip outer white space and one trailing comma from a line in braces; others give ''."""
     return F.regexp_extract(line, OBJECT_LINE, 1)
-
-
-def json_type(value: Column) -> Column:
-    """Name a variant's JSON type: object, array, string, number, boolean or null."""
-    variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(constant_map(JSON_TYPES, "string")[variant_type], F.lit("number"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.draws import random_long
 from pricewright.functions.numbers import round_decimal
 
+POOL_WIDTH = 0.001
+
 
 def rmse(label: str, prediction: str = "prediction") -> Column:
     """Aggregate the root mean squared error of the rows that have a prediction."""
@@ -59,7 +61,8 @@ def rmse_interval(
     """Bootstrap the RMSE of fixed errors: one row of ``rows, rmse, lower_rmse, upper_rmse``.
 
     This is the Poisson bootstrap: a row's count in a resample is drawn independently with mean 1, so
-    all resamples come from one pass. Equal errors are counted first and drawn together.
+    all resamples come from one pass. Squared errors within a thousandth of each other are
+    pooled at their mean and drawn together, so the cost of drawing does not grow with the rows.
     """
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,10 +75,12 @@ def rmse_interval(
                 totals += squared * counts
         yield pa.record_batch({"resample": np.arange(resamples + 1), "size": sizes, "total": totals})
 
-    histogram = df.groupBy((error * error).alias("squared")).count().dropna()
-    draw = F.shiftrightunsigned(random_long(["squared"], seed, "bootstrap"), 1)
+    squared = error * error
+    pools = df.where(error.isNotNull()).groupBy(F.floor(F.log(squared) / POOL_WIDTH).alias("pool"))
+    draw = F.shiftrightunsigned(random_long(["pool"], seed, "bootstrap"), 1)
     rmses = (
-        histogram.withColumn("draw", draw)
+        pools.agg(F.avg(squared).alias("squared"), F.count("*").alias("rows"))
+        .select("squared", "rows", draw.alias("draw"))
         .mapInArrow(resample, "resample bigint, size bigint, total double")
         .groupBy("resample")
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ SPLIT_WEIGHTS = {"train": 0.8, "test": 0.2}
 
 # Every task of a tree learner shuffles a histogram per node, however few rows it holds. So rows are
 # spread over the cores only as far as each gets the minimum, and beyond them only to fit in memory.
-MIN_ROWS_PER_TASK = 500
+MIN_ROWS_PER_TASK = 250
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -27,17 +27,17 @@ def split_name(key: str, seed: int) -> Column:
     return random_part(SPLIT_WEIGHTS, [key], seed)
 
 
-def for_learning(encoded: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Store the key, the features and ``columns`` in tasks of a size that suits iterative learners.
+def for_learning(df: DataFrame, encoder: Transformer, key: str, *columns: str) -> DataFrame:
+    """Encode rows, and store key, features and ``columns`` in tasks sized for iterative learners.
 
     Rows are placed and ordered by their key. A seeded learner therefore draws the same samples
     whatever the layout of the input, and again after it has lost an executor.
     """
-    rows = encoded.count()
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    rows = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
-    narrow = encoded.select(key, FEATURES_COLUMN, *columns)
-    return checkpoint(narrow.repartition(tasks, key).sortWithinPartitions(key))
+    placed = df.repartition(tasks, key).sortWithinPartitions(key)
+    return checkpoint(encoder.transform(placed).select(key, FEATURES_COLUMN, *columns))
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def hold_out(
     df = df.withColumn("held_out", split_name(key, seed) == "test")
     fit_rows = {"all": df, "train": df.where(~F.col("held_out"))}[fit_on]
     encoder = FeatureEncoder(families).fit(fit_rows)
-    return Holdout(encoder, for_learning(encoder.transform(df), key, "held_out", *keep))
+    return Holdout(encoder, for_learning(df, encoder, key, "held_out", *keep))
 
 
 def predict_held_out(rows: DataFrame, model: Model, name: str = "prediction") -> DataFrame:

@@ -62,7 +62,7 @@ def topic_mixes(df: DataFrame, key: str, terms: Column, topics: int) -> DataFram
     ).fit(texts)
     mix, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
     if vocabulary := vectorizer.vocabulary:
-        counted = for_learning(vectorizer.transform(texts), key)
+        counted = for_learning(texts, vectorizer, key)
         lda = LDA(
             k=topics,
             seed=MODEL_SEED,

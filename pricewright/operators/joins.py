@@ -11,7 +11,9 @@ from pricewright.operators.skew import GROUP, heavy_groups
 from pricewright.session import checkpoint
 
 SALT = "_salt"
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a row costs in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 64
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -39,15 +41,16 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows`` with a table of one row per key; ``how`` is 'inner', 'left' or 'left_semi'.
 
-    The lookup is computed once and counted. A small one is broadcast. A large one is shuffled, with
+    The lookup is computed once and measured. A small one is broadcast. A large one is shuffled, with
     the entries of hot keys copied to as many tasks as their rows need.
     """
     lookup = checkpoint(lookup)
-    if lookup.count() <= max_broadcast_rows:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
     heavy = heavy_groups(rows, [key])
     if heavy is None:

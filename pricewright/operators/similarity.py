@@ -19,11 +19,10 @@ from pricewright.functions.columns import constant_list
 from pricewright.operators.frequencies import term_counts, top_terms
 from pricewright.operators.joins import lookup_join
 from pricewright.operators.ordering import top_per_group
-from pricewright.session import checkpoint
+from pricewright.session import checkpoint, shuffle_partitions
 
 # This many of the commonest items are ordered by frequency. The order only affects speed.
 RANKED_ITEMS = 500
-MAX_BROADCAST_PAGES = 10_000
 
 MATCHES = "array<struct<loss: double, neighbour: bigint>>"
 LEADS = "array<struct<combination: bigint, used: int, least_size: int, bound: double>>"
@@ -53,8 +52,8 @@ def nearest_sets(
     holders = top_per_group(
         corpus.select(F.col(key).cast("bigint").alias("neighbour"), coded), ["items"], ["neighbour"], k
     ).select("neighbour", "items", F.lit(0).cast("bigint").alias("combination"), F.lit(0).alias("used"))
-    searches = queries.groupBy("items").agg(
-        F.count("*").alias("copies"),
+    searches = checkpoint(queries.groupBy("items").agg(F.count("*").alias("copies"))).select(
+        "*",
         F.array().cast(MATCHES).alias("matches"),
         F.array(F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(1))).cast(LEADS).alias("leads"),
     )
@@ -114,31 +113,37 @@ def _pages(holders: DataFrame, page_size: int) -> DataFrame:
 
 def _search_step(searches: DataFrame, pages: DataFrame, depth: int, k: int) -> DataFrame:
     """Follow every lead by one item, and return the searches with their new matches and leads."""
-    size = F.size("items")
-    most_shared = depth + size - F.col("used")
-    bound = most_shared / (size + F.greatest(F.col("least_size") - most_shared, F.lit(0)))
+    size, used, holder = F.size("items"), F.col("used"), F.col("holder")
     to_beat = -F.coalesce(F.get("matches", k - 1)["loss"], F.lit(0.0))
-
-    def match(holder: Column) -> Column:
-        either = F.size(F.array_union("items", holder["items"]))
-        similarity = (size + F.size(holder["items"]) - either) / either
-        return F.struct((-similarity).alias("loss"), holder["neighbour"].alias("neighbour"))
-
-    def best(matches: Column) -> Column:
-        return F.slice(F.array_distinct(F.sort_array(matches)), 1, k).alias("matches")
-
+    # At best, an unseen holder shares the combination and all of the query's later items.
+    most_shared = depth + size - used
+    bound = most_shared / (size + F.greatest(F.col("least_size") - most_shared, F.lit(0)))
+    # Few bytes of searches make much work, so Spark must not merge their partitions.
+    searches = searches.repartition(shuffle_partitions(searches.sparkSession), "items")
     probes = _lengthen(searches.select("items", to_beat.alias("to_beat"), F.inline("leads")))
-    probes = probes.where(bound > F.col("to_beat")).select("items", "combination", "used")
-    has_more = F.col("least_size").isNotNull() & (F.col("used") < size)
-    visits = lookup_join(probes, pages, "combination", max_broadcast_rows=MAX_BROADCAST_PAGES).select(
-        "items",
-        best(F.transform("page", match)),
-        F.when(has_more, F.struct("combination", "used", "least_size", bound.alias("bound"))).alias("lead"),
+    probes = probes.where(bound > F.col("to_beat")).drop("least_size", "bound")
+
+    shared = F.col("shared")
+    similarity = shared / (size + F.size(holder["items"]) - shared)
+    match = F.struct((-similarity).alias("loss"), holder["neighbour"].alias("neighbour"))
+    lead = F.struct("combination", used, "least_size", bound.alias("bound"))
+    leads_on = (F.col("line") == 0) & F.col("least_size").isNotNull() & (used < size)
+    found = (
+        lookup_join(probes, pages, "combination")
+        .select("*", F.posexplode("page").alias("line", "holder"))
+        .withColumn("shared", F.size(F.array_intersect("items", holder["items"])))
+        .select(
+            "items",
+            F.when(similarity >= F.col("to_beat"), match).alias("match"),
+            F.when(leads_on, lead).alias("lead"),
+        )
     )
-    # A group is one query's own combinations, whose number does not grow with the data.
-    merged = visits.unionByName(searches.drop("leads"), allowMissingColumns=True).groupBy("items").agg(
+    known = searches.select("items", "copies", F.explode_outer("matches").alias("match"))
+    # A group is one query's own pages, whose number does not grow with the data.
+    per_query = found.unionByName(known, allowMissingColumns=True).groupBy("items")
+    merged = per_query.agg(
         F.max("copies").alias("copies"),
-        best(F.flatten(F.collect_list("matches"))),
+        F.slice(F.sort_array(F.collect_set("match")), 1, k).alias("matches"),
         F.collect_list("lead").alias("leads"),
     )
     return merged.withColumn("leads", F.filter("leads", lambda lead: lead["bound"] > to_beat))

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from pricewright import cards
 from pricewright.ml import metrics, regressors
-from pricewright.ml.encoder import layout_table
+from pricewright.ml.encoder import FeatureEncoder, layout_table
 from pricewright.ml.intervals import fit_intervals
 from pricewright.ml.training import Holdout, for_learning, hold_out, split_name
 from pricewright.ml.tuning import cross_validate
 from pricewright.operators.sampling import sample
-from pricewright.plans.encoding import assemble
 from pricewright.session import new_folder, small_table
 from pricewright.sources.reports import write_reports
 
@@ -37,8 +36,8 @@ def train_forest(rows: DataFrame, *keep: str) -> tuple[Holdout, RandomForestRegr
 
 def train_on_all(rows: DataFrame) -> PipelineModel:
     """Fit the encoder and the price forest on eligible cards without holding any out."""
-    encoder, encoded = assemble(rows)
-    forest = regressors.forest("price").fit(for_learning(encoded, "id", "price"))
+    encoder = FeatureEncoder(cards.FEATURES).fit(rows)
+    forest = regressors.forest("price").fit(for_learning(rows, encoder, "id", "price"))
     return PipelineModel([encoder, forest])
 
 

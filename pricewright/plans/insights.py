@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright import cards
 from pricewright.functions.columns import tagged_terms
+from pricewright.ml.encoder import FeatureEncoder
 from pricewright.ml.importance import label_correlations
 from pricewright.ml.training import for_learning
 from pricewright.ml.unsupervised import cluster, frequent_sets
@@ -79,8 +80,9 @@ def comparable_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the eligible cards into kinds of creature, to compare prices among like cards."""
-    _, encoded = assemble(cards.read_eligible(spark, data_dir))
-    clustered = cluster(for_learning(encoded, "id", "price"), CLUSTERS)
+    rows = cards.read_eligible(spark, data_dir)
+    encoder = FeatureEncoder(cards.FEATURES).fit(rows)
+    clustered = cluster(for_learning(rows, encoder, "id", "price"), CLUSTERS)
     return clustered.select("id", "price", "cluster_no", "squared_distance")
 
 

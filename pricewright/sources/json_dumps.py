@@ -37,8 +37,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``line_text`` as text files in a new folder."""
-    lines.select("line_text").write.text(path)
+    """Write ``line_text`` as text files in a new folder, one line per row.
+
+    A line break within a row becomes a tab, which JSON allows and forbids in the same places.
+    """
+    text = F.col("line_text")
+    for line_break in "\r\n":
+        text = F.replace(text, F.lit(line_break), F.lit("\t"))
+    lines.select(text).write.text(path)
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,12 @@
 Both functions take a DataFrame whose column ``record`` holds one JSON object per row.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,14 +24,23 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from pricewright.functions.json_text import json_type
-from pricewright.session import checkpoint, settings
+from pricewright.session import settings
 
 LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
-LEVELS_PER_PASS = 3
 UNKNOWN = NullType()
 
+PATH_COUNTS = "path string, json_type string, occurrences bigint"
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+
 
 def discover_schema(records: DataFrame, hints: str | None = None) -> StructType:
     """Find a schema with every field of every record, in one pass.
@@ -78,55 +89,34 @@ def _settle_fields(found: DataType, hint: DataType) -> list[StructField]:
 def path_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the values at every nested path by JSON type: ``*by, path, json_type, occurrences``.
 
-    Paths join keys with dots and mark list elements with ``[]``. One pass opens several levels
-    without a shuffle between them, and further passes see only what lies deeper still.
+    Paths join keys with dots and mark list elements with ``[]``. No Spark expression recurses to
+    an unknown depth, so each task walks its own records and passes on only their counts.
     """
-    passes = []
-    with settings(records.sparkSession, LAST_KEY_WINS):
-        nodes = records.select(
-            *by,
-            F.lit(None).cast("string").alias("path"),
-            F.lit("object").alias("json_type"),
-            F.try_parse_json("record").alias("unopened"),
-        )
-        while True:
-            for _ in range(LEVELS_PER_PASS):
-                nodes = _open_one_level(nodes, by)
-            is_open = F.col("unopened").isNull()
-            counts = checkpoint(
-                nodes.groupBy(*by, "path", "json_type", is_open.alias("is_open")).count()
-            )
-            passes.append(counts.where(F.col("is_open") & F.col("path").isNotNull()))
-            if counts.where(~F.col("is_open")).isEmpty():
-                break
-            nodes = checkpoint(nodes.where(~is_open))
-    counts = reduce(DataFrame.union, passes).groupBy(*by, "path", "json_type")
-    return counts.agg(F.sum("count").alias("occurrences"))
-
-
-def _open_one_level(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add a row for each child of the objects and arrays that still hold their value."""
-    path, kind, value = F.col("path"), F.col("json_type"), F.col("unopened")
-
-    def node(at, known_type=F.lit(None), content=F.lit(None)):
-        return F.struct(
-            at.alias("path"),
-            known_type.cast("string").alias("json_type"),
-            content.cast("variant").alias("unopened"),
-        )
-
-    members = F.transform(
-        F.map_entries(value.cast("map<string,variant>")),
-        lambda entry: node(F.concat_ws(".", path, entry["key"]), content=entry["value"]),
-    )
-    elements = F.transform(
-        value.cast("array<variant>"),
-        lambda element: node(F.concat(path, F.lit("[]")), content=element),
-    )
-    children = F.when(kind == "object", members).when(kind == "array", elements)
-    family = F.concat(F.array(node(path, known_type=kind)), F.coalesce(children, F.array()))
-    return (
-        nodes.select(*by, F.inline(family))
-        .withColumn("json_type", F.coalesce(kind, json_type(value)))
-        .withColumn("unopened", F.when(kind.isin("object", "array"), value))
-    )
+    group_schema = records.select(*by).schema
+    schema = StructType([*group_schema, *StructType.fromDDL(PATH_COUNTS)])
+
+    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *keys, texts = batch.to_pydict().values()
+            first_rows, counts = {}, Counter()
+            for row, (text, *group) in enumerate(zip(texts, *keys)):
+                first_row = first_rows.setdefault(tuple(group), row)
+                nodes = list(json.loads(text).items())
+                for path, value in nodes:
+                    if type(value) is dict:
+                        nodes += [(f"{path}.{key}", member) for key, member in value.items()]
+                    elif type(value) is list:
+                        nodes += [(f"{path}[]", element) for element in value]
+                counts.update([(first_row, path, type(value)) for path, value in nodes])
+            if counts:
+                rows, paths, kinds = zip(*counts)
+                found = [
+                    pa.array([path.encode(errors="replace") for path in paths], pa.string()),
+                    pa.array([JSON_TYPES[kind] for kind in kinds]),
+                    pa.array(counts.values()),
+                ]
+                groups = [batch[name].take(list(rows)) for name in by]
+                yield pa.record_batch(groups + found, names=schema.names)
+
+    partial = records.select(*by, "record").mapInArrow(count_paths, schema)
+    return partial.groupBy(*by, "path", "json_type").agg(F.sum("occurrences").alias("occurrences"))

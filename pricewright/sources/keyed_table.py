@@ -76,7 +76,8 @@ class KeyedTable:
         if compact or not unique:
             rows = latest_per_key(rows, self.keys, [*self.order, COMMIT])
         kind = "snapshot" if compact or not commits else "changes"
-        rows.write.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _live_commits(self) -> list[_Commit]:
         """List the complete commits from the newest back to the newest snapshot."""

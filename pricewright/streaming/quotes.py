@@ -13,7 +13,7 @@ from pricewright import cards, schemas
 from pricewright.operators.joins import lookup_join
 from pricewright.operators.profiling import completeness, field_gaps
 from pricewright.plans.baseline import with_baseline
-from pricewright.session import new_folder
+from pricewright.session import checkpoint, new_folder
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.reports import write_reports
 from pricewright.sources.tables import stream_table
@@ -97,7 +97,7 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
 
     def store(batch: DataFrame, batch_id: int) -> None:
         error, day = F.col("prediction") - F.col("price"), F.col("quote_day")
-        days = lookup_join(batch, predictions, "card_id").groupBy(_quote_day()).agg(
+        days = lookup_join(checkpoint(batch), predictions, "card_id").groupBy(_quote_day()).agg(
             F.count("*").alias("quotes"),
             F.sum(error * error).alias("squared_error"),
             F.sum(F.abs(error)).alias("absolute_error"),

@@ -30,8 +30,9 @@ ODD_LINES = [
     '{"id":907,"rarity":"rare"},"seal":0}',
     '[{"id":908,"rarity":"rare"}]',
     "{'id':909,'rarity':'rare'}",
+    '{"id":917,"rarity":"rare"}\n{"id":918,"rarity":"rare"}',
     '{"id":910,"digital":nope,"rarity":"rare"}',
-    '\t{ "id" : 911 , "rarity":"rare", "name":"\\u00c9\\n\\"x\\"", "cmc":"3.5" } , ',
+    '\t{ "id" : 911 ,\r\n "rarity":"rare", "name":"\\u00c9\\n\\"x\\"", "cmc":"3.5" } , ',
     '{"id":"912","rarity":"rare","digital":"false","edhrec_rank":1.5,"keywords":"x","cmc":"many"}',
     '{"id":9223372036854775808,"rarity":"rare","prices":"none","legalities":[],"card_faces":7}',
     '{"id":913.0,"rarity":"rare","keywords":[null,"a"],"card_faces":[null,{"name":"x"},1]}',

@@ -42,18 +42,18 @@ def test_join_on_key_spreads_a_hot_key_from_either_side(spark, sizes):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_lookup_join(spark, how, max_broadcast_rows):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
+def test_lookup_join(spark, how, max_broadcast_bytes):
     rows = keyed(spark, "a", x=300, unknown=200, cold=2)
     rows = rows.union(rows.select(F.lit(None), "a"))
     lookup = keyed(spark, "b", x=1, cold=1, unused=1)
-    joined = lookup_join(rows, lookup, "key", how, max_broadcast_rows)
-    assert ("SortMergeJoin" in plan_of(joined)) == (max_broadcast_rows == 0)
+    joined = lookup_join(rows, lookup, "key", how, max_broadcast_bytes)
+    assert ("SortMergeJoin" in plan_of(joined)) == (max_broadcast_bytes == 0)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_a_large_lookup_spreads_its_hot_key(spark):
-    joined = lookup_join(keyed(spark, "a", x=900), keyed(spark, "b", x=1), "key", max_broadcast_rows=0)
+    joined = lookup_join(keyed(spark, "a", x=900), keyed(spark, "b", x=1), "key", max_broadcast_bytes=0)
     assert largest_task_share(joined) < 0.6
 
 
