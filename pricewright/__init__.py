@@ -3,5 +3,3 @@
 ``functions``, ``operators``, ``sources`` and ``ml`` work on any table and take column names as
 arguments. ``cards`` says what a card is, and ``plans`` and ``streaming`` combine the two into jobs.
 """
-
-__version__ = "0.1.0"

@@ -115,7 +115,7 @@ def eligible(cards: DataFrame) -> DataFrame:
 
 
 def modelling_rows(cards: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-    """Keep the eligible cards, with the ``keep`` columns and the fields that the model works with."""
+    """Keep the eligible cards, with the ``keep`` columns and the fields that the model uses."""
     return select_columns(eligible(cards), [*keep, *MODELLING_FIELDS])
 
 
@@ -130,7 +130,7 @@ def live(updates: DataFrame) -> DataFrame:
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """Keep the quotes with a euro price, repeats included: ``quote_id, card_id, quoted_at, price``."""
+    """Keep the quotes with a euro price, repeats too: ``quote_id, card_id, quoted_at, price``."""
     priced = quotes.where(price_text().isNotNull()).select(
         "quote_id", "card_id", "quoted_at", price().alias("price")
     )

@@ -42,7 +42,8 @@ LIVE_UPDATES = """live_updates AS (
     SELECT DISTINCT ON (update_id) * FROM card_updates WHERE NOT is_deleted)"""
 NEWEST_UPDATES = """newest_updates AS (
     SELECT * FROM card_updates
-    QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY changed_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY changed_at DESC, update_id DESC) = 1
+    )"""
 USABLE_QUOTES = f"""usable_quotes AS (
     SELECT DISTINCT quote_id, card_id, quoted_at, {PRICE} AS price
     FROM price_quotes WHERE price IS NOT NULL)"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright import cards, plans, schemas, streaming
 from pricewright.plans import catalog, dumps, forest, price_job, quotes, studies
+from pricewright.session import session_builder
 from pricewright.sources.json_dumps import unreadable_files_in
 from pricewright.sources.reports import write_reports
 from pricewright.sources.tables import read_table, stream_table
@@ -36,7 +37,9 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def report(spark: SparkSession, name: str, data_dir: str, output: str = "", save: str = "") -> Tables:
+def report(
+    spark: SparkSession, name: str, data_dir: str, output: str = "", save: str = ""
+) -> Tables:
     """Run a report. --output takes the tables and models it stores, --save its own result."""
     function = reports()[name]
     if output and "output" not in inspect.signature(function).parameters:
@@ -87,7 +90,9 @@ def refresh_labels(spark: SparkSession, data_dir: str, table: str) -> Tables:
 def score(spark: SparkSession, data_dir: str, model: str, output: str) -> Tables:
     """Price every creature of the catalog with a saved model."""
     scored = forest.price_creatures(cards.read_cards(spark, data_dir), model)
-    return write_reports(output, {"predictions": scored.select("id", "name", "price", "prediction")})
+    return write_reports(
+        output, {"predictions": scored.select("id", "name", "price", "prediction")}
+    )
 
 
 def score_updates(spark: SparkSession, data_dir: str, model: str, output: str) -> Tables:
@@ -138,11 +143,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in sorted(reports().items()):
             print(f"{name:27}{inspect.getdoc(function).splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName("pricewright").getOrCreate()
+    spark = session_builder().getOrCreate()
     for name, table in command(spark, **arguments).items():
         print(name)
         table.show(truncate=40)
-
-
-if __name__ == "__main__":
-    main()

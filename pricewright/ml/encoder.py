@@ -35,9 +35,13 @@ def layout(families: Sequence[Family]) -> list[Slot]:
     return [Slot(at, *meaning) for at, meaning in enumerate(meanings)]
 
 
-def layout_table(spark: SparkSession, slots: Sequence[Slot], **values: Sequence[float]) -> DataFrame:
+def layout_table(
+    spark: SparkSession, slots: Sequence[Slot], **values: Sequence[float]
+) -> DataFrame:
     """Return ``slot, family, term``, and a column for each sequence of one number per slot."""
-    schema = ", ".join(["slot int, family string, term string", *[f"{name} double" for name in values]])
+    schema = ", ".join(
+        ["slot int, family string, term string", *[f"{name} double" for name in values]]
+    )
     rows = [(*slot, *numbers) for slot, *numbers in zip(slots, *values.values(), strict=True)]
     return small_table(spark, rows, schema)
 
@@ -98,7 +102,8 @@ class FeatureModel(_HasFamilies, Model):
                 encoded = _with_flag_vector(encoded, list(run), parts[-1])
             else:
                 numbers = {
-                    f"_part{at}": number.filled(dataset) for at, number in enumerate(run, len(parts))
+                    f"_part{at}": number.filled(dataset)
+                    for at, number in enumerate(run, len(parts))
                 }
                 parts.extend(numbers)
                 encoded = encoded.withColumns(numbers)

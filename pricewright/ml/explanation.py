@@ -75,7 +75,9 @@ def explain_forest(
     )
 
 
-def _node_arrays(spark: SparkSession, forest: RandomForestRegressionModel) -> tuple[np.ndarray, ...]:
+def _node_arrays(
+    spark: SparkSession, forest: RandomForestRegressionModel
+) -> tuple[np.ndarray, ...]:
     """Return the forest's roots and its nodes' mean, feature, threshold, left and right child.
 
     Spark ML shows its nodes to Python only in the table that it saves. A leaf has the feature -1.

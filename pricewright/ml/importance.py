@@ -1,4 +1,4 @@
-"""Which features matter: by their correlation with the label, and by what a model loses without them."""
+"""Which features matter: by correlation with the label, and by what a model loses without them."""
 
 from collections.abc import Sequence
 from itertools import groupby
@@ -21,8 +21,8 @@ UNSHUFFLED = ""
 def label_correlations(encoded: DataFrame, slots: Sequence[Slot], label: str) -> DataFrame:
     """Give each slot's ``mean`` and its Pearson ``correlation`` with the label, null if constant.
 
-    One pass summarises the non-zero cells of each slot. The zeros, which are most of the matrix, are
-    then accounted for by arithmetic on those summaries.
+    One pass summarises the non-zero cells of each slot. The zeros, which are most of the matrix,
+    are then accounted for by arithmetic on those summaries.
     """
     every_row = F.struct(F.lit(EVERY_ROW).alias("slot"), F.lit(1.0).alias("value"))
     cells = encoded.select(
@@ -46,7 +46,9 @@ def label_correlations(encoded: DataFrame, slots: Sequence[Slot], label: str) ->
         means[slot] = share * part.mean
         if whole.label_varies and (part.varies or part.rows < whole.rows):
             variance = share * (part.variance + (1 - share) * part.mean**2)
-            covariance = share * (part.covariance + part.mean * (part.label_mean - whole.label_mean))
+            covariance = share * (
+                part.covariance + part.mean * (part.label_mean - whole.label_mean)
+            )
             correlation = covariance / (variance * whole.label_variance) ** 0.5
             correlations[slot] = max(-1.0, min(1.0, correlation))
     return layout_table(encoded.sparkSession, slots, mean=means, correlation=correlations)
@@ -57,8 +59,8 @@ def permutation_importance(
 ) -> DataFrame:
     """Score a model with each family's slots permuted as a block among the test rows.
 
-    Returns ``family, slots, base_rmse, shuffled_rmse``. Two independent shuffles pair every row with
-    a donor, one to one across the whole table, and all families are then scored in one pass.
+    Returns ``family, slots, base_rmse, shuffled_rmse``. Two independent shuffles pair every row
+    with a donor, one to one across the whole table, and all families are then scored in one pass.
     """
     dense = test.select(key, label, vector_to_array(FEATURES_COLUMN).alias("own"))
     donors = shuffle(dense.select(key, F.col("own").alias("donor")), [key], seed + 1).drop(key)

@@ -22,9 +22,9 @@ def lasso_terms(
     Minimises half the mean squared error plus ``penalty`` times the sum of absolute weights.
 
     A flag can only earn a weight if its rows' residuals sum to ``penalty`` times all rows, which by
-    Cauchy-Schwarz takes a share of at least penalty² / label variance of them. Rarer flags get their
-    weight of 0 without entering the model. That changes no result, and the model stops growing with
-    the data.
+    Cauchy-Schwarz takes a share of at least penalty² / label variance of them. Rarer flags get
+    their weight of 0 without entering the model. That changes no result, and the model stops
+    growing with the data.
     """
     rows = checkpoint(df.select(tagged_terms(kinds).alias("flags"), label.alias("label")))
     counts = rows.select(F.explode("flags").alias("flag")).groupBy("flag").count()
@@ -41,7 +41,11 @@ def lasso_terms(
             lasso = LinearRegression(
                 regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-8
             ).fit(vectorizer.transform(rows))
-            weights = [(flag, weight) for flag, weight in zip(flags, lasso.coefficients.toArray()) if weight]
+            weights = [
+                (flag, weight)
+                for flag, weight in zip(flags, lasso.coefficients.toArray())
+                if weight
+            ]
             intercept = lasso.intercept
     kind_and_term = F.split("flag", ":", 2)
     chosen = small_table(df.sparkSession, weights, "flag string, weight double")

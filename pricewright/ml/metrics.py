@@ -36,9 +36,11 @@ def _mean_squared_error(label: str, prediction: str) -> Column:
 
 
 def with_rounded_residuals(scored: DataFrame, label: str, places: int = 2) -> DataFrame:
-    """Round ``prediction``, and add the label's ``difference`` from it, so that the shown figures add up."""
+    """Round ``prediction`` first and the label's ``difference`` from it after, so they add up."""
     rounded = scored.withColumn("prediction", round_decimal(F.col("prediction"), places))
-    return rounded.withColumn("difference", round_decimal(F.col(label) - F.col("prediction"), places))
+    return rounded.withColumn(
+        "difference", round_decimal(F.col(label) - F.col("prediction"), places)
+    )
 
 
 def score_models(scored: DataFrame, label: str, predictions: Sequence[str]) -> DataFrame:
@@ -60,9 +62,9 @@ def rmse_interval(
 ) -> DataFrame:
     """Bootstrap the RMSE of fixed errors: one row of ``rows, rmse, lower_rmse, upper_rmse``.
 
-    This is the Poisson bootstrap: a row's count in a resample is drawn independently with mean 1, so
-    all resamples come from one pass. Squared errors within a thousandth of each other are
-    pooled at their mean and drawn together, so the cost of drawing does not grow with the rows.
+    This is the Poisson bootstrap: a row's count in a resample is drawn independently with mean 1,
+    so all resamples come from one pass. Squared errors within a thousandth of each other are pooled
+    at their mean and drawn together, so the cost of drawing does not grow with the rows.
     """
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +75,9 @@ def rmse_interval(
                 counts[0] = rows
                 sizes += counts
                 totals += squared * counts
-        yield pa.record_batch({"resample": np.arange(resamples + 1), "size": sizes, "total": totals})
+        yield pa.record_batch(
+            {"resample": np.arange(resamples + 1), "size": sizes, "total": totals}
+        )
 
     squared = error * error
     pools = df.where(error.isNotNull()).groupBy(F.floor(F.log(squared) / POOL_WIDTH).alias("pool"))

@@ -12,6 +12,7 @@ from pyspark.ml.regression import (
     GBTRegressor,
     LinearRegression,
     LinearRegressionModel,
+    RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.ml.stat import Summarizer
@@ -25,16 +26,30 @@ from pricewright.ml.families import MAX_TERMS
 from pricewright.operators.joins import lookup_join
 
 MODEL_SEED = 42
+MIN_BOOTSTRAP_ROWS = 30
 
 
-def forest(label: str, num_trees: int = 100, max_depth: int = 10) -> RandomForestRegressor:
+class Forest(RandomForestRegressor):
+    """A random forest that gives every tree all rows when there are too few to resample.
+
+    Otherwise some trees would draw no row at all and predict 0, outside the range of the labels.
+    """
+
+    def _fit(self, dataset: DataFrame) -> RandomForestRegressionModel:
+        rows = len(dataset.select(F.lit(1)).take(MIN_BOOTSTRAP_ROWS))
+        self.setBootstrap(rows == MIN_BOOTSTRAP_ROWS)
+        return super()._fit(dataset)
+
+
+def forest(label: str, num_trees: int = 100, max_depth: int = 10) -> Forest:
     """Return a random forest that remembers each row's node, and so walks no tree twice."""
-    return RandomForestRegressor(
+    return Forest(
         labelCol=label,
         numTrees=num_trees,
         maxDepth=max_depth,
         seed=MODEL_SEED,
         cacheNodeIds=True,
+        # A pass per level makes a lineage too short to be worth a checkpoint.
         checkpointInterval=max_depth + 2,
     )
 
@@ -77,7 +92,9 @@ class GroupMeanModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     meansJson = Param(Params._dummy(), "meansJson", "the means as JSON", TypeConverters.toString)
 
-    def __init__(self, group: str = "", means: Mapping[str, float] | None = None, overall: float = 0.0):
+    def __init__(
+        self, group: str = "", means: Mapping[str, float] | None = None, overall: float = 0.0
+    ):
         super().__init__()
         self._set(meansJson=json.dumps([group, means or {}, overall]))
 
@@ -93,7 +110,9 @@ def fit_group_means(train: DataFrame, group: str, label: str) -> GroupMeanModel:
     if len(rows) > MAX_TERMS:
         raise ValueError(f"column {group!r} has more than {MAX_TERMS} groups")
     overall = fmean([mean for _, mean, _ in rows], weights=[count for _, _, count in rows])
-    return GroupMeanModel(group, {name: mean for name, mean, _ in rows if name is not None}, overall)
+    return GroupMeanModel(
+        group, {name: mean for name, mean, _ in rows if name is not None}, overall
+    )
 
 
 def with_group_mean(rows: DataFrame, group: str, label: str) -> DataFrame:

@@ -19,7 +19,7 @@ SPLIT_WEIGHTS = {"train": 0.8, "test": 0.2}
 # Every task of a tree learner shuffles a histogram per node, however few rows it holds. So rows are
 # spread over the cores only as far as each gets the minimum, and beyond them only to fit in memory.
 MIN_ROWS_PER_TASK = 250
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 500_000
 
 
 def split_name(key: str, seed: int) -> Column:
@@ -58,7 +58,7 @@ class Holdout:
         return self.rows.where(F.col("held_out"))
 
     def with_encoder(self, regressor: Model) -> PipelineModel:
-        """Bundle a regressor with the encoder into one model that can be saved and score raw rows."""
+        """Bundle encoder and regressor into one model that can be saved and scores raw rows."""
         return PipelineModel([self.encoder, regressor])
 
 
@@ -70,7 +70,7 @@ def hold_out(
     seed: int,
     fit_on: Literal["all", "train"] = "all",
 ) -> Holdout:
-    """Encode ``df`` and hold out a random fifth; the key and the ``keep`` columns are carried along.
+    """Encode ``df`` and hold out a random fifth, carrying the key and the ``keep`` columns along.
 
     Fills and vocabularies never look at a label, so by default they are learned from all rows. With
     ``fit_on='train'`` the held-out rows shape nothing at all.

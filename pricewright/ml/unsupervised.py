@@ -26,12 +26,21 @@ TOPIC_PASSES = 3
 def cluster(encoded: DataFrame, k: int) -> DataFrame:
     """Run k-means on features scaled to 0..1; adds ``cluster_no`` and ``squared_distance``.
 
-    The distance is to the mean of the rows that ended up in the cluster, which the last centre of an
-    unfinished k-means run only approximates.
+    The distance is to the mean of the rows that ended up in the cluster, which the last centre of
+    an unfinished k-means run only approximates.
     """
     scaler = MinMaxScaler(inputCol=FEATURES_COLUMN, outputCol="point").fit(encoded)
     points = scaler.transform(encoded)
-    kmeans = KMeans(featuresCol="point", predictionCol="cluster_no", k=k, seed=MODEL_SEED, maxIter=100, tol=5e-3)
+    # The row solver suits sparse points, and alone copes with fewer distinct points than clusters.
+    kmeans = KMeans(
+        featuresCol="point",
+        predictionCol="cluster_no",
+        k=k,
+        seed=MODEL_SEED,
+        maxIter=100,
+        tol=5e-3,
+        solver="row",
+    )
     assigned = kmeans.fit(points).transform(points)
     found = dict(assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col("point"))).collect())
     means = [found[at].toArray().tolist() if at in found else [] for at in range(k)]
@@ -88,7 +97,7 @@ def frequent_sets(df: DataFrame, items: Column, min_rows: int, min_percent: int)
     baskets = checkpoint(df.select(items.alias("items")))
     total = baskets.count()
     needed = max(min_rows, -(-total * min_percent // 100), 1)
-    # Spark takes a share and rounds it up to a count; aiming half a row low keeps that count exact.
+    # Spark takes a share and uses the ceiling of its count; half a row less keeps that count exact.
     share = min(1.0, (needed - 0.5) / max(total, 1))
     found = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("rows"))

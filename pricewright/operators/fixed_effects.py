@@ -35,7 +35,9 @@ def period_effects(observations: DataFrame, entity: str, period: str, value: str
     effects = []
     if periods:
         places = small_table(
-            spark, [(row[0], at) for at, row in enumerate(periods)], f"{period} {period_type}, at int"
+            spark,
+            [(row[0], at) for at, row in enumerate(periods)],
+            f"{period} {period_type}, at int",
         )
         panels = observations.join(F.broadcast(places), period).groupBy(entity)
         cells = panels.agg(F.collect_list(F.struct("at", value)).alias("cells")).select("cells")

@@ -135,7 +135,9 @@ def tf_idf(df: DataFrame, key: str, terms: Column) -> DataFrame:
     counts its own terms, so only the vocabulary is aggregated across tasks.
     """
     ordered, starts = F.col("ordered"), F.col("starts")
-    is_start = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at - 1)), at))
+    is_start = F.transform(
+        ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at - 1)), at)
+    )
     runs = F.transform(
         starts,
         lambda start, run: F.struct(

@@ -45,8 +45,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` with a table of one row per key; ``how`` is 'inner', 'left' or 'left_semi'.
 
-    The lookup is computed once and measured. A small one is broadcast. A large one is shuffled, with
-    the entries of hot keys copied to as many tasks as their rows need.
+    The lookup is computed once and measured. A small one is broadcast. A large one is shuffled,
+    with the entries of hot keys copied to as many tasks as their rows need.
     """
     lookup = checkpoint(lookup)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
@@ -92,8 +92,10 @@ def _split_plan(heavy: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, plan: DataFrame, how: str) -> DataFrame:
-    """Join on key and salt. ``plan`` has a row per heavy key, so it is small enough to broadcast."""
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, plan: DataFrame, how: str
+) -> DataFrame:
+    """Join on key and salt. ``plan`` has only a row per heavy key, so it can be broadcast."""
     plan = F.broadcast(plan.withColumnRenamed(key, "_heavy_key"))
 
     def salted(side: DataFrame, is_split: Column) -> DataFrame:

@@ -85,7 +85,7 @@ def with_previous(
 def top_per_group(
     df: DataFrame, by: Sequence[str], order: Order, k: int | Column, name: str = "rank_no"
 ) -> DataFrame:
-    """Keep and number each group's first ``k`` rows. Each task passes on at most ``k`` per group."""
+    """Keep and number each group's first ``k`` rows. No task passes on more than that."""
 
     def first_rows(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))

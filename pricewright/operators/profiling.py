@@ -28,7 +28,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def column_means(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Average numeric columns without their nulls and NaNs: ``column_name, present, missing, mean``."""
+    """Average numeric columns without nulls and NaNs: ``column_name, present, missing, mean``."""
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -51,7 +51,8 @@ def completeness(
 
     One row per group and ``field_name``, with these columns:
 
-    - ``rows``: the group's rows, apart from those that meet ``set_aside``, which ``set_aside`` counts
+    - ``set_aside``: the rows that meet the condition of that name, and count nowhere else
+    - ``rows``: the group's other rows
     - ``missing``: the rows that lack this field
     - ``empty_rows``: the rows that lack every field
     - ``valid_pct``: the share of the other rows that have this field; null if there are none
@@ -78,7 +79,7 @@ def column_gaps(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
 
 
 def field_gaps(df: DataFrame, nested: str) -> dict[str, Column]:
-    """Give ``completeness`` the tests for every field of a struct or map column: null, or absent."""
+    """Give ``completeness`` the tests for every field of a struct or map: null, or absent."""
     return {name: field(df, nested, name).isNull() for name in field_names(df, nested)}
 
 

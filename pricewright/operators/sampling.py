@@ -14,7 +14,7 @@ from pricewright.operators.ordering import Order, with_row_number
 
 
 def head(df: DataFrame, n: int, order: Order, name: str = "row_no") -> DataFrame:
-    """Keep the first ``n`` rows and number them from 1. Each task passes on only its own first n."""
+    """Keep the first ``n`` rows and number them from 1. No task passes on more than that."""
     first = df.orderBy(*order).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 

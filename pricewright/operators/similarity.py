@@ -50,8 +50,11 @@ def nearest_sets(
     queries = checkpoint(queries.select(key, coded))
     # Of equal sets only the first k can ever be chosen, and equal queries need one search.
     holders = top_per_group(
-        corpus.select(F.col(key).cast("bigint").alias("neighbour"), coded), ["items"], ["neighbour"], k
-    ).select("neighbour", "items", F.lit(0).cast("bigint").alias("combination"), F.lit(0).alias("used"))
+        corpus.select(F.col(key).cast("bigint").alias("neighbour"), coded),
+        ["items"],
+        ["neighbour"],
+        k,
+    ).select("neighbour", "items", F.lit(0).alias("combination"), F.lit(0).alias("used"))
     searches = checkpoint(queries.groupBy("items").agg(F.count("*").alias("copies"))).select(
         "*",
         F.array().cast(MATCHES).alias("matches"),
@@ -75,7 +78,10 @@ def nearest_sets(
     results = reduce(DataFrame.union, finished, searches).select("items", "matches")
     ranked = lookup_join(queries, results, "items").select(key, F.posexplode("matches"))
     return ranked.select(
-        key, (F.col("pos") + 1).alias("rank_no"), "col.neighbour", (-F.col("col.loss")).alias("similarity")
+        key,
+        (F.col("pos") + 1).alias("rank_no"),
+        "col.neighbour",
+        (-F.col("col.loss")).alias("similarity"),
     )
 
 
@@ -98,12 +104,15 @@ def _lengthen(rows: DataFrame) -> DataFrame:
     """Extend each row's combination by each of its items after the ``used`` ones."""
     used = F.col("used")
     rest = F.posexplode(F.slice("items", used + 1, F.size("items"))).alias("skipped", "item")
-    longer = {"combination": F.xxhash64("combination", "item"), "used": used + F.col("skipped") + 1}
+    longer = {
+        "combination": F.xxhash64(F.col("combination").cast("bigint"), "item"),
+        "used": used + F.col("skipped") + 1,
+    }
     return rows.select("*", rest).withColumns(longer).drop("skipped", "item")
 
 
 def _pages(holders: DataFrame, page_size: int) -> DataFrame:
-    """List each combination's smallest holders and, if there may be more, the least size of those."""
+    """List each combination's smallest holders and, if there may be more, their least size."""
     smallest = top_per_group(holders, ["combination"], [F.size("items"), "neighbour"], page_size)
     return smallest.groupBy("combination").agg(
         F.collect_list(F.struct("neighbour", "items")).alias("page"),
@@ -150,7 +159,7 @@ def _search_step(searches: DataFrame, pages: DataFrame, depth: int, k: int) -> D
 
 
 def _progress(searches: DataFrame, is_open: Column, k: int) -> list[float]:
-    """Sum the similarities of the closed searches, those of the open ones, and the latter's bound."""
+    """Sum the similarities of the closed searches and of the open ones, and the latter's bound."""
 
     def total(at_least: Column) -> Column:
         found = [-F.get("matches", at)["loss"] for at in range(k)]

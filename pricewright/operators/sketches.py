@@ -20,13 +20,15 @@ def approx_quantiles(
 ) -> DataFrame:
     """Estimate quantiles of the non-null values: ``*by, pct, value_count`` and the value."""
     fractions = [p / 100 for p in percents]
-    summaries = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.count("*").alias("value_count"),
+    summaries = df.groupBy(*by).agg(
+        F.count(value).alias("value_count"),
         F.percentile_approx(value, fractions, QUANTILE_ACCURACY).alias("estimates"),
     )
     per_percent = F.explode(F.map_from_arrays(constant_list(percents, "int"), "estimates"))
-    return summaries.select("*", per_percent.alias("pct", value)).select(
-        *by, "pct", "value_count", value
+    return (
+        summaries.where(F.col("value_count") > 0)
+        .select("*", per_percent.alias("pct", value))
+        .select(*by, "pct", "value_count", value)
     )
 
 
@@ -52,7 +54,9 @@ def approx_distinct_terms(df: DataFrame, by: str, kinds: Mapping[str, Column]) -
     )
 
 
-def approx_frequent_terms(df: DataFrame, terms: Column, min_share: float, error: float) -> DataFrame:
+def approx_frequent_terms(
+    df: DataFrame, terms: Column, min_share: float, error: float
+) -> DataFrame:
     """Find the terms estimated to make up ``min_share`` of all: ``term, estimate, total``.
 
     Each estimate is within ``error * total`` of the true count, and ``total`` is exact. Only
@@ -63,7 +67,9 @@ def approx_frequent_terms(df: DataFrame, terms: Column, min_share: float, error:
     # The sketch's error is at most 3.5 * total / capacity.
     capacity, reported = round(3.5 / error), round(1 / min_share) + 1
     sketches = (
-        df.select(F.explode(terms).alias("term"), (F.spark_partition_id() % MERGE_TASKS).alias("task"))
+        df.select(
+            F.explode(terms).alias("term"), (F.spark_partition_id() % MERGE_TASKS).alias("task")
+        )
         .where(F.col("term").isNotNull())
         .groupBy("task")
         .agg(

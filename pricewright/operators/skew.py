@@ -53,7 +53,7 @@ def by_group_size(
     light: Callable[[DataFrame], DataFrame],
     heavy: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Send ordinary groups through ``light``, and only heavy ones through the costlier ``heavy``."""
+    """Send ordinary groups through ``light``, and heavy ones through the costlier ``heavy``."""
     groups = heavy_groups(df, keys)
     if groups is None:
         return light(df)

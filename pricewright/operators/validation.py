@@ -50,15 +50,16 @@ def _fits(actual: DataType, wanted: DataType) -> bool:
 
 def rule_violations(df: DataFrame, breaches: Mapping[str, Column], key: str) -> DataFrame:
     """Count the rows that break each rule, in one pass: ``rule_name, violations, first_id``."""
+    verdicts = df.select(key, *[breach.alias(name) for name, breach in breaches.items()])
     summaries = [
         F.struct(
             F.lit(name).alias("rule_name"),
-            F.count_if(breach).alias("violations"),
-            F.min(F.when(breach, F.col(key))).alias("first_id"),
+            F.count_if(name).alias("violations"),
+            F.min(F.when(F.col(name), F.col(key))).alias("first_id"),
         )
-        for name, breach in breaches.items()
+        for name in breaches
     ]
-    return df.agg(F.array(*summaries).alias("rules")).select(F.inline("rules"))
+    return verdicts.agg(F.array(*summaries).alias("rules")).select(F.inline("rules"))
 
 
 def shared_values(df: DataFrame, rule_name: str, name: str, key: str) -> DataFrame:

@@ -44,7 +44,8 @@ def lasso_keyword_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose keywords by their effect on the log price, given rarity, instead of by frequency."""
     rows = cards.read_eligible(spark, data_dir).where(F.col("price") > 0)
     kinds = {"rarity": F.array("rarity"), "keyword": F.col("keywords")}
-    return lasso_terms(rows, kinds, F.log("price"), LASSO_PENALTY).withColumnRenamed("rows", "cards")
+    weights = lasso_terms(rows, kinds, F.log("price"), LASSO_PENALTY)
+    return weights.withColumnRenamed("rows", "cards")
 
 
 def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +61,9 @@ def model_comparison(spark: SparkSession, data_dir: str, output: str | None = No
         "by_forest": regressors.forest("price").fit,
         "by_boosting": regressors.boosted_trees("price").fit,
     }
-    models = dict(zip(learners, concurrently(spark, lambda fit: fit(data.train), learners.values())))
+    models = dict(
+        zip(learners, concurrently(spark, lambda fit: fit(data.train), learners.values()))
+    )
     scored = data.rows
     for name, model in models.items():
         scored = predict_held_out(scored, model, name)

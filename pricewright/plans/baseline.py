@@ -33,7 +33,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the baseline by RMSE and R², overall and for each set."""
     scored = _read_scored(spark, data_dir).fillna(cards.NONE_LABEL, ["set_code"])
     measured = scored.rollup("set_code").agg(
-        F.count("*").alias("cards"), metrics.rmse("price").alias("rmse"), metrics.r2("price").alias("r2")
+        F.count("*").alias("cards"),
+        metrics.rmse("price").alias("rmse"),
+        metrics.r2("price").alias("r2"),
     )
     scope = F.when(F.col("set_code").isNull(), "all").otherwise("set")
     return measured.select(scope.alias("scope"), "*").fillna(cards.ALL_LABEL, ["set_code"])

@@ -11,7 +11,9 @@ def _to_cents(value: str) -> str:
     return f"round(({value})::DECIMAL(38, 9), 2)::DOUBLE"
 
 
-RMSE_BY_RARITY = f"WITH {BASELINE} SELECT rarity, count(*) AS cards, {_RMSE} FROM baseline GROUP BY ALL"
+RMSE_BY_RARITY = f"""
+WITH {BASELINE} SELECT rarity, count(*) AS cards, {_RMSE} FROM baseline GROUP BY ALL
+"""
 
 OVERALL_R2 = f"WITH {BASELINE} SELECT count(*) AS cards, {_R2} FROM baseline"
 

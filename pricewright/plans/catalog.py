@@ -95,7 +95,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("inserted")
     )
     return merged.join(catalog.select("id", F.lit(True).alias("was_known")), "id", "left").select(
-        "id", origin.alias("origin"), "update_id", "name", "type_line", "rarity", "edhrec_rank", "prices.eur"
+        "id",
+        origin.alias("origin"),
+        "update_id",
+        "name",
+        "type_line",
+        "rarity",
+        "edhrec_rank",
+        "prices.eur",
     )
 
 
@@ -107,7 +114,8 @@ def legality_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first.join(later.select("card_id").distinct(), "card_id", "left_semi")
     # A catalog row has no time of change, and null sorts first.
     versions = later.unionByName(first, allowMissingColumns=True)
-    return field_changes(versions, "legalities", ["card_id"], cards.UPDATE_ORDER).withColumnsRenamed(
+    changes = field_changes(versions, "legalities", ["card_id"], cards.UPDATE_ORDER)
+    return changes.withColumnsRenamed(
         {"field_name": "format_name", "old_value": "old_status", "new_value": "new_status"}
     )
 

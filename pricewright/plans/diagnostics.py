@@ -33,7 +33,8 @@ def forest_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         "bands", F.struct(*[band.alias(name) for name, band in bands.items()])
     )
     data, forest = train_forest(banded, "bands")
-    per_dimension = stacked({name: F.col("bands")[name] for name in bands}).alias("dimension", "band")
+    band_of = {name: F.col("bands")[name] for name in bands}
+    per_dimension = stacked(band_of).alias("dimension", "band")
     scored = predict_held_out(data.rows, forest).select("price", "prediction", per_dimension)
     return scored.groupBy("dimension", "band").agg(
         F.count("*").alias("cards"),

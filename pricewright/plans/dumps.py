@@ -36,10 +36,13 @@ def scan_json_array(spark: SparkSession, data_dir: str, output: str | None = Non
     """Read the whole-file dumps into typed rows, and write ``unreadable_files`` to ``output``."""
     bodies = spread(read_table(spark, data_dir, "dump_files"))
     write_reports(
-        output or new_folder(spark, "scan"), {"unreadable_files": json_dumps.unreadable_files(bodies)}
+        output or new_folder(spark, "scan"),
+        {"unreadable_files": json_dumps.unreadable_files(bodies)},
     )
     texts = json_dumps.array_records(bodies)
-    records = with_numeric_cost(json_dumps.parse_records(texts, discover_schema(texts, RECORD_HINTS)))
+    records = with_numeric_cost(
+        json_dumps.parse_records(texts, discover_schema(texts, RECORD_HINTS))
+    )
     return records.select("file_id", *_summary_columns(records))
 
 
@@ -87,7 +90,9 @@ def load_dump(lines: DataFrame, output: str) -> DataFrame:
     reason = F.when(kind != "record", kind).when(lacks_field, "invalid")
     is_valid = F.col("reason").isNull()
     parsed = checkpoint(
-        with_numeric_cost(json_dumps.parse_records(json_dumps.classify_lines(lines), record_schema()))
+        with_numeric_cost(
+            json_dumps.parse_records(json_dumps.classify_lines(lines), record_schema())
+        )
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(~is_valid, F.col("line_text")))
     )
@@ -96,7 +101,10 @@ def load_dump(lines: DataFrame, output: str) -> DataFrame:
     rejected = parsed.where(F.col("reason") != "framing")
     writes = [
         (table, parsed.where(is_valid).select(*RECORD_TYPES, *LINE_ORDER, "line_no")),
-        (quarantined_lines(spark, output), rejected.select(*LINE_ORDER, "line_no", "line_text", "reason")),
+        (
+            quarantined_lines(spark, output),
+            rejected.select(*LINE_ORDER, "line_no", "line_text", "reason"),
+        ),
     ]
     concurrently(spark, lambda write: KeyedTable.upsert(*write), writes)
 

@@ -33,7 +33,9 @@ _SUMMARY = f"""
     record ->> '$.prices.eur' AS eur, record ->> '$.legalities.ranked' AS ranked,
     {_length("keywords")} AS keyword_count, {_length("card_faces")} AS face_count"""
 
-RECORDS_OF_LINES = f"WITH {LINE_RECORDS} SELECT {_SUMMARY} FROM line_records WHERE record IS NOT NULL"
+RECORDS_OF_LINES = f"""
+WITH {LINE_RECORDS} SELECT {_SUMMARY} FROM line_records WHERE record IS NOT NULL
+"""
 
 RECORDS_OF_ARRAYS = f"WITH {ARRAY_RECORDS} SELECT file_id, {_SUMMARY} FROM array_records"
 

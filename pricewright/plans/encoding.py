@@ -123,8 +123,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each slot of the feature vector means, family by family."""
     flags = [family for family in cards.FEATURES if isinstance(family, Flags)]
-    fitted = {family.name: family for family in fit_families(cards.read_eligible(spark, data_dir), flags)}
-    return layout_table(spark, layout([fitted.get(family.name, family) for family in cards.FEATURES]))
+    fitted = {
+        family.name: family for family in fit_families(cards.read_eligible(spark, data_dir), flags)
+    }
+    return layout_table(
+        spark, layout([fitted.get(family.name, family) for family in cards.FEATURES])
+    )
 
 
 def assemble(rows: DataFrame) -> tuple[FeatureModel, DataFrame]:
@@ -146,4 +150,6 @@ def encode_new_records(spark: SparkSession, data_dir: str, output: str | None =
     encoder = FeatureModel.load(state)
     inputs = dict.fromkeys(family.column for family in encoder.families)
     arrivals = cards.creatures(cards.live(read_table(spark, data_dir, "card_updates")))
-    return nonzero_slots(encoder.transform(arrivals.select("update_id", *inputs).distinct()), "update_id")
+    return nonzero_slots(
+        encoder.transform(arrivals.select("update_id", *inputs).distinct()), "update_id"
+    )

@@ -20,7 +20,9 @@ COLOR_FLAG_COLUMNS = ", ".join(
     for color in "WUBRG"
 )
 
-PARSED_STATS = f"SELECT id, {digits('power')} AS power, {digits('toughness')} AS toughness FROM cards"
+PARSED_STATS = f"""
+SELECT id, {digits("power")} AS power, {digits("toughness")} AS toughness FROM cards
+"""
 
 FILLED_COSTS = f"WITH {ELIGIBLE} SELECT id, {_FILLED_COST} AS cmc FROM eligible"
 

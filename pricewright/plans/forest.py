@@ -54,7 +54,7 @@ def price_creatures(catalog: DataFrame, model_path: str) -> DataFrame:
 
 
 def forest_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save the forest, then price every creature with it into ``<output>/predictions``."""
+    """Train and save the forest, then price every creature into ``<output>/predictions``."""
     output = output or new_folder(spark, "forest")
     catalog = cards.read_cards(spark, data_dir)
     data, forest = train_forest(cards.eligible(catalog))
@@ -95,7 +95,9 @@ def forest_tuning(spark: SparkSession, data_dir: str, output: str | None = None)
     Only the winner is measured on the held-out cards, beside always predicting the training mean.
     """
     data = hold_out_cards(cards.read_eligible(spark, data_dir))
-    forests = {size: regressors.forest("price", *size) for size in product(TUNING_TREES, TUNING_DEPTHS)}
+    forests = {
+        size: regressors.forest("price", *size) for size in product(TUNING_TREES, TUNING_DEPTHS)
+    }
     errors = cross_validate(forests, data.train, "id", "price", cards.SEED)
     best = min(errors, key=lambda size: (fmean(errors[size]), size))
 

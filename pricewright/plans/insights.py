@@ -51,13 +51,14 @@ def keyword_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the skewed price label by rarity and kind of set, with subtotals and exact quantiles."""
+    """Describe the skewed prices by rarity and kind of set, with subtotals and exact quantiles."""
     set_types = read_table(spark, data_dir, "card_sets").select("set_code", "set_type")
     rows = lookup_join(cards.read_eligible(spark, data_dir), set_types, "set_code", "left")
     groups = ["rarity", "set_type"]
     histogram = rows.fillna(cards.NONE_LABEL, ["set_type"]).groupBy(*groups, "price").count()
     scopes = {"both": groups, "rarity": ["rarity"], "set_type": ["set_type"], "all": []}
-    subtotals = histogram.groupingSets([[*by, "price"] for by in scopes.values()], "price", *groups).agg(
+    grouping_sets = [[*by, "price"] for by in scopes.values()]
+    subtotals = histogram.groupingSets(grouping_sets, "price", *groups).agg(
         F.lit(list(scopes))[F.grouping_id()].alias("scope"), F.sum("count").alias("count")
     )
     described = describe_histogram(subtotals, ["scope", *groups], "price", [50, 90, 99])
@@ -69,8 +70,11 @@ def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the priced creatures that share the most traits with each unpriced one, as a guide."""
     catalog = cards.read_cards(spark, data_dir)
-    priced, unpriced = cards.eligible(catalog), cards.creatures(catalog).where(F.col("price").isNull())
-    traits = tagged_terms({"rarity": F.array("rarity"), "color": F.col("colors"), **cards.vocabulary_terms()})
+    priced = cards.eligible(catalog)
+    unpriced = cards.creatures(catalog).where(F.col("price").isNull())
+    traits = tagged_terms(
+        {"rarity": F.array("rarity"), "color": F.col("colors"), **cards.vocabulary_terms()}
+    )
     nearest = nearest_sets(unpriced, priced, "id", traits, COMPARABLES, COMPARABLES_ACCURACY)
     prices = priced.select(F.col("id").alias("neighbour"), "price")
     return lookup_join(nearest, prices, "neighbour").select(

@@ -67,7 +67,7 @@ def read_modelling_rows(spark: SparkSession, dump: str) -> DataFrame:
 
 
 def price_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the price job on the archived dump: each record's prediction, and the held-out metrics."""
+    """Run the price job on the archived dump: each record's prediction, and the metrics."""
     dump = unpack_dump_lines(spark, data_dir)
     run = run_price_job(spark, dump, output or new_folder(spark, "price-job"))
     metrics = run.metrics.first()

@@ -1,17 +1,21 @@
 """The exact results of ``profiles``, stated in SQL."""
 
-from pricewright.cards_sql import ELIGIBLE, digits
-
-COLUMN_MEANS = f"""
-WITH {ELIGIBLE},
-cells AS (
-    SELECT unnest(['cmc', 'power', 'toughness', 'edhrec_rank', 'price']) AS column_name,
-        unnest([nullif(cmc, 'NaN'), {digits("power")}, {digits("toughness")}, edhrec_rank, price])
-            AS value
-    FROM eligible)
-SELECT column_name, count(value) AS present, count(*) - count(value) AS missing, avg(value) AS mean
-FROM cells GROUP BY column_name
-"""
+from pricewright.cards_sql import COST, ELIGIBLE, digits
+
+_NUMBERS = {
+    "cmc": COST,
+    "power": digits("power"),
+    "toughness": digits("toughness"),
+    "edhrec_rank": "edhrec_rank",
+    "price": "price",
+}
+
+COLUMN_MEANS = f"WITH {ELIGIBLE} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(value) AS present,
+        count(*) - count(value) AS missing, avg(value) AS mean
+    FROM (SELECT {value} AS value FROM eligible)"""
+    for name, value in _NUMBERS.items()
+)
 
 _PRICE_CELLS = """cells AS (
     SELECT *, count(text) OVER (PARTITION BY id) = 0 AS is_empty

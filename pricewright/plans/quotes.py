@@ -40,7 +40,13 @@ def refresh_labels(path: str, catalog: DataFrame, quotes: DataFrame) -> DataFram
     labels = (
         catalog.select("id", cards.price().alias("old_price"))
         .join(newest.withColumnRenamed("card_id", "id"), "id", "left")
-        .select("id", "old_price", F.coalesce("price", "old_price").alias("price"), "quote_id", "quoted_at")
+        .select(
+            "id",
+            "old_price",
+            F.coalesce("price", "old_price").alias("price"),
+            "quote_id",
+            "quoted_at",
+        )
     )
     table = KeyedTable(catalog.sparkSession, path, ["id"], cards.QUOTE_ORDER)
     table.upsert(labels, unique=True)
@@ -54,10 +60,12 @@ def price_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each version of a card with the price that held when it took effect, never a later one."""
+    """Label each version of a card with the price that held when it took effect, no later one."""
     updates = cards.live(read_table(spark, data_dir, "card_updates"))
     versions = updates.select("update_id", "card_id", "changed_at").distinct()
-    return as_of_join(versions, _read_usable(spark, data_dir), ["card_id"], "changed_at", cards.QUOTE_ORDER)
+    return as_of_join(
+        versions, _read_usable(spark, data_dir), ["card_id"], "changed_at", cards.QUOTE_ORDER
+    )
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +86,9 @@ def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     card_days = quotes.groupBy("card_id", F.col("quoted_at").cast("date").alias("quote_day"))
     observations = card_days.agg(F.avg(F.log("price")).alias("log_price"))
     return period_effects(observations, "card_id", "quote_day", "log_price").select(
-        "quote_day", F.col("observations").alias("cards"), (100 * F.exp("effect")).alias("price_index")
+        "quote_day",
+        F.col("observations").alias("cards"),
+        (100 * F.exp("effect")).alias("price_index"),
     )
 
 
@@ -86,6 +96,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of every kind of price over the whole quote history, in one pass."""
     quotes = read_table(spark, data_dir, "price_quotes")
     texts = {key: field(quotes, "prices", key) for key in field_names(quotes, "prices")}
-    prices = quotes.select(stacked(texts).alias("price_key", "text")).where(F.col("text").isNotNull())
+    prices = quotes.select(stacked(texts).alias("price_key", "text")).where(
+        F.col("text").isNotNull()
+    )
     numbers = prices.withColumn("price", finite_number(F.col("text")))
     return approx_quantiles(numbers, ["price_key"], "price", PRICE_PERCENTILES)

@@ -36,8 +36,10 @@ def rules_text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_mixes(spread(cards.read_cards(spark, data_dir)), "id", _terms(), TOPICS)
 
 
-def rules_text_price_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the forest without and with the rules text, and write both scores to ``<output>/metrics``.
+def rules_text_price_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train the forest without and with the rules text; write both scores to ``<output>/metrics``.
 
     The text enters as a flag for each of its commonest words, and as its number of words.
     """

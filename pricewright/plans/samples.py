@@ -9,7 +9,9 @@ from pricewright.operators import sampling
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Preview the cards with the smallest ids."""
-    shown = cards.read_cards(spark, data_dir).select("id", "name", "type_line", "rarity", "prices.eur")
+    shown = cards.read_cards(spark, data_dir).select(
+        "id", "name", "type_line", "rarity", "prices.eur"
+    )
     return sampling.head(shown, n, ["id"])
 
 

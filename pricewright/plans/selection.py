@@ -45,7 +45,9 @@ def _exploration_view(catalog: DataFrame) -> DataFrame:
 
     return (
         projection.select_columns(catalog, ["id", *cards.EXPLORATION_FIELDS])
-        .withColumns({name: joined(name) for name in ("color_identity", "keywords", "produced_mana")})
+        .withColumns(
+            {name: joined(name) for name in ("color_identity", "keywords", "produced_mana")}
+        )
         .select("*", "prices.eur", "prices.usd")
         .drop("prices")
     )
@@ -81,4 +83,6 @@ def drop_all_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropna_cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dollar prices as numbers, without the missing and unreadable ones."""
-    return projection.nested_numbers(cards.read_cards(spark, data_dir), "prices", "usd", keep=["id"])
+    return projection.nested_numbers(
+        cards.read_cards(spark, data_dir), "prices", "usd", keep=["id"]
+    )

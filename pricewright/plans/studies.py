@@ -30,7 +30,9 @@ def study_price_completeness(
     ``sample_records`` and ten ``sample_usd_prices``.
     """
     texts, origin = _record_texts(spark, exports)
-    records = checkpoint(json_dumps.parse_records(texts, discover_schema(texts, record_schema("prices"))))
+    records = checkpoint(
+        json_dumps.parse_records(texts, discover_schema(texts, record_schema("prices")))
+    )
     completeness = price_completeness(records).select(
         "price_key",
         F.col("rows").alias("records"),
@@ -48,7 +50,9 @@ def study_price_completeness(
     return write_reports(output, reports)
 
 
-def study_vocabulary(spark: SparkSession, exports: DataFrame | str, output: str) -> dict[str, DataFrame]:
+def study_vocabulary(
+    spark: SparkSession, exports: DataFrame | str, output: str
+) -> dict[str, DataFrame]:
     """Find out how many of the creatures' type words and keywords are frequent enough to encode.
 
     Reports the ranked ``terms`` of both kinds, and twenty ``sample_creatures``.
@@ -59,7 +63,9 @@ def study_vocabulary(spark: SparkSession, exports: DataFrame | str, output: str)
     ranked = frequencies.top_terms(frequencies.term_counts(creatures, cards.vocabulary_terms()))
     is_frequent = F.col("occurrences") >= cards.FREQUENT_COUNT
     # There are two kinds of term, and so two totals.
-    totals = F.broadcast(ranked.groupBy("kind").agg(F.count_if(is_frequent).alias("frequent_terms")))
+    totals = F.broadcast(
+        ranked.groupBy("kind").agg(F.count_if(is_frequent).alias("frequent_terms"))
+    )
     reports = {
         "terms": ranked.join(totals, "kind"),
         "sample_creatures": sample(creatures, 20, origin, cards.SEED),
@@ -74,14 +80,18 @@ def _record_texts(spark: SparkSession, exports: DataFrame | str) -> tuple[DataFr
     return texts, texts.drop("record").columns
 
 
-def price_completeness_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_completeness_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Study the archived exports for missing counts and valid shares of each kind of price."""
     exports = spread(read_table(spark, data_dir, "dump_files"))
     output = output or new_folder(spark, "completeness")
     return study_price_completeness(spark, exports, output)["completeness"]
 
 
-def vocabulary_profile_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def vocabulary_profile_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Study the archived exports for ranked counts of the creatures' type words and keywords."""
     exports = spread(read_table(spark, data_dir, "dump_files"))
     return study_vocabulary(spark, exports, output or new_folder(spark, "vocabulary"))["terms"]

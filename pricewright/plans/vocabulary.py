@@ -65,7 +65,9 @@ def vocabulary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the updates change keyword counts, and which keywords enter or leave the model."""
     catalog = cards.read_cards(spark, data_dir)
     needed = ["digital", "card_faces", "type_line", "prices", "keywords"]
-    updated = apply_updates(catalog.select("id", *needed), read_table(spark, data_dir, "card_updates"))
+    updated = apply_updates(
+        catalog.select("id", *needed), read_table(spark, data_dir, "card_updates")
+    )
     counts = checkpoint(
         frequencies.compare_counts(
             cards.eligible(catalog), cards.eligible(updated), {"keyword": F.col("keywords")}
@@ -74,7 +76,9 @@ def vocabulary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = stacked({"old": F.col("old_count"), "new": F.col("new_count")})
     occurring = counts.select("term", sides.alias("kind", "occurrences")).where("occurrences > 0")
     status = (
-        F.when(F.count("*") == 2, "stays").when(F.max("kind") == "new", "enters").otherwise("leaves")
+        F.when(F.count("*") == 2, "stays")
+        .when(F.max("kind") == "new", "enters")
+        .otherwise("leaves")
     )
     chosen = frequencies.top_terms(occurring, cards.KEYWORD.top_k).groupBy("term")
     # At most two vocabularies' worth of keywords have a status.
@@ -104,5 +108,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     A word with 0.2% of all occurrences is always reported, and one with under 0.1% never.
     """
     catalog = cards.read_cards(spark, data_dir)
-    found = approx_frequent_terms(catalog, words(F.col("oracle_text")), min_share=0.0015, error=0.0004)
+    found = approx_frequent_terms(
+        catalog, words(F.col("oracle_text")), min_share=0.0015, error=0.0004
+    )
     return found.withColumnsRenamed({"term": "token", "total": "total_tokens"})

@@ -20,6 +20,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def session_builder() -> SparkSession.Builder:
+    """Start configuring a session. Jobs run on any session, but forests train faster on this one.
+
+    They shuffle their histograms as objects, which Kryo handles faster than Java serialization.
+    """
+    builder = SparkSession.builder.appName("pricewright")
+    return builder.config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach and that outlives any one of them.
 

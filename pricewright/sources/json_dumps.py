@@ -66,7 +66,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     line, record = F.col("line_text"), F.col("record")
     kind = (
-        F.when(is_framing(line), "framing").when(is_one_value(record), "record").otherwise("malformed")
+        F.when(is_framing(line), "framing")
+        .when(is_one_value(record), "record")
+        .otherwise("malformed")
     )
     return (
         lines.withColumn("record", _once(object_text(line)))

@@ -47,8 +47,8 @@ def discover_schema(records: DataFrame, hints: str | None = None) -> StructType:
 
     ``hints`` is DDL for the fields whose types are known, so that one stray value cannot turn a
     whole column into text. A map stands for an object whose keys are to be discovered, and ``void``
-    for any type. Without a hint, a field of mixed types is read as text. An object whose keys cannot
-    serve as column names, such as 'eur' beside 'EUR', is read as a map.
+    for any type. Without a hint, a field of mixed types is read as text. An object whose keys
+    cannot serve as column names, such as 'eur' beside 'EUR', is read as a map.
     """
     with settings(records.sparkSession, LAST_KEY_WINS):
         (merged,) = records.agg(F.schema_of_variant_agg(F.try_parse_json("record"))).first()
@@ -68,7 +68,9 @@ def _settle(found: DataType, hint: DataType) -> DataType:
             return StructType(fields)
         return MapType(StringType(), getattr(hint, "valueType", StringType()))
     if isinstance(kind, ArrayType):
-        return ArrayType(_settle(*[getattr(side, "elementType", UNKNOWN) for side in (found, hint)]))
+        return ArrayType(
+            _settle(*[getattr(side, "elementType", UNKNOWN) for side in (found, hint)])
+        )
     if hint != UNKNOWN:
         return hint
     if isinstance(found, DecimalType):

@@ -89,7 +89,9 @@ class KeyedTable:
         for name in sorted((folder.getPath().getName() for folder in folders), reverse=True):
             parts = COMMIT_FOLDER.fullmatch(name)
             if parts and files.exists(hadoop_path(f"{self.path}/{name}/_SUCCESS")):
-                commits.append(_Commit(int(parts[1]), parts[2] == "snapshot", f"{self.path}/{name}"))
+                commits.append(
+                    _Commit(int(parts[1]), parts[2] == "snapshot", f"{self.path}/{name}")
+                )
                 if commits[-1].is_snapshot:
                     break
         return commits

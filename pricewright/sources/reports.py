@@ -1,4 +1,4 @@
-"""Writing the tables that a job reports."""
+"""Writing the tables that a job reports. None is ever overwritten: give each run its own folder."""
 
 from collections.abc import Mapping
 
@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pricewright.session import concurrently
 
 
-def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each report to ``<folder>/<name>`` as Parquet and return the written tables.
+def write_report(path: str, report: DataFrame) -> DataFrame:
+    """Write a report as Parquet, and return the written table."""
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
 
-    An existing report is never overwritten: give each run its own folder.
-    """
+def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write reports side by side, each to ``<folder>/<name>``, and return the written tables."""
     spark = next(iter(reports.values())).sparkSession
 
     def write(name: str) -> DataFrame:
-        reports[name].write.parquet(f"{folder}/{name}")
-        return spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
+        return write_report(f"{folder}/{name}", reports[name])
 
     return dict(zip(reports, concurrently(spark, write, reports)))

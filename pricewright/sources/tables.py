@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A micro-batch takes about two splits per core, so a backlog is worked off in bounded steps.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# By default a stream passes over a file that is a week older than the newest, such as a backfill.
+ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,4 +18,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) ->
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A file stream insists on a folder unless its path is a pattern, hence the braces.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
+    return reader.schema(schema).parquet(pattern)

@@ -11,7 +11,7 @@ from pricewright.streaming import sinks
 
 
 def ingest_dump_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Append eligible records to ``<output>/modelling_rows``, broken lines to ``<output>/quarantine``."""
+    """Append eligible records to ``modelling_rows`` and broken lines to ``quarantine``."""
     records = json_dumps.parse_records(json_dumps.line_records(lines), schemas.MODELLING_RECORD)
     rows = cards.modelling_rows(schemas.with_numeric_cost(records), keep=["line_id", "id"])
     classified = json_dumps.classify_lines(lines)

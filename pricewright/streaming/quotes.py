@@ -1,8 +1,4 @@
-"""Jobs on the stream of price quotes.
-
-Every quote counts exactly once, however late it or its repeat arrives. These jobs therefore set no
-watermark, which would drop late rows and forget ids.
-"""
+"""Jobs on the stream of price quotes. Each counts once, however late it or its repeat arrives."""
 
 from datetime import timedelta
 
@@ -15,9 +11,10 @@ from pricewright.operators.profiling import completeness, field_gaps
 from pricewright.plans.baseline import with_baseline
 from pricewright.session import checkpoint, new_folder
 from pricewright.sources.keyed_table import KeyedTable
-from pricewright.sources.reports import write_reports
+from pricewright.sources.reports import write_report
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import sinks
+from pricewright.streaming.repeats import drop_repeats
 
 LATE_AFTER = timedelta(hours=24)
 WINDOW_DAYS = 7
@@ -33,9 +30,9 @@ def _quote_day() -> Column:
 
 
 def track_price_completeness(quotes: DataFrame, output: str) -> DataFrame:
-    """Keep each day's completeness in ``<output>/completeness``, late quotes in ``<output>/late_quotes``."""
+    """Keep each day's counts in ``completeness``, and append late quotes to ``late_quotes``."""
     is_late = F.col("received_at") > F.col("quoted_at") + LATE_AFTER
-    once = quotes.dropDuplicates(["quote_id"]).select("*", _quote_day())
+    once = drop_repeats(quotes, "quote_id").select("*", _quote_day())
     days = completeness(once, field_gaps(once, "prices"), ["quote_day"], set_aside=is_late).select(
         "quote_day",
         F.col("field_name").alias("price_key"),
@@ -49,23 +46,24 @@ def track_price_completeness(quotes: DataFrame, output: str) -> DataFrame:
     sinks.drain(
         quotes.sparkSession,
         sinks.upserting(days, output, "completeness", keys),
-        sinks.appending(quotes.where(is_late).dropDuplicates(["quote_id"]), output, "late_quotes"),
+        sinks.appending(drop_repeats(quotes.where(is_late), "quote_id"), output, "late_quotes"),
     )
     return sinks.upserted(days, output, "completeness", keys)
 
 
-def stream_price_completeness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_completeness(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Watch the quote stream for days on which a kind of price goes missing."""
     output = output or new_folder(spark, "quote-completeness")
     return track_price_completeness(_stream_quotes(spark, data_dir), output)
 
 
 def track_daily_prices(quotes: DataFrame, output: str) -> DataFrame:
-    """Keep one record per card and day in ``<output>/daily_prices``; late quotes correct their day."""
+    """Keep a record per card and day in ``<output>/daily_prices``, which late quotes correct."""
     in_time_order = F.struct(*cards.QUOTE_ORDER)
     days = (
-        cards.usable_quotes(quotes)
-        .dropDuplicates(["quote_id"])
+        drop_repeats(cards.usable_quotes(quotes), "quote_id")
         .groupBy("card_id", _quote_day())
         .agg(
             F.count("*").alias("quotes"),
@@ -107,7 +105,7 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
         sums = windows.agg(*[F.sum(name).alias(name) for name in days.columns[1:]])
         sinks.add_to_totals(totals, sums, batch_id)
 
-    once = cards.usable_quotes(quotes).dropDuplicates(["quote_id"])
+    once = drop_repeats(cards.usable_quotes(quotes), "quote_id")
     sinks.drain(spark, sinks.each_batch(once, output, "window_errors", store))
     return totals.read(schema=WINDOW_ERRORS).select(
         "window_start",
@@ -117,10 +115,12 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
     )
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track, over a sliding week, how far the stored baseline predictions are from live quotes."""
     baseline = with_baseline(cards.read_eligible(spark, data_dir))
     predictions = baseline.select(F.col("id").alias("card_id"), "prediction")
-    stored = write_reports(new_folder(spark, "baseline"), {"predictions": predictions})["predictions"]
+    stored = write_report(new_folder(spark, "baseline"), predictions)
     output = output or new_folder(spark, "errors")
     return track_prediction_errors(_stream_quotes(spark, data_dir), stored, output)

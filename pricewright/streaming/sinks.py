@@ -31,7 +31,7 @@ def appended(rows: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def upserting(groups: DataFrame, output: str, name: str, keys: Sequence[str]) -> DataStreamWriter:
-    """Upsert the groups that each batch changes in a streaming aggregate into ``<output>/<name>``."""
+    """Upsert the groups of a streaming aggregate that a batch changes into ``<output>/<name>``."""
     table = KeyedTable(groups.sparkSession, f"{output}/{name}", keys)
     return each_batch(groups, output, name, lambda batch, _: table.upsert(batch, unique=True))
 
@@ -80,7 +80,9 @@ def add_to_totals(totals: KeyedTable, changes: DataFrame, batch_id: int) -> None
         changes = (
             changes.join(stored, list(totals.keys), "left")
             .where(before.isNull() | (before["batch_id"] < batch_id))
-            .withColumns({name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in amounts})
+            .withColumns(
+                {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in amounts}
+            )
             .drop("stored")
         )
     totals.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), unique=True)

@@ -11,6 +11,7 @@ from pricewright.session import new_folder
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import sinks
+from pricewright.streaming.repeats import drop_repeats
 
 KEYWORD_COUNTS = "keyword string, occurrences bigint"
 
@@ -26,7 +27,9 @@ def track_card_state(updates: DataFrame, output: str) -> DataFrame:
     """
     spark = updates.sparkSession
     table = KeyedTable(spark, f"{output}/card_state", ["card_id"], cards.UPDATE_ORDER)
-    sinks.drain(spark, sinks.each_batch(updates, output, "card_state", lambda batch, _: table.upsert(batch)))
+    sinks.drain(
+        spark, sinks.each_batch(updates, output, "card_state", lambda batch, _: table.upsert(batch))
+    )
     return table.read(schema=updates.schema.toDDL())
 
 
@@ -34,7 +37,14 @@ def stream_card_state(spark: SparkSession, data_dir: str, output: str | None = N
     """Keep a table of each card's latest state current from the update stream."""
     state = track_card_state(_stream_updates(spark, data_dir), output or new_folder(spark, "state"))
     return state.select(
-        "card_id", "update_id", "changed_at", "is_deleted", "name", "type_line", "rarity", "prices.eur"
+        "card_id",
+        "update_id",
+        "changed_at",
+        "is_deleted",
+        "name",
+        "type_line",
+        "rarity",
+        "prices.eur",
     )
 
 
@@ -59,7 +69,8 @@ def track_keyword_counts(updates: DataFrame, output: str) -> DataFrame:
             {"keyword": F.col("keywords")},
         )
         changes = compared.select(
-            F.col("term").alias("keyword"), (F.col("new_count") - F.col("old_count")).alias("occurrences")
+            F.col("term").alias("keyword"),
+            (F.col("new_count") - F.col("old_count")).alias("occurrences"),
         )
         # The counts go first: once the versions are stored, a replay would find nothing to change.
         sinks.add_to_totals(counts, changes.where(F.col("occurrences") != 0), batch_id)
@@ -69,22 +80,30 @@ def track_keyword_counts(updates: DataFrame, output: str) -> DataFrame:
     return counts.read(schema=KEYWORD_COUNTS).where(F.col("occurrences") > 0)
 
 
-def stream_keyword_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_keyword_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the creatures' keyword counts current as cards are added, revised and deleted."""
-    counts = track_keyword_counts(_stream_updates(spark, data_dir), output or new_folder(spark, "keywords"))
+    counts = track_keyword_counts(
+        _stream_updates(spark, data_dir), output or new_folder(spark, "keywords")
+    )
     return counts.withColumn("is_frequent", F.col("occurrences") >= cards.FREQUENT_COUNT)
 
 
 def score_updates(updates: DataFrame, model_path: str, output: str) -> DataFrame:
     """Append a saved model's price for each new or changed creature to ``<output>/scores``."""
     scored = price_creatures(cards.live(updates), model_path)
-    scores = scored.select("update_id", "card_id", "price", "prediction").dropDuplicates(["update_id"])
+    scores = drop_repeats(scored.select("update_id", "card_id", "price", "prediction"), "update_id")
     sinks.drain(updates.sparkSession, sinks.appending(scores, output, "scores"))
     return sinks.appended(scores, output, "scores")
 
 
-def stream_price_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train a forest on the whole catalog, then price each creature of the update stream with it."""
+def stream_price_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train a forest on the whole catalog, then price each creature of the update stream."""
     model_path = new_folder(spark, "model")
     train_on_all(cards.read_eligible(spark, data_dir)).save(model_path)
-    return score_updates(_stream_updates(spark, data_dir), model_path, output or new_folder(spark, "scores"))
+    return score_updates(
+        _stream_updates(spark, data_dir), model_path, output or new_folder(spark, "scores")
+    )

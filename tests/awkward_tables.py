@@ -21,7 +21,20 @@ STATUSES = ["legal", "not_legal", "banned", "restricted", "Legal", "legal ", Non
 
 # Deliberately broken or unusual dump lines.
 ODD_LINES = [
-    *[None, "", "  \t", "[", " ] ", "],", "[]", "42", '"text"', "null", "<html>timeout</html>", "{}"],
+    *[
+        None,
+        "",
+        "  \t",
+        "[",
+        " ] ",
+        "],",
+        "[]",
+        "42",
+        '"text"',
+        "null",
+        "<html>timeout</html>",
+        "{}",
+    ],
     '{"id":900,"rarity":"rare","prices":{"eur":"1.00"}',
     '{"id":901,"rarity":"rare"},,',
     '{"id":902,"rarity":"rare"} trailing',
@@ -38,7 +51,8 @@ ODD_LINES = [
     '{"id":913.0,"rarity":"rare","keywords":[null,"a"],"card_faces":[null,{"name":"x"},1]}',
     '{"id":914,"rarity":null,"power":3,"Name":"other","line_id":5,"file_id":6,"record":"r"}',
     '{"id":-915,"rarity":"rare","prices":{"eur":null,"EUR":"2","a.b":"3","never":null}}',
-    '{"id":916,"rarity":"rare","deep":{"a":[[{"b":{"c":[true,null,{"d`":{"e":1e2}}]}}],[]],"z":{}}}',
+    '{"id":916,"rarity":"rare",'
+    '"deep":{"a":[[{"b":{"c":[true,null,{"d`":{"e":1e2}}]}}],[]],"z":{}}}',
 ]
 
 
@@ -50,7 +64,9 @@ def _cards(rng):
         card(
             2**33 + 7 * at,
             name=pick(["Twin", "Twin", "twin", "Twin ", None, f"Solo {at}"]),
-            released_at=pick(["2019-05-05", "2020-02-29", "2021-02-29", "2022-01-01", "2023", None]),
+            released_at=pick(
+                ["2019-05-05", "2020-02-29", "2021-02-29", "2022-01-01", "2023", None]
+            ),
             set_code=pick(["one", "one", "two", "ONE", None]),
             digital=pick([False] * 10 + [True, None]),
             cmc=pick([0.0, -0.0, 1.0, 2.5, 6.0, None, float("nan")]),
@@ -83,7 +99,9 @@ def tables():
     card_ids = [row["id"] for row in catalog[:40]] + [1, 2, 3, 4] + [catalog[0]["id"]] * 22
 
     updates = [
-        update(at, rng.choice(card_ids), rng.randrange(0, 200, 20), deleted=rng.random() < 0.15, **row)
+        update(
+            at, rng.choice(card_ids), rng.randrange(0, 200, 20), deleted=rng.random() < 0.15, **row
+        )
         for at, row in enumerate(_cards(rng))
     ]
     quotes = [
@@ -120,10 +138,16 @@ def tables():
         "card_updates": rng.sample(updates + updates[:30] + [updates[0]] * 20, len(updates) + 50),
         "price_quotes": rng.sample(quotes + quotes[:60] + [quotes[0]] * 40, len(quotes) + 100),
         "dump_lines": [
-            line(at, text, f"file-{at % 3}.json", hours=(7 * at) % 3) for at, text in enumerate(texts, 1)
+            line(at, text, f"file-{at % 3}.json", hours=(7 * at) % 3)
+            for at, text in enumerate(texts, 1)
         ],
         "dump_files": [
-            {"file_id": at, "file_name": f"export-{at % 4}.json", "fetched_at": hour(at), "body": body}
+            {
+                "file_id": at,
+                "file_name": f"export-{at % 4}.json",
+                "fetched_at": hour(at),
+                "body": body,
+            }
             for at, body in enumerate(bodies)
         ],
     }

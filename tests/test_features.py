@@ -18,7 +18,9 @@ FIVE_CARDS = [
     card(1, cmc=1.0, power="1", toughness="1", keywords=["Reach"], edhrec_rank=900),
     card(2, cmc=4.0, power="3", toughness="4", colors=[], rarity="uncommon", edhrec_rank=None),
     card(3, cmc=6.0, power="4", toughness="4", keywords=["Flying", "Haste"], rarity="rare"),
-    card(4, cmc=None, power="*", toughness="1+*", keywords=["Flying", "First strike"], rarity="rare"),
+    card(
+        4, cmc=None, power="*", toughness="1+*", keywords=["Flying", "First strike"], rarity="rare"
+    ),
     card(5, cmc=2.0, power="-1", toughness="2", keywords=["Flying", "Haste"], legalities=None),
 ]
 
@@ -30,7 +32,8 @@ def five(spark, tmp_path_factory):
 
 def test_fills_and_vocabularies(five):
     fitted = {family.name: family for family in fit_families(five, cards.FEATURES)}
-    assert [fitted[name].fill for name in ("cmc", "power", "toughness", "edhrec_rank")] == [3.25, 2, 2, 0]
+    fills = [fitted[name].fill for name in ("cmc", "power", "toughness", "edhrec_rank")]
+    assert fills == [3.25, 2, 2, 0]
     assert fitted["rarity"].terms == ("common", "rare", "uncommon")
     assert fitted["keyword"].terms == ("Flying", "Haste", "First strike", "Reach")
 
@@ -54,7 +57,9 @@ def test_terms_that_differ_in_case_or_punctuation_get_columns_of_their_own(spark
     terms = ["Elf", "elf", "a.b", "a b", "`x`", ""]
     rows = [(at, [term]) for at, term in enumerate(terms)] + [(9, None), (10, [None])]
     table = small_table(spark, rows, "id int, tags array<string>")
-    flags = with_feature_columns(table, fit_families(table, [ListFlags("tag", "tags")]), keep=["id"])
+    flags = with_feature_columns(
+        table, fit_families(table, [ListFlags("tag", "tags")]), keep=["id"]
+    )
     assert len({name.lower() for name in flags.columns}) == len(terms) + 1
     for at, *raised in flags.collect():
         assert raised == [at < len(terms) and term == terms[at] for term in sorted(terms)]
@@ -64,7 +69,9 @@ def test_a_reloaded_pipeline_encodes_unseen_values_without_fitting(spark, five,
     Pipeline(stages=[FeatureEncoder(cards.FEATURES)]).save(str(tmp_path / "unfitted"))
     Pipeline.load(str(tmp_path / "unfitted")).fit(five).save(str(tmp_path / "fitted"))
     model = PipelineModel.load(str(tmp_path / "fitted"))
-    unseen = dict.fromkeys(["cmc", "power", "colors", "color_identity", "legalities", "edhrec_rank"])
+    unseen = dict.fromkeys(
+        ["cmc", "power", "colors", "color_identity", "legalities", "edhrec_rank"]
+    )
     new = card(6, **unseen, rarity="heirloom", keywords=["New"], type_line="Creature — Ox")
     encoded = model.transform(cards.read_cards(spark, add_rows(tmp_path, cards=[new])))
     slots = model.stages[0].slots
@@ -83,7 +90,9 @@ def test_statuses_may_come_as_a_map(spark):
     table = small_table(spark, rows, "id int, legalities map<string, string>")
     flags = with_feature_columns(table, fit_families(table, [cards.LEGALITY]), keep=["id"])
     assert flags.columns == ["id", "legality_a", "legality_b", "legality_c"]
-    assert rows_of(flags) == [(1, False, True, False), (2, False, False, False), (3, False, False, False)]
+    assert rows_of(flags) == [
+        (1, False, True, False), (2, False, False, False), (3, False, False, False)
+    ]
 
 
 def test_a_family_without_terms_has_no_slots(five):
@@ -101,7 +110,9 @@ def test_a_column_without_a_mean_is_named(five, name, value):
 
 
 def test_an_unbounded_vocabulary_is_refused(spark):
-    table = spark.range(families.MAX_TERMS + 1).select(F.array(F.col("id").cast("string")).alias("tags"))
+    table = spark.range(families.MAX_TERMS + 1).select(
+        F.array(F.col("id").cast("string")).alias("tags")
+    )
     with pytest.raises(ValueError, match="column 'tags' has more than"):
         fit_families(table, [ListFlags("tag", "tags")])
     (asked_for,) = fit_families(table, [ListFlags("tag", "tags", top_k=2 * families.MAX_TERMS)])

@@ -37,12 +37,16 @@ def test_iso_date(check):
 
 
 def test_round_decimal_takes_halves_away_from_zero(check):
-    cases = {1.005: 1.01, -1.005: -1.01, 1.0049999999999: 1.01, 1.0049: 1.0, 1e300: 1e300, None: None}
+    cases = {
+        1.005: 1.01, -1.005: -1.01, 1.0049999999999: 1.01, 1.0049: 1.0, 1e300: 1e300, None: None
+    }
     check(numbers.round_decimal, cases.items(), "double")
 
 
 def test_words_are_runs_of_ascii_letters(check):
-    cases = {"a b?": ["a", "b"], "1 a": ["a"], "café x": ["caf", "x"], "It's": ["It", "s"], None: []}
+    cases = {
+        "a b?": ["a", "b"], "1 a": ["a"], "café x": ["caf", "x"], "It's": ["It", "s"], None: []
+    }
     check(text.words, cases.items())
 
 

@@ -53,7 +53,9 @@ def test_lookup_join(spark, how, max_broadcast_bytes):
 
 
 def test_a_large_lookup_spreads_its_hot_key(spark):
-    joined = lookup_join(keyed(spark, "a", x=900), keyed(spark, "b", x=1), "key", max_broadcast_bytes=0)
+    joined = lookup_join(
+        keyed(spark, "a", x=900), keyed(spark, "b", x=1), "key", max_broadcast_bytes=0
+    )
     assert largest_task_share(joined) < 0.6
 
 

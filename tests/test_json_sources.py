@@ -36,7 +36,10 @@ def records(spark, *texts):
     "read, layout",
     [
         *[(json_dumps.read_json_lines, name) for name in ("lines", "object per line")],
-        *[(json_dumps.read_json_arrays, name) for name in ("one line", "object per line", "indented")],
+        *[
+            (json_dumps.read_json_arrays, name)
+            for name in ("one line", "object per line", "indented")
+        ],
     ],
 )
 def test_layouts_with_a_discovered_and_a_declared_schema(spark, tmp_path, read, layout):
@@ -46,10 +49,18 @@ def test_layouts_with_a_discovered_and_a_declared_schema(spark, tmp_path, read,
 
 
 def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
-    folder = write_files(tmp_path, good='[{"a":1}]', none="[]", cut='[{"a":2},{"a', page="<html>", blank="\n", zero="")
+    folder = write_files(
+        tmp_path,
+        good='[{"a":1}]',
+        none="[]",
+        cut='[{"a":2},{"a',
+        page="<html>",
+        blank="\n",
+        zero="",
+    )
     assert rows_of(json_dumps.read_json_arrays(spark, folder), "a") == [(1,)]
     report = json_dumps.unreadable_files_in(spark, folder)
-    assert {os.path.basename(name): reason for name, reason in rows_of(report, "file_name", "reason")} == {
+    assert {os.path.basename(name): reason for name, reason in report.collect()} == {
         "cut.json": "broken array",
         "page.json": "not an array",
         "blank.json": "empty",
@@ -63,7 +74,11 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
         (['{"a":1}', '{"a":1.5,"b":null,"c":[]}'], None, "a:double,b:string,c:array<string>"),
         (['{"a":1}', '{"a":"x"}'], None, "a:string"),
         (['{"a":1}', '{"a":"x"}'], "a bigint, z boolean", "a:bigint,z:boolean"),
-        (['{"p":{"b":1}}', '{"p":{"a":null}}'], "p map<string, string>", "p:struct<a:string,b:string>"),
+        (
+            ['{"p":{"b":1}}', '{"p":{"a":null}}'],
+            "p map<string, string>",
+            "p:struct<a:string,b:string>",
+        ),
         (['{"p":{"b":1}}', '{"p":3}'], "p map<string, string>", "p:map<string,string>"),
         (['{"p":{"a":1,"A":2},"q":{}}'], None, "p:map<string,string>,q:map<string,string>"),
         (['{"Id":1,"id":2,"id":3}'], "id bigint", "id:bigint"),
@@ -115,7 +130,9 @@ def test_loading_is_the_same_in_any_order_and_when_repeated(spark, tmp_path):
                 ("a.json", 4, '{"id":', "malformed"),
                 ("b.json", 5, '{"id":3}', "invalid"),
             ]
-    assert outcomes == {0: "loaded", 1: "framing", 2: "superseded", 3: "loaded", 4: "malformed", 5: "invalid"}
+    assert outcomes == {
+        0: "loaded", 1: "framing", 2: "superseded", 3: "loaded", 4: "malformed", 5: "invalid"
+    }
 
 
 def test_loading_a_folder_prefers_the_newer_file(spark, tmp_path):
@@ -133,8 +150,12 @@ def test_scanning_the_archive_reports_its_unreadable_files(spark, awkward_dir, t
 
 
 def test_studies_take_a_folder_and_write_their_side_reports(spark, tmp_path):
-    exported = [card(at, prices={"usd": f"{at}.5", "tix": None}, keywords=["Haste"]) for at in range(60)]
-    folder = write_files(tmp_path / "exports", a=json.dumps(exported), b=json.dumps([{"name": "Bare"}]))
+    exported = [
+        card(at, prices={"usd": f"{at}.5", "tix": None}, keywords=["Haste"]) for at in range(60)
+    ]
+    folder = write_files(
+        tmp_path / "exports", a=json.dumps(exported), b=json.dumps([{"name": "Bare"}])
+    )
 
     prices = studies.study_price_completeness(spark, folder, str(tmp_path / "prices"))
     assert rows_of(prices["completeness"]) == [("tix", 61, 61, 1, 0.0), ("usd", 61, 1, 1, 100.0)]

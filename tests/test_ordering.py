@@ -21,7 +21,9 @@ ROWS = [(RNG.choice(KEYS), at, RNG.choice([None] * 30 + [1, 2, 3])) for at in ra
 def table(request, spark):
     if request.param == "split groups":
         request.getfixturevalue("small_groups_are_heavy")
-    return small_table(spark, random.Random(2).sample(ROWS, len(ROWS)), "key string, at int, value int")
+    return small_table(
+        spark, random.Random(2).sample(ROWS, len(ROWS)), "key string, at int, value int"
+    )
 
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
@@ -70,7 +72,9 @@ def test_group_median(table):
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
 def test_a_mass_of_copies_is_spread_over_tasks(spark):
-    copies = spark.range(8_000, numPartitions=8).select(F.lit("x").alias("key"), F.lit(0).alias("at"))
+    copies = spark.range(8_000, numPartitions=8).select(
+        F.lit("x").alias("key"), F.lit(0).alias("at")
+    )
     numbered = ordering.with_row_number(copies, "row_no", ["at"], by=["key"])
     placed = numbered.select("row_no", F.spark_partition_id()).collect()
     assert sorted(number for number, _ in placed) == list(range(1, 8_001))
@@ -81,7 +85,9 @@ def test_a_mass_of_copies_is_spread_over_tasks(spark):
 def test_top_per_group(spark, trim_threshold):
     table = small_table(spark, ROWS, "key string, at int, value int")
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": trim_threshold}):
-        found = set(rows_of(ordering.top_per_group(table, ["key"], ["at"], 3), "key", "rank_no", "at"))
+        found = set(
+            rows_of(ordering.top_per_group(table, ["key"], ["at"], 3), "key", "rank_no", "at")
+        )
     firsts = {key: [at for other, at, _ in ROWS if other == key][:3] for key in KEYS}
     assert found == {(key, *ranked) for key in firsts for ranked in enumerate(firsts[key], 1)}
 
@@ -100,7 +106,9 @@ def test_latest_per_key_keeps_the_winners_nulls(spark):
 
 
 def test_field_changes_of_a_map(spark):
-    rows = [(1, 1, {"a": "x"}), (1, 2, {"a": "x", "b": "y"}), (1, 2, {"a": "x", "b": "y"}), (1, 3, None)]
+    rows = [
+        (1, 1, {"a": "x"}), (1, 2, {"a": "x", "b": "y"}), (1, 2, {"a": "x", "b": "y"}), (1, 3, None)
+    ]
     versions = small_table(spark, rows, "key int, time int, fields map<string, string>")
     assert rows_of(field_changes(versions, "fields", ["key"], ["time"])) == [
         (1, 2, "b", None, "y"),

@@ -65,7 +65,9 @@ def test_price_job_splits_copies_and_ignores_how_files_are_cut(spark, tmp_path):
         (tmp_path / name).mkdir()
         for at, file in enumerate(files):
             (tmp_path / name / f"{at}.json").write_text("\n".join(file))
-        runs.append(price_job.run_price_job(spark, str(tmp_path / name), str(tmp_path / f"{name}-out")))
+        runs.append(
+            price_job.run_price_job(spark, str(tmp_path / name), str(tmp_path / f"{name}-out"))
+        )
     assert rows_of(runs[0].predictions) == rows_of(runs[1].predictions)
     assert 5 < runs[0].predictions.where("id IS NULL AND held_out").count() < 40
     formats = [slot.term for slot in runs[0].model.stages[0].slots if slot.family == "legality"]
@@ -90,7 +92,9 @@ def test_the_reloaded_forest_predicts_as_a_freshly_trained_one(spark, sample_dir
     data, trained = forest.train_forest(cards.eligible(catalog).repartition(3))
     fresh = data.with_encoder(trained).transform(cards.creatures(catalog))
     written = spark.read.parquet(str(tmp_path / "predictions"))
-    assert dict(rows_of(written, "id", "prediction")) == pytest.approx(dict(rows_of(fresh, "id", "prediction")))
+    assert dict(rows_of(written, "id", "prediction")) == pytest.approx(
+        dict(rows_of(fresh, "id", "prediction"))
+    )
 
     table = predictions.toPandas().assign(held_out=lambda rows: rows.split_name == "test")
     assert ((table.split_name == "unpriced") == table.price.isna()).all()
@@ -121,7 +125,8 @@ def test_error_breakdown_adds_up_in_every_dimension(spark, awkward_dir):
         FROM (SELECT price, unnest(['price', 'text', 'keywords']) AS dimension, unnest([
             (price >= 1)::INT + (price >= 5)::INT,
             (length(oracle_text) > 0)::INT + (length(oracle_text) > 100)::INT,
-            (list_count(keywords) > 0)::INT + (list_count(keywords) > 1)::INT]) AS level FROM eligible)
+            (list_count(keywords) > 0)::INT + (list_count(keywords) > 1)::INT]) AS level
+            FROM eligible)
         GROUP BY ALL""",
     )
     table = result.toPandas().dropna()
@@ -140,7 +145,9 @@ def test_permuting_the_strongest_family_hurts(spark, sample_dir):
 
 
 def test_permuting_a_constant_family_changes_nothing(spark, tmp_path):
-    data_dir = add_rows(tmp_path, cards=[card(at, eur=str(at % 5), cmc=at % 5) for at in range(150)])
+    data_dir = add_rows(
+        tmp_path, cards=[card(at, eur=str(at % 5), cmc=at % 5) for at in range(150)]
+    )
     for row in diagnostics.permutation_importance(spark, data_dir).collect():
         assert (row.shuffled_rmse > row.base_rmse) == (row.family == "cmc")
         assert (row.shuffled_rmse == row.base_rmse) == (row.family != "cmc")
@@ -149,7 +156,9 @@ def test_permuting_a_constant_family_changes_nothing(spark, tmp_path):
 def test_explanations_add_up_to_the_forests_prediction(spark, data_dir):
     catalog = cards.read_cards(spark, data_dir)
     data, trained = forest.train_forest(cards.eligible(catalog))
-    expected = dict(rows_of(data.with_encoder(trained).transform(cards.creatures(catalog)), "id", "prediction"))
+    expected = dict(
+        rows_of(data.with_encoder(trained).transform(cards.creatures(catalog)), "id", "prediction")
+    )
     table = diagnostics.prediction_explanations(spark, data_dir).toPandas()
     per_card = table.groupby("id")
     assert dict(per_card.baseline.first() + per_card.contribution.sum()) == pytest.approx(expected)
@@ -157,7 +166,9 @@ def test_explanations_add_up_to_the_forests_prediction(spark, data_dir):
 
 
 def test_explanations_credit_the_feature_that_sets_the_price(spark, tmp_path):
-    catalog = [card(at, eur="9", keywords=["Haste"]) if at % 2 else card(at, eur="1") for at in range(100)]
+    catalog = [
+        card(at, eur="9", keywords=["Haste"]) if at % 2 else card(at, eur="1") for at in range(100)
+    ]
     table = diagnostics.prediction_explanations(spark, add_rows(tmp_path, cards=catalog)).toPandas()
     assert set(table.family) == {"keyword"}
     assert ((table.contribution > 0) == (table.term == "Haste")).all()
@@ -171,24 +182,30 @@ def test_backtest_beats_the_mean_of_earlier_years(spark, sample_dir):
         SELECT *, count(*) OVER earlier AS train_cards, avg(price) OVER earlier AS mean FROM dated
         WINDOW earlier AS (ORDER BY release_year RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         QUALIFY dense_rank() OVER (ORDER BY release_year DESC) <= 3"""
-    assert_matches_sql(result.drop("prediction"), sample_dir, f"SELECT * EXCLUDE mean FROM ({dated})")
+    assert_matches_sql(
+        result.drop("prediction"), sample_dir, f"SELECT * EXCLUDE mean FROM ({dated})"
+    )
     table, means = result.toPandas(), run_sql(sample_dir, dated).to_pandas()
     assert rmse(table.price - table.prediction) < rmse(means.price - means["mean"])
 
 
 def test_backtest_learns_nothing_from_the_tested_or_later_years(spark, tmp_path):
     catalog = [card(at, eur="2", released_at="2020-03-01") for at in range(5)]
-    catalog += [card(5, eur="50", released_at="2021-03-01"), card(6, eur="90", released_at="2019-02-30")]
+    catalog += [
+        card(5, eur="50", released_at="2021-03-01"), card(6, eur="90", released_at="2019-02-30")
+    ]
     result = diagnostics.release_year_backtest(spark, add_rows(tmp_path / "two", cards=catalog))
     assert rows_of(result) == [(5, 2021, 50.0, 5, 2.0)]
-    assert diagnostics.release_year_backtest(spark, add_rows(tmp_path / "one", cards=catalog[:5])).isEmpty()
+    assert diagnostics.release_year_backtest(
+        spark, add_rows(tmp_path / "one", cards=catalog[:5])
+    ).isEmpty()
 
 
 def test_intervals_hold_nine_prices_in_ten(spark, sample_dir):
     table = forest.prediction_intervals(spark, sample_dir).toPandas()
     test = table[table.held_out]
     assert_beats_the_mean(table)
-    assert table[~table.held_out][["prediction", "lower_price", "upper_price"]].isna().all(axis=None)
+    assert table[~table.held_out].loc[:, "prediction":"upper_price"].isna().all(axis=None)
     assert test.prediction.between(test.lower_price, test.upper_price).all()
     assert (test.upper_price - test.lower_price).corr(test.prediction) > 0.5
     coverage = test.price.between(test.lower_price, test.upper_price).mean()
@@ -218,12 +235,16 @@ def test_linear_weights_minimise_the_ridge_objective(spark, data_dir):
     table = alternatives.linear_price_model(spark, data_dir).toPandas()
     assert (table.weight[~varies] == 0).all()
     assert (table.weight * spread)[varies].to_numpy() == pytest.approx(best, abs=1e-4)
-    assert (features @ table.weight + table.intercept[0]).mean() == pytest.approx(prices.mean(), abs=1e-3)
+    predictions = features @ table.weight + table.intercept[0]
+    assert predictions.mean() == pytest.approx(prices.mean(), abs=1e-3)
 
 
 def test_lasso_weights_minimise_their_objective(spark, data_dir):
     kept = run_sql(data_dir, f"WITH {cards_sql.ELIGIBLE} FROM eligible WHERE price > 0").to_pylist()
-    held = [{("rarity", row["rarity"]), *[("keyword", k) for k in row["keywords"] or []]} for row in kept]
+    held = [
+        {("rarity", row["rarity"]), *[("keyword", k) for k in row["keywords"] or []]}
+        for row in kept
+    ]
     table = alternatives.lasso_keyword_selection(spark, data_dir).toPandas()
     names = list(zip(table.kind, table.term))
     assert sorted(names) == sorted(set().union(*held) - {("keyword", None)})
@@ -232,7 +253,8 @@ def test_lasso_weights_minimise_their_objective(spark, data_dir):
     assert list(table.cards) == list(flags.sum(axis=0))
 
     def objective(weights, intercept):
-        return np.mean((labels - flags @ weights - intercept) ** 2) / 2 + 0.001 * np.abs(weights).sum()
+        errors = labels - flags @ weights - intercept
+        return np.mean(errors**2) / 2 + 0.001 * np.abs(weights).sum()
 
     centred = flags - flags.mean(axis=0)
     gram, slopes = centred.T @ centred / len(labels), centred.T @ labels / len(labels)
@@ -257,7 +279,9 @@ def test_log_price_forest_beats_the_mean_log_price(spark, sample_dir):
     assert table.price.min() > 0
     assert table.prediction.notna().all()
     assert_within_training_range(table)
-    assert_beats_the_mean(table.assign(price=np.log(table.price), prediction=np.log(table.prediction)))
+    assert_beats_the_mean(
+        table.assign(price=np.log(table.price), prediction=np.log(table.prediction))
+    )
 
 
 def test_comparison_saves_the_model_with_the_lowest_error(spark, sample_dir, tmp_path):
@@ -270,9 +294,11 @@ def test_comparison_saves_the_model_with_the_lowest_error(spark, sample_dir, tmp
         assert table[name][~table.held_out].isna().all()
     best = min(errors, key=errors.get)
     assert set(table.best_model) == {best}
-    assert dict(rows_of(spark.read.parquet(str(tmp_path / "metrics")), "model", "rmse")) == pytest.approx(errors)
+    written = spark.read.parquet(str(tmp_path / "metrics"))
+    assert dict(rows_of(written, "model", "rmse")) == pytest.approx(errors)
     rescored = forest.price_creatures(cards.read_cards(spark, sample_dir), str(tmp_path / "model"))
-    assert test.id.map(dict(rows_of(rescored, "id", "prediction"))).to_numpy() == pytest.approx(test[best])
+    by_saved_model = test.id.map(dict(rows_of(rescored, "id", "prediction")))
+    assert by_saved_model.to_numpy() == pytest.approx(test[best])
 
 
 def test_rules_text_changes_the_predictions(spark, sample_dir, tmp_path):

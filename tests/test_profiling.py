@@ -20,7 +20,9 @@ def test_structs_and_maps_flatten_and_profile_alike(spark, kind):
     table = small_table(spark, rows, f"id int, prices {kind}")
     flat = projection.flatten(table, "prices", keep=["id"])
     assert flat.columns == ["id", "a", "b.c"]
-    assert rows_of(projection.drop_empty_rows(flat, ["a", "b.c"])) == [(1, "", "2"), (2, "NaN", None)]
+    assert rows_of(projection.drop_empty_rows(flat, ["a", "b.c"])) == [
+        (1, "", "2"), (2, "NaN", None)
+    ]
     profile = profiling.completeness(table, profiling.field_gaps(table, "prices"))
     assert rows_of(profile, "field_name", "rows", "missing", "empty_rows", "valid_pct") == [
         ("a", 4, 2, 2, 100.0),
@@ -30,7 +32,9 @@ def test_structs_and_maps_flatten_and_profile_alike(spark, kind):
 
 def test_nan_is_missing(spark):
     table = small_table(spark, [(1.0, None), (math.nan, None), (None, None)], "x double, y int")
-    assert rows_of(profiling.column_means(table, ["x", "y"])) == [("x", 1, 2, 1.0), ("y", 0, 3, None)]
+    assert rows_of(profiling.column_means(table, ["x", "y"])) == [
+        ("x", 1, 2, 1.0), ("y", 0, 3, None)
+    ]
     profile = profiling.completeness(table, profiling.column_gaps(table, ["x", "y"]))
     assert rows_of(profile, "missing", "empty_rows", "valid_pct") == [(2, 2, 100.0), (3, 2, 0.0)]
 
@@ -44,7 +48,9 @@ def test_select_by_prefix_keeps_families_together(spark):
 def test_a_kind_without_terms_still_gets_its_rows(spark):
     table = small_table(spark, [(["a", "a"], None)], "some array<string>, none array<string>")
     kinds = {name: F.col(name) for name in table.columns}
-    coverage = frequencies.frequent_term_coverage(frequencies.term_counts(table, kinds), list(kinds), [2, 3])
+    coverage = frequencies.frequent_term_coverage(
+        frequencies.term_counts(table, kinds), list(kinds), [2, 3]
+    )
     assert rows_of(coverage) == [
         ("none", 2, 0, None),
         ("none", 3, 0, None),
@@ -83,7 +89,10 @@ def test_validation_names_an_unfit_column(spark, tiny_dir, name, replacement):
 def test_validation_takes_maps_for_structs(spark, awkward_dir):
     structs = cards.read_cards(spark, awkward_dir)
     maps = structs.withColumns(
-        {name: F.from_json(F.to_json(name), "map<string, string>") for name in ("prices", "legalities")}
+        {
+            name: F.from_json(F.to_json(name), "map<string, string>")
+            for name in ("prices", "legalities")
+        }
     )
     assert rows_of(catalog.validate_catalog(maps)) == rows_of(catalog.validate_catalog(structs))
 
@@ -112,10 +121,13 @@ def test_approx_distinct_profile_is_within_five_percent(spark, data_dir):
             SELECT rarity, 'name' AS kind, name AS term FROM cards
             UNION ALL SELECT rarity, 'type_line', type_line FROM cards
             UNION ALL SELECT rarity, 'keyword', unnest(keywords) FROM cards
-            UNION ALL SELECT rarity, 'rules_token', unnest({cards_sql.words("oracle_text")}) FROM cards)
+            UNION ALL SELECT rarity, 'rules_token', unnest({cards_sql.words("oracle_text")})
+                FROM cards)
         GROUP BY kind, ROLLUP (rarity)""",
     )
-    expected = {(rarity, kind): counts for rarity, kind, *counts in zip(*exact.to_pydict().values())}
+    expected = {
+        (rarity, kind): counts for rarity, kind, *counts in zip(*exact.to_pydict().values())
+    }
     found = profiles.approx_distinct_profile(spark, data_dir).collect()
     assert len(found) == len(expected)
     for row in found:
@@ -126,7 +138,9 @@ def test_approx_distinct_profile_is_within_five_percent(spark, data_dir):
 
 
 def test_distinct_sketch_counts_empty_text_but_not_null(spark):
-    table = small_table(spark, [("a", [""]), ("b", None), ("b", [None])], "key string, terms array<string>")
+    table = small_table(
+        spark, [("a", [""]), ("b", None), ("b", [None])], "key string, terms array<string>"
+    )
     found = sketches.approx_distinct_terms(table, "key", {"term": F.col("terms")})
     assert set(rows_of(found, "key", "occurrences", "distinct_estimate")) == {
         ("a", 1, 1),
@@ -150,6 +164,12 @@ def test_approx_frequent_tokens_keep_their_error_bounds(spark, data_dir):
 def test_frequent_terms_stand_out_from_a_tail_that_overflows_the_sketch(spark):
     term = F.when(F.col("id") % 50 < 2, F.col("id") % 50).otherwise(F.col("id")).cast("string")
     table = spark.range(200_000, numPartitions=6)
-    found = dict(rows_of(sketches.approx_frequent_terms(table, F.array(term), 0.015, 0.005), "term", "estimate"))
+    found = dict(
+        rows_of(
+            sketches.approx_frequent_terms(table, F.array(term), 0.015, 0.005), "term", "estimate"
+        )
+    )
     assert found == pytest.approx({"0": 4_000, "1": 4_000}, abs=1_000)
-    assert sketches.approx_frequent_terms(table.where("id < 0"), F.array(term), 0.015, 0.005).isEmpty()
+    assert sketches.approx_frequent_terms(
+        table.where("id < 0"), F.array(term), 0.015, 0.005
+    ).isEmpty()

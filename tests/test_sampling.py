@@ -14,7 +14,8 @@ from tests.support import rows_of
 DRAWS = {
     "sample": lambda df, seed: sampling.sample(df, 20, ["id"], seed),
     "shuffle": lambda df, seed: sampling.shuffle(df, ["id"], seed),
-    "split": lambda df, seed: df.withColumn("part", sampling.random_part({"a": 4, "b": 1}, ["id"], seed)),
+    "split": lambda df,
+    seed: df.withColumn("part", sampling.random_part({"a": 4, "b": 1}, ["id"], seed)),
 }
 
 
@@ -41,7 +42,9 @@ def test_parts_follow_their_weights(spark):
 
 
 def test_sample_n_draws_evenly_from_the_creatures(spark, sample_dir):
-    candidates = rows_of(cards.any_creatures(cards.read_cards(spark, sample_dir)), "id", "name", "type_line")
+    candidates = rows_of(
+        cards.any_creatures(cards.read_cards(spark, sample_dir)), "id", "name", "type_line"
+    )
     drawn = samples.sample_n(spark, sample_dir).collect()
     places = {candidates.index(tuple(row)[1:]) for row in drawn}
     assert [row.draw_no for row in drawn] == list(range(1, 21))
@@ -53,7 +56,9 @@ def test_sample_n_draws_evenly_from_the_creatures(spark, sample_dir):
 def test_shuffle_rows_is_a_permutation_unrelated_to_the_ids(spark, sample_dir):
     shuffled = samples.shuffle_rows(spark, sample_dir)
     places = [row.row_no for row in shuffled.orderBy("id").collect()]
-    assert rows_of(shuffled, "id", "name") == rows_of(cards.read_cards(spark, sample_dir), "id", "name")
+    assert rows_of(shuffled, "id", "name") == rows_of(
+        cards.read_cards(spark, sample_dir), "id", "name"
+    )
     assert sorted(places) == list(range(1, len(places) + 1))
     assert abs(np.corrcoef(places, range(len(places)))[0, 1]) < 5 / math.sqrt(len(places))
 
@@ -64,5 +69,7 @@ def test_a_fifth_is_held_out_of_every_kind_of_card(spark, sample_dir):
     assert rows_of(split, "id", "price") == rows_of(eligible, "id", "price")
     table = split.join(eligible.select("id", "rarity"), "id").toPandas()
     assert set(table.split_name) == {"train", "test"}
-    for group in [table, table[table.id < table.id.median()], *dict(list(table.groupby("rarity"))).values()]:
+    for group in [
+        table, table[table.id < table.id.median()], *dict(list(table.groupby("rarity"))).values()
+    ]:
         assert abs((group.split_name == "test").mean() - 0.2) < 2 / math.sqrt(len(group))

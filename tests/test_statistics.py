@@ -57,23 +57,34 @@ def test_bootstrap_interval_matches_plain_resampling(spark, sample_dir):
 
 
 def test_bootstrap_of_nothing(spark):
-    assert rows_of(metrics.rmse_interval(spark.range(0), F.col("id") * 1.0, 1)) == [(0, None, None, None)]
+    interval = metrics.rmse_interval(spark.range(0), F.col("id") * 1.0, 1)
+    assert rows_of(interval) == [(0, None, None, None)]
 
 
 def test_clusters_are_stable_and_distances_exact(spark, data_dir):
     features, _ = feature_matrix(data_dir)
-    points = (features - features.min(axis=0)) / np.where(np.ptp(features, axis=0), np.ptp(features, axis=0), 1)
+    points = (features - features.min(axis=0)) / np.where(
+        np.ptp(features, axis=0), np.ptp(features, axis=0), 1
+    )
     table = insights.card_clusters(spark, data_dir).orderBy("id").toPandas()
     used, own = np.unique(table.cluster_no, return_inverse=True)
     assert 10 <= len(used) and set(used) <= set(range(12))
-    distances = np.array([((points - points[own == at].mean(axis=0)) ** 2).sum(axis=1) for at in range(len(used))])
-    assert table.squared_distance.to_numpy() == pytest.approx(distances[own, range(len(own))], abs=1e-9)
+    distances = np.array(
+        [((points - points[own == at].mean(axis=0)) ** 2).sum(axis=1) for at in range(len(used))]
+    )
+    assert table.squared_distance.to_numpy() == pytest.approx(
+        distances[own, range(len(own))], abs=1e-9
+    )
     assert (table.squared_distance <= distances.min(axis=0) + 1e-9).mean() >= 0.97
 
 
 def test_topics_recover_planted_themes(spark):
     rng = random.Random(5)
-    themes = [["fire", "ash", "ember", "burn"], ["tide", "wave", "salt", "reef"], ["oak", "moss", "fern", "root"]]
+    themes = [
+        ["fire", "ash", "ember", "burn"],
+        ["tide", "wave", "salt", "reef"],
+        ["oak", "moss", "fern", "root"],
+    ]
     texts = [(at, rng.choices(themes[at % 3], k=12)) for at in range(600)] + [(600, [])]
     table = small_table(spark, texts, "id int, terms array<string>")
     mixes = topic_mixes(table, "id", F.col("terms"), 6).toPandas()
@@ -90,17 +101,27 @@ def test_every_card_gets_a_mix_of_topics(spark, data_dir):
 
 
 def best_similarities(query, corpus, k):
-    return sorted((len(query & other) / len(query | other) for other in corpus if query & other), reverse=True)[:k]
+    return sorted(
+        (len(query & other) / len(query | other) for other in corpus if query & other), reverse=True
+    )[:k]
 
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
 def test_nearest_sets_are_exact_although_pages_overflow(spark):
     rng = random.Random(6)
-    sets = [set(rng.choices("abcdefghijklm", range(13, 0, -1), k=rng.randrange(7))) for _ in range(300)]
+    sets = [
+        set(rng.choices("abcdefghijklm", range(13, 0, -1), k=rng.randrange(7))) for _ in range(300)
+    ]
     sets += [{"a", "b"}] * 150 + [{"alone"}]
-    table = small_table(spark, [(at, sorted(items)) for at, items in enumerate(sets)], "id bigint, items array<string>")
+    table = small_table(
+        spark,
+        [(at, sorted(items)) for at, items in enumerate(sets)],
+        "id bigint, items array<string>",
+    )
     is_query = F.col("id") % 5 == 0
-    found = nearest_sets(table.where(is_query), table.where(~is_query), "id", F.col("items"), 3, page_size=3)
+    found = nearest_sets(
+        table.where(is_query), table.where(~is_query), "id", F.col("items"), 3, page_size=3
+    )
     corpus = [items for at, items in enumerate(sets) if at % 5]
     expected = [
         (at, rank, similarity)
@@ -114,11 +135,20 @@ def test_comparable_cards_reach_their_proven_accuracy(spark, data_dir):
     sql = f"SELECT *, {cards_sql.PRICE} AS price FROM cards WHERE {cards_sql.IS_CREATURE}"
     prices, traits = {}, {}
     for row in run_sql(data_dir, sql).to_pylist():
-        kinds = [[row["rarity"]], row["colors"], row["keywords"], re.findall("[A-Za-z]+", row["type_line"])]
+        kinds = [
+            [row["rarity"]],
+            row["colors"],
+            row["keywords"],
+            re.findall("[A-Za-z]+", row["type_line"]),
+        ]
         prices[row["id"]] = row["price"]
-        traits[row["id"]] = {(at, term) for at, terms in enumerate(kinds) for term in terms or [] if term is not None}
+        traits[row["id"]] = {
+            (at, term) for at, terms in enumerate(kinds) for term in terms or [] if term is not None
+        }
     corpus = [traits[key] for key in traits if prices[key] is not None]
-    best = sum(sum(best_similarities(traits[key], corpus, 5)) for key in traits if prices[key] is None)
+    best = sum(
+        sum(best_similarities(traits[key], corpus, 5)) for key in traits if prices[key] is None
+    )
 
     table = insights.comparable_cards(spark, data_dir).toPandas()
     assert table.similarity.sum() >= insights.COMPARABLES_ACCURACY * best - 1e-9
@@ -143,11 +173,18 @@ def test_price_index_is_the_least_squares_fit(spark, data_dir):
     days = day_effect.groupby(observed.day)
     table = quotes.market_price_index(spark, data_dir).orderBy("quote_day").toPandas()
     assert dict(zip(table.quote_day, table.cards)) == dict(days.size())
-    assert table.price_index.to_numpy() == pytest.approx(100 * np.exp(days.first() - days.first().iloc[0]))
+    assert table.price_index.to_numpy() == pytest.approx(
+        100 * np.exp(days.first() - days.first().iloc[0])
+    )
 
 
 def test_price_index_follows_chains_of_shared_cards_and_no_further(spark, tmp_path):
-    history = [(1, 0, "1"), (1, 2, "2"), (2, 2, "10"), (2, 1, "15"), (3, 3, "5"), (3, 4, "6"), (1, 3, "0")]
+    history = [
+        (1, 0, "1"), (1, 2, "2"), (2, 2, "10"), (2, 1, "15"), (3, 3, "5"), (3, 4, "6"), (1, 3, "0")
+    ]
     rows = [quote(at, card_id, 24 * day, eur) for at, (card_id, day, eur) in enumerate(history)]
-    index = quotes.market_price_index(spark, add_rows(tmp_path, price_quotes=rows)).orderBy("quote_day")
-    assert [row.price_index for row in index.collect()] == pytest.approx([100, 300, 200, None, None])
+    data_dir = add_rows(tmp_path, price_quotes=rows)
+    index = quotes.market_price_index(spark, data_dir).orderBy("quote_day")
+    assert [row.price_index for row in index.collect()] == pytest.approx(
+        [100, 300, 200, None, None]
+    )

@@ -43,7 +43,9 @@ def test_a_table_that_was_never_written(table):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(small_table(spark, [(1, 1, "kept")], SCHEMA))
     value = F.when(F.col("id") < 99, "lost").otherwise(F.raise_error("interrupted"))
-    doomed = spark.range(100).select(F.col("id").cast("int").alias("key"), F.lit(2).alias("version"), value.alias("value"))
+    doomed = spark.range(100).select(
+        F.col("id").cast("int").alias("key"), F.lit(2).alias("version"), value.alias("value")
+    )
     with pytest.raises(Exception, match="interrupted"):
         table.upsert(doomed, unique=True)
     assert rows_of(table.read()) == [(1, 1, "kept")]
@@ -64,12 +66,18 @@ def test_reports_never_overwrite(spark, tmp_path):
 
 
 def test_catalog_merges_in_batches_give_the_same_catalog(spark, awkward_dir, tmp_path):
-    seed, updates = cards.read_cards(spark, awkward_dir), read_table(spark, awkward_dir, "card_updates")
+    seed, updates = cards.read_cards(spark, awkward_dir), read_table(
+        spark, awkward_dir, "card_updates"
+    )
     for remainder in (2, 0, 1, 0):
-        merged = catalog.merge_catalog(str(tmp_path), updates.where(F.col("update_id") % 3 == remainder), seed)
+        merged = catalog.merge_catalog(
+            str(tmp_path), updates.where(F.col("update_id") % 3 == remainder), seed
+        )
     assert set(seed.columns) < set(merged.columns)
     assert_matches_sql(
-        merged.select("id", "update_id", "name", "type_line", "rarity", "edhrec_rank", "prices.eur"),
+        merged.select(
+            "id", "update_id", "name", "type_line", "rarity", "edhrec_rank", "prices.eur"
+        ),
         awkward_dir,
         f"SELECT * EXCLUDE origin FROM ({catalog_sql.MERGED_CATALOG})",
     )
@@ -83,12 +91,20 @@ def test_only_a_newer_update_brings_a_deleted_card_back(spark, tmp_path):
         (update(0, 1, hours=6, name="back"), [("back",)]),
     ]
     for at, (change, names) in enumerate(steps):
-        batch = read_table(spark, add_rows(tmp_path / str(at), card_updates=[change]), "card_updates")
-        assert rows_of(catalog.merge_catalog(str(tmp_path / "merged"), batch, seed), "name") == names
+        batch = read_table(
+            spark, add_rows(tmp_path / str(at), card_updates=[change]), "card_updates"
+        )
+        assert rows_of(
+            catalog.merge_catalog(str(tmp_path / "merged"), batch, seed), "name"
+        ) == names
 
 
 def test_label_refreshes_in_batches_give_the_same_labels(spark, awkward_dir, tmp_path):
-    seed, history = cards.read_cards(spark, awkward_dir), read_table(spark, awkward_dir, "price_quotes")
+    seed, history = cards.read_cards(spark, awkward_dir), read_table(
+        spark, awkward_dir, "price_quotes"
+    )
     for remainder in (1, 2, 0, 1):
-        labels = quotes.refresh_labels(str(tmp_path), seed, history.where(F.col("quote_id") % 3 == remainder))
+        labels = quotes.refresh_labels(
+            str(tmp_path), seed, history.where(F.col("quote_id") % 3 == remainder)
+        )
     assert_matches_sql(labels, awkward_dir, quotes_sql.REFRESHED_LABELS)

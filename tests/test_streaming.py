@@ -1,5 +1,7 @@
 """Streams reach the batch result, whatever the batch boundaries, restarts and replays."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pricewright.plans.forest import price_creatures, train_on_all
 from pricewright.sources.tables import read_table, stream_table
 from pricewright.streaming import dumps, dumps_sql, quotes, quotes_sql, updates, updates_sql
 from tests import awkward_tables
-from tests.support import add_rows, assert_matches_sql, rows_of
+from tests.support import add_rows, assert_matches_sql, rows_of, update
 
 STREAMS = {
     dumps.stream_dump_ingest: ("dump_lines", dumps_sql.INGESTED_ROWS),
@@ -24,7 +26,7 @@ every_stream = pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: str
 
 
 def feed_in_parts(folder, source, run):
-    """Let a table arrive in three files, and stop after each as if before the batch was confirmed."""
+    """Let a table arrive in three files, and stop after each as if before confirming its batch."""
     tables = awkward_tables.tables()
     data_dir, output = add_rows(folder / "data", cards=tables["cards"]), folder / "output"
     for part in range(3):
@@ -55,12 +57,22 @@ def test_before_anything_has_arrived(spark, tmp_path, stream):
     assert stream(spark, add_rows(tmp_path, cards=awkward_tables.tables()["cards"])).isEmpty()
 
 
+def test_a_file_with_an_old_date_is_not_passed_over(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for card_id in (1, 2):
+        data_dir = add_rows(tmp_path, card_updates=[update(card_id, card_id, hours=0)])
+        if card_id == 2:
+            os.utime(f"{data_dir}/card_updates.parquet/part-1.parquet", (1e9, 1e9))
+        assert updates.stream_card_state(spark, data_dir, output).count() == card_id
+
+
 def test_broken_lines_are_quarantined(spark, awkward_dir, tmp_path):
     dumps.stream_dump_ingest(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(
         spark.read.parquet(str(tmp_path / "quarantine")),
         awkward_dir,
-        f"""SELECT dump_lines.* FROM dump_lines JOIN ({batch_dumps_sql.LOAD_OUTCOMES}) USING (line_id)
+        f"""SELECT dump_lines.*
+        FROM dump_lines JOIN ({batch_dumps_sql.LOAD_OUTCOMES}) USING (line_id)
         WHERE outcome = 'malformed'""",
     )
 
@@ -70,7 +82,8 @@ def test_late_quotes_are_set_aside_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(
         spark.read.parquet(str(tmp_path / "late_quotes")).select("quote_id", "prices.eur"),
         awkward_dir,
-        "SELECT DISTINCT quote_id, prices.eur FROM price_quotes WHERE received_at - quoted_at > '24 hours'",
+        """SELECT DISTINCT quote_id, prices.eur FROM price_quotes
+        WHERE received_at - quoted_at > '24 hours'""",
     )
 
 
@@ -88,7 +101,9 @@ def test_scores_on_the_stream_equal_those_of_a_batch(spark, awkward_dir, tmp_pat
 
 
 def test_stream_scores_beat_the_mean_price(spark, sample_dir):
-    low, mean, high = cards.read_eligible(spark, sample_dir).agg(F.min("price"), F.avg("price"), F.max("price")).first()
+    low, mean, high = cards.read_eligible(spark, sample_dir).agg(
+        F.min("price"), F.avg("price"), F.max("price")
+    ).first()
     scores = updates.stream_price_scoring(spark, sample_dir).toPandas()
     assert scores.update_id.is_unique
     assert scores.prediction.between(low, high).all()
