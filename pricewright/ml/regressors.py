@@ -37,7 +37,8 @@ class Forest(RandomForestRegressor):
 
     def _fit(self, dataset: DataFrame) -> RandomForestRegressionModel:
         rows = len(dataset.select(F.lit(1)).take(MIN_BOOTSTRAP_ROWS))
-        self.setBootstrap(rows == MIN_BOOTSTRAP_ROWS)
+        if rows < MIN_BOOTSTRAP_ROWS and self.getBootstrap():
+            return self.fit(dataset, {self.bootstrap: False})
         return super()._fit(dataset)
 
 

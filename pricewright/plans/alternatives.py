@@ -12,7 +12,7 @@ from pricewright.ml.training import predict_held_out
 from pricewright.plans.encoding import assemble
 from pricewright.plans.forest import hold_out_cards
 from pricewright.session import checkpoint, concurrently, new_folder
-from pricewright.sources.reports import write_reports
+from pricewright.sources.reports import write_report
 
 LASSO_PENALTY = 0.001
 
@@ -69,8 +69,8 @@ def model_comparison(spark: SparkSession, data_dir: str, output: str | None = No
         scored = predict_held_out(scored, model, name)
     scored = checkpoint(scored.select("id", "price", "held_out", *models))
 
-    written = write_reports(output, {"metrics": score_models(scored, "price", list(models))})
-    errors = {row.model: row.rmse or 0.0 for row in written["metrics"].collect()}
+    written = write_report(f"{output}/metrics", score_models(scored, "price", list(models)))
+    errors = {row.model: row.rmse or 0.0 for row in written.collect()}
     best = min(models, key=errors.get)
     data.with_encoder(models[best]).save(f"{output}/model")
     return scored.withColumn("best_model", F.lit(best))

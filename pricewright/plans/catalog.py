@@ -89,20 +89,11 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = cards.read_cards(spark, data_dir)
     updates = read_table(spark, data_dir, "card_updates")
     merged = merge_catalog(new_folder(spark, "catalog"), updates, catalog)
-    origin = (
-        F.when(F.col("update_id").isNull(), "kept")
-        .when(F.col("was_known"), "updated")
-        .otherwise("inserted")
-    )
-    return merged.join(catalog.select("id", F.lit(True).alias("was_known")), "id", "left").select(
-        "id",
-        origin.alias("origin"),
-        "update_id",
-        "name",
-        "type_line",
-        "rarity",
-        "edhrec_rank",
-        "prices.eur",
+    kept = merged.where(F.col("update_id").isNull()).withColumn("origin", F.lit("kept"))
+    known = catalog.select("id", F.lit("updated").alias("origin"))
+    changed = merged.where(F.col("update_id").isNotNull()).join(known, "id", "left")
+    return kept.unionByName(changed.fillna("inserted", ["origin"])).select(
+        "id", "origin", "update_id", "name", "type_line", "rarity", "edhrec_rank", "prices.eur"
     )
 
 

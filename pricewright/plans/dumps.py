@@ -9,7 +9,7 @@ from pricewright.session import checkpoint, concurrently, new_folder, spread
 from pricewright.sources import json_dumps
 from pricewright.sources.json_schema import discover_schema, path_counts
 from pricewright.sources.keyed_table import KeyedTable
-from pricewright.sources.reports import write_reports
+from pricewright.sources.reports import write_report
 from pricewright.sources.tables import read_table
 
 # What is known of a record before its schema is discovered. A face may have any fields.
@@ -35,15 +35,11 @@ def unpack_dump_lines(spark: SparkSession, data_dir: str) -> str:
 def scan_json_array(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the whole-file dumps into typed rows, and write ``unreadable_files`` to ``output``."""
     bodies = spread(read_table(spark, data_dir, "dump_files"))
-    write_reports(
-        output or new_folder(spark, "scan"),
-        {"unreadable_files": json_dumps.unreadable_files(bodies)},
-    )
+    output = output or new_folder(spark, "scan")
+    write_report(f"{output}/unreadable_files", json_dumps.unreadable_files(bodies))
     texts = json_dumps.array_records(bodies)
-    records = with_numeric_cost(
-        json_dumps.parse_records(texts, discover_schema(texts, RECORD_HINTS))
-    )
-    return records.select("file_id", *_summary_columns(records))
+    records = json_dumps.parse_records(texts, discover_schema(texts, RECORD_HINTS))
+    return with_numeric_cost(records).select("file_id", *_summary_columns(records))
 
 
 def _summary_columns(records: DataFrame) -> list[Column | str]:
@@ -89,23 +85,17 @@ def load_dump(lines: DataFrame, output: str) -> DataFrame:
     lacks_field = F.col("id").isNull() | F.col("rarity").isNull()
     reason = F.when(kind != "record", kind).when(lacks_field, "invalid")
     is_valid = F.col("reason").isNull()
+    records = json_dumps.parse_records(json_dumps.classify_lines(lines), record_schema())
     parsed = checkpoint(
-        with_numeric_cost(
-            json_dumps.parse_records(json_dumps.classify_lines(lines), record_schema())
-        )
+        with_numeric_cost(records)
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(~is_valid, F.col("line_text")))
     )
 
-    table = loaded_cards(spark, output)
-    rejected = parsed.where(F.col("reason") != "framing")
-    writes = [
-        (table, parsed.where(is_valid).select(*RECORD_TYPES, *LINE_ORDER, "line_no")),
-        (
-            quarantined_lines(spark, output),
-            rejected.select(*LINE_ORDER, "line_no", "line_text", "reason"),
-        ),
-    ]
+    table, origin = loaded_cards(spark, output), [*LINE_ORDER, "line_no"]
+    accepted = parsed.where(is_valid).select(*RECORD_TYPES, *origin)
+    rejected = parsed.where(F.col("reason") != "framing").select(*origin, "line_text", "reason")
+    writes = [(table, accepted), (quarantined_lines(spark, output), rejected)]
     concurrently(spark, lambda write: KeyedTable.upsert(*write), writes)
 
     winners = table.read(*LINE_ORDER).withColumn("verdict", F.lit("loaded"))

@@ -16,7 +16,7 @@ from pricewright.ml.training import Holdout, for_learning, hold_out, split_name
 from pricewright.ml.tuning import cross_validate
 from pricewright.operators.sampling import sample
 from pricewright.session import new_folder, small_table
-from pricewright.sources.reports import write_reports
+from pricewright.sources.reports import write_report
 
 REPORT_ROWS = 20
 TUNING_TREES = (20, 100)
@@ -24,7 +24,7 @@ TUNING_DEPTHS = (5, 10)
 
 
 def hold_out_cards(rows: DataFrame, *keep: str) -> Holdout:
-    """Encode eligible cards and hold out the fifth that all price models are judged on."""
+    """Encode eligible cards and hold out the fifth that all price models are measured on."""
     return hold_out(rows, cards.FEATURES, "id", ["price", *keep], cards.SEED)
 
 
@@ -63,7 +63,7 @@ def forest_predict(spark: SparkSession, data_dir: str, output: str | None = None
     predictions = price_creatures(catalog, f"{output}/model").select(
         "id", "price", part.alias("split_name"), "prediction"
     )
-    return write_reports(output, {"predictions": predictions})["predictions"]
+    return write_report(f"{output}/predictions", predictions)
 
 
 def sample_predictions(scored: DataFrame, key: str) -> DataFrame:

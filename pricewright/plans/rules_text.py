@@ -12,7 +12,7 @@ from pricewright.ml.training import hold_out, predict_held_out
 from pricewright.ml.unsupervised import topic_mixes
 from pricewright.operators.frequencies import tf_idf
 from pricewright.session import checkpoint, concurrently, new_folder, spread
-from pricewright.sources.reports import write_reports
+from pricewright.sources.reports import write_report
 
 TOPICS = 8
 TEXT_FEATURES = (
@@ -53,6 +53,6 @@ def rules_text_price_model(
     base, text = concurrently(spark, predict, designs)
     both = base.join(text.select("id", "text_prediction"), "id")
     scored = checkpoint(both.select("id", "price", "held_out", *designs))
-    metrics = score_models(scored, "price", list(designs))
-    write_reports(output or new_folder(spark, "rules-text"), {"metrics": metrics})
+    output = output or new_folder(spark, "rules-text")
+    write_report(f"{output}/metrics", score_models(scored, "price", list(designs)))
     return scored

@@ -30,9 +30,8 @@ def study_price_completeness(
     ``sample_records`` and ten ``sample_usd_prices``.
     """
     texts, origin = _record_texts(spark, exports)
-    records = checkpoint(
-        json_dumps.parse_records(texts, discover_schema(texts, record_schema("prices")))
-    )
+    schema = discover_schema(texts, hints=record_schema("prices"))
+    records = checkpoint(json_dumps.parse_records(texts, schema))
     completeness = price_completeness(records).select(
         "price_key",
         F.col("rows").alias("records"),
@@ -62,12 +61,10 @@ def study_vocabulary(
     creatures = checkpoint(cards.any_creatures(records))
     ranked = frequencies.top_terms(frequencies.term_counts(creatures, cards.vocabulary_terms()))
     is_frequent = F.col("occurrences") >= cards.FREQUENT_COUNT
-    # There are two kinds of term, and so two totals.
-    totals = F.broadcast(
-        ranked.groupBy("kind").agg(F.count_if(is_frequent).alias("frequent_terms"))
-    )
+    totals = ranked.groupBy("kind").agg(F.count_if(is_frequent).alias("frequent_terms"))
     reports = {
-        "terms": ranked.join(totals, "kind"),
+        # There are two kinds of term, and so two totals.
+        "terms": ranked.join(F.broadcast(totals), "kind"),
         "sample_creatures": sample(creatures, 20, origin, cards.SEED),
     }
     return write_reports(output, reports)

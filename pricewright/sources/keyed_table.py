@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.history import latest_per_key
 
+MAX_COMMITS = 16
 COMMIT = "_commit"
 COMMIT_FOLDER = re.compile(r"([0-9]+)-(snapshot|changes)-[0-9a-f]+")
 
@@ -29,7 +30,7 @@ class KeyedTable:
     repeating an upsert changes nothing, and a late old row never replaces a newer one.
 
     An upsert writes only its own rows to a new subfolder, which counts once Spark has marked it
-    complete. After ``max_commits`` of them, the next upsert writes a snapshot of the whole table,
+    complete. After ``MAX_COMMITS`` of them, the next upsert writes a snapshot of the whole table,
     which keeps reads cheap. Nothing is overwritten or deleted. One writer is assumed at a time.
     """
 
@@ -37,7 +38,6 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     order: Sequence[str] = ()
-    max_commits: int = 16
 
     def exists(self) -> bool:
         """Tell whether any upsert has completed."""
@@ -68,7 +68,7 @@ class KeyedTable:
         """Insert or replace rows. ``unique`` promises one row per key, which saves a shuffle."""
         commits = self._live_commits()
         number = commits[0].number + 1 if commits else 0
-        compact = len(commits) >= self.max_commits
+        compact = len(commits) >= MAX_COMMITS
         rows = rows.withColumn(COMMIT, F.lit(number))
         if compact:
             stored = self.read().withColumn(COMMIT, F.lit(number - 1))

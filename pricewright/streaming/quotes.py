@@ -95,7 +95,9 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
 
     def store(batch: DataFrame, batch_id: int) -> None:
         error, day = F.col("prediction") - F.col("price"), F.col("quote_day")
-        days = lookup_join(checkpoint(batch), predictions, "card_id").groupBy(_quote_day()).agg(
+        batch = checkpoint(batch)
+        quoted = predictions.join(batch.select("card_id").distinct(), "card_id", "left_semi")
+        days = lookup_join(batch, quoted, "card_id").groupBy(_quote_day()).agg(
             F.count("*").alias("quotes"),
             F.sum(error * error).alias("squared_error"),
             F.sum(F.abs(error)).alias("absolute_error"),

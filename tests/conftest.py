@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from pricewright.operators.skew import MIN_HEAVY_ROWS_SETTING
 from pricewright.session import settings
+from pricewright.sources import keyed_table
 from tests import awkward_tables
 
 
@@ -46,6 +47,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    """Make a stored table write a snapshot whenever it has three commits."""
+    monkeypatch.setattr(keyed_table, "MAX_COMMITS", 3)
+
+
 @pytest.fixture
 def small_groups_are_heavy(spark):
     """Let a handful of rows count as a hot key, so that the code for splitting one is run."""

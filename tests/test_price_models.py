@@ -100,6 +100,10 @@ def test_the_reloaded_forest_predicts_as_a_freshly_trained_one(spark, sample_dir
     assert ((table.split_name == "unpriced") == table.price.isna()).all()
     assert_within_training_range(table)
     assert_beats_the_mean(table.dropna())
+    rarity = table.id.map(dict(rows_of(catalog, "id", "rarity")))
+    by_rarity = rarity.map(table.price[table.split_name == "train"].groupby(rarity).mean())
+    test = table.assign(by_rarity=by_rarity)[table.held_out]
+    assert rmse(test.price - test.prediction) < rmse(test.price - test.by_rarity)
 
 
 def test_prediction_report(spark, data_dir):

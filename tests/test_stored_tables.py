@@ -18,8 +18,8 @@ SCHEMA = "key int, version int, value string"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ["key"], ["version"], max_commits=3)
+def table(spark, tmp_path, frequent_snapshots):
+    return KeyedTable(spark, str(tmp_path / "table"), ["key"], ["version"])
 
 
 def test_upserts_match_a_dictionary_across_snapshots(spark, table):

@@ -45,6 +45,7 @@ def test_on_sample_tables(spark, sample_dir, stream):
 
 
 @every_stream
+@pytest.mark.usefixtures("frequent_snapshots")
 def test_with_restarts_and_replayed_batches(spark, tmp_path, stream):
     source, sql = STREAMS[stream]
     data_dir, result = feed_in_parts(tmp_path, source, lambda *folders: stream(spark, *folders))
