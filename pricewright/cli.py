@@ -18,6 +18,9 @@ from pricewright.streaming import updates
 
 Tables = dict[str, DataFrame]
 
+TABLE_WIDTH = 240
+MIN_CELL_WIDTH = 20
+
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """Find the reports: the public functions ``(spark, data_dir) -> DataFrame`` of all jobs."""
@@ -146,4 +149,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder().getOrCreate()
     for name, table in command(spark, **arguments).items():
         print(name)
-        table.show(truncate=40)
+        table.show(truncate=max(MIN_CELL_WIDTH, TABLE_WIDTH // len(table.columns)))

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 4
 
 Item = TypeVar("Item")
@@ -29,6 +30,11 @@ def session_builder() -> SparkSession.Builder:
     return builder.config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs on this machine alone rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach and that outlives any one of them.
 
@@ -38,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pricewright-")
     if context.getCheckpointDir() is None:
@@ -59,7 +65,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def spread(scan: DataFrame) -> DataFrame:

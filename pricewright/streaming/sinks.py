@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricewright.session import settings
+from pricewright.session import PARTITIONS_SETTING, is_single_machine, settings
 from pricewright.sources.keyed_table import KeyedTable
 
 # A repeat may come however late, so the ids seen are kept for good. That state grows with the data
@@ -58,7 +58,7 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams side by side until they have worked through everything that has arrived."""
     queries = []
     try:
-        with settings(spark, STATE_ON_DISK):
+        with settings(spark, _stream_settings(spark)):
             for writer in writers:
                 queries.append(writer.start())
         for query in queries:
@@ -68,6 +68,13 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # Each partition opens a state store, and Spark's default of 200 swamps a single machine.
+    if is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return STATE_ON_DISK | {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
+    return STATE_ON_DISK
+
+
 def add_to_totals(totals: KeyedTable, changes: DataFrame, batch_id: int) -> None:
     """Add a batch's amounts, one row per key, to a table of running totals.
 

@@ -50,7 +50,7 @@ def test_layouts_with_a_discovered_and_a_declared_schema(spark, tmp_path, read,
 
 def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
     folder = write_files(
-        tmp_path,
+        tmp_path / "my exports",
         good='[{"a":1}]',
         none="[]",
         cut='[{"a":2},{"a',
