@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright import cards, plans, schemas, streaming
 from pricewright.plans import catalog, dumps, forest, price_job, quotes, studies
 from pricewright.session import session_builder
-from pricewright.sources.json_dumps import unreadable_files_in
 from pricewright.sources.reports import write_reports
 from pricewright.sources.tables import read_table, stream_table
 from pricewright.streaming import updates
@@ -68,9 +67,9 @@ def vocabulary(spark: SparkSession, exports: str, output: str) -> Tables:
     return studies.study_vocabulary(spark, exports, output)
 
 
-def unreadable_files(spark: SparkSession, exports: str) -> Tables:
-    """List the files of a folder that are not one whole JSON array."""
-    return {"unreadable_files": unreadable_files_in(spark, exports)}
+def convert_exports(spark: SparkSession, exports: str, output: str) -> Tables:
+    """Turn a folder of JSON arrays into a typed table, and list the files that cannot be read."""
+    return dumps.convert_exports(spark, exports, output)
 
 
 def load_dump(spark: SparkSession, dump: str, output: str) -> Tables:
@@ -108,7 +107,7 @@ COMMANDS = (
     price_model,
     price_completeness,
     vocabulary,
-    unreadable_files,
+    convert_exports,
     load_dump,
     merge_catalog,
     refresh_labels,

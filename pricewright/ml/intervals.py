@@ -11,6 +11,8 @@ from pricewright.operators.sampling import random_part
 PARTS = {"fit": 0.7, "calibrate": 0.3}
 # An interval's scale is its prediction plus this share of the mean label, so none has width zero.
 SCALE_FLOOR_SHARE = 0.05
+# The place of a tail's end is off by at most one in this many rows.
+TAIL_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,8 @@ def fit_intervals(
     regressor = estimator.fit(fit_rows if fit_count else train)
     floor = SCALE_FLOOR_SHARE * (typical or 1.0)
     relative_error = (F.col(label) - F.col("prediction")) / _scale(floor)
-    tails = F.percentile_approx(relative_error, [(1 - coverage) / 2, (1 + coverage) / 2])
+    ends = [(1 - coverage) / 2, (1 + coverage) / 2]
+    tails = F.percentile_approx(relative_error, ends, TAIL_ACCURACY)
     below, above = regressor.transform(calibration_rows).agg(tails).first()[0] or (0.0, 0.0)
     return IntervalModel(regressor, floor, min(below, 0.0), max(above, 0.0))
 

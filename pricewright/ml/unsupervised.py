@@ -1,7 +1,7 @@
 """Structure without a label: clusters of rows, topics of texts and sets of frequent items."""
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, MinMaxScaler
+from pyspark.ml.feature import CountVectorizer, MinMaxScaler, StopWordsRemover
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -58,10 +58,12 @@ def cluster(encoded: DataFrame, k: int) -> DataFrame:
 def topic_mixes(df: DataFrame, key: str, terms: Column, topics: int) -> DataFrame:
     """Find themes by latent Dirichlet allocation: ``key, topic_no, topic_terms, weight``.
 
-    Every row gets a weight per topic, and its weights sum to 1. A text without any known term says
-    nothing, and gets equal weights. ``topic_terms`` names a topic by its most likely terms.
+    ``terms`` are in lower case; English stop words among them are ignored. Every row gets a weight
+    per topic, and its weights sum to 1. A text without any known term says nothing, and gets equal
+    weights. ``topic_terms`` names a topic by its most likely terms.
     """
-    texts = checkpoint(df.select(key, terms.alias("terms")))
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
+    texts = checkpoint(remover.transform(df.select(key, terms.alias("words"))).drop("words"))
     vectorizer = CountVectorizer(
         inputCol="terms",
         outputCol=FEATURES_COLUMN,

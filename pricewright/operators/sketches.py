@@ -1,35 +1,44 @@
-"""Approximate summaries whose state has a fixed size, however many values go in."""
+"""Approximate summaries whose state has a fixed size, however many values go in.
+
+Every scan task makes a sketch per group. So that no single task has to merge them all, they are
+first merged in lanes, and only the lanes' sketches meet.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import constant_list, stacked
 
-# A quantile's place is off by at most one in this many values.
-QUANTILE_ACCURACY = 5_000
+# With this many values kept per level, a quantile's place is off by about 0.02% of all at most.
+QUANTILE_SKETCH_SIZE = 16_000
 # 2^14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_REGISTER_BITS = 14
-# Sketches of frequent terms are merged in this many tasks before the last merge.
-MERGE_TASKS = 256
+LANES = 256
+
+
+def _in_lanes(df: DataFrame, *by: str) -> GroupedData:
+    return df.withColumn("_lane", F.spark_partition_id() % LANES).groupBy(*by, "_lane")
 
 
 def approx_quantiles(
     df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Estimate quantiles of the non-null values: ``*by, pct, value_count`` and the value."""
-    fractions = [p / 100 for p in percents]
-    summaries = df.groupBy(*by).agg(
+    """Estimate quantiles of the non-null doubles: ``*by, pct, value_count`` and the value."""
+    sketches = _in_lanes(df, *by).agg(
         F.count(value).alias("value_count"),
-        F.percentile_approx(value, fractions, QUANTILE_ACCURACY).alias("estimates"),
+        F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    per_percent = F.explode(F.map_from_arrays(constant_list(percents, "int"), "estimates"))
-    return (
-        summaries.where(F.col("value_count") > 0)
-        .select("*", per_percent.alias("pct", value))
-        .select(*by, "pct", "value_count", value)
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    fractions = F.lit([p / 100 for p in percents])
+    summaries = sketches.where(F.col("value_count") > 0).groupBy(*by).agg(
+        F.sum("value_count").alias("value_count"),
+        F.kll_sketch_get_quantile_double(merged, fractions).alias("estimates"),
     )
+    per_percent = F.explode(F.map_from_arrays(constant_list(percents, "int"), "estimates"))
+    quantiles = summaries.select("*", per_percent.alias("pct", value))
+    return quantiles.select(*by, "pct", "value_count", value)
 
 
 def approx_distinct_terms(df: DataFrame, by: str, kinds: Mapping[str, Column]) -> DataFrame:
@@ -43,7 +52,7 @@ def approx_distinct_terms(df: DataFrame, by: str, kinds: Mapping[str, Column]) -
     )
     # The sketch skips empty text, which is a value like any other here, so it is fed hashes.
     hashed = F.when(F.col("term").isNotNull(), F.xxhash64("term"))
-    sketches = terms.groupBy(by, "kind").agg(
+    sketches = _in_lanes(terms, by, "kind").agg(
         F.count("term").alias("occurrences"),
         F.hll_sketch_agg(hashed, DISTINCT_REGISTER_BITS).alias("sketch"),
     )
@@ -66,16 +75,10 @@ def approx_frequent_terms(
         raise ValueError("error must lie between 0 and min_share")
     # The sketch's error is at most 3.5 * total / capacity.
     capacity, reported = round(3.5 / error), round(1 / min_share) + 1
-    sketches = (
-        df.select(
-            F.explode(terms).alias("term"), (F.spark_partition_id() % MERGE_TASKS).alias("task")
-        )
-        .where(F.col("term").isNotNull())
-        .groupBy("task")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"),
-            F.count("*").alias("total"),
-        )
+    occurrences = df.select(F.explode(terms).alias("term")).where(F.col("term").isNotNull())
+    sketches = _in_lanes(occurrences).agg(
+        F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"),
+        F.count("*").alias("total"),
     )
     # Grouping by a constant gives no row for no input, where an empty merge would fail.
     merged = sketches.groupBy(F.lit("all")).agg(

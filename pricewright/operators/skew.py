@@ -31,20 +31,15 @@ def heavy_groups(
     spark = df.sparkSession
     partitions = shuffle_partitions(spark)
     floor = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
-    weighted = df.select(
-        group_of(keys).alias(GROUP), (F.lit(1) if weight is None else weight).alias("size")
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = df.groupBy(*keys).agg(size.alias("_size"))
+    shares = F.col("_size") * partitions / sizes.agg(F.sum("_size")).scalar()
+    heavy = sizes.where((F.col("_size") > floor) & (shares > 1)).select(
+        group_of(keys).alias(GROUP),
+        F.least(2 * shares, F.lit(partitions)).cast("int").alias("pieces"),
     )
-    sizes = weighted.rollup(GROUP).agg(F.sum("size").alias("size"))
-    largest = sizes.where(F.col("size") > floor).orderBy(F.desc("size")).take(partitions + 1)
-    share = largest[0].size / partitions if largest else 0
-    heavy = [
-        (group, min(partitions, int(2 * size / share)))
-        for group, size in largest
-        if group is not None and size > share
-    ]
-    if not heavy:
-        return None
-    return small_table(spark, heavy, sizes.select(GROUP, F.lit(0).alias("pieces")).schema)
+    found = heavy.collect()
+    return small_table(spark, found, heavy.schema) if found else None
 
 
 def by_group_size(

@@ -9,7 +9,7 @@ from pricewright.session import checkpoint, concurrently, new_folder, spread
 from pricewright.sources import json_dumps
 from pricewright.sources.json_schema import discover_schema, path_counts
 from pricewright.sources.keyed_table import KeyedTable
-from pricewright.sources.reports import write_report
+from pricewright.sources.reports import write_report, write_reports
 from pricewright.sources.tables import read_table
 
 # What is known of a record before its schema is discovered. A face may have any fields.
@@ -42,6 +42,16 @@ def scan_json_array(spark: SparkSession, data_dir: str, output: str | None = Non
     return with_numeric_cost(records).select("file_id", *_summary_columns(records))
 
 
+def convert_exports(spark: SparkSession, exports: str, output: str) -> dict[str, DataFrame]:
+    """Write a folder of JSON arrays as typed ``records``, beside its ``unreadable_files``."""
+    records = json_dumps.read_json_arrays(spark, exports, hints=RECORD_HINTS)
+    tables = {
+        "records": with_numeric_cost(records),
+        "unreadable_files": json_dumps.unreadable_files_in(spark, exports),
+    }
+    return write_reports(output, tables)
+
+
 def _summary_columns(records: DataFrame) -> list[Column | str]:
     return [
         *["id", "name", "type_line", "digital", "cmc", "power", "edhrec_rank", "rarity"],

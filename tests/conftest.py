@@ -3,10 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from pricewright.operators.skew import MIN_HEAVY_ROWS_SETTING
-from pricewright.session import settings
+from pricewright.session import session_builder, settings
 from pricewright.sources import keyed_table
 from tests import awkward_tables
 
@@ -14,7 +13,8 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

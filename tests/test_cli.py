@@ -52,7 +52,7 @@ def test_commands_on_json_files(run, dump, tmp_path):
     assert "valid_pct" in run("price-completeness", dump, tmp_path / "prices")
     assert "Creature" in run("vocabulary", dump, tmp_path / "words")
     assert "loaded|   60" in run("load-dump", dump, tmp_path / "loaded")
-    assert "cards.json" not in run("unreadable-files", dump)
+    assert "Card 7" in run("convert-exports", dump, tmp_path / "converted")
 
 
 def test_commands_that_keep_a_table_current(run, tiny_dir, tmp_path):

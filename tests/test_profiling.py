@@ -113,6 +113,16 @@ def test_approx_price_quantiles_are_close_in_rank(spark, data_dir):
             assert first - slack <= row.pct * len(values) / 100 <= last + slack
 
 
+def test_quantiles_stay_close_when_the_values_overflow_the_sketch(spark):
+    value = (F.col("id") * 7_919 % 2_000_000).cast("double")
+    table = spark.range(2_000_000, numPartitions=6).select(value.alias("value"))
+    found = sketches.approx_quantiles(
+        table.withColumn("key", F.lit(1)), ["key"], "value", [1, 50, 99]
+    )
+    expected = {1: 20_000, 50: 1_000_000, 99: 1_980_000}
+    assert dict(rows_of(found, "pct", "value")) == pytest.approx(expected, abs=2_000)
+
+
 def test_approx_distinct_profile_is_within_five_percent(spark, data_dir):
     exact = run_sql(
         data_dir,
