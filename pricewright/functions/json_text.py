@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 OBJECT_LINE = r"(?s)\A\s*(\{.*\})\s*+,?\s*\z"
 FRAMING_LINE = r"\A\s*+[\[\]]?\s*\z"
 ARRAY_START = r"\A\s*\["
+QUOTED_OBJECT = r'"\{(\\"|\}")'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,6 +29,26 @@ def is_one_array(text: Column) -> Column:
     return text.rlike(ARRAY_START) & is_one_value(text)
 
 
+def element_texts(array: Column) -> Column:
+    """List the elements of a JSON array as text, of which only objects pass ``is_object_element``.
+
+    Spark strips a string of its quotes, after which one that holds JSON looks like an object. The
+    rare array that may have such a string is parsed a second time, to blank its strings.
+    """
+    texts = F.from_json(array, "array<string>")
+    without_strings = F.zip_with(
+        texts,
+        F.coalesce(F.from_json(array, "array<variant>"), F.array()),
+        lambda text, value: F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text),
+    )
+    return F.when(array.rlike(QUOTED_OBJECT), without_strings).otherwise(texts)
+
+
+def is_object_element(text: Column) -> Column:
+    """Tell whether an entry of ``element_texts`` is an object."""
+    return (text.startswith('{"') & text.endswith("}")) | (text == "{}")
+
+
 def is_framing(line: Column) -> Column:
     """Tell whether a line is null, blank or a lone bracket, and so not meant to hold a record."""
     return line.isNull() | line.rlike(FRAMING_LINE)

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from pricewright.functions.json_text import (
     ARRAY_START,
+    element_texts,
     is_framing,
+    is_object_element,
     is_one_array,
     is_one_value,
     object_text,
@@ -93,12 +95,12 @@ def array_records(bodies: DataFrame) -> DataFrame:
 
     A body that is not one whole array gives no rows, not even for its complete objects.
     """
-    body, record = F.col("body"), F.col("record")
-    elements = F.when(is_one_array(body), F.from_json(body, "array<string>"))
+    body = F.col("body")
+    elements = F.when(is_one_array(body), element_texts(body))
     return (
         bodies.select("*", F.posexplode(elements).alias("record_no", "record"))
         .drop("body")
-        .where((record.startswith('{"') & record.endswith("}")) | (record == "{}"))
+        .where(is_object_element(F.col("record")))
     )
 
 

@@ -123,6 +123,7 @@ def tables():
         *[None, "", " ", "[]", "<html>timeout</html>", records[0], f"[{records[1]}] trailing"],
         f"[{records[2]},{records[3][:40]}",
         f"[{records[4]}],[{records[5]}]",
+        json.dumps([records[7], "{}", json.loads(records[8])]),
         f"[{','.join(records[:90])}]",
         " [\n" + ",\n".join(records[60:]) + "\n]\n",
         json.dumps([json.loads(record) for record in records[:30]], indent=2),
