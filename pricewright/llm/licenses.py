@@ -118,6 +118,8 @@ class TemplateMatcher:
             for template, saved in self.winners(words[start:stop]):
                 size = len(self.wordings[template])
                 for match in self._confirmed(template, words, start, stop):
+                    if _is_negated(text, places, match.first):
+                        continue
                     notice = {
                         "license": self.licenses[template],
                         "start": places[match.first][0],
@@ -157,14 +159,13 @@ class TemplateMatcher:
     def _confirmed(
         self, template: int, words: list[str], start: int, stop: int
     ) -> Iterator[Alignment]:
-        """Yield every place in a range of words where a template holds and is not negated."""
+        """Yield every place in a range of words where a template holds."""
         wording = self.wordings[template]
         allowed = int((1 - self.min_similarity) * len(wording) + 1e-9)
         match = align(wording, words[start:stop], allowed)
         if match:
             match = match._replace(first=start + match.first, stop=start + match.stop)
-            if NEGATIONS.isdisjoint(words[max(0, match.first - 1) : match.first]):
-                yield match
+            yield match
             yield from self._confirmed(template, words, start, match.first)
             yield from self._confirmed(template, words, match.stop, stop)
 
@@ -200,6 +201,11 @@ def align(wording: list[str], block: list[str], allowed: int) -> Alignment | Non
     return match if match.edits <= allowed and at < stop else None
 
 
+def _is_negated(text: str, places: list[tuple[int, int]], at: int) -> bool:
+    """Tell whether a word follows a negation with no punctuation or line break between them."""
+    return at > 0 and text[places[at - 1][0] : places[at][0]].rstrip(" ").lower() in NEGATIONS
+
+
 def _cost(word: str) -> int:
     return FORBIDDEN if word in NAMES or word in NEGATIONS or word[0].isdigit() else 1
 
