@@ -244,7 +244,7 @@ def _blocks(
 
 
 def _expand_annuli(visit: dict, k: int) -> pa.RecordBatch:
-    """Search one shard for one block, nearest annuli first, raising each query's floor as it goes."""
+    """Search one shard for one block, nearest annuli first, raising the floors as it goes."""
     query_ids, ids = (np.frombuffer(visit[name], np.int64) for name in ("query_ids", "ids"))
     queries = np.frombuffer(visit["queries"]).reshape(len(query_ids), -1)
     vectors = np.frombuffer(visit["vectors"]).reshape(len(ids), -1)

@@ -36,7 +36,7 @@ QUANTISATION_STEPS = 256
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many lines each document loses as boilerplate, and a digest of what stays."""
-    docs = drop_repeated_lines(_documents(spark, data_dir))
+    docs = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return docs.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
@@ -87,13 +87,14 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Count each document's bytes and tokens, and flag those that overflow a context window."""
-    counts = count_tokens(_documents(spark, data_dir), _tokenizer(BYTE_TOKENIZER, tokenizer_dir))
+    path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    counts = count_tokens(_documents(spark, data_dir), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Encode and decode each document, and report digests of the ids and of the decoded text."""
-    path = _tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    path = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     return encode_documents(_documents(spark, data_dir), path, with_decoded=True).select(
         "doc_id",
         "n_tokens",
@@ -110,7 +111,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """Pack documents, carrying a checksum of each piece's ids in place of the ids."""
-    path = _tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    path = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(docs, path, END_ID, SEQUENCE_TOKENS)
     digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     return packing.place_pieces(digests, SEQUENCE_TOKENS)
@@ -122,6 +123,14 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
 
 
+def tokenizer_path(file_name: str, folder: str = "") -> str:
+    """Locate a tokenizer file in ``folder``, or else in the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder of {file_name}")
+    return os.path.join(folder, file_name)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
@@ -134,12 +143,5 @@ def _queries(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
 
 
-def _tokenizer(file_name: str, folder: str) -> str:
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder of {file_name}")
-    return os.path.join(folder, file_name)
-
-
 def _sha256(text: str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

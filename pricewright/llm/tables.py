@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column
-from pricewright.session import new_folder, settings, shuffle_partitions, small_table
+from pricewright.session import checkpoint, new_folder, settings, shuffle_partitions
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SAMPLED_ROWS_PER_PARTITION = 200
@@ -73,13 +73,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     There are at most twice as many as partitions, so they can be broadcast. Callers use them only
     to choose a route for rows, so a miss would cost time but change no result.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(rows.sparkSession)
     share = min(1.0, SAMPLED_ROWS_PER_PARTITION * partitions / max(rows.count(), 1))
     sizes = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
     hot = sizes.where(2 * F.col("count") > SAMPLED_ROWS_PER_PARTITION).orderBy(F.desc("count"))
-    hot = hot.limit(2 * partitions).select(*keys)
-    return small_table(spark, hot.collect(), hot.schema)
+    return checkpoint(hot.limit(2 * partitions).select(*keys))
 
 
 def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
