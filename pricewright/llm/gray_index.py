@@ -6,13 +6,16 @@ nodes whose shared bits already differ in too many places cannot hold a link, so
 them are skipped (Tang et al., "Efficient Processing of Hamming-Distance-Based Similarity-Search
 Queries Over MapReduce", 2015).
 
-Fingerprints within d bits also agree in at least one of d + 1 blocks. There is a tree for each
-block, over the fingerprints rotated to begin with it, in which a single difference inside the
-block is enough to prune. Spark joins walk the upper levels, down to pairs of fixed-size pages, and
-tasks walk the rest. A dense cluster therefore spreads over as many tasks as it has pairs of pages.
+Cut into b blocks, fingerprints within d bits also agree in at least b - d of them. There is a tree
+for each such choice of blocks, its key, over the fingerprints rearranged to begin with it. In that
+tree, a single difference inside the key is enough to prune. Spark joins walk the upper levels, down
+to pairs of fixed-size pages, and tasks walk the rest. A dense cluster therefore spreads over as
+many tasks as it has pairs of pages.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,30 +37,41 @@ Level = tuple[np.ndarray, np.ndarray]
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE
+    fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE, blocks: int = 0
 ) -> DataFrame:
     """Connect, as ``a`` and ``b``, distinct values of ``fingerprint`` within ``max_distance`` bits.
 
     The rows have the same connected components as all such pairs would have, but each pair of
-    pages gives at most one row per fingerprint.
+    pages gives at most one row per fingerprint. The number of ``blocks`` affects only the cost, and
+    by default suits the number of fingerprints.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    pages = staged(_pages(fingerprints, max_distance + 1, page_size), "fingerprint-pages")
-    left = pages.select(F.col("node").alias("a"), "width", F.col("codes").alias("left"))
+    if not 0 <= max_distance < (blocks or BITS) <= BITS:
+        raise ValueError(f"need 0 <= max_distance < blocks <= {BITS}")
+    blocks = blocks or cheapest_blocks(fingerprints.count() / page_size, max_distance)
+    pages = staged(_pages(fingerprints, blocks, max_distance, page_size), "fingerprint-pages")
+    left = pages.select(F.col("node").alias("a"), "key_mask", F.col("codes").alias("left"))
     right = pages.select(F.col("node").alias("b"), F.col("codes").alias("right"))
     work = _page_pairs(pages, max_distance).join(left, "a").join(right, "b")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for turn, width, *sides in zip(*batch.columns):
+            for key_mask, *sides in zip(*batch.columns):
                 codes = [side.values.to_numpy().view(np.uint64) for side in sides]
-                links = link_pages(*codes, width.as_py(), max_distance)
-                restored = [_turn_back(ends, turn.as_py()).view(np.int64) for ends in links]
-                yield pa.record_batch(restored, ["a", "b"])
+                links = link_pages(*codes, key_mask.as_py() % 2**BITS, max_distance)
+                yield pa.record_batch([ends.view(np.int64) for ends in links], ["a", "b"])
 
     dealt = work.repartition(shuffle_partitions(work.sparkSession), "a", "b")
-    return dealt.select("turn", "width", "left", "right").mapInArrow(search, "a long, b long")
+    return dealt.select("key_mask", "left", "right").mapInArrow(search, "a long, b long")
+
+
+def cheapest_blocks(n_pages: float, max_distance: int) -> int:
+    """Weigh the number of trees against the pages that share a key, which must all be paired."""
+
+    def cost(blocks: int) -> float:
+        key_bits = BITS * (blocks - max_distance) / blocks
+        return math.comb(blocks, max_distance) * (2 + n_pages / 2**key_bits)
+
+    return min(range(max_distance + 1, BITS + 1), key=cost)
 
 
 def gray_rank(code: Column) -> Column:
@@ -71,28 +85,38 @@ def _shift_down(value: Column, bits: Column) -> Column:
     return F.call_function("shiftrightunsigned", value, bits)
 
 
-def _pages(fingerprints: DataFrame, blocks: int, page_size: int) -> DataFrame:
-    """Sort each rotation of the fingerprints by Gray rank, and cut it into numbered pages."""
-    turns = [BITS * block // blocks for block in range(blocks + 1)]
-    trees = [
-        F.struct(F.lit(turn).alias("turn"), F.lit(end - turn).alias("width"))
-        for turn, end in zip(turns, turns[1:])
-    ]
-    value, turn = F.col("fingerprint"), F.col("turn")
-    code = F.call_function("shiftleft", value, turn).bitwiseOR(_shift_down(value, BITS - turn))
-    codes = fingerprints.select(value, F.inline(F.array(*trees))).select(
-        "turn", "width", code.alias("code"), gray_rank(code).alias("rank")
-    )
-    numbered = with_row_number(codes, "place", ["turn", "rank"])
+def _trees(value: Column, blocks: int, max_distance: int) -> Iterator[Column]:
+    """Describe each tree by its number, its key's bits, and the value with those bits in front."""
+    bounds = list(pairwise(BITS * block // blocks for block in range(blocks + 1)))
+    for tree, key in enumerate(combinations(bounds, blocks - max_distance)):
+        arranged = F.lit(0).cast("long")
+        for low, high in sorted(bounds, key=lambda block: block not in key):
+            block = F.shiftrightunsigned(F.shiftleft(value, BITS - high), BITS - high + low)
+            arranged = F.shiftleft(arranged, high - low).bitwiseOR(block)
+        key_mask = np.uint64(sum(2**high - 2**low for low, high in key)).view(np.int64)
+        yield F.struct(
+            F.lit(tree).alias("tree"),
+            F.lit(int(key_mask)).cast("long").alias("key_mask"),
+            arranged.alias("arranged"),
+        )
+
+
+def _pages(fingerprints: DataFrame, blocks: int, max_distance: int, page_size: int) -> DataFrame:
+    """Sort the fingerprints by their Gray rank in each tree, and cut them into numbered pages."""
+    code = F.col("code")
+    codes = fingerprints.select(F.col("fingerprint").alias("code"))
+    entries = codes.select(code, F.inline(F.array(*_trees(code, blocks, max_distance))))
+    ranked = entries.withColumn("rank", gray_rank(F.col("arranged"))).drop("arranged")
+    numbered = with_row_number(ranked, "place", ["tree", "rank"])
     # Adding the tree's number keeps two trees from sharing the page number at their border.
-    node = F.floor((F.col("place") - 1) / page_size) + F.ceil(turn * blocks / BITS)
-    block = F.call_function("shiftright", F.col("rank"), BITS - F.col("width"))
-    return numbered.groupBy("turn", "width", node.alias("node")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "code")))["code"].alias("codes"),
-        F.bit_and("code").alias("ones"),
-        F.bit_and(F.bitwise_not("code")).alias("zeros"),
-        F.min(block).alias("first_block"),
-        F.max(block).alias("last_block"),
+    node = F.floor((F.col("place") - 1) / page_size) + F.col("tree")
+    key = F.call_function("shiftright", F.col("rank"), BITS - F.bit_count("key_mask"))
+    return numbered.groupBy("tree", "key_mask", node.alias("node")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", code)))["code"].alias("codes"),
+        F.bit_and(code).alias("ones"),
+        F.bit_and(F.bitwise_not(code)).alias("zeros"),
+        F.min(key).alias("first_key"),
+        F.max(key).alias("last_key"),
     )
 
 
@@ -104,40 +128,40 @@ def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
         spans.append(spans[-1] * UPPER_FANOUT)
     x, y = F.col("x"), F.col("y")
     differences = x.ones.bitwiseAND(y.zeros).bitwiseOR(x.zeros.bitwiseAND(y.ones))
-    may_link = (x.last_block >= y.first_block) & (F.bit_count(differences) <= max_distance)
+    may_link = (x.last_key >= y.first_key) & (F.bit_count(differences) <= max_distance)
 
-    pairs = pages.select("turn", F.lit(0).alias("a"), F.lit(0).alias("b")).distinct()
+    pairs = pages.select("tree", F.lit(0).alias("a"), F.lit(0).alias("b")).distinct()
     for span in reversed(spans):
-        nodes = pages.groupBy("turn", F.floor(F.col("node") / span).alias("node")).agg(
+        nodes = pages.groupBy("tree", F.floor(F.col("node") / span).alias("node")).agg(
             F.bit_and("ones").alias("ones"),
             F.bit_and("zeros").alias("zeros"),
-            F.min("first_block").alias("first_block"),
-            F.max("last_block").alias("last_block"),
+            F.min("first_key").alias("first_key"),
+            F.max("last_key").alias("last_key"),
         )
-        children = nodes.select("turn", F.floor(F.col("node") / UPPER_FANOUT), F.struct("*"))
+        children = nodes.select("tree", F.floor(F.col("node") / UPPER_FANOUT), F.struct("*"))
         pairs = (
-            pairs.join(children.toDF("turn", "a", "x"), ["turn", "a"])
-            .join(children.toDF("turn", "b", "y"), ["turn", "b"])
+            pairs.join(children.toDF("tree", "a", "x"), ["tree", "a"])
+            .join(children.toDF("tree", "b", "y"), ["tree", "b"])
             .where((x.node <= y.node) & may_link)
-            .select("turn", x.node.alias("a"), y.node.alias("b"))
+            .select("tree", x.node.alias("a"), y.node.alias("b"))
         )
     return pairs
 
 
 def link_pages(
-    left: np.ndarray, right: np.ndarray, width: int, max_distance: int
+    left: np.ndarray, right: np.ndarray, key_mask: int, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return a spanning forest of the links between two pages that agree in the leading block."""
+    """Return a spanning forest of the links between two pages that agree in their key."""
     codes, slots = np.unique(np.concatenate([left, right]), return_inverse=True)
     roots = np.arange(len(codes))
-    for a, b in _close_pairs(left, right, width, max_distance):
+    for a, b in _close_pairs(left, right, key_mask, max_distance):
         roots = _unite(roots, slots[a], slots[len(left) + b])
     linked = roots != np.arange(len(codes))
     return codes[linked], codes[roots[linked]]
 
 
 def _close_pairs(
-    left: np.ndarray, right: np.ndarray, width: int, max_distance: int
+    left: np.ndarray, right: np.ndarray, key_mask: int, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Walk the trees of two pages together, depth first and a bounded number of pairs at a time."""
     levels = [((left, ~left), (right, ~right))]
@@ -151,8 +175,8 @@ def _close_pairs(
         exists = (a < len(ones_a)) & (b < len(ones_b))
         a, b = a[exists], b[exists]
         differences = ones_a[a] & zeros_b[b] | zeros_a[a] & ones_b[b]
-        same_block = differences >> np.uint64(BITS - width) == 0
-        close = same_block & (np.bitwise_count(differences) <= max_distance)
+        same_key = differences & np.uint64(key_mask) == 0
+        close = same_key & (np.bitwise_count(differences) <= max_distance)
         a, b = a[close], b[close]
         if height == 0:
             yield a, b
@@ -177,7 +201,3 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (roots[roots] != roots).any():
             roots = roots[roots]
     return roots
-
-
-def _turn_back(codes: np.ndarray, turn: int) -> np.ndarray:
-    return codes >> np.uint64(turn) | codes << np.uint64(-turn % BITS)

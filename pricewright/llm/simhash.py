@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column
 from pricewright.llm.components import connected_components
-from pricewright.llm.gray_index import BITS, PAGE_SIZE, spanning_links
+from pricewright.llm.gray_index import BITS, spanning_links
 from pricewright.llm.tables import document_key, staged, unused_name
 from pricewright.operators.joins import lookup_join
 
@@ -39,7 +39,6 @@ def near_duplicate_groups(
     max_distance: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
-    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Group the documents that chains of fingerprints within ``max_distance`` bits connect.
 
@@ -48,7 +47,7 @@ def near_duplicate_groups(
     fingerprint zero and link like any other. A null id names a group only if it has no other.
     Texts of any length are read whole, and an empty table gives an empty one.
     """
-    members = _members(docs, shingle_words, max_distance, id_col, text_col, page_size)
+    members = _members(docs, shingle_words, max_distance, id_col, text_col)
     return members.select(
         F.col("document.id").alias("doc_id"), "fingerprint", F.col("first.id").alias("component_id")
     )
@@ -66,7 +65,7 @@ def drop_near_duplicates(
     It is the row with the smallest id. A hash of the text breaks ties, and of rows with the same
     id and text any one stays.
     """
-    members = _members(docs, shingle_words, max_distance, id_col, text_col, PAGE_SIZE)
+    members = _members(docs, shingle_words, max_distance, id_col, text_col)
     key = unused_name(docs, "document")
     firsts = members.where("document = first").select(F.col("document").alias(key)).distinct()
     distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
@@ -74,12 +73,7 @@ def drop_near_duplicates(
 
 
 def _members(
-    docs: DataFrame,
-    shingle_words: int,
-    max_distance: int,
-    id_col: str,
-    text_col: str,
-    page_size: int,
+    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:
     """Return each row's ``document`` key and ``fingerprint``, and its group's ``first`` document.
 
@@ -95,7 +89,7 @@ def _members(
         F.min(precedence).alias("best"), F.count("*").alias("n_rows")
     )
     values = staged(values, "distinct-fingerprints")
-    roots = connected_components(spanning_links(values, max_distance, page_size))
+    roots = connected_components(spanning_links(values, max_distance))
     rooted = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(
