@@ -9,16 +9,20 @@ their names and values, with ``n_chars`` following the text. Texts of any length
 an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import queries
 from pricewright.llm.line_dedup import drop_repeated_lines
+from pricewright.llm.packing import assemble_sequences, pack_documents
 from pricewright.llm.quality import drop_low_quality
 from pricewright.llm.simhash import drop_near_duplicates
 from pricewright.llm.span_dedup import drop_repeated_spans
 from pricewright.llm.tables import staged
-from pricewright.session import spread
+from pricewright.session import session_builder, spread
 from pricewright.sources.tables import read_table
 
 
@@ -51,7 +55,7 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, even if it is emptied. Rows that tie all keep it, and a null text stays null.
     """
-    return _with_new_text(drop_repeated_spans(_carrying_rows(docs)), docs)
+    return _with_new_text(drop_repeated_spans(_carrying_rows(spread(docs))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +74,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, writing each result to the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but return the padded sequences of ids in place of the list of their pieces."""
+    docs = _through(STAGES[:-1], spark, sf_dir)
+    tokenizer = queries.tokenizer_path(queries.WORD_TOKENIZER)
+    placed = pack_documents(spread(docs), tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
+    return assemble_sequences(placed, queries.END_ID, queries.SEQUENCE_TOKENS)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean and pack a folder's documents, and write the training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args(argv)
+    spark = session_builder().getOrCreate()
+    training_sequences(spark, arguments.tables).write.parquet(arguments.output)
+
+
+def _through(stages: Sequence[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -79,7 +105,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _carrying_rows(docs: DataFrame) -> DataFrame:
     """Tuck each row away, so that an operator's own columns cannot replace any of it."""
     row = F.struct("*").withField("text", F.lit(None).cast("string"))
-    return spread(docs).select("doc_id", "text", row.alias("row"))
+    return docs.select("doc_id", "text", row.alias("row"))
 
 
 def _with_new_text(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
@@ -87,3 +113,7 @@ def _with_new_text(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rewritten.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
