@@ -2,12 +2,13 @@
 
 import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, MapType
+from pyspark.sql.types import DoubleType, FloatType, MapType, StructField, StructType
 
 
 def column(name: str) -> Column:
@@ -26,9 +27,28 @@ def is_missing(df: DataFrame, name: str) -> Column:
 def field(df: DataFrame, name: str, key: str) -> Column:
     """Return one field of a struct or map column, or null if there is no such field."""
     data_type = df.schema[name].dataType
-    if isinstance(data_type, MapType) or key in data_type.names:
+    if isinstance(data_type, MapType):
         return column(name)[key]
-    return F.lit(None).cast("string")
+    if key not in data_type.names:
+        return F.lit(None).cast("string")
+    names = distinct_names(data_type.names)
+    if names == data_type.names:
+        return column(name)[key]
+    # Spark cannot tell 'eur' from 'EUR' in a struct, but a cast renames fields by position.
+    renamed = StructType([StructField(new, old.dataType) for new, old in zip(names, data_type)])
+    return column(name).cast(renamed)[names[data_type.names.index(key)]]
+
+
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Append _2, _3 and so on to the names that Spark, ignoring case, takes for an earlier one."""
+    reserved, chosen = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in chosen:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(new for new in numbered if new.lower() not in reserved)
+            reserved.add(name.lower())
+        chosen[name.lower()] = name
+    return list(chosen.values())
 
 
 def or_empty(values: Column) -> Column:

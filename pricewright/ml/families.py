@@ -6,7 +6,7 @@ A family is an immutable description. Where it leaves something open, a mean or
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 from pricewright.functions.columns import (
     column,
     constant_list,
+    distinct_names,
     field,
     holds,
     holds_none,
@@ -25,7 +26,6 @@ from pricewright.functions.numbers import digits_to_int, finite_number
 from pricewright.functions.text import lower_words, words
 from pricewright.operators.frequencies import ALL, top_terms_by_kind
 
-# A family that takes all its terms fails beyond this many, as it would no longer suit a model.
 MAX_TERMS = 10_000
 
 
@@ -104,7 +104,13 @@ class DigitsNumber(Number):
 
 @dataclass(frozen=True)
 class Flags(Family):
-    """Slots that tell whether a row holds a term. A row usually sets few of them."""
+    """Slots that tell whether a row holds a term. A row usually sets few of them.
+
+    A family that is to learn all its terms fails if it finds more than ``max_terms``.
+    """
+
+    _: KW_ONLY
+    max_terms: int = MAX_TERMS
 
     def held(self, df: DataFrame) -> Column:
         """List the row's terms. Nulls and terms that have no slot set nothing."""
@@ -159,12 +165,27 @@ class ListFlags(Flags):
 
 @dataclass(frozen=True)
 class WordFlags(ListFlags):
-    """A flag per word of a text, where words are runs of ASCII letters."""
+    """A flag per word of a text, where words are runs of ASCII letters.
+
+    The words outside the vocabulary can be hashed into ``buckets`` shared flags, '#0' and up.
+    """
 
     ignore_case: bool = False
+    buckets: int = 0
+
+    def slot_terms(self) -> Sequence[str | None]:
+        return [*self.terms, *(f"#{bucket}" for bucket in range(self.buckets))]
 
     def held(self, df: DataFrame) -> Column:
-        return (lower_words if self.ignore_case else words)(column(self.column))
+        found = (lower_words if self.ignore_case else words)(column(self.column))
+        if not self.buckets or not self.is_fitted():
+            return found
+
+        def slot_of(word: Column) -> Column:
+            bucket = F.concat(F.lit("#"), F.pmod(F.xxhash64(word), self.buckets).cast("string"))
+            return F.when(word.isin(*self.terms), word).otherwise(bucket)
+
+        return F.transform(found, slot_of)
 
 
 @dataclass(frozen=True)
@@ -232,10 +253,14 @@ class StatusFlags(Flags):
         met = [F.when(field(df, self.column, term) == self.status, term) for term in self.terms]
         return F.array(*met).cast("array<string>")
 
+    def column_names(self) -> list[str]:
+        """Name each column after its field exactly, unless two differ only in case."""
+        return distinct_names([f"{self.name}_{term}" for term in self.terms])
+
 
 def _all_of_them(terms: Sequence[str], family: Family) -> tuple[str, ...]:
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"column {family.column!r} has more than {MAX_TERMS} values to encode")
+    if len(terms) > family.max_terms:
+        raise ValueError(f"column {family.column!r} has more than {family.max_terms} values")
     return tuple(terms)
 
 
@@ -260,7 +285,7 @@ def with_feature_columns(
     """Add a named column per slot of fitted families, to all columns or only the ``keep`` ones."""
     columns = {name: value for family in families for name, value in family.columns(df).items()}
     expanded = df.withColumns(columns)
-    return expanded if keep is None else expanded.select(*keep, *columns)
+    return expanded if keep is None else expanded.select(*map(column, [*keep, *columns]))
 
 
 def _summarize(df: DataFrame, families: Sequence[Family]) -> list[Row]:
@@ -282,6 +307,8 @@ def _summarize(df: DataFrame, families: Sequence[Family]) -> list[Row]:
         .groupBy("kind", "term")
         .agg(F.count("*").alias("occurrences"), F.avg("value").alias("mean"))
     )
-    sizes = {family.name: getattr(family, "top_k", ALL) for family in families}
-    limits = {name: MAX_TERMS + 1 if size == ALL else size for name, size in sizes.items()}
+    limits = {}
+    for family in families:
+        top_k = getattr(family, "top_k", ALL)
+        limits[family.name] = getattr(family, "max_terms", 0) + 1 if top_k == ALL else top_k
     return sorted(top_terms_by_kind(counts, limits).collect(), key=lambda row: row.rank_no)

@@ -39,22 +39,36 @@ def filter_matching(df: DataFrame, name: str, pattern: str) -> DataFrame:
     return df.where(matches_any_case(column(name), pattern))
 
 
-def field_names(df: DataFrame, nested: str) -> list[str]:
-    """Name a struct column's fields in schema order, or a map column's keys in sorted order."""
+def field_names(df: DataFrame, nested: str, max_fields: int = MAX_FIELDS) -> list[str]:
+    """Name a struct column's fields in schema order, or a map column's keys in sorted order.
+
+    Fails on a map with more than ``max_fields`` keys, which is better exploded into rows.
+    """
     data_type = df.schema[nested].dataType
     if isinstance(data_type, StructType):
         return data_type.fieldNames()
     keys = df.select(F.explode(F.map_keys(column(nested))).alias("key")).distinct()
-    found = keys.orderBy("key").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"column {nested!r} has more than {MAX_FIELDS} keys")
+    found = keys.orderBy("key").take(max_fields + 1)
+    if len(found) > max_fields:
+        raise ValueError(f"column {nested!r} has more than {max_fields} keys")
     return [row.key for row in found]
 
 
-def flatten(df: DataFrame, nested: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Expand a struct or map column into a column per field, after the ``keep`` columns."""
-    fields = [field(df, nested, name).alias(name) for name in field_names(df, nested)]
-    return df.select(*map(column, keep), *fields)
+def flatten(
+    df: DataFrame,
+    nested: str,
+    keep: Sequence[str] = (),
+    drop_empty: bool = False,
+    max_fields: int = MAX_FIELDS,
+) -> DataFrame:
+    """Expand a struct or map column into a column per field, after the ``keep`` columns.
+
+    ``drop_empty`` leaves out the rows in which every field is null.
+    """
+    fields = {name: field(df, nested, name) for name in field_names(df, nested, max_fields)}
+    if drop_empty:
+        df = df.where(~all_of(value.isNull() for value in fields.values()))
+    return df.select(*map(column, keep), *[value.alias(name) for name, value in fields.items()])
 
 
 def drop_empty_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:

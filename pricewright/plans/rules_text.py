@@ -16,7 +16,7 @@ from pricewright.sources.reports import write_report
 
 TOPICS = 8
 TEXT_FEATURES = (
-    WordFlags("rules_word", "oracle_text", top_k=100, ignore_case=True),
+    WordFlags("rules_word", "oracle_text", top_k=100, ignore_case=True, buckets=128),
     Number("rules_length", "rules_length", fill=0),
 )
 
@@ -41,7 +41,8 @@ def rules_text_price_model(
 ) -> DataFrame:
     """Train the forest without and with the rules text; write both scores to ``<output>/metrics``.
 
-    The text enters as a flag for each of its commonest words, and as its number of words.
+    Every word sets a flag: the commonest have their own, and the others share theirs by a hash. The
+    number of words is a feature too.
     """
     rows = cards.read_eligible(spark, data_dir).withColumn("rules_length", F.size(_terms()))
     designs = {"base_prediction": cards.FEATURES, "text_prediction": cards.FEATURES + TEXT_FEATURES}

@@ -70,8 +70,8 @@ def extract_nested_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the prices into a column each, for the cards that have any price."""
-    flat = projection.flatten(cards.read_cards(spark, data_dir), "prices", keep=["id"])
-    return projection.drop_empty_rows(flat, flat.columns[1:])
+    catalog = cards.read_cards(spark, data_dir)
+    return projection.flatten(catalog, "prices", keep=["id"], drop_empty=True)
 
 
 def drop_all_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_root():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(
+        "set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01"
+    )
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(samples_root):
+    return os.path.join(samples_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(samples_root):
+    return os.path.join(samples_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

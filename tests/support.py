@@ -1,5 +1,6 @@
 """Building small input tables, and comparing Spark results with SQL."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -172,5 +173,22 @@ def _in_order(rows):
     return sorted(rows, key=key)
 
 
+@contextmanager
+def executed_plans(spark):
+    """Fill a list with the physical plans of the queries that the block runs."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    spark.range(1).count()
+    last_before = executions().last().executionId()
+    yield plans
+    newest_first = executions().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()

@@ -11,6 +11,7 @@ from pricewright.ml import families
 from pricewright.ml.encoder import FeatureEncoder, nonzero_slots
 from pricewright.ml.families import ListFlags, Number, fit_families, with_feature_columns
 from pricewright.ml.training import hold_out, split_name
+from pricewright.operators.projection import flatten
 from pricewright.session import small_table
 from tests.support import add_rows, card, plan_of, rows_of
 
@@ -95,6 +96,29 @@ def test_statuses_may_come_as_a_map(spark):
     ]
 
 
+@pytest.mark.parametrize("nest", [F.create_map, F.named_struct])
+def test_fields_keep_their_exact_names(spark, nest):
+    statuses = {"EUR": "legal", "a.b`c": "legal", "eur": "no", "oldSchool": "no", "2-way": "legal"}
+    nested = nest(*[F.lit(text) for pair in statuses.items() for text in pair])
+    table = spark.range(2).withColumn("legalities", F.when(F.col("id") == 0, nested))
+
+    flags = with_feature_columns(table, fit_families(table, [cards.LEGALITY]), keep=["id"])
+    names = ["2-way", "EUR", "a.b`c", "eur_2", "oldSchool"]
+    assert flags.columns[1:] == [f"legality_{name}" for name in names]
+    assert tuple(flags.first()) == (0, True, True, True, False, False)
+
+    flat = flatten(table, "legalities", keep=["id"], drop_empty=True)
+    assert [row.asDict() for row in flat.collect()] == [{"id": 0, **statuses}]
+
+
+def test_every_word_outside_the_vocabulary_sets_a_shared_flag(spark):
+    table = small_table(spark, [(1, "the cat"), (2, "the the"), (3, "ox")], "id int, text string")
+    encoder = FeatureEncoder([families.WordFlags("word", "text", top_k=1, buckets=1)]).fit(table)
+    assert [slot.term for slot in encoder.slots] == ["the", "#0"]
+    raised = nonzero_slots(encoder.transform(table), "id")
+    assert rows_of(raised, "id", "slot") == [(1, 0), (1, 1), (2, 0), (3, 1)]
+
+
 def test_a_family_without_terms_has_no_slots(five):
     bare = five.withColumn("keywords", F.lit(None).cast("array<string>"))
     for design, width in [([cards.KEYWORD], 0), ([cards.KEYWORD, cards.CMC], 1)]:
