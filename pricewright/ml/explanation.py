@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,31 @@ from pricewright.ml.encoder import FEATURES_COLUMN, Slot
 from pricewright.session import new_folder
 
 MAX_NODES = 10_000_000
+CLAMP_FAMILY = "label_range"
 
 
 def explain_forest(
-    forest: RandomForestRegressionModel, encoded: DataFrame, slots: Sequence[Slot], key: str
+    forest: PipelineModel,
+    encoded: DataFrame,
+    slots: Sequence[Slot],
+    key: str,
+    max_nodes: int = MAX_NODES,
 ) -> DataFrame:
     """Split each prediction into ``baseline`` plus a ``contribution`` per feature.
 
     Each non-zero slot that matters gets a row with its ``family, term, feature_value``. What a row
-    lacks matters too, and is summed into one row per family with a null term and the value 0.
+    lacks matters too, and is summed into one row per family with a null term and the value 0. If
+    the prediction was clamped, that move is the family 'label_range'. Every task holds the whole
+    forest, so one of more than ``max_nodes`` nodes is refused.
     """
-    nodes = encoded.sparkSession.sparkContext.broadcast(_node_arrays(encoded.sparkSession, forest))
+    spark, (trees, clamp) = encoded.sparkSession, forest.stages
+    if trees.totalNumNodes > max_nodes:
+        raise ValueError(f"cannot explain a forest of more than {max_nodes} nodes")
+    nodes, ends = spark.sparkContext.broadcast(_node_arrays(spark, trees)), clamp.ends
     families = list(dict.fromkeys(slot.family for slot in slots))
     membership = np.array([[slot.family == family for family in families] for slot in slots], float)
-    family_names = [slot.family for slot in slots] + families
-    term_names = [slot.term for slot in slots] + [None] * len(families)
+    family_names = [slot.family for slot in slots] + [CLAMP_FAMILY, *families]
+    term_names = [slot.term for slot in slots] + [None] * (1 + len(families))
 
     def contributions(values: np.ndarray) -> np.ndarray:
         roots, mean, feature, threshold, left, right = nodes.value
@@ -52,7 +63,11 @@ def explain_forest(
         for batch in batches:
             values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1)
             credit = contributions(values)
-            parts = np.hstack([credit * (values != 0), (credit * (values == 0)) @ membership])
+            total = baseline + credit.sum(axis=1)
+            prediction = np.clip(total, *ends)
+            clamped = np.where(np.isclose(prediction, total, 1e-12, 1e-12), 0, prediction - total)
+            lacking = (credit * (values == 0)) @ membership
+            parts = np.column_stack([credit * (values != 0), clamped, lacking])
             shown = parts != 0
             shown[~shown.any(axis=1), -1] = True
             row, part = shown.nonzero()
@@ -60,10 +75,10 @@ def explain_forest(
                 {
                     key: batch[key].take(row),
                     "baseline": np.full(len(row), baseline),
-                    "prediction": baseline + credit.sum(axis=1)[row],
+                    "prediction": prediction[row],
                     "family": pa.array(family_names).take(part),
                     "term": pa.array(term_names, pa.string()).take(part),
-                    "feature_value": np.pad(values, [(0, 0), (0, len(families))])[row, part],
+                    "feature_value": np.pad(values, [(0, 0), (0, 1 + len(families))])[row, part],
                     "contribution": parts[row, part],
                 }
             )
@@ -82,8 +97,6 @@ def _node_arrays(
 
     Spark ML shows its nodes to Python only in the table that it saves. A leaf has the feature -1.
     """
-    if forest.totalNumNodes > MAX_NODES:
-        raise ValueError(f"cannot explain a forest of more than {MAX_NODES} nodes")
     folder = new_folder(spark, "forest-nodes")
     forest.save(folder)
     table = spark.read.parquet(f"{folder}/data").select(
@@ -94,8 +107,11 @@ def _node_arrays(
         F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
         "nodeData.leftChild",
         "nodeData.rightChild",
+        "nodeData.split.numCategories",
     )
     ordered = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, place, mean, feature, threshold, left, right = (c.to_numpy() for c in ordered.columns)
+    _, place, mean, feature, threshold, left, right, kinds = (c.to_numpy() for c in ordered.columns)
+    if (kinds >= 0).any():
+        raise ValueError("cannot explain a forest that has categorical splits")
     root = np.arange(len(place)) - place
     return np.unique(root), mean, feature, threshold, root + left, root + right

@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from statistics import fmean
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -12,7 +12,6 @@ from pyspark.ml.regression import (
     GBTRegressor,
     LinearRegression,
     LinearRegressionModel,
-    RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.ml.stat import Summarizer
@@ -26,33 +25,54 @@ from pricewright.ml.families import MAX_TERMS
 from pricewright.operators.joins import lookup_join
 
 MODEL_SEED = 42
-MIN_BOOTSTRAP_ROWS = 30
 
 
-class Forest(RandomForestRegressor):
-    """A random forest that gives every tree all rows when there are too few to resample.
+class Clamp(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Moves a ``prediction`` that lies outside a range to the nearer end of it."""
 
-    Otherwise some trees would draw no row at all and predict 0, outside the range of the labels.
+    bounds = Param(Params._dummy(), "bounds", "the range's two ends", TypeConverters.toListFloat)
+
+    def __init__(self, low: float = 0.0, high: float = 0.0):
+        super().__init__()
+        self._set(bounds=[low, high])
+
+    @property
+    def ends(self) -> list[float]:
+        """The lowest and the highest prediction allowed."""
+        return self.getOrDefault(self.bounds)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        low, high = map(F.lit, self.ends)
+        return dataset.withColumn("prediction", F.least(F.greatest("prediction", low), high))
+
+
+class Forest(Estimator):
+    """Fits two stages: a random forest, and a ``Clamp`` to the range of its training labels.
+
+    A tree whose resample holds no row predicts 0, which could pull the mean out of that range.
     """
 
-    def _fit(self, dataset: DataFrame) -> RandomForestRegressionModel:
-        rows = len(dataset.select(F.lit(1)).take(MIN_BOOTSTRAP_ROWS))
-        if rows < MIN_BOOTSTRAP_ROWS and self.getBootstrap():
-            return self.fit(dataset, {self.bootstrap: False})
-        return super()._fit(dataset)
+    def __init__(self, label: str, num_trees: int, max_depth: int):
+        super().__init__()
+        self.label, self.num_trees, self.max_depth = label, num_trees, max_depth
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        trees = RandomForestRegressor(
+            labelCol=self.label,
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            seed=MODEL_SEED,
+            cacheNodeIds=True,
+            # A pass per level makes a lineage too short to be worth a checkpoint.
+            checkpointInterval=self.max_depth + 2,
+        ).fit(dataset)
+        low, high = dataset.agg(F.min(self.label), F.max(self.label)).first()
+        return PipelineModel([trees, Clamp(low, high)])
 
 
 def forest(label: str, num_trees: int = 100, max_depth: int = 10) -> Forest:
     """Return a random forest that remembers each row's node, and so walks no tree twice."""
-    return Forest(
-        labelCol=label,
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        seed=MODEL_SEED,
-        cacheNodeIds=True,
-        # A pass per level makes a lineage too short to be worth a checkpoint.
-        checkpointInterval=max_depth + 2,
-    )
+    return Forest(label, num_trees, max_depth)
 
 
 def boosted_trees(
@@ -105,11 +125,16 @@ class GroupMeanModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumn("prediction", F.coalesce(mean, F.lit(overall)))
 
 
-def fit_group_means(train: DataFrame, group: str, label: str) -> GroupMeanModel:
-    """Fit the mean label per value of a text column, as a model that can be saved."""
-    rows = train.groupBy(group).agg(F.avg(label), F.count(label)).take(MAX_TERMS + 1)
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"column {group!r} has more than {MAX_TERMS} groups")
+def fit_group_means(
+    train: DataFrame, group: str, label: str, max_groups: int = MAX_TERMS
+) -> GroupMeanModel:
+    """Fit the mean label per value of a text column, as a model that can be saved.
+
+    Fails beyond ``max_groups`` values; ``with_group_mean`` takes any number.
+    """
+    rows = train.groupBy(group).agg(F.avg(label), F.count(label)).take(max_groups + 1)
+    if len(rows) > max_groups:
+        raise ValueError(f"column {group!r} has more than {max_groups} groups")
     overall = fmean([mean for _, mean, _ in rows], weights=[count for _, _, count in rows])
     return GroupMeanModel(
         group, {name: mean for name, mean, _ in rows if name is not None}, overall

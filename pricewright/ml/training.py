@@ -16,10 +16,11 @@ from pricewright.session import checkpoint
 
 SPLIT_WEIGHTS = {"train": 0.8, "test": 0.2}
 
-# Every task of a tree learner shuffles a histogram per node, however few rows it holds. So rows are
-# spread over the cores only as far as each gets the minimum, and beyond them only to fit in memory.
-MIN_ROWS_PER_TASK = 250
-MAX_ROWS_PER_TASK = 500_000
+# Session setting for the number of partitions that a model is trained on. Spark ML seeds its draws
+# per partition, so like the seed, this number is part of what defines a model.
+TRAINING_PARTITIONS_SETTING = "spark.pricewright.trainingPartitions"
+BASE_PARTITIONS = 8
+ROWS_PER_EXTRA_PARTITION = 500_000
 
 
 def split_name(key: str, seed: int) -> Column:
@@ -31,11 +32,11 @@ def for_learning(df: DataFrame, encoder: Transformer, key: str, *columns: str) -
     """Encode rows, and store key, features and ``columns`` in tasks sized for iterative learners.
 
     Rows are placed and ordered by their key. A seeded learner therefore draws the same samples
-    whatever the layout of the input, and again after it has lost an executor.
+    whatever the layout of the input and the size of the cluster, and again after it has lost an
+    executor. Unless the session sets their number, there are 8 partitions and one per 500,000 rows.
     """
-    rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+    chosen = df.sparkSession.conf.get(TRAINING_PARTITIONS_SETTING, None)
+    tasks = int(chosen) if chosen else BASE_PARTITIONS + df.count() // ROWS_PER_EXTRA_PARTITION
     placed = df.repartition(tasks, key).sortWithinPartitions(key)
     return checkpoint(encoder.transform(placed).select(key, FEATURES_COLUMN, *columns))
 
@@ -59,7 +60,7 @@ class Holdout:
 
     def with_encoder(self, regressor: Model) -> PipelineModel:
         """Bundle encoder and regressor into one model that can be saved and scores raw rows."""
-        return PipelineModel([self.encoder, regressor])
+        return PipelineModel([self.encoder, *getattr(regressor, "stages", [regressor])])
 
 
 def hold_out(

@@ -1,5 +1,7 @@
 """Other price models than the plain forest, and their comparison on the same held-out cards."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,10 @@ def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_price_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on log prices, so that a few dear cards do not swamp the many cheap ones."""
-    rows = cards.read_eligible(spark, data_dir).where(F.col("price") > 0)
-    data = hold_out_cards(rows.withColumn("log_price", F.log("price")), "log_price")
+    rows = cards.read_eligible(spark, data_dir).withColumn("log_price", F.log("price"))
+    # Free cards have no log price, but they shape the features as they do for every other model.
+    data = hold_out_cards(rows, "log_price")
+    data = replace(data, rows=data.rows.where(F.col("price") > 0))
     scored = regressors.forest("log_price").fit(data.train).transform(data.rows)
     return scored.select("id", "price", "held_out", F.exp("prediction").alias("prediction"))
 

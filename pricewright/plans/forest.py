@@ -1,10 +1,10 @@
 """Training the price forest on the catalog, tuning it, and pricing cards with it."""
 
+from functools import reduce
 from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +14,15 @@ from pricewright.ml.encoder import FeatureEncoder, layout_table
 from pricewright.ml.intervals import fit_intervals
 from pricewright.ml.training import Holdout, for_learning, hold_out, split_name
 from pricewright.ml.tuning import cross_validate
-from pricewright.operators.sampling import sample
-from pricewright.session import new_folder, small_table
+from pricewright.operators.ordering import with_row_number
+from pricewright.operators.sampling import random_part, sample
+from pricewright.session import checkpoint, concurrently, new_folder, small_table
 from pricewright.sources.reports import write_report
 
 REPORT_ROWS = 20
 TUNING_TREES = (20, 100)
 TUNING_DEPTHS = (5, 10)
+PRICING_FOLDS = (1, 2, 3, 4, 5)
 
 
 def hold_out_cards(rows: DataFrame, *keep: str) -> Holdout:
@@ -28,7 +30,7 @@ def hold_out_cards(rows: DataFrame, *keep: str) -> Holdout:
     return hold_out(rows, cards.FEATURES, "id", ["price", *keep], cards.SEED)
 
 
-def train_forest(rows: DataFrame, *keep: str) -> tuple[Holdout, RandomForestRegressionModel]:
+def train_forest(rows: DataFrame, *keep: str) -> tuple[Holdout, PipelineModel]:
     """Train the price forest on eligible cards, but for the held-out fifth."""
     data = hold_out_cards(rows, *keep)
     return data, regressors.forest("price").fit(data.train)
@@ -38,14 +40,15 @@ def train_on_all(rows: DataFrame) -> PipelineModel:
     """Fit the encoder and the price forest on eligible cards without holding any out."""
     encoder = FeatureEncoder(cards.FEATURES).fit(rows)
     forest = regressors.forest("price").fit(for_learning(rows, encoder, "id", "price"))
-    return PipelineModel([encoder, forest])
+    return PipelineModel([encoder, *forest.stages])
 
 
 def forest_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the forest, save it with its encoder to ``<output>/model``, and rate every slot."""
     data, forest = train_forest(cards.read_eligible(spark, data_dir))
     data.with_encoder(forest).save(f"{output or new_folder(spark, 'forest')}/model")
-    return layout_table(spark, data.encoder.slots, importance=forest.featureImportances.toArray())
+    trees, _ = forest.stages
+    return layout_table(spark, data.encoder.slots, importance=trees.featureImportances.toArray())
 
 
 def price_creatures(catalog: DataFrame, model_path: str) -> DataFrame:
@@ -78,6 +81,32 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.select("draw_no", "id", "name", "price", "prediction", "difference")
 
 
+def mispriced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the eligible cards from bargain to overpriced, by forests that never saw their price.
+
+    Each of five random folds is priced by a forest of the other four. If all cards fall into one
+    fold, there is nothing to learn from, and prediction, difference and rank are null.
+    """
+    rows = cards.read_eligible(spark, data_dir).withColumn(
+        "fold_no", random_part(dict.fromkeys(PRICING_FOLDS, 1), ["id"], cards.SEED, "fold")
+    )
+    encoder = FeatureEncoder(cards.FEATURES).fit(rows)
+    rows, fold = for_learning(rows, encoder, "id", "name", "price", "fold_no"), F.col("fold_no")
+    folds = [row.fold_no for row in rows.select(fold).distinct().collect()]
+
+    def price_fold(left_out: int) -> DataFrame:
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+        if len(folds) > 1:
+            forest = regressors.forest("price").fit(rows.where(fold != left_out))
+            scored = forest.transform(rows.where(fold == left_out))
+        return checkpoint(scored.drop("features"))
+
+    priced = reduce(DataFrame.union, concurrently(spark, price_fold, folds))
+    gaps = priced.withColumn("difference", F.col("price") - F.col("prediction"))
+    ranked = with_row_number(gaps, "rank_no", ["difference", "id"])
+    return ranked.withColumn("rank_no", F.when(F.col("prediction").isNotNull(), F.col("rank_no")))
+
+
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out card a price range that holds its true price nine times in ten."""
     data = hold_out_cards(cards.read_eligible(spark, data_dir))

@@ -5,10 +5,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 
 from pricewright import cards, cards_sql
+from pricewright.ml import regressors, training
+from pricewright.ml.explanation import explain_forest
 from pricewright.plans import alternatives, diagnostics, forest, insights_sql, price_job, rules_text
+from pricewright.session import settings
 from pricewright.streaming.dumps_sql import INGESTED_ROWS
 from tests.support import add_rows, assert_matches_sql, card, feature_matrix, rows_of, run_sql
 
@@ -106,6 +111,36 @@ def test_the_reloaded_forest_predicts_as_a_freshly_trained_one(spark, sample_dir
     assert rmse(test.price - test.prediction) < rmse(test.price - test.by_rarity)
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, sample_dir, monkeypatch):
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = forest.hold_out_cards(cards.read_eligible(spark, sample_dir))
+        model = regressors.forest("price", num_trees=3, max_depth=3).fit(data.train)
+        predictions.append(dict(rows_of(model.transform(data.test), "id", "prediction")))
+    assert predictions[0] == pytest.approx(predictions[1])
+
+
+def test_the_session_can_choose_the_training_partitions(spark, tiny_dir):
+    with settings(spark, {training.TRAINING_PARTITIONS_SETTING: "3"}):
+        data = forest.hold_out_cards(cards.read_eligible(spark, tiny_dir))
+    assert data.rows.rdd.getNumPartitions() == 3
+
+
+def test_mispriced_cards_are_priced_by_the_other_folds(spark, tmp_path):
+    catalog = [card(at, eur=str(10 + at % 2 * 10), cmc=at % 2) for at in range(100)]
+    catalog += [card(100, eur="0.5", cmc=1), card(101, eur="90", cmc=0)]
+    table = forest.mispriced_cards(spark, add_rows(tmp_path, cards=catalog)).toPandas()
+    in_order = table.sort_values(["difference", "id"])
+    assert list(in_order.rank_no) == list(range(1, 103))
+    assert (in_order.id.iloc[0], in_order.id.iloc[-1]) == (100, 101)
+    assert (table.difference == table.price - table.prediction).all()
+    assert set(table.fold_no) == {1, 2, 3, 4, 5}
+    for fold_no, fold in table.groupby("fold_no"):
+        others = table.price[table.fold_no != fold_no]
+        assert fold.prediction.between(others.min(), others.max()).all()
+
+
 def test_prediction_report(spark, data_dir):
     report = forest.prediction_report(spark, data_dir)
     data = forest.hold_out_cards(cards.read_eligible(spark, data_dir), "name")
@@ -178,6 +213,14 @@ def test_explanations_credit_the_feature_that_sets_the_price(spark, tmp_path):
     assert ((table.contribution > 0) == (table.term == "Haste")).all()
 
 
+def test_categorical_splits_are_not_explained(spark):
+    rows = spark.range(30).selectExpr("id", "string(id % 3) AS kind", "double(id % 3) AS price")
+    indexed = StringIndexer(inputCol="kind", outputCol="index").fit(rows).transform(rows)
+    encoded = VectorAssembler(inputCols=["index"], outputCol="features").transform(indexed)
+    with pytest.raises(ValueError, match="categorical"):
+        explain_forest(regressors.forest("price", 1, 1).fit(encoded), encoded, [], "id")
+
+
 def test_backtest_beats_the_mean_of_earlier_years(spark, sample_dir):
     result = diagnostics.release_year_backtest(spark, sample_dir)
     dated = f"""WITH {cards_sql.ELIGIBLE}, dated AS (
@@ -288,6 +331,16 @@ def test_log_price_forest_beats_the_mean_log_price(spark, sample_dir):
     )
 
 
+def test_log_price_forest_fits_its_features_on_free_cards_too(spark, tmp_path):
+    catalog = [card(at, eur=str(1 + at % 2 * 8), cmc=at % 2) for at in range(60)]
+    catalog += [card(at, eur="0", cmc=-100) for at in range(60, 70)]
+    catalog += [card(at, eur="9", cmc=1) for at in range(70, 100)]
+    held_out = spark.range(100, 200).where(training.split_name("id", cards.SEED) == "test").first()
+    data_dir = add_rows(tmp_path, cards=[*catalog, card(held_out.id, cmc=None)])
+    found = dict(rows_of(alternatives.log_price_forest(spark, data_dir), "id", "prediction"))
+    assert found[held_out.id] == found[0] < found[1]
+
+
 def test_comparison_saves_the_model_with_the_lowest_error(spark, sample_dir, tmp_path):
     table = alternatives.model_comparison(spark, sample_dir, str(tmp_path)).toPandas()
     test = table[table.held_out]
@@ -312,3 +365,16 @@ def test_rules_text_changes_the_predictions(spark, sample_dir, tmp_path):
         assert_within_training_range(table, name)
     assert (table.base_prediction != table.text_prediction)[table.held_out].any()
     assert spark.read.parquet(str(tmp_path / "metrics")).where("r2 > 0").count() == 2
+
+
+def test_an_uncommon_word_improves_the_text_model(spark, tmp_path):
+    filler = " ".join(first + second for first in "abcdefghijk" for second in "abcdefghij")
+    catalog = [
+        card(at, eur="9", oracle_text=f"{filler} Jackpot")
+        if at % 4 == 0
+        else card(at, eur="1", oracle_text=f"{filler} aa")
+        for at in range(200)
+    ]
+    data_dir = add_rows(tmp_path, cards=catalog)
+    test = rules_text.rules_text_price_model(spark, data_dir).where("held_out").toPandas()
+    assert rmse(test.price - test.text_prediction) < 0.8 * rmse(test.price - test.base_prediction)

@@ -75,6 +75,17 @@ def test_a_forest_of_one_card_predicts_its_price(spark, one_card_dir):
     ]
 
 
+def test_the_clamp_is_part_of_the_explanation_of_one_card(spark, one_card_dir):
+    table = diagnostics.prediction_explanations(spark, one_card_dir).toPandas()
+    assert list(table.family) == ["label_range"] * 2
+    assert list(table.baseline + table.contribution) == pytest.approx([3, 3])
+
+
+def test_one_card_has_no_other_fold_to_be_priced_by(spark, one_card_dir):
+    found = forest.mispriced_cards(spark, one_card_dir).drop("fold_no")
+    assert rows_of(found) == [(1, "Card 1", 3.0, None, None, None)]
+
+
 def test_errors_are_null_when_nothing_is_held_out(spark, one_card_dir):
     found = diagnostics.permutation_importance(spark, one_card_dir)
     assert set(rows_of(found, "base_rmse", "shuffled_rmse")) == {(None, None)}
