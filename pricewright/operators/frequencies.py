@@ -65,10 +65,10 @@ def top_terms(counts: DataFrame, k: int = ALL) -> DataFrame:
 
 def top_terms_by_kind(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Like ``top_terms``, with a ``k`` of its own for each kind."""
-    size = constant_map(sizes, "int")[F.col("kind")]
-    if ALL not in sizes.values():
-        return top_per_group(counts, ["kind"], by_frequency(), size)
-    return top_terms(counts).where((size == ALL) | (F.col("rank_no") <= size))
+    kind, uncut = F.col("kind"), [name for name, size in sizes.items() if size == ALL]
+    size = constant_map(sizes, "int")[kind]
+    best = top_per_group(counts.where(~kind.isin(uncut)), ["kind"], by_frequency(), size)
+    return best.unionByName(top_terms(counts.where(kind.isin(uncut)))) if uncut else best
 
 
 def frequent_term_coverage(

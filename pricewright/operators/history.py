@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import column, constant_list, field
 from pricewright.operators.ordering import with_previous
 from pricewright.operators.projection import field_names
+from pricewright.session import checkpoint
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def field_changes(
     names = field_names(versions, nested)
     values = F.array(*[field(versions, nested, name) for name in names])
     paired = with_previous(
-        versions.withColumn("new_value", values).drop(nested),
+        checkpoint(versions.withColumn("new_value", values).drop(nested)),
         "old_value",
         F.col("new_value"),
         order,

@@ -68,7 +68,7 @@ def as_of_join(
     """Give each left row the last right row of its group at or before its time, or nulls.
 
     ``right_order`` starts with the right side's time; further columns break ties. The two sides are
-    merged into one timeline per group, so no pairs of rows are ever formed.
+    merged into one stored timeline per group, so each is read once and no pairs are ever formed.
     """
     right_time, *tie_breakers = right_order
     payload = [name for name in right.columns if name not in by]
@@ -80,7 +80,7 @@ def as_of_join(
     )
     right_row = F.col("_right")
     order = ["_time", right_row.isNull(), *[right_row[name] for name in tie_breakers]]
-    matched = with_previous(timeline, "_match", right_row, order, by)
+    matched = with_previous(checkpoint(timeline), "_match", right_row, order, by)
     return matched.where(right_row.isNull()).select(*left.columns, "_match.*")
 
 

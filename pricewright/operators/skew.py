@@ -48,7 +48,10 @@ def by_group_size(
     light: Callable[[DataFrame], DataFrame],
     heavy: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Send ordinary groups through ``light``, and heavy ones through the costlier ``heavy``."""
+    """Send ordinary groups through ``light``, and heavy ones through the costlier ``heavy``.
+
+    ``df`` is read several times, so it should be a checkpoint unless it is cheap to compute.
+    """
     groups = heavy_groups(df, keys)
     if groups is None:
         return light(df)

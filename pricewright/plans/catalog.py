@@ -84,11 +84,34 @@ def merge_catalog(path: str, updates: DataFrame, catalog: DataFrame | None = Non
     return cards.live(table.read()).drop("is_deleted")
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all updates into a stored copy of the catalog, and show where each card came from."""
+def reseed_catalog(path: str, catalog: DataFrame) -> None:
+    """Bring the stored cards that no update has touched in line with a newer ``catalog``.
+
+    Rows are compared by a digest, and only those that were added, changed or removed are written.
+    """
+    table = KeyedTable(catalog.sparkSession, path, ["id"], cards.UPDATE_ORDER)
+    if not table.exists():
+        return
+    digest = F.xxhash64(F.to_json(F.struct(*catalog.columns))).alias("digest")
+    stored, is_untouched = table.read(), F.col("update_id").isNull()
+    seeded = cards.live(stored.where(is_untouched)).select("id", digest)
+    differing = catalog.select("id", digest).join(seeded, ["id", "digest"], "left_anti")
+    differing = differing.join(stored.where(~is_untouched), "id", "left_anti")
+    changed = catalog.join(differing, "id", "left_semi").withColumn("is_deleted", F.lit(False))
+    removed = seeded.join(catalog, "id", "left_anti").select("id", F.lit(True).alias("is_deleted"))
+    rows = stored.limit(0).unionByName(changed, allowMissingColumns=True)
+    table.upsert(rows.unionByName(removed, allowMissingColumns=True), unique=True)
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge all updates into a copy of the catalog, and show where each card came from.
+
+    The copy is ``<output>/catalog``. It remembers the updates of earlier runs.
+    """
+    path = f"{output or new_folder(spark, 'catalog')}/catalog"
     catalog = cards.read_cards(spark, data_dir)
-    updates = read_table(spark, data_dir, "card_updates")
-    merged = merge_catalog(new_folder(spark, "catalog"), updates, catalog)
+    reseed_catalog(path, catalog)
+    merged = merge_catalog(path, read_table(spark, data_dir, "card_updates"), catalog)
     kept = merged.where(F.col("update_id").isNull()).withColumn("origin", F.lit("kept"))
     known = catalog.select("id", F.lit("updated").alias("origin"))
     changed = merged.where(F.col("update_id").isNotNull()).join(known, "id", "left")

@@ -11,8 +11,7 @@ from pricewright import cards
 from pricewright.functions.columns import field, stacked
 from pricewright.functions.numbers import finite_number
 from pricewright.operators.fixed_effects import period_effects
-from pricewright.operators.history import latest_per_key
-from pricewright.operators.joins import as_of_join
+from pricewright.operators.joins import as_of_join, lookup_join
 from pricewright.operators.projection import field_names
 from pricewright.operators.quantiles import with_group_median
 from pricewright.operators.sketches import approx_quantiles
@@ -31,41 +30,33 @@ def _read_usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_labels(path: str, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Upsert each card's newest usable quote into the label table at ``path``, and return it.
+    """Upsert each card's newest usable quote into the table at ``path``, and label ``catalog``.
 
     A card without one keeps its catalog price. A stored quote only gives way to a newer one, so
-    batches may come in any order and more than once.
+    batches may come in any order and more than once. Nothing of the catalog is stored, so it may
+    change between runs.
     """
-    newest = latest_per_key(cards.usable_quotes(quotes), ["card_id"], cards.QUOTE_ORDER)
-    labels = (
-        catalog.select("id", cards.price().alias("old_price"))
-        .join(newest.withColumnRenamed("card_id", "id"), "id", "left")
-        .select(
-            "id",
-            "old_price",
-            F.coalesce("price", "old_price").alias("price"),
-            "quote_id",
-            "quoted_at",
-        )
-    )
     table = KeyedTable(catalog.sparkSession, path, ["id"], cards.QUOTE_ORDER)
-    table.upsert(labels, unique=True)
-    return table.read()
+    table.upsert(cards.usable_quotes(quotes).withColumnRenamed("card_id", "id"))
+    labels = catalog.select("id", cards.price().alias("old_price")).join(table.read(), "id", "left")
+    price = F.coalesce("price", "old_price").alias("price")
+    return labels.select("id", "old_price", price, "quote_id", "quoted_at")
 
 
-def price_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update each card's stored price label from its newest usable quote."""
+def price_label_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Update each card's price label from its newest usable quote, kept in ``<output>/labels``."""
+    path = f"{output or new_folder(spark, 'labels')}/labels"
     quotes = read_table(spark, data_dir, "price_quotes")
-    return refresh_labels(new_folder(spark, "labels"), cards.read_cards(spark, data_dir), quotes)
+    return refresh_labels(path, cards.read_cards(spark, data_dir), quotes)
 
 
 def point_in_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each version of a card with the price that held when it took effect, no later one."""
     updates = cards.live(read_table(spark, data_dir, "card_updates"))
     versions = updates.select("update_id", "card_id", "changed_at").distinct()
-    return as_of_join(
-        versions, _read_usable(spark, data_dir), ["card_id"], "changed_at", cards.QUOTE_ORDER
-    )
+    updated = updates.select("card_id").distinct()
+    quotes = lookup_join(_read_usable(spark, data_dir), updated, "card_id", "left_semi")
+    return as_of_join(versions, quotes, ["card_id"], "changed_at", cards.QUOTE_ORDER)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,24 +4,19 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.history import latest_per_key
+from pricewright.sources import folders
 
 MAX_COMMITS = 16
 COMMIT = "_commit"
+BUCKET = "key_bucket"
 COMMIT_FOLDER = re.compile(r"([0-9]+)-(snapshot|changes)-[0-9a-f]+")
 
 
-class _Commit(NamedTuple):
-    number: int
-    is_snapshot: bool
-    path: str
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder of commits that together hold the winning row of every key.
@@ -30,7 +25,8 @@ class KeyedTable:
     repeating an upsert changes nothing, and a late old row never replaces a newer one.
 
     An upsert writes only its own rows to a new subfolder, which counts once Spark has marked it
-    complete. After ``MAX_COMMITS`` of them, the next upsert writes a snapshot of the whole table,
+    complete. Keys are hashed into ``buckets``, a number that must never change. Once a bucket has
+    ``MAX_COMMITS`` commits, the next upsert to it writes a snapshot of the buckets it touches,
     which keeps reads cheap. Nothing is overwritten or deleted. One writer is assumed at a time.
     """
 
@@ -38,60 +34,77 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     order: Sequence[str] = ()
+    buckets: int = 1
 
     def exists(self) -> bool:
         """Tell whether any upsert has completed."""
-        return bool(self._live_commits())
+        return any(map(self._is_complete, self._commits()))
 
     def read(
         self, *columns: str, schema: str | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """Return the current rows, with all columns or only the named ones.
 
-        ``matching`` narrows the table to the keys that occur in it, before versions are compared.
+        ``matching`` narrows the table to the keys that occur in it, and reads only their buckets.
         A table that was never written reads as empty if ``schema`` is given, and fails otherwise.
         """
-        commits = self._live_commits()
-        if not commits and schema is None:
+        parts = sum(self._live_parts(matching), [])
+        if not parts and schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         reader = self.spark.read.schema(f"{schema}, {COMMIT} int") if schema else self.spark.read
-        rows = reader.parquet(*[commit.path for commit in commits], mergeSchema=len(commits) > 1)
+        rows = reader.parquet(*parts, mergeSchema=len(parts) > 1)
         columns = columns or [name for name in rows.columns if name != COMMIT]
         if matching is not None:
             rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(commits) > 1:
+        if len(parts) > 1:
             needed = dict.fromkeys([*self.keys, *self.order, COMMIT, *columns])
             rows = latest_per_key(rows.select(*needed), self.keys, [*self.order, COMMIT])
         return rows.select(*columns)
 
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Insert or replace rows. ``unique`` promises one row per key, which saves a shuffle."""
-        commits = self._live_commits()
-        number = commits[0].number + 1 if commits else 0
-        compact = len(commits) >= MAX_COMMITS
+        number = max((int(commit[1]) + 1 for commit in self._commits()), default=0)
+        touched = self._live_parts(rows)
+        compact = any(len(parts) >= MAX_COMMITS for parts in touched)
         rows = rows.withColumn(COMMIT, F.lit(number))
         if compact:
-            stored = self.read().withColumn(COMMIT, F.lit(number - 1))
+            stored = self.spark.read.parquet(*sum(touched, []), mergeSchema=True)
             rows = rows.unionByName(stored, allowMissingColumns=True)
         if compact or not unique:
             rows = latest_per_key(rows, self.keys, [*self.order, COMMIT])
-        kind = "snapshot" if compact or not commits else "changes"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.buckets > 1:
+            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            writer = rows.write.partitionBy(BUCKET)
+        kind = "snapshot" if compact or not any(touched) else "changes"
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
 
-    def _live_commits(self) -> list[_Commit]:
-        """List the complete commits from the newest back to the newest snapshot."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = files.listStatus(root) if files.exists(root) else []
-        commits = []
-        for name in sorted((folder.getPath().getName() for folder in folders), reverse=True):
-            parts = COMMIT_FOLDER.fullmatch(name)
-            if parts and files.exists(hadoop_path(f"{self.path}/{name}/_SUCCESS")):
-                commits.append(
-                    _Commit(int(parts[1]), parts[2] == "snapshot", f"{self.path}/{name}")
-                )
-                if commits[-1].is_snapshot:
-                    break
-        return commits
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), self.buckets)
+
+    def _commits(self) -> list[re.Match]:
+        """List the commits, complete or not, from the newest."""
+        names = reversed(folders.names_in(self.spark, self.path))
+        return list(filter(None, map(COMMIT_FOLDER.fullmatch, names)))
+
+    def _is_complete(self, commit: re.Match) -> bool:
+        return folders.exists(self.spark, f"{self.path}/{commit[0]}/_SUCCESS")
+
+    def _live_parts(self, rows: DataFrame | None) -> list[list[str]]:
+        """List for each bucket of ``rows``, or of the table, its folders back to a snapshot."""
+        numbers = range(self.buckets)
+        if rows is not None and self.buckets > 1:
+            numbers = [number for (number,) in rows.select(self._bucket()).distinct().collect()]
+        parts = {f"{BUCKET}={number}" if self.buckets > 1 else "": [] for number in numbers}
+        unfinished = set(parts)
+        for commit in filter(self._is_complete, self._commits()):
+            folder = f"{self.path}/{commit[0]}"
+            held = set(folders.names_in(self.spark, folder)) if self.buckets > 1 else {""}
+            for name in held & unfinished:
+                parts[name].append(f"{folder}/{name}")
+            if commit[2] == "snapshot":
+                unfinished -= held
+            if not unfinished:
+                break
+        return list(parts.values())

@@ -10,8 +10,8 @@ from pricewright.operators.joins import lookup_join
 from pricewright.operators.profiling import completeness, field_gaps
 from pricewright.plans.baseline import with_baseline
 from pricewright.session import checkpoint, new_folder
+from pricewright.sources.folders import write_once
 from pricewright.sources.keyed_table import KeyedTable
-from pricewright.sources.reports import write_report
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import sinks
 from pricewright.streaming.repeats import drop_repeats
@@ -120,9 +120,15 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
 def stream_error_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Track, over a sliding week, how far the stored baseline predictions are from live quotes."""
-    baseline = with_baseline(cards.read_eligible(spark, data_dir))
-    predictions = baseline.select(F.col("id").alias("card_id"), "prediction")
-    stored = write_report(new_folder(spark, "baseline"), predictions)
+    """Track, over a sliding week, how far the stored baseline predictions are from live quotes.
+
+    The first run stores them in ``<output>/baseline``, and later ones measure the same predictions.
+    """
     output = output or new_folder(spark, "errors")
+
+    def predict(path: str) -> None:
+        baseline = with_baseline(cards.read_eligible(spark, data_dir))
+        baseline.select(F.col("id").alias("card_id"), "prediction").write.parquet(path)
+
+    stored = spark.read.parquet(write_once(spark, f"{output}/baseline", predict))
     return track_prediction_errors(_stream_quotes(spark, data_dir), stored, output)

@@ -7,13 +7,15 @@ from pricewright import cards, schemas
 from pricewright.operators.frequencies import compare_counts
 from pricewright.operators.history import latest_per_key
 from pricewright.plans.forest import price_creatures, train_on_all
-from pricewright.session import new_folder
+from pricewright.session import checkpoint, new_folder
+from pricewright.sources.folders import write_once
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import sinks
 from pricewright.streaming.repeats import drop_repeats
 
 KEYWORD_COUNTS = "keyword string, occurrences bigint"
+CARD_BUCKETS = 32
 
 
 def _stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +50,22 @@ def stream_card_state(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
-def track_keyword_counts(updates: DataFrame, output: str) -> DataFrame:
+def track_keyword_counts(updates: DataFrame, output: str, buckets: int = CARD_BUCKETS) -> DataFrame:
     """Keep the keyword counts of the current creatures in ``<output>/keyword_counts``.
 
     A batch takes back what its cards' previous versions added and adds their new ones, so the other
-    cards are never counted again.
+    cards are never counted again. The versions are stored in ``buckets``, of which a batch reads
+    only those that hold its cards.
     """
     spark = updates.sparkSession
     versions = updates.select("card_id", *cards.UPDATE_ORDER, "is_deleted", "type_line", "keywords")
     version_schema = versions.schema.toDDL()
-    current = KeyedTable(spark, f"{output}/card_keywords", ["card_id"], cards.UPDATE_ORDER)
+    current = KeyedTable(spark, f"{output}/card_keywords", ["card_id"], cards.UPDATE_ORDER, buckets)
     counts = KeyedTable(spark, f"{output}/keyword_counts", ["keyword"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        before = current.read(schema=version_schema, matching=batch)
+        batch = checkpoint(latest_per_key(batch, ["card_id"], cards.UPDATE_ORDER))
+        before = checkpoint(current.read(schema=version_schema, matching=batch))
         after = latest_per_key(batch.unionByName(before), ["card_id"], cards.UPDATE_ORDER)
         compared = compare_counts(
             cards.any_creatures(cards.live(before)),
@@ -74,7 +78,7 @@ def track_keyword_counts(updates: DataFrame, output: str) -> DataFrame:
         )
         # The counts go first: once the versions are stored, a replay would find nothing to change.
         sinks.add_to_totals(counts, changes.where(F.col("occurrences") != 0), batch_id)
-        current.upsert(batch)
+        current.upsert(batch, unique=True)
 
     sinks.drain(spark, sinks.each_batch(versions, output, "keyword_counts", store))
     return counts.read(schema=KEYWORD_COUNTS).where(F.col("occurrences") > 0)
@@ -101,9 +105,14 @@ def score_updates(updates: DataFrame, model_path: str, output: str) -> DataFrame
 def stream_price_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train a forest on the whole catalog, then price each creature of the update stream."""
-    model_path = new_folder(spark, "model")
-    train_on_all(cards.read_eligible(spark, data_dir)).save(model_path)
-    return score_updates(
-        _stream_updates(spark, data_dir), model_path, output or new_folder(spark, "scores")
-    )
+    """Price each creature of the update stream with the forest in ``<output>/model``.
+
+    The first run trains it on the whole catalog. Later ones reuse it, so all scores are comparable.
+    """
+    output = output or new_folder(spark, "scores")
+
+    def train(path: str) -> None:
+        train_on_all(cards.read_eligible(spark, data_dir)).save(path)
+
+    model_path = write_once(spark, f"{output}/model", train)
+    return score_updates(_stream_updates(spark, data_dir), model_path, output)

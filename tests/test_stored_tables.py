@@ -1,6 +1,7 @@
 """Keyed tables, and the batch jobs that keep one current."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,14 +13,14 @@ from pricewright.session import small_table
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.reports import write_reports
 from pricewright.sources.tables import read_table
-from tests.support import add_rows, assert_matches_sql, card, rows_of, update
+from tests.support import add_rows, assert_matches_sql, card, quote, rows_of, update
 
 SCHEMA = "key int, version int, value string"
 
 
-@pytest.fixture
-def table(spark, tmp_path, frequent_snapshots):
-    return KeyedTable(spark, str(tmp_path / "table"), ["key"], ["version"])
+@pytest.fixture(params=[1, 4], ids="{} buckets".format)
+def table(spark, tmp_path, frequent_snapshots, request):
+    return KeyedTable(spark, str(tmp_path / "table"), ["key"], ["version"], request.param)
 
 
 def test_upserts_match_a_dictionary_across_snapshots(spark, table):
@@ -30,7 +31,20 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, table):
         for row in batch:
             expected[row[0]] = max(row, expected.get(row[0], row))
         assert rows_of(table.read()) == sorted(expected.values())
-        assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
+        folders = {path.rsplit("/", 1)[0] for path in table.read().inputFiles()}
+        assert max(Counter(folder.partition("key_bucket=")[2] for folder in folders).values()) <= 3
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], buckets=8)
+    table.upsert(small_table(spark, [(key, 0, "old") for key in range(100)], SCHEMA))
+    for version in range(3):
+        batch = small_table(spark, [(7, version, "new")], SCHEMA)
+        table.upsert(batch)
+    assert [len(list(path.glob("key_*"))) for path in sorted(tmp_path.glob("*snap*"))] == [8, 1]
+    assert len(table.read(matching=batch).inputFiles()) == 1
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 1), ("old", 99)]
 
 
 def test_a_table_that_was_never_written(table):
@@ -108,3 +122,28 @@ def test_label_refreshes_in_batches_give_the_same_labels(spark, awkward_dir, tmp
             str(tmp_path), seed, history.where(F.col("quote_id") % 3 == remainder)
         )
     assert_matches_sql(labels, awkward_dir, quotes_sql.REFRESHED_LABELS)
+
+
+def test_a_second_label_refresh_follows_the_changed_catalog(spark, tmp_path):
+    output = str(tmp_path / "output")
+    catalogs = [[card(1), card(2), card(3)], [card(1, eur="4"), card(3)]]
+    histories = [[quote(1, 2, 0, "6"), quote(2, 3, 5, "7")], [quote(3, 3, 4, "8")]]
+    for at, (current, history) in enumerate(zip(catalogs, histories)):
+        data_dir = add_rows(tmp_path / str(at), cards=current, price_quotes=history)
+        labels = quotes.price_label_refresh(spark, data_dir, output)
+    assert rows_of(labels.drop("quoted_at")) == [(1, 4.0, 4.0, None), (3, 1.0, 7.0, 2)]
+
+
+def test_a_second_upsert_keeps_earlier_updates_and_follows_the_changed_catalog(spark, tmp_path):
+    output = str(tmp_path / "output")
+    catalogs = [map(card, range(5)), [card(0), card(1, name="mended"), card(3), card(4), card(5)]]
+    batches = [[update(1, 3, hours=5, name="revised")], [update(2, 4, hours=6, deleted=True)]]
+    for at, (current, batch) in enumerate(zip(catalogs, batches)):
+        data_dir = add_rows(tmp_path / str(at), cards=current, card_updates=batch)
+        merged = catalog.catalog_upsert(spark, data_dir, output)
+    assert rows_of(merged, "id", "origin", "name") == [
+        (0, "kept", "Card 0"),
+        (1, "kept", "mended"),
+        (3, "updated", "revised"),
+        (5, "kept", "Card 5"),
+    ]

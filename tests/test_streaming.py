@@ -1,17 +1,18 @@
 """Streams reach the batch result, whatever the batch boundaries, restarts and replays."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright import cards, schemas
+from pricewright import cards
 from pricewright.plans import dumps_sql as batch_dumps_sql
-from pricewright.plans.forest import price_creatures, train_on_all
-from pricewright.sources.tables import read_table, stream_table
+from pricewright.plans.forest import price_creatures
+from pricewright.sources.tables import read_table
 from pricewright.streaming import dumps, dumps_sql, quotes, quotes_sql, updates, updates_sql
 from tests import awkward_tables
-from tests.support import add_rows, assert_matches_sql, rows_of, update
+from tests.support import add_rows, assert_matches_sql, card, quote, rows_of, update
 
 STREAMS = {
     dumps.stream_dump_ingest: ("dump_lines", dumps_sql.INGESTED_ROWS),
@@ -88,14 +89,22 @@ def test_late_quotes_are_set_aside_once(spark, awkward_dir, tmp_path):
     )
 
 
-def test_scores_on_the_stream_equal_those_of_a_batch(spark, awkward_dir, tmp_path):
-    model_path = str(tmp_path / "model")
-    train_on_all(cards.read_eligible(spark, awkward_dir)).save(model_path)
+def test_resumed_streams_keep_their_model_when_the_catalog_changes(spark, tmp_path):
+    for at, eur in enumerate(["1", "9"]):
+        data_dir = add_rows(
+            tmp_path,
+            cards=[card(10 * at + copy, eur=eur) for copy in range(10)],
+            card_updates=[update(at, 100 + at, hours=0)],
+            price_quotes=[quote(at, 0, hours=0, eur="2")],
+        )
+        scores = updates.stream_price_scoring(spark, data_dir, f"{data_dir}/scoring")
+        errors = quotes.stream_error_monitor(spark, data_dir, f"{data_dir}/monitor")
+    assert rows_of(scores, "prediction") == [(1.0,), (1.0,)]
+    assert set(rows_of(errors, "quotes", "mae")) == {(2, 1.0)}
 
-    def run(data_dir, output):
-        arriving = stream_table(spark, data_dir, "card_updates", schemas.CARD_UPDATES)
-        return updates.score_updates(arriving, model_path, output)
 
+def test_scores_on_the_stream_equal_those_of_a_batch(spark, tmp_path):
+    run, model_path = partial(updates.stream_price_scoring, spark), f"{tmp_path}/output/model"
     data_dir, scores = feed_in_parts(tmp_path, "card_updates", run)
     in_batch = price_creatures(cards.live(read_table(spark, data_dir, "card_updates")), model_path)
     assert rows_of(scores) == rows_of(in_batch.select(*scores.columns).distinct())
