@@ -57,6 +57,13 @@ def price_model(spark: SparkSession, dump: str, output: str, fit_on: str = "all"
     return {"metrics": run.metrics, "report": run.report}
 
 
+def study_to_model(spark: SparkSession, exports: str, output: str) -> Tables:
+    """Size the vocabularies, then train and save the price forest, from a folder of JSON arrays."""
+    run = price_job.run_study_to_model(spark, exports, output)
+    run.model.save(f"{output}/model")
+    return {"metrics": run.metrics, "report": run.report}
+
+
 def price_completeness(spark: SparkSession, exports: str, output: str) -> Tables:
     """Study how complete each kind of price is in a folder of JSON arrays."""
     return studies.study_price_completeness(spark, exports, output)
@@ -105,6 +112,7 @@ def score_updates(spark: SparkSession, data_dir: str, model: str, output: str) -
 
 COMMANDS = (
     price_model,
+    study_to_model,
     price_completeness,
     vocabulary,
     convert_exports,

@@ -14,14 +14,22 @@ from pricewright.sources.tables import read_table
 
 # What is known of a record before its schema is discovered. A face may have any fields.
 RECORD_HINTS = record_schema(card_faces="array<void>")
+# What the scans read of a record. Faces are only counted, so any value will do for one.
+SUMMARY_RECORD = record_schema(
+    *"id name type_line digital cmc power edhrec_rank rarity".split(),
+    *"prices legalities keywords card_faces".split(),
+    prices="struct<eur: string>",
+    legalities="struct<ranked: string>",
+    card_faces="array<string>",
+)
 # Of two lines about one card, the one with the greater of these columns is loaded.
 LINE_ORDER = ("fetched_at", "line_id", "file_name")
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the line-by-line dumps as text files into typed rows, discovering their schema."""
+    """Read the line-by-line dumps as text files into typed rows, by a declared schema."""
     files = unpack_dump_lines(spark, data_dir)
-    records = with_numeric_cost(json_dumps.read_json_lines(spark, files, hints=RECORD_HINTS))
+    records = with_numeric_cost(json_dumps.read_json_lines(spark, files, SUMMARY_RECORD))
     return records.select(*_summary_columns(records))
 
 
@@ -35,19 +43,22 @@ def unpack_dump_lines(spark: SparkSession, data_dir: str) -> str:
 def scan_json_array(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the whole-file dumps into typed rows, and write ``unreadable_files`` to ``output``."""
     bodies = spread(read_table(spark, data_dir, "dump_files"))
+    texts = json_dumps.classify_bodies(bodies)
+    records = checkpoint(json_dumps.parse_records(texts, SUMMARY_RECORD))
     output = output or new_folder(spark, "scan")
-    write_report(f"{output}/unreadable_files", json_dumps.unreadable_files(bodies))
-    texts = json_dumps.array_records(bodies)
-    records = json_dumps.parse_records(texts, discover_schema(texts, RECORD_HINTS))
-    return with_numeric_cost(records).select("file_id", *_summary_columns(records))
+    write_report(f"{output}/unreadable_files", json_dumps.unreadable_files(records, bodies))
+    readable = with_numeric_cost(records.where(F.col("reason").isNull()))
+    return readable.select("file_id", *_summary_columns(records))
 
 
 def convert_exports(spark: SparkSession, exports: str, output: str) -> dict[str, DataFrame]:
-    """Write a folder of JSON arrays as typed ``records``, beside its ``unreadable_files``."""
-    records = json_dumps.read_json_arrays(spark, exports, hints=RECORD_HINTS)
+    """Write a folder of JSON arrays as ``records``, with every field, and ``unreadable_files``."""
+    classified = checkpoint(json_dumps.classify_bodies(json_dumps.read_bodies(spark, exports)))
+    texts = classified.where(F.col("reason").isNull()).drop("reason")
+    records = json_dumps.parse_records(texts, discover_schema(texts, RECORD_HINTS))
     tables = {
         "records": with_numeric_cost(records),
-        "unreadable_files": json_dumps.unreadable_files_in(spark, exports),
+        "unreadable_files": json_dumps.unreadable_files(classified, exports),
     }
     return write_reports(output, tables)
 

@@ -1,25 +1,28 @@
-"""The whole price job: from a raw JSON dump to a trained forest, its accuracy and a report."""
+"""The whole price job: from raw JSON to a trained forest, its accuracy and a report."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricewright import cards
 from pricewright.ml import regressors
+from pricewright.ml.families import Family
 from pricewright.ml.metrics import score_models
 from pricewright.ml.training import hold_out, predict_held_out
+from pricewright.operators.frequencies import term_counts
 from pricewright.operators.ordering import with_row_number
+from pricewright.operators.projection import field_names
 from pricewright.plans.dumps import unpack_dump_lines
 from pricewright.plans.forest import sample_predictions
 from pricewright.schemas import MODELLING_RECORD
-from pricewright.session import checkpoint, new_folder
+from pricewright.session import checkpoint, new_folder, spread
 from pricewright.sources import json_dumps
-from pricewright.sources.json_schema import discover_schema
-from pricewright.sources.reports import write_reports
+from pricewright.sources.reports import write_report, write_reports
+from pricewright.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -40,38 +43,82 @@ def run_price_job(
     Writes the held-out RMSE and R² to ``<output>/metrics``, and twenty random held-out cards with
     their predictions to ``<output>/report``.
     """
-    rows = read_modelling_rows(spark, dump)
-    data = hold_out(rows, cards.FEATURES, "row_no", ["id", "name", "price"], cards.SEED, fit_on)
-    forest = regressors.forest("price").fit(data.train)
-    predictions = checkpoint(predict_held_out(data.rows, forest).drop("features"))
-    shown = sample_predictions(predictions.where("held_out"), "row_no")
-    reports = {
-        "metrics": score_models(predictions, "price", ["prediction"]).drop("model"),
-        "report": shown.select("draw_no", "name", "price", "prediction", "difference"),
-    }
-    return PriceRun(data.with_encoder(forest), predictions, **write_reports(output, reports))
+    records = _parse_once(json_dumps.line_records(json_dumps.read_lines(spark, dump)))
+    return _train_and_report(records, [], cards.FEATURES, output, fit_on)
 
 
-def read_modelling_rows(spark: SparkSession, dump: str) -> DataFrame:
-    """Read a dump's eligible records, with every legality format that occurs in it.
+def run_study_to_model(spark: SparkSession, exports: DataFrame | str, output: str) -> PriceRun:
+    """Run the price job on JSON arrays in any layout, with vocabularies sized by the data.
 
-    Ids can be absent or repeated, so each row gets a ``row_no`` to be split by. The numbers follow
-    the records' content, and are the same however the dump is cut into files.
+    The model gets as many keywords and type words as are frequent among the exports' creatures.
+    Beside the reports of ``run_price_job``, this writes ``<output>/unreadable_files``.
     """
-    texts = json_dumps.line_records(json_dumps.read_lines(spark, dump))
-    found = discover_schema(texts, MODELLING_RECORD)
-    schema = StructType([found[name] for name in StructType.fromDDL(MODELLING_RECORD).names])
-    records = json_dumps.parse_records(texts.withColumn("content", F.xxhash64("record")), schema)
-    rows = checkpoint(cards.modelling_rows(records, keep=["id", "content"]))
-    return with_row_number(rows, "row_no", ["content"]).drop("content")
+    bodies = json_dumps.export_bodies(spark, exports)
+    records = _parse_once(json_dumps.classify_bodies(bodies))
+    write_report(f"{output}/unreadable_files", json_dumps.unreadable_files(records, exports))
+    counts = term_counts(cards.any_creatures(records), cards.vocabulary_terms())
+    frequent = counts.where(F.col("occurrences") >= cards.FREQUENT_COUNT).groupBy("kind").count()
+    sizes = dict.fromkeys(cards.vocabulary_terms(), 0) | dict(frequent.collect())
+    design = [replace(f, top_k=sizes[f.name]) if f.name in sizes else f for f in cards.FEATURES]
+    return _train_and_report(records, bodies.drop("body").columns, design, output, "all")
 
 
 def price_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the price job on the archived dump: each record's prediction, and the metrics."""
     dump = unpack_dump_lines(spark, data_dir)
     run = run_price_job(spark, dump, output or new_folder(spark, "price-job"))
-    metrics = run.metrics.first()
+    return run.predictions.select("id", "name", "price", "held_out", "prediction", *_scores(run))
+
+
+def study_to_model_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Size the vocabularies from the archived exports, then train and evaluate a forest on them."""
+    exports = spread(read_table(spark, data_dir, "dump_files"))
+    run = run_study_to_model(spark, exports, output or new_folder(spark, "study-to-model"))
+    encoder = run.model.stages[0]
+    families = {family.name: family for family in encoder.families}
     return run.predictions.select(
-        *["id", "name", "price", "held_out", "prediction"],
-        *[F.lit(metrics[name]).cast("double").alias(name) for name in ("rmse", "r2")],
+        *["file_id", "id", "name", "price", "held_out", "prediction"],
+        F.lit(families[cards.KEYWORD.name].top_k).cast("long").alias("top_keywords"),
+        F.lit(families[cards.TYPE.name].top_k).cast("long").alias("top_types"),
+        F.lit(len(encoder.slots)).alias("slots"),
+        *_scores(run),
     )
+
+
+def _parse_once(texts: DataFrame) -> DataFrame:
+    """Store the fields that the model needs, with objects as maps, and a ``content`` hash."""
+    hashed = texts.withColumn("content", F.xxhash64("record"))
+    return checkpoint(json_dumps.parse_records(hashed, MODELLING_RECORD))
+
+
+def _train_and_report(
+    records: DataFrame,
+    origin: Sequence[str],
+    design: Sequence[Family],
+    output: str,
+    fit_on: Literal["all", "train"],
+) -> PriceRun:
+    """Train on the eligible records, with a flag for every legality format found in any record.
+
+    Ids can be absent or repeated, so rows are split by their content and their number among its
+    copies. That is the same however the records are cut into files.
+    """
+    legality = replace(cards.LEGALITY, terms=tuple(field_names(records, "legalities")))
+    design = [legality if family == cards.LEGALITY else family for family in design]
+    rows = cards.modelling_rows(records, keep=["id", "content", *origin])
+    rows = with_row_number(rows, "copy_no", ["id", *origin], by=["content"])
+    rows = rows.withColumn("row_key", F.xxhash64("content", "copy_no"))
+    data = hold_out(rows, design, "row_key", [*origin, "id", "name", "price"], cards.SEED, fit_on)
+    forest = regressors.forest("price").fit(data.train)
+    predictions = checkpoint(predict_held_out(data.rows, forest).drop("features"))
+    shown = sample_predictions(predictions.where("held_out"), "row_key")
+    reports = {
+        "metrics": score_models(predictions, "price", ["prediction"]).drop("model"),
+        "report": shown.select("draw_no", "name", "price", "prediction", "difference"),
+    }
+    return PriceRun(data.with_encoder(forest), predictions, **write_reports(output, reports))
+
+
+def _scores(run: PriceRun) -> list[Column]:
+    metrics = run.metrics.first()
+    return [F.lit(metrics[name]).cast("double").alias(name) for name in ("rmse", "r2")]

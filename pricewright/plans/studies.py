@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright import cards
+from pricewright.functions.numbers import percent
 from pricewright.operators import frequencies
-from pricewright.operators.profiling import profile_columns
 from pricewright.operators.projection import nested_numbers
 from pricewright.operators.sampling import sample
-from pricewright.plans.profiles import price_completeness
 from pricewright.schemas import record_schema
 from pricewright.session import checkpoint, new_folder, spread
 from pricewright.sources import json_dumps
-from pricewright.sources.json_schema import discover_schema
+from pricewright.sources.json_schema import profile_fields, stored_variants
 from pricewright.sources.reports import write_reports
 from pricewright.sources.tables import read_table
 
@@ -27,23 +26,30 @@ def study_price_completeness(
     """Find out which kind of price is complete enough to serve as a label.
 
     Reports ``completeness`` per kind of price, the type and non-null count of all ``fields``, ten
-    ``sample_records`` and ten ``sample_usd_prices``.
+    ``sample_records`` as JSON and ten ``sample_usd_prices``. Fields and kinds of price are counted
+    as rows, so they may have any names and be of any number.
     """
     texts, origin = _record_texts(spark, exports)
-    schema = discover_schema(texts, hints=record_schema("prices"))
-    records = checkpoint(json_dumps.parse_records(texts, schema))
-    completeness = price_completeness(records).select(
-        "price_key",
-        F.col("rows").alias("records"),
-        "missing",
-        F.col("empty_rows").alias("empty_records"),
-        "valid_pct",
+    parsed = stored_variants(texts)
+    records = parsed.select(
+        *origin, F.try_variant_get("record", "$.prices", "map<string, string>").alias("prices")
     )
+    has_price = F.exists(F.map_values("prices"), lambda text: text.isNotNull())
+    total, priced = records.agg(F.count("*"), F.count_if(has_price)).first()
+    total, priced = F.lit(total).cast("long"), F.lit(priced)
+    prices = records.select(F.explode("prices").alias("price_key", "text"))
+    completeness = prices.groupBy("price_key").agg(
+        total.alias("records"),
+        (total - F.count("text")).alias("missing"),
+        (total - priced).alias("empty_records"),
+        percent(F.count("text"), priced).alias("valid_pct"),
+    )
+    drawn = sample(parsed, 10, origin, cards.SEED)
     usd_prices = nested_numbers(records, "prices", "usd", keep=origin)
     reports = {
         "completeness": completeness,
-        "fields": profile_columns(records.drop(*origin)),
-        "sample_records": sample(records, 10, origin, cards.SEED),
+        "fields": profile_fields(parsed).withColumn("missing", total - F.col("present")),
+        "sample_records": drawn.withColumn("record", F.to_json("record")),
         "sample_usd_prices": sample(usd_prices, 10, origin, cards.SEED),
     }
     return write_reports(output, reports)
@@ -72,8 +78,7 @@ def study_vocabulary(
 
 def _record_texts(spark: SparkSession, exports: DataFrame | str) -> tuple[DataFrame, list[str]]:
     """Return the exports' records as text, and the columns that tell them apart."""
-    bodies = json_dumps.read_bodies(spark, exports) if isinstance(exports, str) else exports
-    texts = json_dumps.array_records(bodies)
+    texts = json_dumps.array_records(json_dumps.export_bodies(spark, exports))
     return texts, texts.drop("record").columns
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricewright.functions.columns import distinct_names
 from pricewright.functions.json_text import (
     ARRAY_START,
     element_texts,
@@ -18,7 +19,7 @@ from pricewright.functions.json_text import (
     object_text,
 )
 from pricewright.operators.ordering import with_row_number
-from pricewright.session import small_table
+from pricewright.session import checkpoint, small_table
 from pricewright.sources.json_schema import discover_schema
 
 
@@ -55,6 +56,11 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     return files.select(*_file_columns(), F.col("content").cast("string").alias("body"))
 
 
+def export_bodies(spark: SparkSession, exports: DataFrame | str) -> DataFrame:
+    """Accept a folder of files, or a table that has one file's text per row in ``body``."""
+    return read_bodies(spark, exports) if isinstance(exports, str) else exports
+
+
 def _file_columns() -> list[Column]:
     utc = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
     return [F.col("_metadata.file_path").alias("file_name"), utc.alias("fetched_at")]
@@ -90,66 +96,79 @@ def line_records(lines: DataFrame) -> DataFrame:
     return records.drop("line_text", "line_kind")
 
 
-def array_records(bodies: DataFrame) -> DataFrame:
+def classify_bodies(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` with a row per object of its array: ``record_no`` from 0, and ``record``.
 
-    A body that is not one whole array gives no rows, not even for its complete objects.
+    A body that is not one whole array gives no records, not even its complete objects, but one row
+    with a ``reason``, which is null in all others. Each body is validated once.
     """
-    body = F.col("body")
-    elements = F.when(is_one_array(body), element_texts(body))
+    body, reason = F.col("body"), F.col("reason")
+    fault = (
+        F.when(is_one_array(body), None)
+        .when(body.isNull() | ~body.rlike(r"\S"), "empty")
+        .when(body.rlike(ARRAY_START), "broken array")
+        .otherwise("not an array")
+    )
+    elements = F.when(reason.isNull(), element_texts(body))
     return (
-        bodies.select("*", F.posexplode(elements).alias("record_no", "record"))
+        bodies.withColumn("reason", _once(fault))
+        .select("*", F.posexplode_outer(elements).alias("record_no", "record"))
         .drop("body")
-        .where(is_object_element(F.col("record")))
+        .where(reason.isNotNull() | is_object_element(F.col("record")))
     )
 
 
-def unreadable_files(bodies: DataFrame) -> DataFrame:
-    """List the files that are not one whole JSON array, with a ``reason`` in place of ``body``."""
-    body = F.col("body")
-    reason = (
-        F.when(body.isNull() | ~body.rlike(r"\S"), "empty")
-        .when(body.rlike(ARRAY_START), "broken array")
-        .otherwise("not an array")
-    )
-    return bodies.where(~is_one_array(body)).withColumn("reason", reason).drop("body")
+def array_records(bodies: DataFrame) -> DataFrame:
+    """Return the records that ``classify_bodies`` finds, without the unreadable files."""
+    return classify_bodies(bodies).where(F.col("reason").isNull()).drop("reason")
+
 
+def unreadable_files(classified: DataFrame, exports: DataFrame | str) -> DataFrame:
+    """List the files of ``exports`` for which ``classify_bodies`` gave a ``reason``.
 
-def unreadable_files_in(spark: SparkSession, path: str) -> DataFrame:
-    """List a folder's unreadable files as ``file_name, reason``, those of zero bytes included."""
-    bodies = read_bodies(spark, path)
-    # A scan passes over files without content; only Spark's own listing of the folder has them.
-    listed = small_table(spark, zip(bodies.inputFiles()), "file_name string")
+    Of a folder, this includes the files of zero bytes, which a scan passes over.
+    """
+    spark = classified.sparkSession
+    files = export_bodies(spark, exports).drop("body")
+    report = classified.where(F.col("reason").isNotNull()).select(*files.columns, "reason")
+    if not isinstance(exports, str):
+        return report
+    listed = small_table(spark, zip(files.inputFiles()), "file_name string")
     location = F.regexp_replace("file_name", r"\A\w+:/+", "").alias("location")
-    skipped = listed.select("*", location).join(bodies.select(location), "location", "left_anti")
-    report = unreadable_files(bodies).select("file_name", "reason")
-    return report.union(skipped.select("file_name", F.lit("empty")))
+    skipped = listed.select("*", location).join(files.select(location), "location", "left_anti")
+    empty = skipped.select("file_name", F.lit("empty").alias("reason"))
+    return report.unionByName(empty, allowMissingColumns=True)
 
 
 def parse_records(records: DataFrame, schema: StructType | str) -> DataFrame:
     """Replace ``record`` with a column per field. A value that does not fit its type gives null.
 
-    A field named like another column of ``records`` is left out, so data cannot shadow its origin.
+    A field named like an earlier one or like a column of ``records``, in any case, gets a number.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     origin = [name for name in records.columns if name != "record"]
-    fields = StructType([field for field in schema if field.name.lower() not in origin])
     # Behind a generator the text is parsed once, however many fields later filters look at.
-    return records.select(*origin, F.inline(F.array(F.from_json("record", fields))))
+    parsed = records.select(*origin, F.inline(F.array(F.from_json("record", schema))))
+    return parsed.toDF(*distinct_names(parsed.columns))
 
 
 def read_json_lines(
     spark: SparkSession, path: str, schema: StructType | str | None = None, hints: str | None = None
 ) -> DataFrame:
     """Read files with one record per line, with a declared schema or the discovered one."""
-    records = line_records(read_lines(spark, path))
-    return parse_records(records, schema or discover_schema(records, hints))
+    return _typed(line_records(read_lines(spark, path)), schema, hints)
 
 
 def read_json_arrays(
     spark: SparkSession, path: str, schema: StructType | str | None = None, hints: str | None = None
 ) -> DataFrame:
     """Read files that each hold one array, with a declared schema or the discovered one."""
-    records = array_records(read_bodies(spark, path))
-    return parse_records(records, schema or discover_schema(records, hints))
+    return _typed(array_records(read_bodies(spark, path)), schema, hints)
+
+
+def _typed(records: DataFrame, schema: StructType | str | None, hints: str | None) -> DataFrame:
+    if schema is None:
+        records = checkpoint(records)
+        schema = discover_schema(records, hints)
+    return parse_records(records, schema)

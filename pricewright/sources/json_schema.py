@@ -1,124 +1,208 @@
 """The schema that JSON records really have, found from all of them.
 
-Both functions take a DataFrame whose column ``record`` holds one JSON object per row.
+The functions take a DataFrame whose column ``record`` holds one JSON object per row. Fields are
+counted as rows of an ordinary aggregation, so objects that are keyed by data burden no single task.
 """
 
-import json
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
-    DecimalType,
     DoubleType,
+    LongType,
     MapType,
     NullType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
-from pricewright.session import settings
+from pricewright.functions.columns import constant_map
+from pricewright.session import checkpoint, settings, small_table
 
 LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
 UNKNOWN = NullType()
+MAX_FIELDS = 1_000
+LEVELS_PER_PASS = 3
 
-PATH_COUNTS = "path string, json_type string, occurrences bigint"
+# The kinds of value that Spark tells apart, and what JSON calls them.
 JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
+# The keys that lead to a value, with None for a step into an array.
+Path = tuple[str | None, ...]
 
-def discover_schema(records: DataFrame, hints: str | None = None) -> StructType:
-    """Find a schema with every field of every record, in one pass.
+
+def stored_variants(records: DataFrame) -> DataFrame:
+    """Parse ``record`` once into a variant. Of keys that an object repeats, the last counts."""
+    with settings(records.sparkSession, LAST_KEY_WINS):
+        return checkpoint(records.withColumn("record", F.try_parse_json("record")))
+
+
+def profile_fields(variants: DataFrame) -> DataFrame:
+    """Describe each top-level field of ``stored_variants``: ``field_name, json_type, present``.
+
+    Nulls are not counted. If the other values are of several types, these are joined by '|'.
+    """
+    members = variants.sparkSession.tvf.variant_explode(F.col("record").outer())
+    json_type = F.nullif(_json_type(F.col("kind")), F.lit("null"))
+    fields = variants.select("record").lateralJoin(members).withColumn("kind", _kind("value"))
+    kinds = fields.groupBy(F.col("key").alias("field_name"), "kind").count()
+    return kinds.groupBy("field_name").agg(
+        F.array_join(F.sort_array(F.collect_set(json_type)), "|").alias("json_type"),
+        F.sum(F.when(json_type.isNull(), 0).otherwise(F.col("count"))).alias("present"),
+    )
+
+
+def path_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the values at every nested path by JSON type: ``*by, path, json_type, occurrences``.
+
+    Paths join keys with dots and mark list elements with ``[]``.
+    """
+    steps = F.transform("path", lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+    path = F.substr(F.array_join(steps, ""), F.lit(2)).alias("path")
+    json_type = _json_type(F.col("kind")).alias("json_type")
+    groups = _count_values(records, by).groupBy(*by, path, json_type)
+    return groups.agg(F.sum("count").alias("occurrences"))
+
+
+def discover_schema(
+    records: DataFrame, hints: str | None = None, max_fields: int = MAX_FIELDS
+) -> StructType:
+    """Find a schema that holds every field of every record.
 
     ``hints`` is DDL for the fields whose types are known, so that one stray value cannot turn a
-    whole column into text. A map stands for an object whose keys are to be discovered, and ``void``
-    for any type. Without a hint, a field of mixed types is read as text. An object whose keys
-    cannot serve as column names, such as 'eur' beside 'EUR', is read as a map.
+    whole column into text. There, ``void`` stands for any type, and a map keeps an object's keys
+    out of the schema. Without a hint, a field of mixed types is read as text.
+
+    An object is read as a map of texts if its keys cannot serve as names, such as 'eur' beside
+    'EUR', or would take the schema beyond ``max_fields``. No value is lost that way. Only if the
+    records themselves have more keys than that is there no such schema, and this fails.
     """
-    with settings(records.sparkSession, LAST_KEY_WINS):
-        (merged,) = records.agg(F.schema_of_variant_agg(F.try_parse_json("record"))).first()
-    found = DataType.fromDDL(QUOTED_NAME_OR_OBJECT.sub(lambda hit: hit[1] or "STRUCT<", merged))
-    first_spellings: dict[str, StructField] = {}
-    for field in _settle_fields(found, StructType.fromDDL(hints) if hints else UNKNOWN):
-        first_spellings.setdefault(field.name.lower(), field)
-    return StructType(list(first_spellings.values()))
+    paths = checkpoint(_count_values(records).select("path", "kind").distinct())
+    seen = _members_of_narrow_values(paths, max_fields)
+    return StructType(_settle_fields(seen, (), StructType.fromDDL(hints) if hints else UNKNOWN))
 
 
-def _settle(found: DataType, hint: DataType) -> DataType:
+def _kind(value: str) -> Column:
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+
+
+def _json_type(kind: Column) -> Column:
+    return constant_map(JSON_TYPES, "string")[kind]
+
+
+def _count_values(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Return partial counts of the values at any depth: ``*by, path, kind, count``."""
+    spark = records.sparkSession
+    no_steps = F.array().cast("array<string>").alias("path")
+    pending = records.select(*by, no_steps, F.col("record").alias("rest"), F.lit(1).alias("count"))
+    counted = []
+    with settings(spark, LAST_KEY_WINS):
+        while not counted or not pending.isEmpty():
+            branches = checkpoint(_count_branches(pending, by))
+            counted.append(branches.select(*by, F.inline("values"), "count"))
+            pending = branches.where(F.col("rest").isNotNull()).drop("values")
+    return reduce(DataFrame.union, counted)
+
+
+def _count_branches(pending: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Unfold the next levels of the JSON in ``rest``, and count the branches that are alike.
+
+    A branch reports in ``values`` those along it whose first descendant it leads to, so each value
+    is reported once. If it ends in an object or array, that is its ``rest`` for the next pass.
+    """
+    rows = pending.withColumn("value", F.try_parse_json("rest")).drop("rest")
+    levels = range(LEVELS_PER_PASS)
+    for level in levels:
+        members = pending.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())
+        unfolded = rows.withColumnRenamed("value", "parent").lateralJoin(members)
+        step = {
+            f"key{level}": F.col("key"),
+            f"kind{level}": _kind("value"),
+            "fork": F.when(F.col("pos") > 0, level).otherwise(F.col("fork") if level else 0),
+        }
+        rows = unfolded.withColumns(step).drop("parent", "pos", "key")
+
+    keys, kinds = ([F.col(f"{name}{level}") for level in levels] for name in ("key", "kind"))
+    rest = F.when(kinds[-1].isin("OBJECT", "ARRAY"), F.to_json("value")).alias("rest")
+    branches = rows.groupBy(*by, "path", *keys, *kinds, "fork", rest)
+    paths = [F.concat("path", F.array(*keys[: level + 1])).alias("path") for level in levels]
+    values = [
+        F.when(kind.isNotNull() & (F.col("fork") <= level), F.struct(path, kind.alias("kind")))
+        for level, path, kind in zip(levels, paths, kinds)
+    ]
+    return branches.agg(F.sum("count").alias("count")).select(
+        *by, paths[-1], "rest", "count", F.array_compact(F.array(*values)).alias("values")
+    )
+
+
+def _members_of_narrow_values(paths: DataFrame, max_fields: int) -> dict[Path, dict]:
+    """Map paths to the kinds under each of their keys, level by level and narrowest first."""
+    spark, path = paths.sparkSession, F.col("path")
+    members = paths.select(F.slice(path, 1, F.size(path) - 1), F.element_at(path, -1), "kind")
+    members = members.toDF("parent", "key", "kind")
+
+    def under(parents: Sequence[Path]) -> DataFrame:
+        wanted = small_table(spark, zip(parents), "parent array<string>")
+        return members.join(F.broadcast(wanted), "parent")
+
+    seen, parents, room = defaultdict(lambda: defaultdict(set)), [()], max_fields
+    while parents:
+        widths = under(parents).groupBy("parent").agg(F.count_distinct("key").alias("width"))
+        narrow = []
+        for parent, width in widths.orderBy("width", "parent").collect():
+            if width <= room:
+                narrow.append(tuple(parent))
+                room -= width
+            elif not parent:
+                raise ValueError(f"the records have more than {max_fields} keys; declare a schema")
+        for parent, key, kind in under(narrow).collect():
+            seen[tuple(parent)][key].add(kind)
+        parents = [
+            (*parent, key)
+            for parent in narrow
+            for key, kinds in seen[parent].items()
+            if kinds & {"OBJECT", "ARRAY"}
+        ]
+    return seen
+
+
+def _settle(seen: dict[Path, dict], path: Path, hint: DataType) -> DataType:
     """Choose the type to read a value with, given what was seen and what was expected."""
-    kind = found if hint == UNKNOWN else hint
-    if isinstance(kind, (StructType, MapType)):
-        fields = _settle_fields(found, hint)
+    kinds = seen[path[:-1]].get(path[-1], set()) - {"VOID"} if hint == UNKNOWN else set()
+    if isinstance(hint, StructType) or kinds == {"OBJECT"}:
+        fields = _settle_fields(seen, path, hint)
         if fields and len({field.name.lower() for field in fields}) == len(fields):
             return StructType(fields)
-        return MapType(StringType(), getattr(hint, "valueType", StringType()))
-    if isinstance(kind, ArrayType):
-        return ArrayType(
-            _settle(*[getattr(side, "elementType", UNKNOWN) for side in (found, hint)])
-        )
+        return MapType(StringType(), StringType())
+    if isinstance(hint, ArrayType) or kinds == {"ARRAY"}:
+        return ArrayType(_settle(seen, (*path, None), getattr(hint, "elementType", UNKNOWN)))
     if hint != UNKNOWN:
         return hint
-    if isinstance(found, DecimalType):
-        return DoubleType()
-    return StringType() if isinstance(found, (NullType, VariantType)) else found
+    if {JSON_TYPES[kind] for kind in kinds} == {"number"}:
+        return LongType() if kinds == {"BIGINT"} else DoubleType()
+    return BooleanType() if kinds == {"BOOLEAN"} else StringType()
 
 
-def _settle_fields(found: DataType, hint: DataType) -> list[StructField]:
-    seen = {field.name: field.dataType for field in getattr(found, "fields", [])}
+def _settle_fields(seen: dict[Path, dict], path: Path, hint: DataType) -> list[StructField]:
     hinted = {field.name: field.dataType for field in getattr(hint, "fields", [])}
-    any_key = getattr(hint, "valueType", UNKNOWN)
+    found = sorted(key for key in seen[path] if key is not None)
     return [
-        StructField(name, _settle(seen.get(name, UNKNOWN), hinted.get(name, any_key)))
-        for name in {**hinted, **seen}
+        StructField(name, _settle(seen, (*path, name), hinted.get(name, UNKNOWN)))
+        for name in dict.fromkeys([*hinted, *found])
     ]
-
-
-def path_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the values at every nested path by JSON type: ``*by, path, json_type, occurrences``.
-
-    Paths join keys with dots and mark list elements with ``[]``. No Spark expression recurses to
-    an unknown depth, so each task walks its own records and passes on only their counts.
-    """
-    group_schema = records.select(*by).schema
-    schema = StructType([*group_schema, *StructType.fromDDL(PATH_COUNTS)])
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *keys, texts = batch.to_pydict().values()
-            first_rows, counts = {}, Counter()
-            for row, (text, *group) in enumerate(zip(texts, *keys)):
-                first_row = first_rows.setdefault(tuple(group), row)
-                nodes = list(json.loads(text).items())
-                for path, value in nodes:
-                    if type(value) is dict:
-                        nodes += [(f"{path}.{key}", member) for key, member in value.items()]
-                    elif type(value) is list:
-                        nodes += [(f"{path}[]", element) for element in value]
-                counts.update([(first_row, path, type(value)) for path, value in nodes])
-            if counts:
-                rows, paths, kinds = zip(*counts)
-                found = [
-                    pa.array([path.encode(errors="replace") for path in paths], pa.string()),
-                    pa.array([JSON_TYPES[kind] for kind in kinds]),
-                    pa.array(counts.values()),
-                ]
-                groups = [batch[name].take(list(rows)) for name in by]
-                yield pa.record_batch(groups + found, names=schema.names)
-
-    partial = records.select(*by, "record").mapInArrow(count_paths, schema)
-    return partial.groupBy(*by, "path", "json_type").agg(F.sum("occurrences").alias("occurrences"))

@@ -10,7 +10,7 @@ from pricewright.session import settings, small_table
 from pricewright.sources import json_dumps
 from pricewright.sources.json_schema import discover_schema, path_counts
 from pricewright.sources.tables import read_table
-from tests.support import add_rows, card, line, rows_of
+from tests.support import add_rows, card, executed_plans, line, rows_of
 
 RECORDS = [{"a": 1}, {"a": 2, "b": {"c": ["x"]}}]
 LAYOUTS = {
@@ -59,7 +59,8 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
         zero="",
     )
     assert rows_of(json_dumps.read_json_arrays(spark, folder), "a") == [(1,)]
-    report = json_dumps.unreadable_files_in(spark, folder)
+    classified = json_dumps.classify_bodies(json_dumps.read_bodies(spark, folder))
+    report = json_dumps.unreadable_files(classified, folder).select("file_name", "reason")
     assert {os.path.basename(name): reason for name, reason in report.collect()} == {
         "cut.json": "broken array",
         "page.json": "not an array",
@@ -74,14 +75,12 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
         (['{"a":1}', '{"a":1.5,"b":null,"c":[]}'], None, "a:double,b:string,c:array<string>"),
         (['{"a":1}', '{"a":"x"}'], None, "a:string"),
         (['{"a":1}', '{"a":"x"}'], "a bigint, z boolean", "a:bigint,z:boolean"),
-        (
-            ['{"p":{"b":1}}', '{"p":{"a":null}}'],
-            "p map<string, string>",
-            "p:struct<a:string,b:string>",
-        ),
+        (['{"p":{"b":1}}', '{"p":{"a":null}}'], None, "p:struct<a:string,b:bigint>"),
+        (['{"p":{"b":1}}', '{"p":{"a":2}}'], "p struct<b: string>", "p:struct<b:string,a:bigint>"),
+        (['{"a":[{"b":[[{"c":1}]]}]}'], None, "a:array<struct<b:array<array<struct<c:bigint>>>>>"),
         (['{"p":{"b":1}}', '{"p":3}'], "p map<string, string>", "p:map<string,string>"),
         (['{"p":{"a":1,"A":2},"q":{}}'], None, "p:map<string,string>,q:map<string,string>"),
-        (['{"Id":1,"id":2,"id":3}'], "id bigint", "id:bigint"),
+        (['{"Id":1,"id":2,"id":3}'], "id bigint", "id:bigint,Id:bigint"),
         (['{"OBJECT<`":{"a b":true}}'], None, "OBJECT<`:struct<a b:boolean>"),
         ([], "a bigint", "a:bigint"),
     ],
@@ -99,6 +98,37 @@ def test_paths_are_followed_to_any_depth(spark):
     }
 
 
+def test_paths_are_counted_without_python(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        dumps.dump_schema_profile(spark, tiny_dir).collect()
+    assert sum("dump_lines.parquet" in plan for plan in plans) == 1
+    assert not any("MapInArrow" in plan or "EvalPython" in plan for plan in plans)
+
+
+def test_an_object_keyed_by_data_is_a_map_that_loses_nothing(spark):
+    texts = records(spark, *[json.dumps({"by": {at: [at]}, "p": {"a": 1}}) for at in range(50)])
+    schema = discover_schema(texts, max_fields=10)
+    assert schema.simpleString() == "struct<by:map<string,string>,p:struct<a:bigint>>"
+    assert json_dumps.parse_records(texts, schema).where("by['49'] = '[49]'").count() == 1
+    with pytest.raises(ValueError, match="declare a schema"):
+        discover_schema(texts, max_fields=1)
+
+
+def test_fields_named_like_other_columns_are_kept(spark, tmp_path):
+    exported = [{"name": "a", "file_name": 1, "draw_no": None}] * 9 + [{"Name": "b", "draw_no": 2}]
+    folder = write_files(tmp_path / "exports", a=json.dumps([*exported, {"name": 3}]))
+    reports = studies.study_price_completeness(spark, folder, str(tmp_path / "out"))
+    assert set(rows_of(reports["fields"])) == {
+        ("name", "number|string", 10, 1),
+        ("Name", "string", 1, 10),
+        ("file_name", "number", 9, 2),
+        ("draw_no", "number", 1, 10),
+    }
+    typed = json_dumps.read_json_arrays(spark, folder)
+    assert typed.columns[3:] == ["Name", "draw_no", "file_name_2", "name_2"]
+    assert typed.where("name_2 = 'a' AND file_name_2 = 1 AND Name IS NULL").count() == 9
+
+
 @pytest.mark.usefixtures("small_groups_are_heavy")
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     folder = write_files(tmp_path, long="\n".join(map(str, range(1, 2_001))), short="1\n2\n")
@@ -159,8 +189,8 @@ def test_studies_take_a_folder_and_write_their_side_reports(spark, tmp_path):
 
     prices = studies.study_price_completeness(spark, folder, str(tmp_path / "prices"))
     assert rows_of(prices["completeness"]) == [("tix", 61, 61, 1, 0.0), ("usd", 61, 1, 1, 100.0)]
-    fields = set(rows_of(prices["fields"], "column_name", "data_type", "present"))
-    assert {("name", "string", 61), ("id", "bigint", 60), ("colors", "array<string>", 60)} < fields
+    fields = set(rows_of(prices["fields"], "field_name", "json_type", "present"))
+    assert {("name", "string", 61), ("id", "number", 60), ("colors", "array", 60)} < fields
     assert prices["sample_records"].count() == 10
     assert [usd % 1 for (usd,) in rows_of(prices["sample_usd_prices"], "usd")] == [0.5] * 10
 

@@ -6,8 +6,18 @@ from types import SimpleNamespace
 import pytest
 
 from pricewright import session
-from pricewright.plans import encoding, profiles, rules_text, samples, selection, vocabulary
-from tests.support import plan_of
+from pricewright.plans import (
+    dumps,
+    encoding,
+    profiles,
+    quotes,
+    rules_text,
+    samples,
+    selection,
+    studies,
+    vocabulary,
+)
+from tests.support import executed_plans, plan_of
 
 
 def test_the_modelling_filter_reaches_the_scan(spark, tiny_dir):
@@ -39,6 +49,21 @@ def test_one_scan_and_no_needless_shuffle(spark, tiny_dir, report, shuffles):
     assert "Python" not in plan
 
 
+@pytest.mark.usefixtures("small_groups_are_heavy")
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (quotes.point_in_time_labels, "price_quotes"),
+        (dumps.scan_json_array, "dump_files"),
+        (studies.price_completeness_job, "dump_files"),
+    ],
+)
+def test_only_one_query_of_a_job_reads_its_largest_table(spark, tiny_dir, job, table):
+    with executed_plans(spark) as plans:
+        job(spark, tiny_dir).collect()
+    assert sum(plan.count(f"{table}.parquet") for plan in plans) == 1
+
+
 def test_term_weights_are_not_shuffled_by_term(spark, tiny_dir):
     assert "hashpartitioning" not in plan_of(rules_text.rules_text_weights(spark, tiny_dir))
 
