@@ -1,7 +1,7 @@
 """Structure without a label: clusters of rows, topics of texts and sets of frequent items."""
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, MinMaxScaler, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, MinMaxScaler, StopWordsRemover
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -14,13 +14,9 @@ from pricewright.ml.regressors import MODEL_SEED
 from pricewright.ml.training import for_learning
 from pricewright.session import checkpoint
 
-# Topics are made of at most this many terms. A term in over half of the texts marks no theme.
-TOPIC_VOCABULARY = 20_000
-TOPIC_MAX_SHARE = 0.5
 TOPIC_LABEL_TERMS = 6
-TOPIC_STEPS = 30
-# Each learning step sees a random batch. Together the batches are this many passes over the texts.
-TOPIC_PASSES = 3
+# Dirichlet priors just above 1 let a text have few topics, and a topic few terms.
+TOPIC_CONCENTRATION = 1.05
 
 
 def cluster(encoded: DataFrame, k: int) -> DataFrame:
@@ -55,34 +51,52 @@ def cluster(encoded: DataFrame, k: int) -> DataFrame:
     return assigned.withColumn("squared_distance", F.greatest(distance, F.lit(0.0))).drop("point")
 
 
-def topic_mixes(df: DataFrame, key: str, terms: Column, topics: int) -> DataFrame:
+def topic_mixes(
+    df: DataFrame,
+    key: str,
+    terms: Column,
+    topics: int,
+    buckets: int = 2**18,
+    max_share: float = 0.5,
+    passes: int = 40,
+) -> DataFrame:
     """Find themes by latent Dirichlet allocation: ``key, topic_no, topic_terms, weight``.
 
-    ``terms`` are in lower case; English stop words among them are ignored. Every row gets a weight
-    per topic, and its weights sum to 1. A text without any known term says nothing, and gets equal
-    weights. ``topic_terms`` names a topic by its most likely terms.
+    ``terms`` are in lower case. They are hashed into ``buckets``, so the model has a bounded size
+    however rare a term is, and each of the ``passes`` reads every text. Only stop words are
+    ignored: the English ones, and those in more than ``max_share`` of the texts.
+
+    Every row gets a weight per topic, and its weights sum to 1. A text without any term says
+    nothing, and gets equal weights. ``topic_terms`` names a topic by its most likely terms.
     """
+
+    def bucket_of(term: Column) -> Column:
+        return F.pmod(F.xxhash64(term), buckets).cast("string")
+
     remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
     texts = checkpoint(remover.transform(df.select(key, terms.alias("words"))).drop("words"))
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol=FEATURES_COLUMN,
-        vocabSize=TOPIC_VOCABULARY,
-        minDF=2,
-        maxDF=max(2, TOPIC_MAX_SHARE * texts.count()),
-    ).fit(texts)
+    holders = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    used = holders.count().groupBy(bucket_of(F.col("term")).alias("bucket")).agg(
+        F.max(F.struct("count", "term")).alias("commonest")
+    )
+    used = used.where(F.col("commonest.count") <= max(2, max_share * texts.count()))
     mix, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
-    if vocabulary := vectorizer.vocabulary:
-        counted = for_learning(texts, vectorizer, key)
+    if vocabulary := sorted(used.select("bucket", "commonest.term").collect()):
+        vectorizer = CountVectorizerModel.from_vocabulary(
+            [row.bucket for row in vocabulary], "terms", FEATURES_COLUMN
+        )
+        hashed = texts.withColumn("terms", F.transform("terms", bucket_of))
+        counted = for_learning(hashed, vectorizer, key)
         lda = LDA(
             k=topics,
             seed=MODEL_SEED,
-            maxIter=TOPIC_STEPS,
-            subsamplingRate=TOPIC_PASSES / TOPIC_STEPS,
-            learningOffset=4.0,
+            optimizer="em",
+            maxIter=passes,
+            docConcentration=[TOPIC_CONCENTRATION],
+            topicConcentration=TOPIC_CONCENTRATION,
         ).fit(counted)
         for topic in lda.describeTopics(TOPIC_LABEL_TERMS).collect():
-            labels[topic.topic] = " ".join(vocabulary[at] for at in topic.termIndices)
+            labels[topic.topic] = " ".join(vocabulary[at].term for at in topic.termIndices)
         texts = lda.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
         mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(mix)
     return texts.select(key, F.posexplode(mix).alias("topic_no", "weight")).select(

@@ -1,87 +1,137 @@
-"""Separating the level of each period from the mix of entities observed in it."""
+"""Separating the level of each period from the mix of entities observed in it.
 
-from collections.abc import Iterator
+Subtracting each entity's mean removes the entity effects exactly, and leaves normal equations with
+one unknown per period. Conjugate gradients solves them without ever forming their matrix: a step
+is one pass in which tasks apply it to a vector, entity by entity. So memory grows with the number
+of periods and not with its square.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.operators.joins import lookup_join
 from pricewright.session import checkpoint, small_table
 
-# The equations are a square of this side at most: 128 MB, or eleven years of days.
-MAX_PERIODS = 4_096
+# The steps are guided by an exact solution for this many spans of consecutive periods. With no
+# more periods than that, the first step is the last.
+SPANS = 512
 ENTITIES_PER_BLOCK = 1_024
+TOLERANCE = 1e-11
+
+# Computes a block's share of a sum from its cells' entity, period and value, and the entity sizes.
+Share = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def period_effects(observations: DataFrame, entity: str, period: str, value: str) -> DataFrame:
     """Fit value = entity effect + period effect by least squares; one observation per pair at most.
 
     Returns ``period, observations, effect``. The effect is relative to the first period, and null
-    for a period that no chain of shared entities links to it.
-
-    Subtracting each entity's mean removes the entity effects exactly. What is left are normal
-    equations with one unknown per period, which tasks sum up over their own entities. Their size
-    depends on the calendar alone, and so does that of an entity's group.
+    for a period that no chain of shared entities links to it. What is collected, like the group of
+    one entity, has a size that depends on the calendar alone.
     """
     spark = observations.sparkSession
-    period_type = dict(observations.dtypes)[period]
+    period_field = f"{period} {dict(observations.dtypes)[period]}"
     observations = checkpoint(observations.select(entity, period, value))
-    periods = observations.groupBy(period).count().orderBy(period).take(MAX_PERIODS + 1)
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"column {period!r} has more than {MAX_PERIODS} periods; use longer ones")
+    periods = observations.groupBy(period).count().orderBy(period).collect()
     effects = []
     if periods:
-        places = small_table(
-            spark,
-            [(row[0], at) for at, row in enumerate(periods)],
-            f"{period} {period_type}, at int",
-        )
-        panels = observations.join(F.broadcast(places), period).groupBy(entity)
-        cells = panels.agg(F.collect_list(F.struct("at", value)).alias("cells")).select("cells")
-        effects = _solve(_normal_equations(cells, len(periods)))
+        numbered = [(row[0], at) for at, row in enumerate(periods)]
+        places = small_table(spark, numbered, f"{period_field}, at int")
+        panels = lookup_join(observations, places, period).groupBy(entity)
+        cells = F.collect_list(F.struct("at", value)).alias("cells")
+        panels = checkpoint(panels.agg(cells).select("cells"))
+        groups = _linked_groups(panels, len(periods))
+        levels = _solve(panels, groups)
+        effects = [None if far else float(level - levels[0]) for level, far in zip(levels, groups)]
     return small_table(
         spark,
         [(*row, effect) for row, effect in zip(periods, effects)],
-        f"{period} {period_type}, observations bigint, effect double",
+        f"{period_field}, observations bigint, effect double",
     )
 
 
-def _normal_equations(panels: DataFrame, size: int) -> np.ndarray:
-    """Sum the equations over all entities; the last column is their right-hand side."""
+def _solve(panels: DataFrame, groups: np.ndarray) -> np.ndarray:
+    """Return the periods' levels, which are fixed only up to a constant in each linked group."""
+    size, spans = len(groups), min(len(groups), SPANS)
+    span_of = np.arange(size) * spans // size
+
+    def deviations(owner, at, values, lengths) -> np.ndarray:
+        return np.bincount(at, values - (np.bincount(owner, values) / lengths)[owner], size)
+
+    def outline(owner, at, values, lengths) -> np.ndarray:
+        seen = np.bincount(owner * spans + span_of[at], minlength=len(lengths) * spans)
+        seen = seen.reshape(-1, spans)
+        coarse = np.diag(seen.sum(axis=0)) - (seen.T / lengths) @ seen
+        diagonal = np.bincount(at, 1 - 1 / lengths[owner], size)
+        return np.concatenate([deviations(owner, at, values, lengths), diagonal, coarse.ravel()])
+
+    def applied_to(vector: np.ndarray) -> np.ndarray:
+        return _sum_over(panels, size, lambda owner, at, _, n: deviations(owner, at, vector[at], n))
+
+    sums = _sum_over(panels, 2 * size + spans**2, outline)
+    right_side, diagonal, coarse = np.split(sums, [size, 2 * size])
+    coarse_inverse = np.linalg.pinv(coarse.reshape(spans, spans), 1e-13, hermitian=True)
+
+    def guided(residual: np.ndarray) -> np.ndarray:
+        within_spans = _centred(_centred(residual, span_of) / np.maximum(diagonal, 0.5), span_of)
+        return (coarse_inverse @ np.bincount(span_of, residual))[span_of] + within_spans
+
+    levels, direction, previous = np.zeros(size), np.zeros(size), 1.0
+    residual = _centred(right_side, groups)
+    good_enough = TOLERANCE * max(np.linalg.norm(residual), TOLERANCE)
+    while np.linalg.norm(residual) > good_enough:
+        guess = guided(residual)
+        progress = residual @ guess
+        direction = guess + progress / previous * direction
+        response = applied_to(direction)
+        step = progress / (direction @ response)
+        levels += step * direction
+        residual, previous = _centred(residual - step * response, groups), progress
+    return levels
+
+
+def _centred(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return values - np.bincount(groups, values)[groups] / np.bincount(groups)[groups]
+
+
+def _sum_over(panels: DataFrame, size: int, share: Share) -> np.ndarray:
+    """Sum a vector over all entities. Only its non-zero entries leave a task."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
+        total = np.zeros(size)
         for batch in batches:
             for start in range(0, batch.num_rows, ENTITIES_PER_BLOCK):
                 block = batch["cells"].slice(start, ENTITIES_PER_BLOCK)
                 at, values = (part.to_numpy() for part in block.flatten().flatten())
                 lengths = block.value_lengths().to_numpy()
-                owner = np.repeat(np.arange(len(block)), lengths)
-                seen = np.zeros((len(block), size))
-                seen[owner, at] = 1
-                system[:, :size] += np.diag(seen.sum(axis=0)) - (seen.T / lengths) @ seen
-                means = np.bincount(owner, values) / lengths
-                system[:, size] += np.bincount(at, values - means[owner], size)
-        yield pa.record_batch({"at": np.arange(size), "equation": list(system)})
-
-    partial = panels.mapInArrow(accumulate, "at bigint, equation array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector("equation")))
-    equations = partial.groupBy("at").agg(total.alias("equation")).toArrow().sort_by("at")
-    return np.stack(equations["equation"].to_numpy())
-
-
-def _solve(system: np.ndarray) -> list[float | None]:
-    """Solve for the periods that are linked to the first one, whose effect is fixed at 0."""
-    matrix, right_side = system[:, :-1], system[:, -1]
-    linked = np.zeros(len(matrix), bool)
-    reached = np.arange(len(matrix)) == 0
-    while reached.any():
-        linked |= reached
-        reached = (matrix[reached] != 0).any(axis=0) & ~linked
-    free = np.flatnonzero(linked)[1:]
-    effects = np.zeros(len(matrix))
-    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], right_side[free])
-    return [float(effect) if known else None for effect, known in zip(effects, linked)]
+                total += share(np.repeat(np.arange(len(block)), lengths), at, values, lengths)
+        yield pa.record_batch({"at": np.flatnonzero(total), "part": total[total != 0]})
+
+    entries = panels.mapInArrow(accumulate, "at bigint, part double").groupBy("at").sum("part")
+    return np.bincount(*(column.to_numpy() for column in entries.toArrow().columns), size)
+
+
+def _linked_groups(panels: DataFrame, size: int) -> np.ndarray:
+    """Map each period to the first one that a chain of shared entities links it to."""
+
+    def unite(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        while (apart := first[a] != first[b]).any():
+            a, b = first[a[apart]], first[b[apart]]
+            np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+            while (first[first] != first).any():
+                first = first[first]
+        return first
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.arange(size)
+        for batch in batches:
+            first = unite(first, *(column.to_numpy() for column in batch.columns))
+        yield pa.record_batch({"a": np.arange(size), "b": first})
+
+    pairs = panels.select(F.col("cells")[0]["at"], F.explode("cells.at")).toDF("a", "b")
+    links = pairs.mapInArrow(link, "a bigint, b bigint").where("a != b").distinct().toArrow()
+    return unite(np.arange(size), *(column.to_numpy() for column in links.columns))

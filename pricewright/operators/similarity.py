@@ -1,31 +1,27 @@
 """Nearest neighbours of sets by Jaccard similarity, without comparing all pairs.
 
-Among the sets that share given items with a query, the smallest are the most similar. So for each
-combination of items, a *page* of its smallest holders is enough, however many hold it: a holder
-that is missing from the page is either beaten by all on it, or shares a further item and turns up
-under that longer combination.
-
-The search lengthens combinations by one item per step, rarest items first. It drops a combination
-once its page holds every holder, or once no unseen holder can beat what the query already has.
+Two sets agree in a MinHash as often as they are similar. When sets are sorted by a list of
+MinHashes, those that share the longest band of them lie side by side, however crowded or empty
+their region is (Bawa et al., "LSH Forest", 2005). Each of several such orders is cut into pages of
+equal size, and a query is scored exactly against the page that it falls on. So the work grows in
+proportion to the sets and their items, and a bucket of any size is split.
 """
 
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import constant_list
-from pricewright.operators.frequencies import term_counts, top_terms
 from pricewright.operators.joins import lookup_join
-from pricewright.operators.ordering import top_per_group
-from pricewright.session import checkpoint, shuffle_partitions
-
-# This many of the commonest items are ordered by frequency. The order only affects speed.
-RANKED_ITEMS = 500
+from pricewright.operators.ordering import top_per_group, with_running_totals
+from pricewright.session import checkpoint
 
-MATCHES = "array<struct<loss: double, neighbour: bigint>>"
-LEADS = "array<struct<combination: bigint, used: int, least_size: int, bound: double>>"
+MINHASHES_PER_ORDER = 12
+QUERIES_PER_BLOCK = 512
+SHARED_ITEMS_PER_STEP = 4_096
+MATCHES = "search bigint, neighbour bigint, similarity double"
 
 
 def nearest_sets(
@@ -34,49 +30,51 @@ def nearest_sets(
     key: str,
     items: Column,
     k: int,
-    accuracy: float = 1.0,
-    page_size: int = 32,
+    orders: int = 12,
+    page_size: int = 1_024,
 ) -> DataFrame:
     """Find each query's ``k`` most similar corpus rows: ``key, rank_no, neighbour, similarity``.
 
-    ``key`` is an integer column, and ``items`` a list of distinct strings. Rows that share no item
-    are not neighbours. The search tracks an upper bound on what it has not seen, and stops when the
-    similarities found are proven to sum to ``accuracy`` times the best possible sum. At 1 they are
-    exactly the highest ones.
+    ``key`` is an integer column, and ``items`` a list of distinct strings. Similarities are exact,
+    and rows that share no item are not neighbours. More ``orders`` and a larger ``page_size`` make
+    it less likely that a better neighbour is missed. No query affects the answer of another.
     """
-    if page_size < k:
-        raise ValueError("page_size must be at least k")
-    coded = _rarest_first(corpus, items).alias("items")
-    queries = checkpoint(queries.select(key, coded))
-    # Of equal sets only the first k can ever be chosen, and equal queries need one search.
-    holders = top_per_group(
-        corpus.select(F.col(key).cast("bigint").alias("neighbour"), coded),
-        ["items"],
-        ["neighbour"],
-        k,
-    ).select("neighbour", "items", F.lit(0).alias("combination"), F.lit(0).alias("used"))
-    searches = checkpoint(queries.groupBy("items").agg(F.count("*").alias("copies"))).select(
-        "*",
-        F.array().cast(MATCHES).alias("matches"),
-        F.array(F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(1))).cast(LEADS).alias("leads"),
-    )
-
-    is_open = F.size("leads") > 0
-    finished, finished_sum = [], 0.0
-    for depth in count(1):
-        holders = _lengthen(checkpoint(holders))
-        searches = checkpoint(_search_step(searches, _pages(holders, page_size), depth, k))
-        closed_sum, open_sum, open_bound = _progress(searches, is_open, k)
-        finished_sum += closed_sum
-        if not open_bound or finished_sum + open_sum > accuracy * (finished_sum + open_bound):
-            break
-        finished.append(searches.where(~is_open))
-        searches = searches.where(is_open)
-        wanted = searches.select(F.explode("leads.combination").alias("combination")).distinct()
-        holders = lookup_join(holders, wanted, "combination", "left_semi")
-
-    results = reduce(DataFrame.union, finished, searches).select("items", "matches")
-    ranked = lookup_join(queries, results, "items").select(key, F.posexplode("matches"))
+    coded = F.sort_array(F.transform(items, lambda item: F.xxhash64(item))).alias("items")
+    queries = checkpoint(queries.select(key, coded).withColumn("search", F.xxhash64("items")))
+    # Equal queries need one search, and of equal sets only the first k can ever be chosen.
+    searches = queries.select(F.col("search").alias("id"), "items").distinct()
+    holders = corpus.select(F.col(key).cast("bigint").alias("id"), coded)
+    holders = checkpoint(top_per_group(holders, ["items"], ["id"], k).drop("rank_no"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def unpack(rows: pa.ListScalar) -> tuple[np.ndarray, ...]:
+            ids, sets = rows.values.flatten()
+            return ids.to_numpy(), sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
+
+        def flags(sizes: np.ndarray, held: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            owners, is_wanted = np.repeat(np.arange(len(sizes)), sizes), np.isin(held, wanted)
+            matrix = np.zeros((len(sizes), len(wanted)), np.float32)
+            matrix[owners[is_wanted], np.searchsorted(wanted, held[is_wanted])] = 1
+            return matrix
+
+        for block, page in (pair for batch in batches for pair in zip(*batch.columns)):
+            (search_ids, *asked), (neighbours, *offered) = unpack(block), unpack(page)
+            common = np.intersect1d(asked[1], offered[1])
+            shared = np.zeros((len(search_ids), len(neighbours)))
+            for step in np.array_split(common, len(common) // SHARED_ITEMS_PER_STEP + 1):
+                shared += flags(*asked, step) @ flags(*offered, step).T
+            similarity = shared / np.maximum(asked[0][:, None] + offered[0] - shared, 1)
+            best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+            row, at = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            found = [search_ids[row], neighbours[at], similarity[row, at]]
+            yield pa.record_batch(found, ["search", "neighbour", "similarity"])
+
+    matches = _blocks_and_pages(searches, holders, orders, page_size).mapInArrow(score, MATCHES)
+    match = F.struct((-F.col("similarity")).alias("loss"), "neighbour")
+    # A search has at most k matches per order.
+    results = matches.where("similarity > 0").groupBy("search")
+    results = results.agg(F.slice(F.sort_array(F.collect_set(match)), 1, k).alias("matches"))
+    ranked = lookup_join(queries, results, "search").select(key, F.posexplode("matches"))
     return ranked.select(
         key,
         (F.col("pos") + 1).alias("rank_no"),
@@ -85,89 +83,33 @@ def nearest_sets(
     )
 
 
-def _rarest_first(corpus: DataFrame, items: Column) -> Column:
-    """Code a row's items as sorted integers: rare ones by a negative hash, common ones by rank."""
-    common = top_terms(term_counts(corpus, {"item": items}), RANKED_ITEMS).collect()
-    ranked = constant_list(row.term for row in sorted(common, key=lambda row: row.rank_no))
-    ranks = F.transform(items, lambda item: F.array_position(ranked, item))
-    codes = F.zip_with(
-        items,
-        ranks,
-        lambda item, rank: F.when(rank > 0, RANKED_ITEMS - rank).otherwise(
-            F.xxhash64(item).bitwiseOR(-(2**63))
-        ),
-    )
-    return F.sort_array(codes)
-
-
-def _lengthen(rows: DataFrame) -> DataFrame:
-    """Extend each row's combination by each of its items after the ``used`` ones."""
-    used = F.col("used")
-    rest = F.posexplode(F.slice("items", used + 1, F.size("items"))).alias("skipped", "item")
-    longer = {
-        "combination": F.xxhash64(F.col("combination").cast("bigint"), "item"),
-        "used": used + F.col("skipped") + 1,
-    }
-    return rows.select("*", rest).withColumns(longer).drop("skipped", "item")
-
-
-def _pages(holders: DataFrame, page_size: int) -> DataFrame:
-    """List each combination's smallest holders and, if there may be more, their least size."""
-    smallest = top_per_group(holders, ["combination"], [F.size("items"), "neighbour"], page_size)
-    return smallest.groupBy("combination").agg(
-        F.collect_list(F.struct("neighbour", "items")).alias("page"),
-        F.when(F.count("*") == page_size, F.max(F.size("items"))).alias("least_size"),
-    )
+def _blocks_and_pages(
+    searches: DataFrame, holders: DataFrame, orders: int, page_size: int
+) -> DataFrame:
+    """Pair each ``block`` of searches with the ``page`` of holders among which they sort."""
 
+    def minhash(seed: Column) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.hash("order_no", seed, item)))
 
-def _search_step(searches: DataFrame, pages: DataFrame, depth: int, k: int) -> DataFrame:
-    """Follow every lead by one item, and return the searches with their new matches and leads."""
-    size, used, holder = F.size("items"), F.col("used"), F.col("holder")
-    to_beat = -F.coalesce(F.get("matches", k - 1)["loss"], F.lit(0.0))
-    # At best, an unseen holder shares the combination and all of the query's later items.
-    most_shared = depth + size - used
-    bound = most_shared / (size + F.greatest(F.col("least_size") - most_shared, F.lit(0)))
-    # Few bytes of searches make much work, so Spark must not merge their partitions.
-    searches = searches.repartition(shuffle_partitions(searches.sparkSession), "items")
-    probes = _lengthen(searches.select("items", to_beat.alias("to_beat"), F.inline("leads")))
-    probes = probes.where(bound > F.col("to_beat")).drop("least_size", "bound")
-
-    shared = F.col("shared")
-    similarity = shared / (size + F.size(holder["items"]) - shared)
-    match = F.struct((-similarity).alias("loss"), holder["neighbour"].alias("neighbour"))
-    lead = F.struct("combination", used, "least_size", bound.alias("bound"))
-    leads_on = (F.col("line") == 0) & F.col("least_size").isNotNull() & (used < size)
-    found = (
-        lookup_join(probes, pages, "combination")
-        .select("*", F.posexplode("page").alias("line", "holder"))
-        .withColumn("shared", F.size(F.array_intersect("items", holder["items"])))
-        .select(
-            "items",
-            F.when(similarity >= F.col("to_beat"), match).alias("match"),
-            F.when(leads_on, lead).alias("lead"),
-        )
+    is_holder = F.col("is_holder")
+    both = holders.withColumn("is_holder", F.lit(1)).union(searches.select("*", F.lit(0)))
+    signed = both.withColumn("order_no", F.explode(F.lit(list(range(orders))))).withColumn(
+        "signature", F.transform(F.lit(list(range(MINHASHES_PER_ORDER))), minhash)
     )
-    known = searches.select("items", "copies", F.explode_outer("matches").alias("match"))
-    # A group is one query's own pages, whose number does not grow with the data.
-    per_query = found.unionByName(known, allowMissingColumns=True).groupBy("items")
-    merged = per_query.agg(
-        F.max("copies").alias("copies"),
-        F.slice(F.sort_array(F.collect_set("match")), 1, k).alias("matches"),
-        F.collect_list("lead").alias("leads"),
+    numbered = with_running_totals(
+        checkpoint(signed),
+        {"holder_no": is_holder, "search_no": 1 - is_holder},
+        ["signature", F.xxhash64("items"), is_holder.desc(), "id"],
+        ["order_no"],
     )
-    return merged.withColumn("leads", F.filter("leads", lambda lead: lead["bound"] > to_beat))
-
-
-def _progress(searches: DataFrame, is_open: Column, k: int) -> list[float]:
-    """Sum the similarities of the closed searches and of the open ones, and the latter's bound."""
-
-    def total(at_least: Column) -> Column:
-        found = [-F.get("matches", at)["loss"] for at in range(k)]
-        return sum(F.greatest(similarity, at_least) for similarity in found) * F.col("copies")
-
-    sums = searches.agg(
-        F.sum(F.when(~is_open, total(F.lit(0.0)))),
-        F.sum(F.when(is_open, total(F.lit(0.0)))),
-        F.sum(F.when(is_open, total(F.array_max("leads.bound")))),
+    total = max(holders.count(), 1)
+    pages = -(-total // page_size)
+    page = F.floor(F.greatest(F.col("holder_no") - 1, F.lit(0)) * pages / total)
+    groups = numbered.groupBy(
+        (page * orders + F.col("order_no")).alias("page_no"),
+        F.when(is_holder == 0, F.floor(F.col("search_no") / QUERIES_PER_BLOCK)).alias("block_no"),
     )
-    return [value or 0.0 for value in sums.first()]
+    groups = checkpoint(groups.agg(F.sort_array(F.collect_list(F.struct("id", "items")))))
+    blocks = groups.where(F.col("block_no").isNotNull()).drop("block_no").toDF("page_no", "block")
+    filled = groups.where(F.col("block_no").isNull()).drop("block_no").toDF("page_no", "page")
+    return blocks.join(filled, "page_no").select("block", "page")

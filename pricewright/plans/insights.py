@@ -1,6 +1,6 @@
 """How prices relate to what is on a card, and which cards are alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright import cards
@@ -17,8 +17,8 @@ from pricewright.sources.tables import read_table
 
 CLUSTERS = 12
 COMPARABLES = 5
-# The comparables' similarities are proven to sum to at least this share of the best possible sum.
-COMPARABLES_ACCURACY = 0.95
+# Prices within this factor of each other can be summed and subtracted without losing one of them.
+MAGNITUDE_BAND = 256.0
 
 
 def feature_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,25 +28,36 @@ def feature_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the prices of cards with and without each keyword, within a rarity."""
-    rows = cards.read_eligible(spark, data_dir)
-    keyword = F.explode(F.array_distinct("keywords")).alias("keyword")
-    holders = (
-        rows.select("rarity", "price", keyword)
-        .where(F.col("keyword").isNotNull())
-        .groupBy("rarity", "keyword")
-        .agg(F.count("*").alias("cards_with"), F.sum("price").alias("sum_with"))
-    )
-    rarities = rows.groupBy("rarity").agg(F.count("*").alias("cards"), F.sum("price").alias("sum"))
-    # The cards without a keyword are the rarity's totals less the holders'; they are never listed.
-    cards_without = F.col("cards") - F.col("cards_with")
-    return lookup_join(holders, rarities, "rarity").select(
+    """Compare the prices of cards with and without each keyword, within a rarity.
+
+    The cards without a keyword are never listed: they are the rarity's totals less the holders'.
+    That is worked out per band of magnitude, so one huge price cannot swallow the small ones.
+    """
+    band = F.coalesce(F.floor(F.log(MAGNITUDE_BAND, F.abs("price"))), F.lit(-1_000)).alias("band")
+    rows = cards.read_eligible(spark, data_dir).select("rarity", "price", "keywords", band)
+
+    def totals_by_band(priced: DataFrame, name: str, *keys: str) -> DataFrame:
+        totals = F.struct(F.count("*").alias("cards"), F.sum("price").alias("sum"))
+        bands = priced.groupBy(*keys, "band").agg(totals.alias("totals")).groupBy(*keys)
+        return bands.agg(F.map_from_entries(F.collect_list(F.struct("band", "totals"))).alias(name))
+
+    def remainder(_: Column, whole: Column, part: Column) -> Column:
+        rest = F.struct(*[(whole[name] - part[name]).alias(name) for name in ("cards", "sum")])
+        return F.when(part.isNull(), whole).when(part["cards"] < whole["cards"], rest)
+
+    def count_and_mean(bands: Column, side: str) -> list[Column]:
+        totals = F.array_compact(F.map_values(bands))
+        count = F.aggregate(totals, F.lit(0).cast("long"), lambda n, band: n + band["cards"])
+        total = F.aggregate(totals, F.lit(0.0), lambda so_far, band: so_far + band["sum"])
+        return [count.alias(f"cards_{side}"), F.try_divide(total, count).alias(f"mean_{side}")]
+
+    held = rows.withColumn("keyword", F.explode(F.array_distinct(F.array_compact("keywords"))))
+    holders = totals_by_band(held, "holders", "rarity", "keyword")
+    return lookup_join(holders, totals_by_band(rows, "all", "rarity"), "rarity").select(
         "rarity",
         "keyword",
-        "cards_with",
-        (F.col("sum_with") / F.col("cards_with")).alias("mean_with"),
-        cards_without.alias("cards_without"),
-        F.try_divide(F.col("sum") - F.col("sum_with"), cards_without).alias("mean_without"),
+        *count_and_mean(F.col("holders"), "with"),
+        *count_and_mean(F.map_zip_with("all", "holders", remainder), "without"),
     )
 
 
@@ -75,7 +86,7 @@ def comparable_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     traits = tagged_terms(
         {"rarity": F.array("rarity"), "color": F.col("colors"), **cards.vocabulary_terms()}
     )
-    nearest = nearest_sets(unpriced, priced, "id", traits, COMPARABLES, COMPARABLES_ACCURACY)
+    nearest = nearest_sets(unpriced, priced, "id", traits, COMPARABLES)
     prices = priced.select(F.col("id").alias("neighbour"), "price")
     return lookup_join(nearest, prices, "neighbour").select(
         "id", "rank_no", F.col("neighbour").alias("comparable_id"), "price", "similarity"

@@ -93,6 +93,11 @@ def test_topics_recover_planted_themes(spark):
     assert all(row.topic_terms.split()[0] in themes[row.id % 3] for row in main.itertuples())
 
 
+def test_the_rarest_terms_still_count_for_topics(spark):
+    table = spark.range(50).withColumn("terms", F.array_repeat(F.concat(F.lit("t"), "id"), 9))
+    assert topic_mixes(table, "id", F.col("terms"), 2, passes=5).where("weight = 0.5").isEmpty()
+
+
 def test_every_card_gets_a_mix_of_topics(spark, data_dir):
     per_card = rules_text.rules_text_topics(spark, data_dir).toPandas().groupby("id")
     assert per_card.ngroups == cards.read_cards(spark, data_dir).count()
@@ -107,7 +112,7 @@ def best_similarities(query, corpus, k):
 
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
-def test_nearest_sets_are_exact_although_pages_overflow(spark):
+def test_nearest_sets_are_exact_within_a_page(spark):
     rng = random.Random(6)
     sets = [
         set(rng.choices("abcdefghijklm", range(13, 0, -1), k=rng.randrange(7))) for _ in range(300)
@@ -119,9 +124,7 @@ def test_nearest_sets_are_exact_although_pages_overflow(spark):
         "id bigint, items array<string>",
     )
     is_query = F.col("id") % 5 == 0
-    found = nearest_sets(
-        table.where(is_query), table.where(~is_query), "id", F.col("items"), 3, page_size=3
-    )
+    found = nearest_sets(table.where(is_query), table.where(~is_query), "id", F.col("items"), 3)
     corpus = [items for at, items in enumerate(sets) if at % 5]
     expected = [
         (at, rank, similarity)
@@ -131,7 +134,22 @@ def test_nearest_sets_are_exact_although_pages_overflow(spark):
     assert sorted(rows_of(found, "id", "rank_no", "similarity")) == expected
 
 
-def test_comparable_cards_reach_their_proven_accuracy(spark, data_dir):
+def test_large_sets_over_many_pages_find_close_neighbours_independently(spark):
+    rng = random.Random(7)
+    sets = [set(map(str, rng.sample(range(60), 25))) for _ in range(2_000)]
+    table = small_table(spark, enumerate(map(list, sets)), "id bigint, items array<string>")
+
+    def search(asked):
+        queries, corpus = table.where(F.col("id") < asked), table.where("id >= 100")
+        return rows_of(nearest_sets(queries, corpus, "id", F.col("items"), 5, page_size=64))
+
+    found = search(100)
+    best = sum(sum(best_similarities(query, sets[100:], 5)) for query in sets[:100])
+    assert sum(similarity for *_, similarity in found) >= 0.95 * best
+    assert search(1) == [row for row in found if row[0] == 0]
+
+
+def test_comparable_cards_come_close_to_the_best(spark, data_dir):
     sql = f"SELECT *, {cards_sql.PRICE} AS price FROM cards WHERE {cards_sql.IS_CREATURE}"
     prices, traits = {}, {}
     for row in run_sql(data_dir, sql).to_pylist():
@@ -151,7 +169,7 @@ def test_comparable_cards_reach_their_proven_accuracy(spark, data_dir):
     )
 
     table = insights.comparable_cards(spark, data_dir).toPandas()
-    assert table.similarity.sum() >= insights.COMPARABLES_ACCURACY * best - 1e-9
+    assert table.similarity.sum() >= 0.95 * best - 1e-9
     assert not table.duplicated(["id", "comparable_id"]).any()
     in_order = table.sort_values(["similarity", "comparable_id"], ascending=[False, True])
     assert (in_order.rank_no == in_order.groupby("id").cumcount() + 1).all()
@@ -188,3 +206,17 @@ def test_price_index_follows_chains_of_shared_cards_and_no_further(spark, tmp_pa
     assert [row.price_index for row in index.collect()] == pytest.approx(
         [100, 300, 200, None, None]
     )
+
+
+def test_price_index_over_many_years(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    levels = np.exp(rng.normal(0, 0.01, 5_000).cumsum())
+    spans = [range(2_600), range(2_500, 5_000), range(0, 5_000, 7)]
+    rows = [
+        quote(5_000 * card_id + day, card_id, 24 * day, f"{(card_id + 1) * levels[day]:.15g}")
+        for card_id, days in enumerate(spans)
+        for day in days
+    ]
+    index = quotes.market_price_index(spark, add_rows(tmp_path, price_quotes=rows))
+    found = index.orderBy("quote_day").toPandas().price_index
+    assert found.to_numpy() == pytest.approx(100 * levels / levels[0])
