@@ -12,16 +12,18 @@ shuffles and makes a pair's distance the same in every task. Final scores use th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.llm.arrays import bytes_of, cut_bytes, lists_of, row_ranges
-from pricewright.llm.tables import RELEASE_SHUFFLES, staged
+from pricewright.llm.arrays import bytes_of, cut_bytes, lists_of, places_in_runs, row_ranges
+from pricewright.llm.pivot_search import top_inner_products
+from pricewright.llm.tables import RELEASE_SHUFFLES, bounded_sample, staged
 from pricewright.llm.vectors import (
     best_matches,
     count_and_width,
@@ -29,6 +31,7 @@ from pricewright.llm.vectors import (
     usable_vectors,
     without_surplus_copies,
 )
+from pricewright.operators.joins import lookup_join
 from pricewright.operators.ordering import with_row_number
 from pricewright.session import checkpoint, settings, shuffle_partitions
 
@@ -44,6 +47,10 @@ OFFERS = 4
 SETTLED_SHARE = 0.1
 ENTRY_POINTS = 16
 VALUES_PER_STEP = 1 << 18
+STEPS_PER_POOL = 128
+
+# The owners that links are offered to, and those links.
+Offers = tuple[np.ndarray, np.ndarray]
 
 
 def nearest_neighbours(
@@ -68,6 +75,33 @@ def nearest_neighbours(
     return graph.search(queries, beam, id_col, vector_col)
 
 
+def measure_recall(
+    found: DataFrame,
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    sample_size: int = 1_000,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> float:
+    """Return the share of the true ``k`` nearest that ``found`` holds, for a sample of the queries.
+
+    The sample is searched exactly among all candidates. If the share is too low, widen the beam.
+    """
+
+    def units(df: DataFrame) -> DataFrame:
+        vector = F.col("vector")
+        norms = F.array_repeat(F.sqrt(_dot(vector, vector)), F.size(vector))
+        unit = F.zip_with(vector, norms, lambda x, norm: x / norm)
+        return _directed(df, id_col, vector_col).select("vec_id", unit.alias("embedding"))
+
+    sample = bounded_sample(units(queries), sample_size, "vec_id")
+    exact = top_inner_products(sample, units(candidates), k).select("query_id", "vec_id")
+    compared = exact.join(found, ["query_id", "vec_id"], "left")
+    hits, total = compared.agg(F.count("rank"), F.count("*")).first()
+    return hits / total if total else 1.0
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """One node per distinct vector, and each node's neighbourhood with its members' directions."""
@@ -88,27 +122,33 @@ class NeighbourGraph:
         """Answer the queries as ``nearest_neighbours`` describes.
 
         A walk starts at random nodes, and at the query's own if the graph has it. Each hop visits
-        the nodes that newly entered the query's ``beam`` best, until there are none.
+        the nodes that newly entered the query's ``beam`` best, until there are none. Queries with
+        the same vector share one walk.
         """
-        queries = _directed(queries, id_col, vector_col).withColumnRenamed("vec_id", "owner")
-        queries = queries.join(self.nodes.select("vector", "node"), "vector", "left")
-        queries = staged(queries, "queries")
+        queries = staged(_directed(queries, id_col, vector_col), "queries")
+        walkers = queries.groupBy("vector").agg(F.min("vec_id").alias("owner"))
+        walkers = staged(walkers.join(self.nodes.drop("ids"), "vector", "left"), "walkers")
         starts = F.concat(_scattered(ENTRY_POINTS, self.count), F.array_compact(F.array("node")))
-        walks, width = _unmeasured(queries, starts, self.width), self.width
-        moving = self.count
+        walks, moving = _unmeasured(walkers, starts, self.width), self.count
         while moving:
             stops = walks.select("owner", "code", "bar", F.explode(_nodes("fresh")).alias("hub"))
-            visits = self.neighbourhoods.join(stops.hint("shuffle_hash"), "hub").drop("hub")
-            offers = visits.mapInArrow(lambda batches: _visit(batches, width), _OFFERS)
-            walks, moving = _accept(walks, offers, max(beam, self.k + 1))
+            visits = self.neighbourhoods.join(stops.hint("shuffle_hash"), "hub")
+            walks, moving = _improve(walks, visits, _visit, self.width, max(beam, self.k + 1))
 
         # Rounding may have swapped near ties, so the exact scores decide among a wider choice.
         finalists = F.explode(_nodes(F.slice("links", 1, 4 * (self.k + 1)))).alias("node")
-        pairs = (
-            walks.join(queries.select("owner", F.col("vector").alias("query")), "owner")
-            .select(F.col("owner").alias("query_id"), "query", finalists)
+        match = F.struct("ids", _cosine(F.col("query"), F.col("vector")).alias("score"))
+        matches = (
+            walks.join(walkers.select("owner", F.col("vector").alias("query")), "owner")
+            .select("query", finalists)
             .join(self.nodes, "node")
-            .select("query_id", "ids", _cosine(F.col("query"), F.col("vector")).alias("score"))
+            .groupBy("query")
+            .agg(F.collect_list(match))
+            .toDF("vector", "matches")
+        )
+        pairs = (
+            lookup_join(queries, matches, "vector")
+            .select(F.col("vec_id").alias("query_id"), F.inline("matches"))
             .withColumn("vec_id", F.explode("ids"))
         )
         return best_matches(pairs.where("vec_id != query_id"), self.k)
@@ -133,18 +173,13 @@ def build_neighbour_graph(
     graph = staged(_unmeasured(owned, _scattered(degree, count), width), "links")
     renewed = math.inf
     while renewed > SETTLED_SHARE * degree * count:
-        neighbourhoods = _neighbourhoods(graph, degree).select("members")
-        offers = neighbourhoods.mapInArrow(lambda batches: _introduce(batches, width), _OFFERS)
-        graph, renewed = _accept(graph, offers, degree)
+        graph, renewed = _improve(graph, _neighbourhoods(graph, degree), _introduce, width, degree)
     # Without adaptive planning the checkpoint remembers its partitioning, so no hop reshuffles it.
     with settings(nodes.sparkSession, RELEASE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"}):
         neighbourhoods = checkpoint(_neighbourhoods(graph, degree))
     return NeighbourGraph(nodes, neighbourhoods, count, width, k)
 
 
-_OFFERS = "owner long, offers array<long>"
-
-
 def _directed(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable_vectors(df, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
 
@@ -187,9 +222,25 @@ def _unmeasured(owners: DataFrame, nodes: Column, width: int) -> DataFrame:
     )
 
 
-def _accept(state: DataFrame, offers: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Keep each owner's best ``size`` links, old or offered, and count those that are new."""
-    offered = offers.repartition(shuffle_partitions(state.sparkSession), "owner").groupBy("owner")
+def _improve(
+    state: DataFrame,
+    neighbourhoods: DataFrame,
+    make_offers: Callable[[pa.RecordBatch, int], Offers],
+    width: int,
+    size: int,
+) -> tuple[DataFrame, int]:
+    """Keep each owner's best ``size`` links, old or offered, and count those that are new.
+
+    Tasks pool their offers and pass on only the best, so a popular owner is no hot key.
+    """
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        offers = (make_offers(step, width) for step in _steps(batches, width))
+        while pooled := list(islice(offers, STEPS_PER_POOL)):
+            yield _best_offers(*map(np.concatenate, zip(*pooled)), size)
+
+    offered = neighbourhoods.mapInArrow(offer, "owner long, offers array<long>")
+    offered = offered.repartition(shuffle_partitions(state.sparkSession), "owner").groupBy("owner")
     offered = offered.agg(F.flatten(F.collect_list("offers")).alias("offers"))
     measured = F.filter("links", lambda link: link < UNMEASURED)
     pool = F.array_union(measured, F.coalesce("offers", F.array()))
@@ -203,9 +254,8 @@ def _accept(state: DataFrame, offers: DataFrame, size: int) -> tuple[DataFrame,
         F.array_except("best", "links").alias("fresh"),
         F.coalesce(F.get("best", size - 1), F.lit(UNMEASURED)).alias("bar"),
     )
-    progress = Observation()
-    updated = staged(updated.observe(progress, F.sum(F.size("fresh")).alias("fresh")), "links")
-    return updated, progress.get.get("fresh") or 0
+    updated = staged(updated, "links")
+    return updated, updated.agg(F.sum(F.size("fresh"))).first()[0] or 0
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
@@ -233,12 +283,13 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     return hubs.agg(F.collect_list(F.struct("owner", "code", "bar", "is_fresh")).alias("members"))
 
 
-def _cosine(a: Column, b: Column) -> Column:
-    def dot(x: Column, y: Column) -> Column:
-        products = F.zip_with(x, y, lambda p, q: F.coalesce(p * q, F.lit(0.0)))
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _dot(a: Column, b: Column) -> Column:
+    products = F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
 
-    return F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
+def _cosine(a: Column, b: Column) -> Column:
+    return F.try_divide(_dot(a, b), F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b)))
 
 
 def _directions(codes: pa.Array, width: int) -> np.ndarray:
@@ -256,49 +307,49 @@ def _steps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
             yield batch[start:stop]
 
 
-def _offers(owners: np.ndarray, links: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    offers = lists_of(links, counts[counts > 0])
-    return pa.record_batch({"owner": owners[counts > 0], "offers": offers})
+def _best_offers(owners: np.ndarray, links: np.ndarray, size: int) -> pa.RecordBatch:
+    order = np.lexsort((links, owners))
+    owners, links = owners[order], links[order]
+    is_first = (np.diff(owners, prepend=0) != 0) | (np.diff(links, prepend=-1) != 0)
+    owners, counts = np.unique(owners[is_first], return_counts=True)
+    best = links[is_first][places_in_runs(counts) < size]
+    return pa.record_batch({"owner": owners, "offers": lists_of(best, np.minimum(counts, size))})
 
 
-def _introduce(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _introduce(step: pa.RecordBatch, width: int) -> Offers:
     """Offer each member of a neighbourhood the nearest others that it has not met there before."""
-    for step in _steps(batches, width):
-        sizes, members = step["members"].value_lengths().to_numpy(), step["members"].flatten()
-        is_member = np.arange(sizes.max()) < sizes[:, None]
-        seat = np.cumsum(is_member).reshape(is_member.shape) - 1
-        nodes, bars = (members.field(name).to_numpy() for name in ("owner", "bar"))
-        is_fresh = members.field("is_fresh").to_numpy(zero_copy_only=False)
-        directions = _directions(members.field("code"), width)
-        norms = np.einsum("ij,ij->i", directions, directions)
-        seated = directions[seat]
-
-        # One row per member, with a column for each seat of its neighbourhood.
-        hub, place = np.nonzero(is_member)
-        rows = np.arange(len(nodes))
-        squares = np.where(is_member, norms[seat], math.inf)[hub]
-        squares -= 2 * (seated @ seated.transpose(0, 2, 1))[is_member]
-        squares[~is_fresh] += np.where(is_fresh[seat], 0, math.inf)[hub[~is_fresh]]
-        squares[rows, place] = math.inf
-        links = np.full((len(nodes), OFFERS), UNMEASURED)
-        for offer in links.T:
-            other = squares.argmin(axis=1)
-            square = squares[rows, other] + norms
-            found = square < math.inf
-            offer[found] = _links(square[found], nodes[seat[hub, other]][found])
-            squares[rows, other] = math.inf
-        is_better = links < bars[:, None]
-        yield _offers(nodes, links[is_better], is_better.sum(axis=1))
-
-
-def _visit(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    sizes, members = step["members"].value_lengths().to_numpy(), step["members"].flatten()
+    is_member = np.arange(sizes.max()) < sizes[:, None]
+    seat = np.cumsum(is_member).reshape(is_member.shape) - 1
+    nodes, bars = (members.field(name).to_numpy() for name in ("owner", "bar"))
+    is_fresh = members.field("is_fresh").to_numpy(zero_copy_only=False)
+    directions = _directions(members.field("code"), width)
+    norms = np.einsum("ij,ij->i", directions, directions)
+    seated = directions[seat]
+
+    # One row per member, with a column for each seat of its neighbourhood.
+    hub, place = np.nonzero(is_member)
+    rows = np.arange(len(nodes))
+    squares = np.where(is_member, norms[seat], math.inf)[hub]
+    squares -= 2 * (seated @ seated.transpose(0, 2, 1))[is_member]
+    squares[~is_fresh] += np.where(is_fresh[seat], 0, math.inf)[hub[~is_fresh]]
+    squares[rows, place] = math.inf
+    links = np.full((len(nodes), OFFERS), UNMEASURED)
+    for offer in links.T:
+        other = squares.argmin(axis=1)
+        square = squares[rows, other] + norms
+        found = square < math.inf
+        offer[found] = _links(square[found], nodes[seat[hub, other]][found])
+        squares[rows, other] = math.inf
+    is_better = links < bars[:, None]
+    return np.repeat(nodes, is_better.sum(axis=1)), links[is_better]
+
+
+def _visit(step: pa.RecordBatch, width: int) -> Offers:
     """Offer each query those members of a neighbourhood that are below its bar."""
-    for step in _steps(batches, width):
-        sizes, members = step["members"].value_lengths().to_numpy(), step["members"].flatten()
-        visit = np.repeat(np.arange(len(step)), sizes)
-        apart = _directions(members.field("code"), width)
-        apart -= _directions(step["code"], width)[visit]
-        links = _links(np.einsum("ij,ij->i", apart, apart), members.field("owner").to_numpy())
-        is_better = links < step["bar"].to_numpy()[visit]
-        counts = np.bincount(visit[is_better], minlength=len(step))
-        yield _offers(step["owner"].to_numpy(), links[is_better], counts)
+    sizes, members = step["members"].value_lengths().to_numpy(), step["members"].flatten()
+    visit = np.repeat(np.arange(len(step)), sizes)
+    apart = _directions(members.field("code"), width) - _directions(step["code"], width)[visit]
+    links = _links(np.einsum("ij,ij->i", apart, apart), members.field("owner").to_numpy())
+    is_better = links < step["bar"].to_numpy()[visit]
+    return step["owner"].to_numpy()[visit[is_better]], links[is_better]

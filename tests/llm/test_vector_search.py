@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import queries
-from pricewright.llm.graph_search import build_neighbour_graph, nearest_neighbours
+from pricewright.llm.graph_search import build_neighbour_graph, measure_recall, nearest_neighbours
 from pricewright.llm.pivot_search import build_pivot_index, top_inner_products
 from pricewright.sources.tables import read_table
 from tests.llm.support import embeddings, with_clashing_columns
@@ -21,8 +21,6 @@ UNUSABLE = [
     (None, [9.0, 9.0]),
 ]
 
-both_searches = pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
-
 
 def brute_force(asked, rows, k, by_cosine=False):
     ids, matrix = np.array([at for at, _ in rows]), np.array([vector for _, vector in rows])
@@ -110,7 +108,13 @@ def test_recall_of_the_query(spark, sample_dir):
     assert_high_recall(queries.approximate_neighbours(spark, sample_dir), asked, rows)
 
 
-@both_searches
+def test_recall_is_measured_by_cosine(spark):
+    table = embeddings(spark, enumerate([[1.0, 0.0], [0.1, 0.0], [2.0, 0.1], [9.0, 9.0]]))
+    found = top_inner_products(table.where("vec_id = 0"), table, 2)
+    assert measure_recall(found, table.where("vec_id = 0"), table, 2) == 0.5
+
+
+@pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_empty_tables(spark, search):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert search(nothing, one, 5).collect() == []
