@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,6 +19,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Return as ``file_name`` the files that Spark has listed for a scan, all inside the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("file_name")
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Have ``write`` create the folder ``path`` unless it exists, and return that path.
 

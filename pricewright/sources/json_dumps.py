@@ -19,7 +19,8 @@ from pricewright.functions.json_text import (
     object_text,
 )
 from pricewright.operators.ordering import with_row_number
-from pricewright.session import checkpoint, small_table
+from pricewright.session import checkpoint
+from pricewright.sources.folders import listed_files
 from pricewright.sources.json_schema import discover_schema
 
 
@@ -133,7 +134,7 @@ def unreadable_files(classified: DataFrame, exports: DataFrame | str) -> DataFra
     report = classified.where(F.col("reason").isNotNull()).select(*files.columns, "reason")
     if not isinstance(exports, str):
         return report
-    listed = small_table(spark, zip(files.inputFiles()), "file_name string")
+    listed = listed_files(files)
     location = F.regexp_replace("file_name", r"\A\w+:/+", "").alias("location")
     skipped = listed.select("*", location).join(files.select(location), "location", "left_anti")
     empty = skipped.select("file_name", F.lit("empty").alias("reason"))

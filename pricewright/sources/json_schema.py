@@ -45,6 +45,8 @@ JSON_TYPES = {
 
 # The keys that lead to a value, with None for a step into an array.
 Path = tuple[str | None, ...]
+# The kinds of value found under each key of the values at a path.
+Seen = dict[Path, dict[str | None, set[str]]]
 
 
 def stored_variants(records: DataFrame) -> DataFrame:
@@ -94,8 +96,8 @@ def discover_schema(
     records themselves have more keys than that is there no such schema, and this fails.
     """
     paths = checkpoint(_count_values(records).select("path", "kind").distinct())
-    seen = _members_of_narrow_values(paths, max_fields)
-    return StructType(_settle_fields(seen, (), StructType.fromDDL(hints) if hints else UNKNOWN))
+    hint = StructType.fromDDL(hints) if hints else UNKNOWN
+    return StructType(_settle_fields(_members_of_narrow_values(paths, hint, max_fields), (), hint))
 
 
 def _kind(value: str) -> Column:
@@ -151,8 +153,8 @@ def _count_branches(pending: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _members_of_narrow_values(paths: DataFrame, max_fields: int) -> dict[Path, dict]:
-    """Map paths to the kinds under each of their keys, level by level and narrowest first."""
+def _members_of_narrow_values(paths: DataFrame, hint: DataType, max_fields: int) -> Seen:
+    """Collect what was seen where the hint leaves it open, level by level and narrowest first."""
     spark, path = paths.sparkSession, F.col("path")
     members = paths.select(F.slice(path, 1, F.size(path) - 1), F.element_at(path, -1), "kind")
     members = members.toDF("parent", "key", "kind")
@@ -177,12 +179,19 @@ def _members_of_narrow_values(paths: DataFrame, max_fields: int) -> dict[Path, d
             (*parent, key)
             for parent in narrow
             for key, kinds in seen[parent].items()
-            if kinds & {"OBJECT", "ARRAY"}
+            if kinds & {"OBJECT", "ARRAY"} and _is_open(hint, (*parent, key))
         ]
     return seen
 
 
-def _settle(seen: dict[Path, dict], path: Path, hint: DataType) -> DataType:
+def _is_open(hint: DataType, path: Path) -> bool:
+    for key in path:
+        members = {field.name: field.dataType for field in getattr(hint, "fields", [])}
+        hint = members.get(key, getattr(hint, "elementType", UNKNOWN))
+    return isinstance(hint, (NullType, StructType, ArrayType))
+
+
+def _settle(seen: Seen, path: Path, hint: DataType) -> DataType:
     """Choose the type to read a value with, given what was seen and what was expected."""
     kinds = seen[path[:-1]].get(path[-1], set()) - {"VOID"} if hint == UNKNOWN else set()
     if isinstance(hint, StructType) or kinds == {"OBJECT"}:
@@ -199,7 +208,7 @@ def _settle(seen: dict[Path, dict], path: Path, hint: DataType) -> DataType:
     return BooleanType() if kinds == {"BOOLEAN"} else StringType()
 
 
-def _settle_fields(seen: dict[Path, dict], path: Path, hint: DataType) -> list[StructField]:
+def _settle_fields(seen: Seen, path: Path, hint: DataType) -> list[StructField]:
     hinted = {field.name: field.dataType for field in getattr(hint, "fields", [])}
     found = sorted(key for key in seen[path] if key is not None)
     return [
