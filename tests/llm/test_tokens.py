@@ -25,7 +25,7 @@ from tests.support import plan_of, rows_of
 
 # Characters and strings at which splitting, normalising or lower-casing can go wrong.
 TRICKY = [
-    *"aabest'. ,\n\n  \t\r\x0b\x1c\x85\xa0 　éÉßİΣς1²٣_-!中́😀Ѐџ×\x00",
+    *"aabest'. ,\n\n  \t\r\x0b\x1c\x85\xa0\u2003\u3000éÉßİΣς1²٣_-!中\u0301😀Ѐџ×\x00",
     *["<|endoftext|>", "<|startoftext|>", "<|", "|>", "</w>", "'ll"],
 ]
 
