@@ -1,6 +1,5 @@
 """Preparing rows for a regressor: encoding them, holding some out and laying out the rest."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
