@@ -68,8 +68,9 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
     key = unused_name(docs, "document")
     firsts = members.where("document = first").select(F.col("document").alias(key)).distinct()
-    distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(firsts, key, "left_semi").drop(key)
+    # With exactly the other side's type, the join reuses the shuffle that drops repeated rows.
+    keyed = docs.withColumn(key, document_key(id_col, text_col).cast(firsts.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
 def _members(
