@@ -12,6 +12,7 @@ shuffles and makes a pair's distance the same in every task. Final scores use th
 """
 
 import math
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -22,13 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import bytes_of, cut_bytes, lists_of, places_in_runs, row_ranges
-from pricewright.llm.pivot_search import top_inner_products
-from pricewright.llm.tables import RELEASE_SHUFFLES, bounded_sample, staged
+from pricewright.llm.recall import SAMPLED_QUERIES, true_nearest
+from pricewright.llm.tables import RELEASE_SHUFFLES, staged
 from pricewright.llm.vectors import (
     best_matches,
     count_and_width,
-    matrix_of,
-    usable_vectors,
+    directed_vectors,
+    unit_rows,
     without_surplus_copies,
 )
 from pricewright.operators.joins import lookup_join
@@ -45,7 +46,8 @@ UNMEASURED = (2**23 - 1) << NODE_BITS
 OFFERS = 4
 # Building ends once a pass renews less than this share of the links.
 SETTLED_SHARE = 0.1
-ENTRY_POINTS = 16
+# A wider beam starts from more nodes, since no link may lead into the cluster that it seeks.
+MIN_ENTRY_POINTS, BEAM_PER_ENTRY_POINT = 16, 8
 VALUES_PER_STEP = 1 << 18
 STEPS_PER_POOL = 128
 
@@ -61,6 +63,9 @@ def nearest_neighbours(
     beam: int = 128,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    min_recall: float = 0.93,
+    max_beam: int = 4_096,
+    sample_size: int = SAMPLED_QUERIES,
 ) -> DataFrame:
     """Return each query's ``k`` nearest found as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -70,36 +75,25 @@ def nearest_neighbours(
     if the id, the vector or a component is null, a component is not finite, or all are zero. An id
     counts once, with its smallest vector, and short vectors are padded with zeros. Other columns
     are ignored. If either table is empty, so is the result.
-    """
-    graph = build_neighbour_graph(candidates, k, degree, id_col, vector_col)
-    return graph.search(queries, beam, id_col, vector_col)
-
-
-def measure_recall(
-    found: DataFrame,
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    sample_size: int = 1_000,
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-) -> float:
-    """Return the share of the true ``k`` nearest that ``found`` holds, for a sample of the queries.
 
-    The sample is searched exactly among all candidates. If the share is too low, widen the beam.
+    A fixed beam finds less as the table grows. So up to ``sample_size`` queries are also answered
+    by brute force, and the beam doubles until the search reaches ``min_recall`` on them. The
+    default leaves room above 0.9 for the error of that sample. If even ``max_beam`` falls short,
+    its result is returned with a warning that states the recall.
     """
-
-    def units(df: DataFrame) -> DataFrame:
-        vector = F.col("vector")
-        norms = F.array_repeat(F.sqrt(_dot(vector, vector)), F.size(vector))
-        unit = F.zip_with(vector, norms, lambda x, norm: x / norm)
-        return _directed(df, id_col, vector_col).select("vec_id", unit.alias("embedding"))
-
-    sample = bounded_sample(units(queries), sample_size, "vec_id")
-    exact = top_inner_products(sample, units(candidates), k).select("query_id", "vec_id")
-    compared = exact.join(found, ["query_id", "vec_id"], "left")
-    hits, total = compared.agg(F.count("rank"), F.count("*")).first()
-    return hits / total if total else 1.0
+    graph = build_neighbour_graph(candidates, k, degree, id_col, vector_col)
+    asked, offered = (directed_vectors(df, id_col, vector_col) for df in (queries, candidates))
+    truth = true_nearest(asked, offered, k, sample_size)
+    while True:
+        found = staged(graph.search(queries, beam, id_col, vector_col), "neighbours")
+        recall = truth.recall(found)
+        if recall >= min_recall:
+            return found
+        if beam >= max_beam:
+            advice = f"recall is {recall:.3f} with a beam of {beam}; raise degree or max_beam"
+            warnings.warn(advice, stacklevel=2)
+            return found
+        beam = min(2 * max(beam, k + 1), max_beam)
 
 
 @dataclass(frozen=True)
@@ -125,10 +119,11 @@ class NeighbourGraph:
         the nodes that newly entered the query's ``beam`` best, until there are none. Queries with
         the same vector share one walk.
         """
-        queries = staged(_directed(queries, id_col, vector_col), "queries")
+        queries = staged(directed_vectors(queries, id_col, vector_col), "queries")
         walkers = queries.groupBy("vector").agg(F.min("vec_id").alias("owner"))
         walkers = staged(walkers.join(self.nodes.drop("ids"), "vector", "left"), "walkers")
-        starts = F.concat(_scattered(ENTRY_POINTS, self.count), F.array_compact(F.array("node")))
+        entries = _scattered(max(MIN_ENTRY_POINTS, beam // BEAM_PER_ENTRY_POINT), self.count)
+        starts = F.concat(entries, F.array_compact(F.array("node")))
         walks, moving = _unmeasured(walkers, starts, self.width), self.count
         while moving:
             stops = walks.select("owner", "code", "bar", F.explode(_nodes("fresh")).alias("hub"))
@@ -163,7 +158,7 @@ def build_neighbour_graph(
 ) -> NeighbourGraph:
     """Index all candidates for searches of the nearest ``k``. Copies of a vector share a node."""
     distinct = (
-        without_surplus_copies(_directed(candidates, id_col, vector_col), k)
+        without_surplus_copies(directed_vectors(candidates, id_col, vector_col), k)
         .groupBy("vector")
         .agg(F.collect_list("vec_id").alias("ids"), F.min("vec_id").alias("first_id"))
     )
@@ -180,10 +175,6 @@ def build_neighbour_graph(
     return NeighbourGraph(nodes, neighbourhoods, count, width, k)
 
 
-def _directed(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    return usable_vectors(df, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
-
-
 def _nodes(links: Column | str) -> Column:
     return F.transform(links, lambda link: link.bitwiseAND(NODE_MASK))
 
@@ -207,9 +198,7 @@ def _unmeasured(owners: DataFrame, nodes: Column, width: int) -> DataFrame:
     """
 
     def encode(vectors: pa.Array) -> pa.Array:
-        matrix = matrix_of(vectors, width)
-        norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-        codes = np.rint(UNIT * matrix / np.where(norms > 0, norms, 1)).astype(np.int16)
+        codes = np.rint(UNIT * unit_rows(vectors, width)).astype(np.int16)
         return cut_bytes(codes.ravel(), 2 * width * np.arange(len(codes) + 1), pa.binary())
 
     links = F.transform(nodes, lambda node: node + UNMEASURED)

@@ -26,6 +26,11 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def directed_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Return those ``usable_vectors`` that have a direction, and so a cosine with others."""
+    return usable_vectors(df, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
+
+
 def without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Keep the k + 1 smallest ids of each distinct vector.
 
@@ -52,6 +57,13 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Return ``matrix_of`` the vectors with each row scaled to length 1, unless it is all zero."""
+    matrix = matrix_of(vectors, width)
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms > 0, norms, 1)
+
+
 def best_matches(scored: DataFrame, k: int) -> DataFrame:
     """Rank each query's ``k`` highest scores from 1, with ties to the smaller ``vec_id``."""
     ranked = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

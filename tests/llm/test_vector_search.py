@@ -1,18 +1,22 @@
 """Exact and approximate search, against scoring every pair."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import queries
-from pricewright.llm.graph_search import build_neighbour_graph, measure_recall, nearest_neighbours
+from pricewright.llm.graph_search import build_neighbour_graph, nearest_neighbours
 from pricewright.llm.pivot_search import build_pivot_index, top_inner_products
+from pricewright.llm.recall import measure_recall
+from pricewright.session import small_table
 from pricewright.sources.tables import read_table
 from tests.llm.support import embeddings, with_clashing_columns
 from tests.support import rows_of
 
+MATCHES = "query_id long, rank int, vec_id long, score double"
 UNUSABLE = [
     (900, None),
     (901, [1.0, None]),
@@ -114,6 +118,25 @@ def test_recall_is_measured_by_cosine(spark):
     assert measure_recall(found, table.where("vec_id = 0"), table, 2) == 0.5
 
 
+def test_a_match_that_ties_with_the_last_true_one_is_a_hit(spark):
+    rows = [(0, [1.0]), (1, [9.0, 1.0]), *((at, [3.0 * at, 4.0 * at]) for at in (2, 3, 4))]
+    table = embeddings(spark, [*rows, *UNUSABLE])
+    found = small_table(spark, [(0, 1, 3, 0.6), (0, 2, 4, 0.6)], MATCHES)
+    assert measure_recall(found, table.where("vec_id = 0"), table, 2) == 0.5
+
+
+def test_a_beam_that_is_too_narrow_is_widened_or_else_reported(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(1_260, 32)).tolist()))
+    rows, asked = rows[:1_200], rows[1_200:]
+    search = partial(nearest_neighbours, embeddings(spark, asked), embeddings(spark, rows), 5, 8)
+    with pytest.warns(UserWarning, match="recall is") as warned:
+        narrow = set(rows_of(search(beam=12, max_beam=12), "query_id", "vec_id"))
+    expected = {row[::2] for row in brute_force(asked, rows, 5, by_cosine=True)}
+    stated = f"recall is {len(narrow & expected) / len(expected):.3f}"
+    assert any(stated in str(warning.message) for warning in warned)
+    assert_high_recall(search(beam=12, min_recall=0.95), asked, rows)
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_empty_tables(spark, search):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
