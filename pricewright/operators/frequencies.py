@@ -67,8 +67,13 @@ def top_terms_by_kind(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Like ``top_terms``, with a ``k`` of its own for each kind."""
     kind, uncut = F.col("kind"), [name for name, size in sizes.items() if size == ALL]
     size = constant_map(sizes, "int")[kind]
+    if not uncut:
+        return top_per_group(counts, ["kind"], by_frequency(), size)
+    # Both rankings read the stored counts, so the table behind them is scanned once.
+    counts = checkpoint(counts)
     best = top_per_group(counts.where(~kind.isin(uncut)), ["kind"], by_frequency(), size)
-    return best.unionByName(top_terms(counts.where(kind.isin(uncut)))) if uncut else best
+    whole = with_row_number(counts.where(kind.isin(uncut)), "rank_no", by_frequency(), by=["kind"])
+    return best.unionByName(whole)
 
 
 def frequent_term_coverage(
