@@ -114,6 +114,11 @@ def eligible(cards: DataFrame) -> DataFrame:
     return creatures(cards).where(price_text().isNotNull() & F.col("price").isNotNull())
 
 
+def is_eligible() -> Column:
+    """Tell whether ``eligible`` would keep a card. A missing field gives null rather than false."""
+    return all_of(creature_conditions().values()) & price().isNotNull()
+
+
 def modelling_rows(cards: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """Keep the eligible cards, with the ``keep`` columns and the fields that the model uses."""
     return select_columns(eligible(cards), [*keep, *MODELLING_FIELDS])

@@ -9,19 +9,39 @@ from pricewright.sources import json_dumps
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import sinks
 
+LINES_TABLE = "lines"
+OUTCOME, MODELLING_ROWS, QUARANTINE = "outcome", "modelling_rows", "quarantine"
+
 
 def ingest_dump_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Append eligible records to ``modelling_rows`` and broken lines to ``quarantine``."""
-    records = json_dumps.parse_records(json_dumps.line_records(lines), schemas.MODELLING_RECORD)
-    rows = cards.modelling_rows(schemas.with_numeric_cost(records), keep=["line_id", "id"])
-    classified = json_dumps.classify_lines(lines)
-    broken = classified.where(F.col("line_kind") == "malformed").select(*lines.columns)
-    sinks.drain(
-        lines.sparkSession,
-        sinks.appending(rows, output, "modelling_rows"),
-        sinks.appending(broken, output, "quarantine"),
+    """Sort arriving lines into ``<output>/lines``, and return the modelling rows so far.
+
+    Eligible records go to the partition ``modelling_rows`` and broken lines to ``quarantine``. One
+    stream writes both, so a line is read and validated once, and the two commit together.
+    """
+    records = json_dumps.parse_records(json_dumps.classify_lines(lines), schemas.MODELLING_RECORD)
+    is_broken = F.col("line_kind") == "malformed"
+    derived = {
+        "price": cards.price(),
+        "line_text": F.when(is_broken, F.col("line_text")),
+        OUTCOME: F.when(is_broken, QUARANTINE).when(cards.is_eligible(), MODELLING_ROWS),
+    }
+    kept = (
+        schemas.with_numeric_cost(records)
+        .withColumns(derived)
+        .where(F.col(OUTCOME).isNotNull())
+        .select(*lines.columns, "id", *cards.MODELLING_FIELDS, OUTCOME)
     )
-    return sinks.appended(rows, output, "modelling_rows")
+    sinks.drain(lines.sparkSession, sinks.appending(kept, output, LINES_TABLE).partitionBy(OUTCOME))
+    rows = sinks.appended(kept, output, LINES_TABLE).where(F.col(OUTCOME) == MODELLING_ROWS)
+    return rows.select("line_id", "id", *cards.MODELLING_FIELDS)
+
+
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Read the broken lines that ``ingest_dump_lines`` set aside, as they arrived."""
+    reader = spark.read.schema(f"{schemas.DUMP_LINES}, {OUTCOME} string")
+    stored = reader.parquet(f"{output}/{LINES_TABLE}")
+    return stored.where(F.col(OUTCOME) == QUARANTINE).drop(OUTCOME)
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

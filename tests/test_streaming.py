@@ -68,11 +68,12 @@ def test_a_file_with_an_old_date_is_not_passed_over(spark, tmp_path):
         assert updates.stream_card_state(spark, data_dir, output).count() == card_id
 
 
-def test_broken_lines_are_quarantined(spark, awkward_dir, tmp_path):
-    dumps.stream_dump_ingest(spark, awkward_dir, str(tmp_path))
+def test_one_stream_quarantines_each_broken_line_once_despite_replays(spark, tmp_path):
+    data_dir, _ = feed_in_parts(tmp_path, "dump_lines", partial(dumps.stream_dump_ingest, spark))
+    assert len(os.listdir(tmp_path / "output" / "progress")) == 1
     assert_matches_sql(
-        spark.read.parquet(str(tmp_path / "quarantine")),
-        awkward_dir,
+        dumps.quarantined_lines(spark, str(tmp_path / "output")),
+        data_dir,
         f"""SELECT dump_lines.*
         FROM dump_lines JOIN ({batch_dumps_sql.LOAD_OUTCOMES}) USING (line_id)
         WHERE outcome = 'malformed'""",
