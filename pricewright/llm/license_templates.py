@@ -1,5 +1,7 @@
 """The wording of common license notices, by SPDX identifier."""
 
+from itertools import product
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Every notice holds one of these words, so text far from all of them needs no closer look.
@@ -49,6 +51,12 @@ COMMONS_TERMS = {
     "BY-SA": "Attribution-ShareAlike",
 }
 
+# The Creative Commons versions in wide use, and what each calls its worldwide edition.
+COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+
+# How a one-line notice leads up to the title. Another verb is within the edits allowed.
+LEAD_INS = ("Licensed under", "Licensed under the terms of")
+
 GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
     " the GNU {} Public License as published by the Free Software Foundation, either version {} of"
@@ -102,11 +110,12 @@ GRANTS = {
 def standard_templates() -> list[tuple[str, str]]:
     """Return (license, wording) for the grants, the one-line notices and the SPDX tags."""
     titles = list(TITLES.items())
-    for short, full in COMMONS_TERMS.items():
-        titles.append((f"CC-{short}-4.0", f"CC {short} 4.0"))
-        titles.append((f"CC-{short}-4.0", f"a Creative Commons {full} 4.0 International License"))
+    for (short, full), version in product(COMMONS_TERMS.items(), COMMONS_EDITIONS):
+        name, edition = f"CC-{short}-{version}", COMMONS_EDITIONS[version]
+        titles.append((name, f"CC {short} {version}"))
+        titles.append((name, f"a Creative Commons {full} {version} {edition} License"))
     return [
         *GRANTS.items(),
-        *((name, f"Licensed under {title}.") for name, title in titles),
+        *((name, f"{lead_in} {title}.") for lead_in, (name, title) in product(LEAD_INS, titles)),
         *((name, f"SPDX-License-Identifier: {name}") for name in dict(titles)),
     ]

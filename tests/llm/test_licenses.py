@@ -40,6 +40,10 @@ def test_every_template_is_found_alone_and_inside_prose(matcher):
         ("Yes or no? No.\nReleased under the MIT License.", ["MIT"]),
         (" * " + GRANTS["BSD-3-Clause"].replace(" Redist", "\n * 1. Redist"), ["BSD-3-Clause"]),
         ("All rights reserved. Licensed under CC BY 4.0", [RESERVED, "CC-BY-4.0"]),
+        ("This project is distributed under the terms of the MIT license.", ["MIT"]),
+        ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+        ("Available under the Creative Commons Attribution 3.0 Unported License.", ["CC-BY-3.0"]),
+        ("This work is not distributed under the terms of the MIT License.", []),
         ("This work is not licensed under the MIT License.", []),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("Licensed under the Acme License.", []),
