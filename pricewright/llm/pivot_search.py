@@ -7,7 +7,7 @@ q.x = (|q|^2 + |x|^2 - |q - x|^2) / 2, that gap bounds the score of the whole an
 
 A search first looks where each query itself would be filed, which gives it a score to beat. It
 then expands to the annuli whose bound reaches that score, and stops short of all others. How much
-is skipped depends on how clustered the vectors are. Only the pivots are broadcast.
+is skipped depends on how clustered the vectors are. Only a row per pivot is ever broadcast.
 """
 
 import math
@@ -37,6 +37,8 @@ ANNULUS_ROWS = 64
 SHARD_BYTES = 1 << 20
 BLOCK_ROWS = 256
 ROWS_PER_STEP = 2048
+# The blocks and shards of a pivot meet in tiles of about this many of each.
+BLOCKS_PER_TILE, SHARDS_PER_TILE = 256, 32
 # Bounds are loosened by this share of the squared norms, far more than rounding can move them.
 SLACK = 1e-6
 
@@ -44,8 +46,9 @@ SHARDS = (
     "pivot long, shard long, inner double, outer double, max_norm double,"
     " ids binary, radii binary, vectors binary"
 )
+SHARD_CONTENTS = ("ids", "radii", "vectors")
 BLOCKS = (
-    "pivot long, block long, low double, high double,"
+    "pivot long, n_shards long, block long, low double, high double,"
     " query_ids binary, distances binary, floors binary, queries binary"
 )
 MATCHES = "query_id long, vec_id long, score double"
@@ -71,12 +74,13 @@ def top_inner_products(
 
 @dataclass(frozen=True)
 class Pivots:
-    """The pivots, with the extent of the vectors around each and their largest squared norm."""
+    """The pivots, with the extent, largest squared norm and shard count of each one's vectors."""
 
     points: np.ndarray
     inner: np.ndarray
     outer: np.ndarray
     max_norm: np.ndarray
+    n_shards: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -100,26 +104,25 @@ class PivotIndex:
 
     def home_visits(self, queries: DataFrame) -> DataFrame:
         """Pair blocks of queries with the closest shards around their nearest pivot."""
-        visits = self._visits(queries.withColumn("floor", F.lit(-math.inf)), at_home=True)
+        blocks = self._blocks(queries.withColumn("floor", F.lit(-math.inf)), at_home=True)
+        visits = _join_in_tiles(blocks, self.shards.drop(*SHARD_CONTENTS))
         closeness = F.rank().over(Window.partitionBy("pivot", "block").orderBy("gap"))
-        return visits.withColumn("closeness", closeness).where("closeness = 1")
+        closest = visits.withColumn("closeness", closeness).where("closeness = 1")
+        return closest.join(self.shards.select("shard", *SHARD_CONTENTS), "shard")
 
     def bounded_visits(self, queries: DataFrame) -> DataFrame:
         """Pair blocks of queries with every shard that may hold a score of at least ``floor``."""
-        return self._visits(queries, at_home=False).where("gap = 0")
+        return _join_in_tiles(self._blocks(queries, at_home=False), self.shards).where("gap = 0")
 
-    def _visits(self, queries: DataFrame, at_home: bool) -> DataFrame:
+    def _blocks(self, queries: DataFrame, at_home: bool) -> DataFrame:
         pivots = self.pivots
         blocks = queries.mapInArrow(lambda batches: _blocks(batches, pivots, at_home), BLOCKS)
-        directory = self.shards.select("pivot", "shard", "inner", "outer")
-        gap = F.greatest(F.col("inner") - F.col("high"), F.col("low") - F.col("outer"), F.lit(0.0))
         # Which queries share a block depends on their order, so a retry must not draw it anew.
-        return checkpoint(blocks).join(directory, "pivot").withColumn("gap", gap)
+        return checkpoint(blocks)
 
     def _score(self, visits: DataFrame) -> DataFrame:
         k = self.k
-        blocks = visits.select("shard", "query_ids", "distances", "floors", "queries")
-        work = blocks.join(self.shards.select("shard", "ids", "radii", "vectors"), "shard")
+        work = visits.select("query_ids", "distances", "floors", "queries", *SHARD_CONTENTS)
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -155,13 +158,41 @@ def build_pivot_index(
     rows = max(1, shard_bytes // (8 * width))
     shards = checkpoint(in_order.mapInArrow(lambda batches: _shards(batches, width, rows), SHARDS))
 
-    extents = np.tile([math.inf, -math.inf, 0.0], (len(points), 1))
-    summary = shards.groupBy("pivot").agg(F.min("inner"), F.max("outer"), F.max("max_norm"))
+    extents = np.tile([math.inf, -math.inf, 0.0, 0.0], (len(points), 1))
+    summary = shards.groupBy("pivot").agg(
+        F.min("inner"), F.max("outer"), F.max("max_norm"), F.count("*")
+    )
     for pivot, *extent in summary.collect():
         extents[pivot] = extent
     return PivotIndex(Pivots(points, *extents.T), shards, k)
 
 
+def _join_in_tiles(blocks: DataFrame, shards: DataFrame) -> DataFrame:
+    """Pair each pivot's blocks with its shards, and add the ``gap`` between their radii.
+
+    A pivot's blocks are dealt to the rows of a grid and its shards to the columns, and each tile is
+    a join key. So a pivot with a third of all vectors or queries is no hot key, and a block is
+    copied once per column rather than once per shard. Unvisited pivots' shards are not shuffled.
+    """
+    grids = blocks.groupBy("pivot").agg(
+        F.ceil(F.count("*") / BLOCKS_PER_TILE).alias("n_rows"),
+        F.ceil(F.max("n_shards") / SHARDS_PER_TILE).alias("n_columns"),
+    )
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    in_rows = blocks.join(F.broadcast(grids), "pivot").select(
+        *blocks.columns,
+        F.pmod(F.xxhash64("block"), n_rows).alias("row"),
+        F.explode(F.sequence(F.lit(0), n_columns - 1)).alias("column"),
+    )
+    in_columns = shards.join(F.broadcast(grids), "pivot").select(
+        *shards.columns,
+        F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("row"),
+        F.pmod(F.xxhash64("shard"), n_columns).alias("column"),
+    )
+    gap = F.greatest(F.col("inner") - F.col("high"), F.col("low") - F.col("outer"), F.lit(0.0))
+    return in_rows.join(in_columns.hint("merge"), ["pivot", "row", "column"]).withColumn("gap", gap)
+
+
 def _squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
@@ -232,6 +263,7 @@ def _blocks(
             for rows in np.split(visitors, range(BLOCK_ROWS, len(visitors), BLOCK_ROWS)):
                 block = {
                     "pivot": pivot,
+                    "n_shards": int(pivots.n_shards[pivot]),
                     "block": ids[rows[0]],
                     "low": (distance[rows] - reach[rows, pivot]).min(),
                     "high": (distance[rows] + reach[rows, pivot]).max(),

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.llm import queries
+from pricewright.llm import pivot_search, queries
 from pricewright.llm.graph_search import build_neighbour_graph, nearest_neighbours
 from pricewright.llm.pivot_search import build_pivot_index, top_inner_products
 from pricewright.llm.recall import measure_recall
@@ -73,6 +73,22 @@ def test_bounds_spare_most_shards_of_clustered_vectors(spark):
     assert 0 < index.bounded_visits(query).count() < index.shards.count() / 2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_work_around_one_crowded_pivot_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "BLOCKS_PER_TILE", 2)
+    monkeypatch.setattr(pivot_search, "SHARDS_PER_TILE", 4)
+    rows = list(enumerate(clustered(5, 900, 16, 300).tolist()))
+    index = build_pivot_index(embeddings(spark, rows), 5, sample_size=1, shard_bytes=8 * 16 * 20)
+    asked = embeddings(spark, rows[::3])
+    assert sorted(rows_of(index.search(asked))) == sorted(brute_force(rows[::3], rows, 5))
+
+    unbounded = asked.toDF("vec_id", "vector").withColumn("floor", F.lit(-math.inf))
+    visits = index.bounded_visits(unbounded).groupBy("pivot", F.spark_partition_id()).count()
+    pivots, _, loads = zip(*visits.collect())
+    assert set(pivots) == {0}
+    assert max(loads) < sum(loads) / 2
+
+
 def test_odd_rows_in_exact_search(spark):
     rows = [(1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [3.0]), (2, [7.0, 7.0]), (3, []), *UNUSABLE]
     table = with_clashing_columns(embeddings(spark, rows))
