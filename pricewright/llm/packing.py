@@ -3,14 +3,18 @@
 The plan is made from the histogram of piece lengths, which has at most ``capacity`` entries however
 large the corpus is. It is a list of patterns, each with the number of sequences that follow it.
 Spark then numbers the pieces of each length, and that number gives a piece its slot.
+
+Some lengths cannot be combined well: documents of just over half a sequence would each take a whole
+one. The plan shows that beforehand, and the documents are then cut into finer pieces.
 """
 
+import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.encoding import ID_BYTES, encode_documents
@@ -18,6 +22,7 @@ from pricewright.llm.tables import staged
 from pricewright.operators.ordering import with_row_number
 from pricewright.session import small_table
 
+PIECE_ORDER = ["length", "doc_id", "start"]
 SLOTS = "length long, first long, last long, sequence long, per_sequence long, offset long"
 
 
@@ -28,13 +33,29 @@ def pack_documents(
     capacity: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_excess: float = 0.02,
+    carry: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
     """Tokenize documents, and give each of their pieces a place in a sequence.
 
-    This is ``place_pieces`` after ``cut_pieces``. ``assemble_sequences`` joins up the result.
+    This is ``place_pieces`` after ``cut_pieces``, which say what becomes of odd rows. The grain is
+    the coarsest that needs at most ``max_excess`` more sequences than the fewest possible. An
+    infinite ``max_excess`` never cuts a document that fits in one sequence. A finer grain costs a
+    second pass over the texts.
+
+    ``assemble_sequences`` joins up the result. If a digest of each piece's ``ids`` will do,
+    ``carry`` takes it before anything is stored or shuffled.
     """
-    pieces = cut_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col)
-    return place_pieces(pieces, capacity)
+
+    def stored_pieces(grain: int) -> tuple[DataFrame, dict[int, int]]:
+        pieces = cut_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col, grain)
+        return _stored(pieces.withColumn("ids", carry(F.col("ids"))), capacity)
+
+    pieces, histogram = stored_pieces(capacity)
+    grain = coarsest_grain(histogram, capacity, max_excess)
+    if grain < capacity:
+        pieces, histogram = stored_pieces(grain)
+    return _placed(pieces, histogram, capacity)
 
 
 def cut_pieces(
@@ -44,8 +65,11 @@ def cut_pieces(
     capacity: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
+    grain: int | None = None,
 ) -> DataFrame:
-    """Encode each document, append ``end_id``, and cut it only if it exceeds ``capacity``.
+    """Encode each document, append ``end_id``, and cut off as many full sequences as it holds.
+
+    The rest stays whole, unless it is to be cut after every ``grain`` ids.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens`` for each piece. A null or
     empty text is the end id alone, and a long one gives as many full pieces as it needs. Every row
@@ -59,12 +83,15 @@ def cut_pieces(
         (F.col("n_tokens") + 1).alias("doc_tokens"),
     )
     start, total = F.col("start"), F.col("doc_tokens")
-    starts = F.sequence(F.lit(0).cast("long"), total - 1, F.lit(capacity))
+    step, rest = F.lit(grain or capacity), total - total % capacity
+    cuts = F.array_union(F.sequence(F.lit(0), rest, F.lit(capacity)), F.sequence(rest, total, step))
+    starts = F.array_remove(cuts, total)
+    length = F.when(start < rest, capacity).otherwise(F.least(total - start, step))
     return ended.withColumn("start", F.explode(starts)).select(
         "doc_id",
         "start",
-        F.least(total - start, F.lit(capacity)).alias("length"),
-        F.substring("ids", ID_BYTES * start + 1, ID_BYTES * capacity).alias("ids"),
+        length.alias("length"),
+        F.substring("ids", ID_BYTES * start + 1, ID_BYTES * length).alias("ids"),
         "doc_tokens",
     )
 
@@ -76,24 +103,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     the order of ``doc_id`` and ``start``, so the result does not depend on partitioning; pieces
     that tie in all three are interchangeable. Other columns pass through.
     """
-    keys = ["length", "doc_id", "start"]
-    pieces = staged(pieces.select(*keys, F.struct("*").alias("piece")), "pieces")
-    length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(length).count().collect())
-    if None in histogram:
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    slots = small_table(pieces.sparkSession, _slots(histogram, capacity), SLOTS)
-    placed = with_row_number(pieces, "number", keys).join(F.broadcast(slots), "length")
-    return (
-        placed.where("number BETWEEN first AND last")
-        .select(
-            F.col("piece")
-            .withField("sequence_id", F.expr("sequence + (number - first) DIV per_sequence"))
-            .withField("offset", F.expr("offset + (number - first) % per_sequence * length"))
-            .alias("piece")
-        )
-        .select("piece.*")
-    )
+    return _placed(*_stored(pieces, capacity), capacity)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -107,6 +117,18 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
+def coarsest_grain(histogram: Mapping[int, int], capacity: int, max_excess: float) -> int:
+    """Halve the grain until the plan is within a share ``max_excess`` of the fewest sequences.
+
+    That can always be met, since every sequence but the last has less room left than one grain.
+    """
+    fewest = math.ceil(sum(length * count for length, count in histogram.items()) / capacity)
+    grain = capacity
+    while grain > 1 and _n_sequences(histogram, capacity, grain) > (1 + max_excess) * fewest:
+        grain //= 2
+    return grain
+
+
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Yield multisets of lengths, and how often to use each, until all pieces are placed.
 
@@ -154,6 +176,42 @@ def tightest_fill(lengths: list[int], stock: Mapping[int, int], room: int) -> Co
     return chosen
 
 
+def _n_sequences(histogram: Mapping[int, int], capacity: int, grain: int) -> int:
+    """Count the sequences needed if all but the full pieces were cut after every ``grain`` ids."""
+    finer = Counter()
+    for length, count in histogram.items():
+        step = capacity if length == capacity else grain
+        finer[step] += length // step * count
+        finer[length % step] += count
+    del finer[0]
+    return sum(repeats for _, repeats in plan_patterns(finer, capacity))
+
+
+def _stored(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    """Store each row as ``piece`` beside its sort keys, and count the pieces of each length."""
+    pieces = staged(pieces.select(*PIECE_ORDER, F.struct("*").alias("piece")), "pieces")
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(length).count().collect())
+    if None in histogram:
+        raise ValueError(f"every piece must have a length from 1 to {capacity}")
+    return pieces, histogram
+
+
+def _placed(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    slots = small_table(stored.sparkSession, _slots(histogram, capacity), SLOTS)
+    placed = with_row_number(stored, "number", PIECE_ORDER).join(F.broadcast(slots), "length")
+    return (
+        placed.where("number BETWEEN first AND last")
+        .select(
+            F.col("piece")
+            .withField("sequence_id", F.expr("sequence + (number - first) DIV per_sequence"))
+            .withField("offset", F.expr("offset + (number - first) % per_sequence * length"))
+            .alias("piece")
+        )
+        .select("piece.*")
+    )
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Assign ranges of piece numbers, counted from 1 in order of length, to the patterns."""
     lengths = sorted(histogram)

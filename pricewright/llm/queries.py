@@ -9,11 +9,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm import packing
 from pricewright.llm.encoding import encode_documents
 from pricewright.llm.graph_search import nearest_neighbours
 from pricewright.llm.licenses import scan_licenses
 from pricewright.llm.line_dedup import drop_repeated_lines
+from pricewright.llm.packing import pack_documents
 from pricewright.llm.pivot_search import top_inner_products
 from pricewright.llm.quality import score_quality
 from pricewright.llm.simhash import near_duplicate_groups
@@ -112,9 +112,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """Pack documents, carrying a checksum of each piece's ids in place of the ids."""
     path = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_pieces(docs, path, END_ID, SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return packing.place_pieces(digests, SEQUENCE_TOKENS)
+    pieces = pack_documents(docs, path, END_ID, SEQUENCE_TOKENS, carry=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:

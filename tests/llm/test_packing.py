@@ -1,5 +1,6 @@
 """Packing: optimal fills against brute force, and a round trip from documents to sequences."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -80,6 +81,40 @@ def test_every_id_of_every_row_can_be_read_back_from_the_sequences(spark, word_t
     )
 
 
+@pytest.mark.parametrize(
+    "histogram, max_excess, grain",
+    [
+        ({1_500: 1_000, 548: 1_000, 2_048: 7}, 0, 2_048),
+        ({1_025: 1_000}, 0.02, 1_024),
+        ({1_025: 1_000}, math.inf, 2_048),
+        ({700: 1_000}, 0.03, 512),
+        ({700: 2}, 0, 2_048),
+        ({}, math.inf, 2_048),
+    ],
+)
+def test_the_grain_is_no_finer_than_the_lengths_demand(histogram, max_excess, grain):
+    assert packing.coarsest_grain(histogram, 2_048, max_excess) == grain
+
+
+def test_lengths_that_do_not_combine_are_cut_until_they_do(spark, word_tokenizer_path):
+    # Each digit is one id, so with the end id every text has a rest of 1,900 or none.
+    rng, library = random.Random(3), Tokenizer.from_file(word_tokenizer_path)
+    sizes = [1_899] * 60 + [2_047, 2_048 + 1_899]
+    texts = ["".join(rng.choices("0123456789", k=size)) for size in sizes]
+    ids = [np.array([*library.encode(text).ids, 1], "<u4") for text in texts]
+    pieces = queries.packing_manifest(documents(spark, enumerate(texts))).collect()
+    covered = [0] * len(texts)
+    for piece in sorted(pieces):
+        assert piece.start == covered[piece.doc_id]
+        covered[piece.doc_id] += piece.length
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    assert covered == [size + 1 for size in sizes]
+    assert sum(piece.length == 2_048 for piece in pieces) == 2
+    filled = filled_lengths(pieces)
+    assert max(filled) == 2_048
+    assert len(filled) <= 1.02 * math.ceil(sum(covered) / 2_048)
+
+
 def test_places_ignore_partitioning_and_other_columns(spark):
     pieces = small_table(spark, [(at, 0, 1 + at % 9) for at in range(200)], PIECES)
     extras = ["number", "piece", "first", "_slice"]
