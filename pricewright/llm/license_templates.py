@@ -6,7 +6,8 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Every notice holds one of these words, so text far from all of them needs no closer look.
 CUES = frozenset(
-    {"copyright", "domain", "licence", "licenced", "license", "licensed", "permission", "reserved"}
+    "copyright domain licence licenced license licensed permission reserved"
+    " agplv cc commons gplv lgplv unlicense".split()
 )
 
 # Words that reverse a notice when they stand in it or just before it.
@@ -16,7 +17,7 @@ NEGATIONS = frozenset({"neither", "never", "no", "nor", "not"})
 NAMES = frozenset(
     "affero apache artistic attribution boost bsd cc commons eclipse gnu isc lesser library mit"
     " mozilla nc nd noderivatives noncommercial sa sharealike unlicense zlib"
-    " agpl bsl epl gfdl gpl lgpl mpl".split()
+    " agpl agplv bsl epl gfdl gpl gplv lgpl lgplv mpl".split()
 )
 
 # What a one-line notice calls each license.
@@ -41,6 +42,15 @@ TITLES = {
     "Zlib": "the zlib License",
 }
 
+# The customary abbreviations of the GNU licenses.
+ABBREVIATIONS = {
+    "AGPL-3.0": "AGPLv3",
+    "GPL-2.0": "GPLv2",
+    "GPL-3.0": "GPLv3",
+    "LGPL-2.1": "LGPLv2.1",
+    "LGPL-3.0": "LGPLv3",
+}
+
 # The Creative Commons licenses, by their short and their full terms.
 COMMONS_TERMS = {
     "BY": "Attribution",
@@ -57,6 +67,9 @@ COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
 # How a one-line notice leads up to the title. Another verb is within the edits allowed.
 LEAD_INS = ("Licensed under", "Licensed under the terms of")
 
+# The labels that stand before a bare identifier in file headers and package metadata.
+LABELS = ("SPDX-License-Identifier:", "License:")
+
 GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
     " the GNU {} Public License as published by the Free Software Foundation, either version {} of"
@@ -108,8 +121,9 @@ GRANTS = {
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Return (license, wording) for the grants, the one-line notices and the SPDX tags."""
-    titles = list(TITLES.items())
+    """Return (license, wording) for the grants, the one-line notices and the labelled names."""
+    titles = [*TITLES.items(), *ABBREVIATIONS.items()]
+    titles += [(name, f"the {short}") for name, short in ABBREVIATIONS.items()]
     for (short, full), version in product(COMMONS_TERMS.items(), COMMONS_EDITIONS):
         name, edition = f"CC-{short}-{version}", COMMONS_EDITIONS[version]
         titles.append((name, f"CC {short} {version}"))
@@ -117,5 +131,6 @@ def standard_templates() -> list[tuple[str, str]]:
     return [
         *GRANTS.items(),
         *((name, f"{lead_in} {title}.") for lead_in, (name, title) in product(LEAD_INS, titles)),
-        *((name, f"SPDX-License-Identifier: {name}") for name in dict(titles)),
+        *((name, f"{label} {name}") for label, name in product(LABELS, dict(titles))),
+        *((name, f"License: {short}") for name, short in ABBREVIATIONS.items()),
     ]

@@ -21,11 +21,24 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pricewright.functions.columns import column
 from pricewright.llm.license_templates import CUES, NAMES, NEGATIONS, standard_templates
 
+# The colon that makes a label of 'License' is wording, unlike all other punctuation.
+LABEL_COLON = r':(?i:(?<=licen[cs]e:)|(?<=licen[cs]e":))'
 # A word is a run of letters or a version number. The numbers of list items are not wording.
-WORD = re.compile(r"^[^\w\n]*\d[.)](?= +\w)|([^\W\d_]+|\d+(?:\.\d+)*)", re.MULTILINE)
-COMPRESSION_LEVEL = 6
-# A template is aligned if it saves this share of its own length. A full copy saves about half.
-MIN_SAVING = 0.2
+WORD = re.compile(
+    rf"^[^\w\n]*\d[.)](?= +\w)|([^\W\d_]+|\d+(?:\.\d+)*|{LABEL_COLON})", re.MULTILINE
+)
+ANY_CUE = f"(^|[^a-z])({'|'.join(sorted(CUES))})([^a-z]|$)"
+# In this mode unmatched bytes are stored as they are. Entropy coding them would move the sizes by
+# more than a short notice saves.
+COMPRESSION = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 4,
+    "hash_log": 12,
+    "window_log": 21,
+}
+# A template is aligned if it saves this share of its own length, less the cost of one more match.
+MIN_SAVING, MATCH_BYTES = 0.2, 3
 # The cost of a difference that no notice may have.
 FORBIDDEN = 1_000_000
 NOTICE = pa.struct(
@@ -77,7 +90,7 @@ def scan_licenses(
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = TemplateMatcher(templates, min_similarity)
         for texts in batches:
-            has_cue = pc.match_substring_regex(texts, "|".join(CUES), ignore_case=True)
+            has_cue = pc.match_substring_regex(texts, ANY_CUE, ignore_case=True)
             found = [
                 matcher.notices(text.as_py().decode(errors="replace")) if cued else []
                 for text, cued in zip(texts, has_cue.to_pylist())
@@ -102,8 +115,9 @@ class TemplateMatcher:
         self.min_similarity = min_similarity
         self.licenses = [name for name, _ in templates]
         self.wordings = [words_of(wording)[0] for _, wording in templates]
+        self.vocabulary = set().union(*self.wordings)
         dictionaries = [" ".join(words).encode() for words in self.wordings]
-        self.sizes = np.array([len(dictionary) for dictionary in dictionaries])
+        self.min_saved = [MIN_SAVING * len(dictionary) - MATCH_BYTES for dictionary in dictionaries]
         self.plain = _compressor(b"")
         self.primed = [_compressor(dictionary) for dictionary in dictionaries]
         stretch = 2 - min_similarity
@@ -138,12 +152,17 @@ class TemplateMatcher:
         return sorted(notices, key=lambda notice: notice["start"])
 
     def winners(self, block: list[str]) -> list[tuple[int, int]]:
-        """Rank the templates that shrink a block enough, as (template, bytes saved)."""
-        data = " ".join(["", *block, ""]).encode() + bytes(16)
+        """Rank the templates that shrink a block enough, as (template, bytes saved).
+
+        Words that no template has are masked. The compressor takes ever longer strides through
+        bytes that do not repeat, and would step over a short notice among them.
+        """
+        masked = (word if word in self.vocabulary else "?" for word in block)
+        data = " ".join(["", *masked, ""]).encode() + bytes(16)
         sizes = np.array([len(compressor.compress(data)) for compressor in self.primed])
         saved = len(self.plain.compress(data)) - sizes
         ranking = np.argsort(-saved, kind="stable")
-        return [(at, int(saved[at])) for at in ranking if saved[at] >= MIN_SAVING * self.sizes[at]]
+        return [(at, int(saved[at])) for at in ranking if saved[at] >= self.min_saved[at]]
 
     def _blocks(self, words: list[str]) -> Iterator[tuple[int, int]]:
         """Cover the words near cues with blocks that overlap by the longest possible notice."""
@@ -218,4 +237,5 @@ def _farthest_from_cue(words: list[str]) -> int:
 def _compressor(wording: bytes) -> zstandard.ZstdCompressor:
     content = bytes(8) + b" " + wording + b" " + bytes(8)
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary)
+    parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

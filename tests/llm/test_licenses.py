@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -33,6 +34,13 @@ def test_every_template_is_found_alone_and_inside_prose(matcher):
         assert licenses_in(matcher, f"{prose(at)} {wording.upper()} {prose(-at)}") == [name]
 
 
+def test_every_template_is_found_amid_words_that_do_not_compress(matcher):
+    rng = random.Random(5)
+    for name, wording in standard_templates():
+        noise = " ".join("".join(rng.choices(ascii_lowercase, k=20)) for _ in range(60))
+        assert licenses_in(matcher, f"{noise} {wording} {noise[::-1]}") == [name]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -43,6 +51,14 @@ def test_every_template_is_found_alone_and_inside_prose(matcher):
         ("This project is distributed under the terms of the MIT license.", ["MIT"]),
         ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
         ("Available under the Creative Commons Attribution 3.0 Unported License.", ["CC-BY-3.0"]),
+        ("Photo released under CC BY 4.0", ["CC-BY-4.0"]),
+        ("Released under GPLv3, with parts under the LGPLv2.1.", ["GPL-3.0", "LGPL-2.1"]),
+        ("Name: tool\nLicense: MIT\nRequires: nothing", ["MIT"]),
+        ('{"name": "tool", "license": "BSD-3-Clause"}', ["BSD-3-Clause"]),
+        ("Released under the MIT License: see the file beside this one.", ["MIT"]),
+        ("They renewed the license. MIT students cheered.", []),
+        ("The photo was not released under CC BY 4.0", []),
+        ("Sent by mail, cc: the editors, by 4 o'clock.", []),
         ("This work is not distributed under the terms of the MIT License.", []),
         ("This work is not licensed under the MIT License.", []),
         ("Licensed under the Apache License, Version 1.1.", []),
@@ -75,7 +91,7 @@ def test_compression_loses_no_notice_that_aligning_every_template_finds(matcher)
 
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_ROWS, (None, GRANTS["ISC"]), (1, f"{prose(0, 5_000)} {GRANTS['MIT']}")]
-    rows += [(2, "All rights reserved. " * 1_500)] * 2
+    rows += [(2, "All rights reserved. " * 1_500)] * 2 + [(3, "Shared under CC BY-SA 4.0")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)))
     assert "Exchange" not in plan_of(found)
     found = found.collect()
@@ -84,6 +100,7 @@ def test_odd_rows_and_very_long_texts(spark):
         (None, "ISC"): 1,
         (1, "MIT"): 1,
         (2, RESERVED): 3_000,
+        (3, "CC-BY-SA-4.0"): 1,
     }
 
 
