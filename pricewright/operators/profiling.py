@@ -41,28 +41,20 @@ def column_means(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def completeness(
-    df: DataFrame,
-    gaps: Mapping[str, Column],
-    by: Sequence[str] = (),
-    set_aside: Column | None = None,
-) -> DataFrame:
+def completeness(df: DataFrame, gaps: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Count the missing values of several fields, given a never-null test for each.
 
     One row per group and ``field_name``, with these columns:
 
-    - ``set_aside``: the rows that meet the condition of that name, and count nowhere else
-    - ``rows``: the group's other rows
+    - ``rows``: the group's rows
     - ``missing``: the rows that lack this field
     - ``empty_rows``: the rows that lack every field
     - ``valid_pct``: the share of the other rows that have this field; null if there are none
     """
-    counted = F.lit(True) if set_aside is None else ~set_aside
     totals = df.groupBy(*by).agg(
-        F.count_if(~counted).alias("set_aside"),
-        F.count_if(counted).alias("rows"),
-        F.count_if(counted & all_of(gaps.values())).alias("empty_rows"),
-        _counts([counted & gap for gap in gaps.values()]).alias("gaps"),
+        F.count("*").alias("rows"),
+        F.count_if(all_of(gaps.values())).alias("empty_rows"),
+        _counts(list(gaps.values())).alias("gaps"),
     )
     per_field = F.explode(F.map_from_arrays(constant_list(gaps), "gaps"))
     rows = F.col("rows")

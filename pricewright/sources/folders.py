@@ -30,12 +30,12 @@ def listed_files(scan: DataFrame) -> DataFrame:
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Have ``write`` create the folder ``path`` unless it exists, and return that path.
 
-    The folder is written under another name and then renamed. Where renaming is atomic, as on HDFS,
-    an interrupted write is therefore never taken for a whole one.
+    The folder is written under a name that Spark's readers skip, and then renamed. Where renaming
+    is atomic, as on HDFS, an interrupted write is therefore never taken for a whole one.
     """
     files, location = _locate(spark, path)
     if not files.exists(location):
-        draft = f"{path}-draft-{uuid.uuid4().hex}"
+        draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
         write(draft)
         if not files.rename(_locate(spark, draft)[1], location):
             raise OSError(f"could not publish {draft} as {path}")

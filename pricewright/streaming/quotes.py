@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright import cards, schemas
+from pricewright.functions.columns import constant_list
+from pricewright.functions.numbers import percent
 from pricewright.operators.joins import lookup_join
-from pricewright.operators.profiling import completeness, field_gaps
+from pricewright.operators.profiling import field_gaps
 from pricewright.plans.baseline import with_baseline
 from pricewright.session import checkpoint, new_folder
 from pricewright.sources.folders import write_once
@@ -17,6 +19,10 @@ from pricewright.streaming import sinks
 from pricewright.streaming.repeats import drop_repeats
 
 LATE_AFTER = timedelta(hours=24)
+DAILY_GAPS = (
+    "quote_day date, price_key string, late_quotes bigint, quotes bigint, missing bigint,"
+    " empty_quotes bigint"
+)
 WINDOW_DAYS = 7
 WINDOW_ERRORS = "window_start date, quotes bigint, squared_error double, absolute_error double"
 
@@ -30,25 +36,42 @@ def _quote_day() -> Column:
 
 
 def track_price_completeness(quotes: DataFrame, output: str) -> DataFrame:
-    """Keep each day's counts in ``completeness``, and append late quotes to ``late_quotes``."""
+    """Keep each day's counts in ``daily_gaps``, and append late quotes to ``late_quotes``.
+
+    One stream feeds both. A batch is reduced to its late quotes and a count for each day and
+    combination of missing prices, so the other quotes' prices are never shuffled.
+    """
+    spark = quotes.sparkSession
+    totals = KeyedTable(spark, f"{output}/daily_gaps", ["quote_day", "price_key"])
+    gaps = field_gaps(quotes, "prices")
     is_late = F.col("received_at") > F.col("quoted_at") + LATE_AFTER
-    once = drop_repeats(quotes, "quote_id").select("*", _quote_day())
-    days = completeness(once, field_gaps(once, "prices"), ["quote_day"], set_aside=is_late).select(
-        "quote_day",
-        F.col("field_name").alias("price_key"),
-        F.col("set_aside").alias("late_quotes"),
-        F.col("rows").alias("quotes"),
-        "missing",
-        F.col("empty_rows").alias("empty_quotes"),
-        "valid_pct",
+    marked = quotes.select(
+        "quote_id",
+        _quote_day(),
+        F.array(*gaps.values()).alias("gaps"),
+        F.when(is_late, F.struct("*")).alias("late"),
     )
-    keys = ["quote_day", "price_key"]
-    sinks.drain(
-        quotes.sparkSession,
-        sinks.upserting(days, output, "completeness", keys),
-        sinks.appending(drop_repeats(quotes.where(is_late), "quote_id"), output, "late_quotes"),
-    )
-    return sinks.upserted(days, output, "completeness", keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        groups = checkpoint(batch.groupBy("quote_day", "gaps", "late").count())
+        on_time = F.col("late").isNull()
+        late_quotes = groups.where(~on_time).select("late.*")
+        write_once(spark, f"{output}/late_quotes/batch_id={batch_id}", late_quotes.write.parquet)
+        counted = {
+            "late_quotes": ~on_time,
+            "quotes": on_time,
+            "missing": on_time & F.col("is_missing"),
+            "empty_quotes": on_time & F.array_min("gaps"),
+        }
+        per_key = F.explode(F.map_from_arrays(constant_list(gaps), "gaps"))
+        days = groups.select("*", per_key.alias("price_key", "is_missing")).groupBy(*totals.keys)
+        sums = [F.sum(test.cast("int") * F.col("count")).alias(to) for to, test in counted.items()]
+        sinks.add_to_totals(totals, days.agg(*sums), batch_id)
+
+    once = drop_repeats(marked, "quote_id")
+    sinks.drain(spark, sinks.each_batch(once, output, "daily_gaps", store))
+    valid = percent(F.col("quotes") - F.col("missing"), F.col("quotes") - F.col("empty_quotes"))
+    return totals.read(schema=DAILY_GAPS).withColumn("valid_pct", valid)
 
 
 def stream_price_completeness(

@@ -80,11 +80,13 @@ def test_one_stream_quarantines_each_broken_line_once_despite_replays(spark, tmp
     )
 
 
-def test_late_quotes_are_set_aside_once(spark, awkward_dir, tmp_path):
-    quotes.stream_price_completeness(spark, awkward_dir, str(tmp_path))
+def test_one_stream_sets_each_late_quote_aside_once_despite_replays(spark, tmp_path):
+    run, output = partial(quotes.stream_price_completeness, spark), tmp_path / "output"
+    data_dir, _ = feed_in_parts(tmp_path, "price_quotes", run)
+    assert len(os.listdir(output / "progress")) == 1
     assert_matches_sql(
-        spark.read.parquet(str(tmp_path / "late_quotes")).select("quote_id", "prices.eur"),
-        awkward_dir,
+        spark.read.parquet(str(output / "late_quotes")).select("quote_id", "prices.eur"),
+        data_dir,
         """SELECT DISTINCT quote_id, prices.eur FROM price_quotes
         WHERE received_at - quoted_at > '24 hours'""",
     )
