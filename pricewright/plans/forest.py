@@ -90,21 +90,22 @@ def mispriced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cards.read_eligible(spark, data_dir).withColumn(
         "fold_no", random_part(dict.fromkeys(PRICING_FOLDS, 1), ["id"], cards.SEED, "fold")
     )
-    encoder = FeatureEncoder(cards.FEATURES).fit(rows)
-    rows, fold = for_learning(rows, encoder, "id", "name", "price", "fold_no"), F.col("fold_no")
+    fold = F.col("fold_no")
     folds = [row.fold_no for row in rows.select(fold).distinct().collect()]
+    if len(folds) < 2:
+        unknown = {"prediction": "double", "difference": "double", "rank_no": "bigint"}
+        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()]
+        return rows.select("id", "name", "price", fold, *nulls)
+    encoder = FeatureEncoder(cards.FEATURES).fit(rows)
+    rows = for_learning(rows, encoder, "id", "name", "price", "fold_no")
 
     def price_fold(left_out: int) -> DataFrame:
-        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
-        if len(folds) > 1:
-            forest = regressors.forest("price").fit(rows.where(fold != left_out))
-            scored = forest.transform(rows.where(fold == left_out))
-        return checkpoint(scored.drop("features"))
+        forest = regressors.forest("price").fit(rows.where(fold != left_out))
+        return checkpoint(forest.transform(rows.where(fold == left_out)).drop("features"))
 
     priced = reduce(DataFrame.union, concurrently(spark, price_fold, folds))
     gaps = priced.withColumn("difference", F.col("price") - F.col("prediction"))
-    ranked = with_row_number(gaps, "rank_no", ["difference", "id"])
-    return ranked.withColumn("rank_no", F.when(F.col("prediction").isNotNull(), F.col("rank_no")))
+    return with_row_number(gaps, "rank_no", ["difference", "id"])
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,7 @@ def test_reports_without_a_usable_row(spark, nulls_dir, report):
     "report",
     [
         alternatives.lasso_keyword_selection,
+        forest.mispriced_cards,
         insights.comparable_cards,
         quotes.approx_price_quantiles,
         quotes.market_price_index,
