@@ -62,9 +62,13 @@ def permutation_importance(
     Returns ``family, slots, base_rmse, shuffled_rmse``. Two independent shuffles pair every row
     with a donor, one to one across the whole table, and all families are then scored in one pass.
     """
-    dense = test.select(key, label, vector_to_array(FEATURES_COLUMN).alias("own"))
-    donors = shuffle(dense.select(key, F.col("own").alias("donor")), [key], seed + 1).drop(key)
-    pairs = shuffle(dense, [key], seed).join(donors, "row_no")
+    features = F.col(FEATURES_COLUMN)
+    rows = shuffle(test.select(key, label, features.alias("own")), [key], seed)
+    donors = shuffle(test.select(key, features.alias("donor")), [key], seed + 1).drop(key)
+    # Spark sizes the vectors by the compressed files they came from, and would broadcast them all.
+    pairs = rows.join(donors.hint("merge"), "row_no").select(
+        label, *[vector_to_array(name).alias(name) for name in ("own", "donor")]
+    )
 
     blocks = {family: list(block) for family, block in groupby(slots, lambda slot: slot.family)}
     variants = {UNSHUFFLED: F.col("own")}
