@@ -21,21 +21,37 @@ TRAINING_PARTITIONS_SETTING = "spark.pricewright.trainingPartitions"
 BASE_PARTITIONS = 8
 ROWS_PER_EXTRA_PARTITION = 500_000
 
+# Spark ML's trees keep an integer per slot of a row, zeros too, and a few more per tree.
+BYTES_PER_SLOT = 4
+BYTES_PER_ROW = 1_300
+PARTITION_BYTES = 128 * 1024 * 1024
+
 
 def split_name(key: str, seed: int) -> Column:
     """Assign a row to 'train' or 'test' by its key alone."""
     return random_part(SPLIT_WEIGHTS, [key], seed)
 
 
+def tree_partitions(rows: int, slots: int) -> int:
+    """Count the partitions of bounded size that rows fill once Spark ML's trees expand them."""
+    return -(-rows * (BYTES_PER_ROW + BYTES_PER_SLOT * slots) // PARTITION_BYTES)
+
+
 def for_learning(df: DataFrame, encoder: Transformer, key: str, *columns: str) -> DataFrame:
     """Encode rows, and store key, features and ``columns`` in tasks sized for iterative learners.
 
     Rows are placed and ordered by their key. A seeded learner therefore draws the same samples
     whatever the layout of the input and the size of the cluster, and again after it has lost an
-    executor. Unless the session sets their number, there are 8 partitions and one per 500,000 rows.
+    executor. Unless the session sets their number, there are 8 partitions and one per 500,000 rows,
+    or as many more as keep the expanded slots of feature families within 128 MB each.
     """
-    chosen = df.sparkSession.conf.get(TRAINING_PARTITIONS_SETTING, None)
-    tasks = int(chosen) if chosen else BASE_PARTITIONS + df.count() // ROWS_PER_EXTRA_PARTITION
+    if chosen := df.sparkSession.conf.get(TRAINING_PARTITIONS_SETTING, None):
+        tasks = int(chosen)
+    else:
+        rows = df.count()
+        tasks = BASE_PARTITIONS + rows // ROWS_PER_EXTRA_PARTITION
+        if isinstance(encoder, FeatureModel):
+            tasks = max(tasks, tree_partitions(rows, len(encoder.slots)))
     placed = df.repartition(tasks, key).sortWithinPartitions(key)
     return checkpoint(encoder.transform(placed).select(key, FEATURES_COLUMN, *columns))
 
