@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import constant_list
 from pricewright.ml.encoder import FEATURES_COLUMN, stored_cells
 from pricewright.ml.regressors import MODEL_SEED
+from pricewright.ml.topics import fit_topics, infer_mixes
 from pricewright.ml.training import for_learning
 from pricewright.session import checkpoint
 
 TOPIC_LABEL_TERMS = 6
 # Dirichlet priors just above 1 let a text have few topics, and a topic few terms.
 TOPIC_CONCENTRATION = 1.05
+# Spark ML's learner shuffles a graph of all texts in every pass, which suits only this many.
+MAX_GRAPH_TEXTS = 500_000
 
 
 def cluster(encoded: DataFrame, k: int) -> DataFrame:
@@ -79,7 +82,8 @@ def topic_mixes(
     used = holders.count().groupBy(bucket_of(F.col("term")).alias("bucket")).agg(
         F.max(F.struct("count", "term")).alias("commonest")
     )
-    used = used.where(F.col("commonest.count") <= max(2, max_share * texts.count()))
+    total = texts.count()
+    used = used.where(F.col("commonest.count") <= max(2, max_share * total))
     mix, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
     if vocabulary := sorted(used.select("bucket", "commonest.term").collect()):
         vectorizer = CountVectorizerModel.from_vocabulary(
@@ -87,17 +91,25 @@ def topic_mixes(
         )
         hashed = texts.withColumn("terms", F.transform("terms", bucket_of))
         counted = for_learning(hashed, vectorizer, key)
-        lda = LDA(
-            k=topics,
-            seed=MODEL_SEED,
-            optimizer="em",
-            maxIter=passes,
-            docConcentration=[TOPIC_CONCENTRATION],
-            topicConcentration=TOPIC_CONCENTRATION,
-        ).fit(counted)
-        for topic in lda.describeTopics(TOPIC_LABEL_TERMS).collect():
-            labels[topic.topic] = " ".join(vocabulary[at].term for at in topic.termIndices)
-        texts = lda.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+        if total > MAX_GRAPH_TEXTS:
+            found = fit_topics(
+                counted, len(vocabulary), topics, passes, TOPIC_CONCENTRATION, MODEL_SEED
+            )
+            likeliest = enumerate((-found).argsort(kind="stable")[:, :TOPIC_LABEL_TERMS])
+            texts = infer_mixes(counted, key, found, TOPIC_CONCENTRATION)
+        else:
+            lda = LDA(
+                k=topics,
+                seed=MODEL_SEED,
+                optimizer="em",
+                maxIter=passes,
+                docConcentration=[TOPIC_CONCENTRATION],
+                topicConcentration=TOPIC_CONCENTRATION,
+            ).fit(counted)
+            likeliest = lda.describeTopics(TOPIC_LABEL_TERMS).drop("termWeights").collect()
+            texts = lda.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+        for topic, places in likeliest:
+            labels[topic] = " ".join(vocabulary[at].term for at in places)
         mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(mix)
     return texts.select(key, F.posexplode(mix).alias("topic_no", "weight")).select(
         key, "topic_no", constant_list(labels)[F.col("topic_no")].alias("topic_terms"), "weight"
