@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import constant_map
+from pricewright.ml import sparse_forest
 from pricewright.ml.encoder import FEATURES_COLUMN
 from pricewright.ml.families import MAX_TERMS
+from pricewright.ml.training import BASE_PARTITIONS, tree_partitions
 from pricewright.operators.joins import lookup_join
 
 MODEL_SEED = 42
@@ -50,6 +52,9 @@ class Forest(Estimator):
     """Fits two stages: a random forest, and a ``Clamp`` to the range of its training labels.
 
     A tree whose resample holds no row predicts 0, which could pull the mean out of that range.
+
+    Spark ML's learner visits every zero of a row. Where the rows it expands would overflow the base
+    partitions, ``sparse_forest`` therefore grows the trees, with the same settings.
     """
 
     def __init__(self, label: str, num_trees: int, max_depth: int):
@@ -57,7 +62,7 @@ class Forest(Estimator):
         self.label, self.num_trees, self.max_depth = label, num_trees, max_depth
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        trees = RandomForestRegressor(
+        learner = RandomForestRegressor(
             labelCol=self.label,
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
@@ -65,8 +70,19 @@ class Forest(Estimator):
             cacheNodeIds=True,
             # A pass per level makes a lineage too short to be worth a checkpoint.
             checkpointInterval=self.max_depth + 2,
-        ).fit(dataset)
-        low, high = dataset.agg(F.min(self.label), F.max(self.label)).first()
+        )
+        rows, low, high = dataset.agg(F.count("*"), F.min(self.label), F.max(self.label)).first()
+        described = dataset.schema[FEATURES_COLUMN].metadata.get("ml_attr", {})
+        slots = described.get("num_attrs")
+        if (
+            slots
+            and tree_partitions(rows, slots) > BASE_PARTITIONS
+            and self.max_depth <= sparse_forest.MAX_DEPTH
+            and "nominal" not in described.get("attrs", {})
+        ):
+            trees = sparse_forest.grow_forest(learner, dataset, rows, slots)
+        else:
+            trees = learner.fit(dataset)
         return PipelineModel([trees, Clamp(low, high)])
 
 
