@@ -41,3 +41,7 @@ def assert_tells_dear_from_cheap(result, rows, prediction="prediction"):
 
 def test_mispriced_cards(spark, large_dir):
     assert_tells_dear_from_cheap(forest.mispriced_cards(spark, large_dir), CARDS)
+
+
+def test_release_year_backtest(spark, large_dir):
+    assert_tells_dear_from_cheap(diagnostics.release_year_backtest(spark, large_dir), 30)
