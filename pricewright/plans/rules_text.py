@@ -52,7 +52,7 @@ def rules_text_price_model(
         return predict_held_out(data.rows, regressors.forest("price").fit(data.train), name)
 
     base, text = concurrently(spark, predict, designs)
-    both = base.join(text.select("id", "text_prediction"), "id")
+    both = base.join(text.select("id", "text_prediction").hint("merge"), "id")
     scored = checkpoint(both.select("id", "price", "held_out", *designs))
     output = output or new_folder(spark, "rules-text")
     write_report(f"{output}/metrics", score_models(scored, "price", list(designs)))

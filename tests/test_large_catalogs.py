@@ -45,3 +45,9 @@ def test_mispriced_cards(spark, large_dir):
 
 def test_release_year_backtest(spark, large_dir):
     assert_tells_dear_from_cheap(diagnostics.release_year_backtest(spark, large_dir), 30)
+
+
+def test_rules_text_price_model(spark, large_dir):
+    result = rules_text.rules_text_price_model(spark, large_dir)
+    for name in ("base_prediction", "text_prediction"):
+        assert_tells_dear_from_cheap(result, CARDS, name)
