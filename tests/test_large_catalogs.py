@@ -51,3 +51,9 @@ def test_rules_text_price_model(spark, large_dir):
     result = rules_text.rules_text_price_model(spark, large_dir)
     for name in ("base_prediction", "text_prediction"):
         assert_tells_dear_from_cheap(result, CARDS, name)
+
+
+def test_model_refresh_job(spark, large_dir):
+    result = refresh.model_refresh_job(spark, large_dir)
+    for name in ("old_prediction", "new_prediction"):
+        assert_tells_dear_from_cheap(result, CARDS, name)
