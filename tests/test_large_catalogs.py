@@ -57,3 +57,11 @@ def test_model_refresh_job(spark, large_dir):
     result = refresh.model_refresh_job(spark, large_dir)
     for name in ("old_prediction", "new_prediction"):
         assert_tells_dear_from_cheap(result, CARDS, name)
+
+
+def test_forest_tuning(spark, large_dir):
+    table = forest.forest_tuning(spark, large_dir).toPandas()
+    (best,) = table[table.is_best].itertuples()
+    assert len(table) == 4
+    assert best.cv_rmse == table.cv_rmse.min()
+    assert best.test_rmse < best.baseline_rmse
