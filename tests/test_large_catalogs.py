@@ -65,3 +65,7 @@ def test_forest_tuning(spark, large_dir):
     assert len(table) == 4
     assert best.cv_rmse == table.cv_rmse.min()
     assert best.test_rmse < best.baseline_rmse
+
+
+def test_stream_price_scoring(spark, large_dir):
+    assert_tells_dear_from_cheap(updates.stream_price_scoring(spark, large_dir), 2)
