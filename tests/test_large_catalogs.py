@@ -69,3 +69,9 @@ def test_forest_tuning(spark, large_dir):
 
 def test_stream_price_scoring(spark, large_dir):
     assert_tells_dear_from_cheap(updates.stream_price_scoring(spark, large_dir), 2)
+
+
+def test_forest_error_breakdown(spark, large_dir):
+    table = diagnostics.forest_error_breakdown(spark, large_dir).toPandas()
+    assert set(table.groupby("dimension").cards.sum()) == {CARDS}
+    assert (table.rmse < 3).all()
