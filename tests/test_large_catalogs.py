@@ -75,3 +75,9 @@ def test_forest_error_breakdown(spark, large_dir):
     table = diagnostics.forest_error_breakdown(spark, large_dir).toPandas()
     assert set(table.groupby("dimension").cards.sum()) == {CARDS}
     assert (table.rmse < 3).all()
+
+
+def test_forest_fit(spark, large_dir):
+    table = forest.forest_fit(spark, large_dir).toPandas()
+    assert table.importance.sum() == pytest.approx(1)
+    assert set(table.family[table.importance > 0]) == {"cmc", "power", "toughness"}
