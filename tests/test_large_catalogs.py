@@ -81,3 +81,7 @@ def test_forest_fit(spark, large_dir):
     table = forest.forest_fit(spark, large_dir).toPandas()
     assert table.importance.sum() == pytest.approx(1)
     assert set(table.family[table.importance > 0]) == {"cmc", "power", "toughness"}
+
+
+def test_forest_predict(spark, large_dir):
+    assert_tells_dear_from_cheap(forest.forest_predict(spark, large_dir), CARDS)
