@@ -85,3 +85,9 @@ def test_forest_fit(spark, large_dir):
 
 def test_forest_predict(spark, large_dir):
     assert_tells_dear_from_cheap(forest.forest_predict(spark, large_dir), CARDS)
+
+
+def test_model_comparison(spark, large_dir):
+    result = alternatives.model_comparison(spark, large_dir)
+    for name in ("by_linear", "by_forest", "by_boosting"):
+        assert_tells_dear_from_cheap(result, CARDS, name)
