@@ -91,3 +91,9 @@ def test_model_comparison(spark, large_dir):
     result = alternatives.model_comparison(spark, large_dir)
     for name in ("by_linear", "by_forest", "by_boosting"):
         assert_tells_dear_from_cheap(result, CARDS, name)
+
+
+def test_prediction_explanations(spark, large_dir):
+    per_card = diagnostics.prediction_explanations(spark, large_dir).toPandas().groupby("id")
+    expected = dict(support.rows_of(forest.forest_predict(spark, large_dir), "id", "prediction"))
+    assert dict(per_card.baseline.first() + per_card.contribution.sum()) == pytest.approx(expected)
