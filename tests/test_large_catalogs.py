@@ -97,3 +97,7 @@ def test_prediction_explanations(spark, large_dir):
     per_card = diagnostics.prediction_explanations(spark, large_dir).toPandas().groupby("id")
     expected = dict(support.rows_of(forest.forest_predict(spark, large_dir), "id", "prediction"))
     assert dict(per_card.baseline.first() + per_card.contribution.sum()) == pytest.approx(expected)
+
+
+def test_prediction_report(spark, large_dir):
+    assert_tells_dear_from_cheap(forest.prediction_report(spark, large_dir), 20)
