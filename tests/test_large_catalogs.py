@@ -101,3 +101,7 @@ def test_prediction_explanations(spark, large_dir):
 
 def test_prediction_report(spark, large_dir):
     assert_tells_dear_from_cheap(forest.prediction_report(spark, large_dir), 20)
+
+
+def test_log_price_forest(spark, large_dir):
+    assert_tells_dear_from_cheap(alternatives.log_price_forest(spark, large_dir), CARDS)
