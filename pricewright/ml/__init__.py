@@ -1 +1,8 @@
 """Feature encoding, regressors and their evaluation, on top of Spark ML."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this code with them, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, TaskContext
+from pyspark import RDD, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,6 @@ def to_blocks(df: DataFrame, pack: Callable[[int, Iterator[pa.RecordBatch]], Ite
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in pack(TaskContext.get().partitionId(), batches):
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
     return df.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))

@@ -11,11 +11,12 @@ labels travel as the two parts of one complex number, so that one addition serve
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
+from pyspark import Broadcast, SparkContext, StorageLevel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def grow_forest(
         *cell_lists(),
     )
     placed = numbered.repartition(tasks, "row_no").sortWithinPartitions("row_no")
-    shared = context.broadcast(plan)
+    shared = _share(context, plan)
     blocks = to_blocks(placed, partial(_pack, shared)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for depth in range(settings.getMaxDepth()):
@@ -96,7 +97,7 @@ def grow_forest(
             if (level == NO_SPLIT).all():
                 break
             plan = plan._replace(levels=(*plan.levels, level.reshape(plan.trees, -1)))
-            shared = context.broadcast(plan)
+            shared = _share(context, plan)
         leaves = blocks.flatMap(partial(_leaf_moments, shared)).reduceByKey(np.add).collectAsMap()
     finally:
         blocks.unpersist()
@@ -105,6 +106,11 @@ def grow_forest(
     return forest_model(train.sparkSession, settings, slots, splits, moments)
 
 
+def _share(context: SparkContext, plan: Plan) -> Broadcast:
+    """Broadcast a plan's fields without its class, which executors may be unable to import."""
+    return context.broadcast(SimpleNamespace(**plan._asdict()))
+
+
 def _find_bins(train: DataFrame, rows: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the upper end of each slot's bins, and its usual bin.
 
