@@ -105,3 +105,15 @@ def test_prediction_report(spark, large_dir):
 
 def test_log_price_forest(spark, large_dir):
     assert_tells_dear_from_cheap(alternatives.log_price_forest(spark, large_dir), CARDS)
+
+
+def test_boosted_price_model(spark, large_dir, monkeypatch):
+    fit = GBTRegressor.fit
+
+    def fit_in_bounded_tasks(learner, train):
+        rows_per_task = train.count() / train.rdd.getNumPartitions()
+        assert rows_per_task * training.BYTES_PER_ROW <= training.PARTITION_BYTES
+        return fit(learner, train)
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit_in_bounded_tasks)
+    assert_tells_dear_from_cheap(alternatives.boosted_price_model(spark, large_dir), CARDS)
