@@ -35,6 +35,8 @@ MIN_BLOCKS = 8
 NODE_GROUPS_PER_BLOCK = 8
 # The nodes and weights of this many rows stay in the processor's cache.
 ROWS_PER_STEP = 512
+# In a level of more nodes, looking up each row's split is cheaper than splitting sets of rows.
+MAX_ROW_SETS = 64
 NO_SPLIT = -1
 
 
@@ -54,7 +56,7 @@ class Plan(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Rows with their weight in every tree and, per slot, the rows in each unusual bin."""
+    """Labels, per tree the weight of every row, and per slot the rows in each unusual bin."""
 
     number: int
     labels: np.ndarray
@@ -154,11 +156,11 @@ def _pack(shared: Broadcast, number: int, batches: Iterator[pa.RecordBatch]) ->
         rows = np.flatnonzero(bins != int(plan.usual_bins[slot])).astype(np.int32)
         bins = bins[rows]
         unusual.append({int(at): rows[bins == at] for at in np.unique(bins)})
-    weights = np.ones((len(labels), plan.trees), np.uint8)
+    weights = np.ones((plan.trees, len(labels)), np.uint8)
     if plan.bootstrap:
         draws = np.random.default_rng([plan.seed, 0, number])
         for tree in range(plan.trees):
-            weights[:, tree] = draws.poisson(1, len(labels))
+            weights[tree] = draws.poisson(1, len(labels))
     yield Block(number, labels, weights, unusual)
 
 
@@ -169,7 +171,7 @@ def _places_by_group(group_of: np.ndarray, groups: int) -> Sequence[np.ndarray]:
 
 def _reached_nodes(plan: Plan, block: Block) -> Iterator[np.ndarray]:
     """Yield per tree the node that each row has reached, by splitting sets of rows held as bits."""
-    size, depth = len(block.labels), len(plan.levels)
+    size = len(block.labels)
     splits = np.unique(np.concatenate([[NO_SPLIT], *map(np.ravel, plan.levels)]))
     goes_right = np.zeros((len(splits), -(-size // 8)), np.uint8)
     for place, split in enumerate(splits[1:].tolist(), 1):
@@ -178,15 +180,21 @@ def _reached_nodes(plan: Plan, block: Block) -> Iterator[np.ndarray]:
         for at, rows in block.unusual[slot].items():
             beyond[rows] = at > last_left
         goes_right[place] = np.packbits(beyond)
-    members = np.empty((2**depth, goes_right.shape[1]), np.uint8)
+    byte, bit = np.arange(size) // 8, (0x80 >> np.arange(size) % 8).astype(np.uint8)
+    members = np.empty((2 * MAX_ROW_SETS, goes_right.shape[1]), np.uint8)
     for tree in range(plan.trees):
         members[0], nodes = 0xFF, np.zeros(size, np.uint16)
         for level in plan.levels:
-            width = level.shape[1]
-            left, right = members[:width], members[width : 2 * width]
-            np.bitwise_and(left, goes_right[splits.searchsorted(level[tree])], out=right)
-            left ^= right
-            nodes += np.unpackbits(np.bitwise_or.reduce(right), count=size) * np.uint16(width)
+            width, chosen = level.shape[1], splits.searchsorted(level[tree])
+            if width <= MAX_ROW_SETS:
+                left, right = members[:width], members[width : 2 * width]
+                np.bitwise_and(left, goes_right[chosen], out=right)
+                left ^= right
+                moved = np.unpackbits(np.bitwise_or.reduce(right), count=size)
+            else:
+                starts = chosen * goes_right.shape[1]
+                moved = (goes_right.take(starts.take(nodes) + byte) & bit) > 0
+            nodes += moved * np.uint16(width)
         yield nodes
 
 
@@ -194,11 +202,15 @@ def _bin_sums(shared: Broadcast, groups: int, block: Block) -> Iterator[tuple[in
     """Sum a block per node and unusual bin of the node's slots; the cell -1 has a node's total."""
     plan = shared.value
     depth, slots = len(plan.levels), len(plan.thresholds)
-    reached = np.array(list(_reached_nodes(plan, block))).T.astype(np.int32, order="C")
-    reached += np.arange(plan.trees, dtype=np.int32) << depth
     # A row that is not in a tree's resample goes to one further node, which never wants a slot.
     unsampled, units = plan.trees << depth, 1 + 1j * block.labels
-    np.maximum(reached, (block.weights == 0) * np.int32(unsampled), out=reached)
+    narrow = np.min_scalar_type(unsampled).type
+    reached = np.empty((plan.trees, len(units)), narrow)
+    for tree, nodes in enumerate(_reached_nodes(plan, block)):
+        left_out = (block.weights[tree] == 0) * narrow(unsampled)
+        reached[tree] = np.maximum(nodes + narrow(tree << depth), left_out)
+    reached = reached.T.copy()
+    weights = block.weights.T.copy()
 
     def summed(cell: int, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         sums, asks = np.zeros(unsampled, complex), np.zeros(unsampled + 1, bool)
@@ -208,7 +220,7 @@ def _bin_sums(shared: Broadcast, groups: int, block: Block) -> Iterator[tuple[in
             visits = reached.take(some, axis=0).ravel().astype(np.intp)
             kept = np.flatnonzero(asks.take(visits))
             weighted = units[some].take(kept // plan.trees)
-            weighted *= block.weights.take(some, axis=0).take(kept)
+            weighted *= weights.take(some, axis=0).take(kept)
             np.add.at(sums, visits.take(kept), weighted)
         nodes = nodes.compress(sums.real[nodes] > 0)
         return nodes.astype(np.int32), np.full(len(nodes), cell, np.int32), sums[nodes]
@@ -260,7 +272,8 @@ def _best_splits(shared: Broadcast, parts: Iterable[tuple]) -> tuple[np.ndarray,
 def _leaf_moments(shared: Broadcast, block: Block) -> Iterator[tuple[int, np.ndarray]]:
     """Yield per tree the rows, weight, label sum and sum of squares of each last node."""
     plan, labels = shared.value, block.labels
-    for tree, nodes in enumerate(_reached_nodes(plan, block)):
-        weights = block.weights[:, tree].astype(float)
-        terms = (weights > 0, weights, weights * labels, weights * labels**2)
+    squares = labels**2
+    for tree, reached in enumerate(_reached_nodes(plan, block)):
+        nodes, weights = reached.astype(np.intp), block.weights[tree].astype(float)
+        terms = (weights > 0, weights, weights * labels, weights * squares)
         yield tree, np.array([np.bincount(nodes, term, 2 ** len(plan.levels)) for term in terms])

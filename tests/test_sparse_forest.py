@@ -1,12 +1,15 @@
 """The forest for many rows against Spark ML's own learner."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
-from pricewright.ml import regressors, training
+from pricewright.ml import regressors, sparse_forest, training
 from pricewright.ml.metrics import rmse
 from pricewright.ml.sparse_forest import grow_forest
 from pricewright.session import checkpoint, small_table
@@ -62,3 +65,25 @@ def test_equal_labels_are_not_split(spark):
     grown = grow_forest(learner, train, ROWS, SLOTS)
     assert grown.totalNumNodes == 3
     assert predictions(grown, train) == pytest.approx(0.1)
+
+
+def test_rows_reach_deep_leaves_without_a_set_of_rows_per_node():
+    draws, rows, depth = np.random.default_rng(1), 50_001, 10
+    flags = draws.random((SLOTS, rows)) < 0.4
+    slots = [draws.integers(-1, SLOTS, (1, 2**level)) for level in range(depth)]
+    levels = [np.maximum(slot * sparse_forest.BINS, sparse_forest.NO_SPLIT) for slot in slots]
+    plan = SimpleNamespace(trees=1, levels=levels, usual_bins=np.zeros(SLOTS, int))
+    unusual = [{1: np.flatnonzero(flag)} for flag in flags]
+    block = SimpleNamespace(labels=np.zeros(rows), unusual=unusual)
+    expected = np.zeros(rows, int)
+    for (slot,) in slots:
+        expected += len(slot) * ((slot[expected] >= 0) & flags[slot[expected], np.arange(rows)])
+
+    tracemalloc.start()
+    try:
+        (reached,) = sparse_forest._reached_nodes(plan, block)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (reached == expected).all()
+    assert peak_bytes < rows * 2**depth / 8
