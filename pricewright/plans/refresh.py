@@ -11,7 +11,7 @@ from pricewright.ml.training import predict_held_out, split_name
 from pricewright.plans.catalog import merge_catalog
 from pricewright.plans.forest import train_forest
 from pricewright.plans.quotes import refresh_labels
-from pricewright.session import checkpoint, new_folder
+from pricewright.session import checkpoint, concurrently, new_folder
 from pricewright.sources.folders import add_version, latest_version
 from pricewright.sources.tables import read_table
 
@@ -39,15 +39,19 @@ def model_refresh_job(spark: SparkSession, data_dir: str, output: str | None = N
     creatures = cards.creatures(catalog).select("id", *cards.MODELLING_FIELDS).drop("price")
     examples = checkpoint(creatures.join(labels.where(F.col("price").isNotNull()), "id"))
 
-    if current_model(spark, output) is None:
-        add_version(spark, f"{output}/models", _train(cards.eligible(seed)).save)
-    models = {
-        "old_prediction": PipelineModel.load(current_model(spark, output)),
-        "new_prediction": _train(examples),
-    }
-    scored = examples.withColumn("held_out", split_name("id", cards.SEED) == "test")
+    def model_in_use() -> PipelineModel:
+        if current_model(spark, output) is None:
+            add_version(spark, f"{output}/models", _train(cards.eligible(seed)).save)
+        return PipelineModel.load(current_model(spark, output))
+
+    sides = {"old_prediction": model_in_use, "new_prediction": lambda: _train(examples)}
+    models = dict(zip(sides, concurrently(spark, lambda side: side(), sides.values())))
+    flagged = examples.withColumn("held_out", split_name("id", cards.SEED) == "test")
+    # A model encodes every row that it is given, even one whose prediction is never read.
+    tested, others = flagged.where(F.col("held_out")), flagged.where(~F.col("held_out"))
     for name, model in models.items():
-        scored = predict_held_out(scored, model, name).drop(FEATURES_COLUMN)
+        tested = predict_held_out(tested, model, name).drop(FEATURES_COLUMN)
+    scored = tested.unionByName(others, allowMissingColumns=True)
     scored = checkpoint(scored.select("id", "price", "quote_id", "held_out", *models))
 
     metrics = score_models(scored, "price", list(models))

@@ -1,6 +1,9 @@
 """The price models on a catalog that outgrows the base partitions, which are made tiny for that."""
 
+from threading import Barrier
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from pricewright.ml import training
@@ -59,6 +62,29 @@ def test_model_refresh_job(spark, large_dir):
         assert_tells_dear_from_cheap(result, CARDS, name)
 
 
+def test_a_refresh_trains_side_by_side_and_scores_only_held_out_cards(
+    spark, large_dir, monkeypatch
+):
+    train, transform = refresh.train_forest, PipelineModel.transform
+    both_started, scored_rows = Barrier(2, timeout=60), []
+
+    def train_beside_the_other(examples):
+        both_started.wait()
+        return train(examples)
+
+    def counted_transform(model, rows):
+        scored_rows.append(rows.count())
+        return transform(model, rows)
+
+    monkeypatch.setattr(refresh, "train_forest", train_beside_the_other)
+    monkeypatch.setattr(PipelineModel, "transform", counted_transform)
+    table = refresh.model_refresh_job(spark, large_dir).toPandas()
+    assert sorted(table.id) == list(range(CARDS))
+    assert scored_rows == [table.held_out.sum()] * 2
+    for name in ("old_prediction", "new_prediction"):
+        assert (table[name].notna() == table.held_out).all()
+
+
 def test_forest_tuning(spark, large_dir):
     table = forest.forest_tuning(spark, large_dir).toPandas()
     (best,) = table[table.is_best].itertuples()
