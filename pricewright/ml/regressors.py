@@ -1,7 +1,7 @@
 """The regressors and their settings. All but the baseline read the vector ``features``."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -23,6 +23,7 @@ from pricewright.functions.columns import constant_map
 from pricewright.ml import sparse_forest
 from pricewright.ml.encoder import FEATURES_COLUMN
 from pricewright.ml.families import MAX_TERMS
+from pricewright.ml.metrics import rmse
 from pricewright.ml.training import BASE_PARTITIONS, tree_partitions
 from pricewright.operators.joins import lookup_join
 
@@ -61,8 +62,9 @@ class Forest(Estimator):
         super().__init__()
         self.label, self.num_trees, self.max_depth = label, num_trees, max_depth
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        learner = RandomForestRegressor(
+    def learner(self) -> RandomForestRegressor:
+        """Return Spark ML's learner with this forest's settings."""
+        return RandomForestRegressor(
             labelCol=self.label,
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
@@ -71,19 +73,39 @@ class Forest(Estimator):
             # A pass per level makes a lineage too short to be worth a checkpoint.
             checkpointInterval=self.max_depth + 2,
         )
-        rows, low, high = dataset.agg(F.count("*"), F.min(self.label), F.max(self.label)).first()
-        described = dataset.schema[FEATURES_COLUMN].metadata.get("ml_attr", {})
-        slots = described.get("num_attrs")
-        if (
-            slots
-            and tree_partitions(rows, slots) > BASE_PARTITIONS
-            and self.max_depth <= sparse_forest.MAX_DEPTH
-            and "nominal" not in described.get("attrs", {})
-        ):
-            trees = sparse_forest.grow_forest(learner, dataset, rows, slots)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        rows, slots, ends = _extent(dataset, self.label)
+        if slots and self.max_depth <= sparse_forest.MAX_DEPTH:
+            trees = sparse_forest.grow_forest(self.learner(), dataset, rows, slots)
         else:
-            trees = learner.fit(dataset)
-        return PipelineModel([trees, Clamp(low, high)])
+            trees = self.learner().fit(dataset)
+        return PipelineModel([trees, Clamp(*ends)])
+
+
+def _extent(train: DataFrame, label: str) -> tuple[int, int | None, list[float]]:
+    """Return the number of rows, that of slots if ``sparse_forest`` suits, and the label's ends."""
+    rows, *ends = train.agg(F.count("*"), F.min(label), F.max(label)).first()
+    described = train.schema[FEATURES_COLUMN].metadata.get("ml_attr", {})
+    slots = described.get("num_attrs")
+    overflows = slots and tree_partitions(rows, slots) > BASE_PARTITIONS
+    return rows, slots if overflows and "nominal" not in described.get("attrs", {}) else None, ends
+
+
+def trial_errors(
+    learners: Sequence[Estimator], train: DataFrame, test: DataFrame, label: str
+) -> list[float]:
+    """Return each learner's RMSE on ``test``. Forests of many rows do their common work once."""
+    if learners and all(
+        type(each) is Forest and each.label == label and each.max_depth <= sparse_forest.MAX_DEPTH
+        for each in learners
+    ):
+        rows, slots, ends = _extent(train, label)
+        if slots:
+            settings = learners[0].learner()
+            sizes = [(each.num_trees, each.max_depth) for each in learners]
+            return sparse_forest.forest_errors(settings, sizes, train, rows, slots, test, ends)
+    return [each.copy().fit(train).transform(test).agg(rmse(label)).first()[0] for each in learners]
 
 
 def forest(label: str, num_trees: int = 100, max_depth: int = 10) -> Forest:

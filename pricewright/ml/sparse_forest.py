@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext, StorageLevel
+from pyspark import RDD, Broadcast, SparkContext, StorageLevel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pricewright.ml.blocks import cell_lists, flat_cells, to_blocks
 from pricewright.ml.encoder import nonzero_slots
 from pricewright.ml.forest_model import forest_model
 from pricewright.operators.ordering import with_running_totals
-from pricewright.session import checkpoint
+from pricewright.session import checkpoint, concurrently
 
 # A task has room for all 2**depth nodes of every tree.
 MAX_DEPTH = 12
@@ -72,40 +72,106 @@ def grow_forest(
     ``settings`` gives the label, the number and depth of trees, the seed, whether to resample, and
     whether a node tries 'all' slots. The draws depend on the seed and the layout of ``train``.
     """
+    size = settings.getNumTrees(), settings.getMaxDepth()
+    ((plan, moments),) = _grow(settings, [size], train, rows, slots)
+    splits = [(level // BINS, plan.thresholds.ravel()[level]) for level in plan.levels]
+    return forest_model(train.sparkSession, settings, slots, splits, moments)
+
+
+def forest_errors(
+    settings: RandomForestRegressor,
+    sizes: Sequence[tuple[int, int]],
+    train: DataFrame,
+    rows: int,
+    slots: int,
+    test: DataFrame,
+    ends: Sequence[float],
+) -> list[float]:
+    """Return the RMSE on ``test`` of the forest for each number and depth of trees in ``sizes``.
+
+    They are the forests of ``grow_forest``, with predictions kept between the two ``ends``. One
+    pass over blocks of the test rows scores them all.
+    """
     context = train.sparkSession.sparkContext
-    plan = Plan(
-        settings.getNumTrees(),
+    grown = _grow(settings, sizes, train, rows, slots)
+    forests = [
+        (_share(context, plan), context.broadcast(total / np.maximum(weight, 1)))
+        for plan, (_, weight, total, _) in grown
+    ]
+    unweighted = grown[0][0]._replace(trees=0)
+    blocks = _blocks(test, settings.getLabelCol(), test.count(), unweighted)
+    count, *squares = blocks.map(partial(_squared_errors, forests, ends)).reduce(np.add)
+    return np.sqrt(np.divide(squares, count)).tolist()
+
+
+def _grow(
+    settings: RandomForestRegressor,
+    sizes: Sequence[tuple[int, int]],
+    train: DataFrame,
+    rows: int,
+    slots: int,
+) -> list[tuple[Plan, np.ndarray]]:
+    """Return the levels and the moments of the last nodes, for each number and depth of trees.
+
+    The rows are binned and packed once. No draw depends on the depth allowed, so a shallow forest
+    is the upper levels of a deeper one with as many trees, and those levels are grown once too.
+    """
+    # Sorting lets the greatest depth for each number of trees come last.
+    deepest = dict(sorted(sizes))
+    start = Plan(
+        max(deepest),
         {"auto": -(-slots // 3), "all": slots}[settings.getFeatureSubsetStrategy()],
         settings.getBootstrap(),
         settings.getSeed(),
         *_find_bins(train, rows, slots),
     )
+    blocks = _blocks(train, settings.getLabelCol(), rows, start)
+
+    def with_moments(plan: Plan) -> tuple[Plan, np.ndarray]:
+        shared = _share(blocks.context, plan)
+        leaves = blocks.flatMap(partial(_leaf_moments, shared)).reduceByKey(np.add).collectAsMap()
+        return plan, np.stack([leaves[tree] for tree in range(plan.trees)], axis=1)
+
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        levels = {
+            trees: _grow_levels(blocks, start._replace(trees=trees), depth)
+            for trees, depth in deepest.items()
+        }
+        return [
+            with_moments(start._replace(trees=trees, levels=levels[trees][:depth]))
+            for trees, depth in sizes
+        ]
+    finally:
+        blocks.unpersist()
+
+
+def _blocks(examples: DataFrame, label: str, rows: int, plan: Plan) -> RDD:
+    """Deal ``rows`` examples out to blocks of bounded size, in the bins of ``plan``."""
     tasks = max(MIN_BLOCKS, -(-rows // ROWS_PER_BLOCK))
-    numbered = train.select(
+    numbered = examples.select(
         F.monotonically_increasing_id().alias("row_no"),
-        F.col(settings.getLabelCol()).cast("double").alias("label"),
+        F.col(label).cast("double").alias("label"),
         *cell_lists(),
     )
     placed = numbered.repartition(tasks, "row_no").sortWithinPartitions("row_no")
-    shared = _share(context, plan)
-    blocks = to_blocks(placed, partial(_pack, shared)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for depth in range(settings.getMaxDepth()):
-            sums = blocks.flatMap(partial(_bin_sums, shared, tasks * NODE_GROUPS_PER_BLOCK))
-            chosen = sums.groupByKey(tasks).values().map(partial(_best_splits, shared))
-            level = np.full(plan.trees << depth, NO_SPLIT)
-            for nodes, splits in chosen.collect():
-                level[nodes] = splits
-            if (level == NO_SPLIT).all():
-                break
-            plan = plan._replace(levels=(*plan.levels, level.reshape(plan.trees, -1)))
-            shared = _share(context, plan)
-        leaves = blocks.flatMap(partial(_leaf_moments, shared)).reduceByKey(np.add).collectAsMap()
-    finally:
-        blocks.unpersist()
-    splits = [(level // BINS, plan.thresholds.ravel()[level]) for level in plan.levels]
-    moments = np.stack([leaves[tree] for tree in range(plan.trees)], axis=1)
-    return forest_model(train.sparkSession, settings, slots, splits, moments)
+    return to_blocks(placed, partial(_pack, _share(examples.sparkSession.sparkContext, plan)))
+
+
+def _grow_levels(blocks: RDD, plan: Plan, max_depth: int) -> tuple[np.ndarray, ...]:
+    """Choose the splits level by level, until ``max_depth`` or until no node gains by one."""
+    tasks = blocks.getNumPartitions()
+    for depth in range(max_depth):
+        shared = _share(blocks.context, plan)
+        sums = blocks.flatMap(partial(_bin_sums, shared, tasks * NODE_GROUPS_PER_BLOCK))
+        chosen = sums.groupByKey(tasks).values().map(partial(_best_splits, shared))
+        level = np.full(plan.trees << depth, NO_SPLIT)
+        for nodes, splits in chosen.collect():
+            level[nodes] = splits
+        if (level == NO_SPLIT).all():
+            break
+        plan = plan._replace(levels=(*plan.levels, level.reshape(plan.trees, -1)))
+    return plan.levels
 
 
 def _share(context: SparkContext, plan: Plan) -> Broadcast:
@@ -210,7 +276,7 @@ def _bin_sums(shared: Broadcast, groups: int, block: Block) -> Iterator[tuple[in
         left_out = (block.weights[tree] == 0) * narrow(unsampled)
         reached[tree] = np.maximum(nodes + narrow(tree << depth), left_out)
     reached = reached.T.copy()
-    weights = block.weights.T.copy()
+    weights = block.weights[: plan.trees].T.copy()
 
     def summed(cell: int, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         sums, asks = np.zeros(unsampled, complex), np.zeros(unsampled + 1, bool)
@@ -277,3 +343,14 @@ def _leaf_moments(shared: Broadcast, block: Block) -> Iterator[tuple[int, np.nda
         nodes, weights = reached.astype(np.intp), block.weights[tree].astype(float)
         terms = (weights > 0, weights, weights * labels, weights * squares)
         yield tree, np.array([np.bincount(nodes, term, 2 ** len(plan.levels)) for term in terms])
+
+
+def _squared_errors(
+    forests: Sequence[tuple[Broadcast, Broadcast]], ends: Sequence[float], block: Block
+) -> np.ndarray:
+    """Count a block's rows, and sum their squared errors for each plan and its leaves' means."""
+    sums = [len(block.labels)]
+    for plan, means in forests:
+        votes = sum(map(np.take, means.value, _reached_nodes(plan.value, block)))
+        sums.append(np.square(np.clip(votes / plan.value.trees, *ends) - block.labels).sum())
+    return np.array(sums)

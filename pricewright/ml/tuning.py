@@ -1,12 +1,11 @@
 """Cross-validation that reports every fold and gives all candidates the same folds."""
 
 from collections.abc import Hashable, Mapping
-from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from pricewright.ml.metrics import rmse
+from pricewright.ml.regressors import trial_errors
 from pricewright.operators.sampling import random_part
 from pricewright.session import concurrently
 
@@ -24,11 +23,9 @@ def cross_validate(
     if train.select(fold).distinct().count() < folds:
         raise ValueError(f"too few rows to fill {folds} folds")
 
-    def evaluate(trial: tuple[Hashable, int]) -> float:
-        name, left_out = trial
-        model = candidates[name].copy().fit(train.where(fold != left_out))
-        return model.transform(train.where(fold == left_out)).agg(rmse(label)).first()[0]
+    def evaluate(left_out: int) -> list[float]:
+        rest, test = train.where(fold != left_out), train.where(fold == left_out)
+        return trial_errors(list(candidates.values()), rest, test, label)
 
-    trials = list(product(candidates, range(folds)))
-    errors = dict(zip(trials, concurrently(train.sparkSession, evaluate, trials)))
-    return {name: [errors[name, left_out] for left_out in range(folds)] for name in candidates}
+    errors = concurrently(train.sparkSession, evaluate, range(folds))
+    return {name: per_fold for name, *per_fold in zip(candidates, *errors)}

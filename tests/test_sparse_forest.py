@@ -2,9 +2,11 @@
 
 import tracemalloc
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -12,6 +14,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pricewright.ml import regressors, sparse_forest, training
 from pricewright.ml.metrics import rmse
 from pricewright.ml.sparse_forest import grow_forest
+from pricewright.ml.tuning import cross_validate
+from pricewright.operators.sampling import random_part
 from pricewright.session import checkpoint, small_table
 
 ROWS, SLOTS = 4_000, 9
@@ -87,3 +91,19 @@ def test_rows_reach_deep_leaves_without_a_set_of_rows_per_node():
         tracemalloc.stop()
     assert (reached == expected).all()
     assert peak_bytes < rows * 2**depth / 8
+
+
+def test_candidates_share_their_work_and_err_as_if_fitted_alone(spark, monkeypatch):
+    monkeypatch.setattr(training, "PARTITION_BYTES", 1_000)
+    train = examples(spark, 1).selectExpr("features", "price", "xxhash64(price) AS id")
+    forests = {size: regressors.forest("price", *size) for size in [(5, 3), (2, 2), (5, 1)]}
+    packs, levels = Mock(wraps=sparse_forest.to_blocks), Mock(wraps=RDD.groupByKey)
+    monkeypatch.setattr(sparse_forest, "to_blocks", packs)
+    monkeypatch.setattr(RDD, "groupByKey", lambda *args: levels(*args))
+    errors = cross_validate(forests, train, "id", "price", seed=1, folds=2)
+    assert (packs.call_count, levels.call_count) == (2, 2 * (3 + 2))
+
+    fold = random_part({0: 1, 1: 1}, ["id"], 1, "fold")
+    for size, forest in forests.items():
+        alone = forest.fit(train.where(fold == 0)).transform(train.where(fold == 1))
+        assert errors[size][1] == pytest.approx(alone.agg(rmse("price")).first()[0], rel=1e-12)
