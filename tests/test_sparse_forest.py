@@ -101,7 +101,8 @@ def test_candidates_share_their_work_and_err_as_if_fitted_alone(spark, monkeypat
     monkeypatch.setattr(sparse_forest, "to_blocks", packs)
     monkeypatch.setattr(RDD, "groupByKey", lambda *args: levels(*args))
     errors = cross_validate(forests, train, "id", "price", seed=1, folds=2)
-    assert (packs.call_count, levels.call_count) == (2, 2 * (3 + 2))
+    # Each fold packs its training rows once and its left-out rows once.
+    assert (packs.call_count, levels.call_count) == (2 * 2, 2 * (3 + 2))
 
     fold = random_part({0: 1, 1: 1}, ["id"], 1, "fold")
     for size, forest in forests.items():
