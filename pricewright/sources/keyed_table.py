Drop the second state store of stream_daily_prices

Symptom: stream_daily_prices took 972 CPU seconds per input GB on 1.6 million quotes.
Evidence: Every daily record was kept twice, in the table and in RocksDB. The stage that looked it up, saved it and sorted it three times used 16 s of JVM CPU.
Fix: Each batch is aggregated once and upserted, and the table combines the records of a card and day when it is read or compacted. The stored layout changes, so an existing stream needs a new output folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 565 -> 472 s, shuffle 0.86 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 107 -> 36 MB; at 6 GB of input CPU 2032 -> 1398 s, shuffle 5.10 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 226 -> 75 MB; with hot keys, at 1 GB of input CPU 537 -> 440 s, shuffle 0.76 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 105 -> 36 MB.

@@ -24,6 +24,9 @@ class KeyedTable:
     The row with the greatest ``order`` columns wins, and among equals the one written last. So
     repeating an upsert changes nothing, and a late old row never replaces a newer one.
 
+    A table of summaries has ``merge`` instead: an aggregate for each column but the keys. An upsert
+    is then added to the stored row, so it must not be repeated; see ``last_commit``.
+
     An upsert writes only its own rows to a new subfolder, which counts once Spark has marked it
     complete. Keys are hashed into ``buckets``, a number that must never change. Once a bucket has
     ``MAX_COMMITS`` commits, the next upsert to it writes a snapshot of the buckets it touches,
@@ -35,11 +38,16 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str] = ()
     buckets: int = 1
+    merge: Sequence[Column] = ()
 
     def exists(self) -> bool:
         """Tell whether any upsert has completed."""
         return any(map(self._is_complete, self._commits()))
 
+    def last_commit(self) -> int:
+        """Return the number of the last upsert that completed, or -1 if none has."""
+        return next((int(commit[1]) for commit in self._commits() if self._is_complete(commit)), -1)
+
     def read(
         self, *columns: str, schema: str | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
@@ -58,12 +66,16 @@ class KeyedTable:
             rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
         if len(parts) > 1:
             needed = dict.fromkeys([*self.keys, *self.order, COMMIT, *columns])
-            rows = latest_per_key(rows.select(*needed), self.keys, [*self.order, COMMIT])
+            rows = self._one_per_key(rows if self.merge else rows.select(*needed))
         return rows.select(*columns)
 
-    def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
-        """Insert or replace rows. ``unique`` promises one row per key, which saves a shuffle."""
-        number = max((int(commit[1]) + 1 for commit in self._commits()), default=0)
+    def upsert(self, rows: DataFrame, *, unique: bool = False, number: int | None = None) -> None:
+        """Insert or update rows. ``unique`` promises one row per key, which saves a shuffle.
+
+        The commit takes the next free number, unless it is given one above ``last_commit``.
+        """
+        if number is None:
+            number = max((int(commit[1]) + 1 for commit in self._commits()), default=0)
         touched = self._live_parts(rows)
         compact = any(len(parts) >= MAX_COMMITS for parts in touched)
         rows = rows.withColumn(COMMIT, F.lit(number))
@@ -71,7 +83,7 @@ class KeyedTable:
             stored = self.spark.read.parquet(*sum(touched, []), mergeSchema=True)
             rows = rows.unionByName(stored, allowMissingColumns=True)
         if compact or not unique:
-            rows = latest_per_key(rows, self.keys, [*self.order, COMMIT])
+            rows = self._one_per_key(rows)
         writer = rows.write
         if self.buckets > 1:
             rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
@@ -80,6 +92,11 @@ class KeyedTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}")
 
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self.merge:
+            return rows.groupBy(*self.keys).agg(*self.merge, F.max(COMMIT).alias(COMMIT))
+        return latest_per_key(rows, self.keys, [*self.order, COMMIT])
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), self.buckets)
 

@@ -83,23 +83,44 @@ def stream_price_completeness(
 
 
 def track_daily_prices(quotes: DataFrame, output: str) -> DataFrame:
-    """Keep a record per card and day in ``<output>/daily_prices``, which late quotes correct."""
-    in_time_order = F.struct(*cards.QUOTE_ORDER)
-    days = (
-        drop_repeats(cards.usable_quotes(quotes), "quote_id")
-        .groupBy("card_id", _quote_day())
-        .agg(
-            F.count("*").alias("quotes"),
-            F.min_by("price", in_time_order).alias("first_price"),
-            F.max_by("price", in_time_order).alias("last_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.avg("price").alias("mean_price"),
-        )
-    )
+    """Keep a record per card and day in ``<output>/daily_prices``, which late quotes correct.
+
+    A stored record holds all that is needed to add quotes to it, so the stream's only state is the
+    ids that it has seen.
+    """
     keys = ["card_id", "quote_day"]
-    sinks.drain(quotes.sparkSession, sinks.upserting(days, output, "daily_prices", keys))
-    return sinks.upserted(days, output, "daily_prices", keys)
+    merge = [
+        F.sum("quotes").alias("quotes"),
+        F.min("first_quote").alias("first_quote"),
+        F.max("last_quote").alias("last_quote"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("price_sum").alias("price_sum"),
+    ]
+    once = drop_repeats(cards.usable_quotes(quotes), "quote_id")
+    writer = sinks.upserting(once, output, "daily_prices", keys, merge, _daily_records)
+    sinks.drain(quotes.sparkSession, writer)
+    return sinks.upserted(_daily_records(once), output, "daily_prices", keys, merge).select(
+        *keys,
+        "quotes",
+        F.col("first_quote.price").alias("first_price"),
+        F.col("last_quote.price").alias("last_price"),
+        "min_price",
+        "max_price",
+        (F.col("price_sum") / F.col("quotes")).alias("mean_price"),
+    )
+
+
+def _daily_records(quotes: DataFrame) -> DataFrame:
+    in_time_order = F.struct(*cards.QUOTE_ORDER, "price")
+    return quotes.groupBy("card_id", _quote_day()).agg(
+        F.count("*").alias("quotes"),
+        F.min(in_time_order).alias("first_quote"),
+        F.max(in_time_order).alias("last_quote"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("price").alias("price_sum"),
+    )
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,16 +30,37 @@ def appended(rows: DataFrame, output: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
-def upserting(groups: DataFrame, output: str, name: str, keys: Sequence[str]) -> DataStreamWriter:
-    """Upsert the groups of a streaming aggregate that a batch changes into ``<output>/<name>``."""
-    table = KeyedTable(groups.sparkSession, f"{output}/{name}", keys)
-    return each_batch(groups, output, name, lambda batch, _: table.upsert(batch, unique=True))
+def upserting(
+    rows: DataFrame,
+    output: str,
+    name: str,
+    keys: Sequence[str],
+    merge: Sequence[Column],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Upsert a summary of each batch, one row per key, into ``<output>/<name>``, exactly once.
+
+    The table combines a key's summaries with the aggregates ``merge``, so the stream keeps no state
+    for them.
+    """
+    table = KeyedTable(rows.sparkSession, f"{output}/{name}", keys, merge=merge)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.last_commit():
+            table.upsert(summarize(batch), unique=True, number=batch_id)
+        else:
+            # A replayed batch must still be read to its end, or the stream cannot save its state.
+            batch.write.format("noop").mode("append").save()
+
+    return each_batch(rows, output, name, store)
 
 
-def upserted(groups: DataFrame, output: str, name: str, keys: Sequence[str]) -> DataFrame:
-    """Read the table that ``upserting`` wrote, even if it has no rows yet."""
-    table = KeyedTable(groups.sparkSession, f"{output}/{name}", keys)
-    return table.read(schema=groups.schema.toDDL())
+def upserted(
+    groups: DataFrame, output: str, name: str, keys: Sequence[str], merge: Sequence[Column]
+) -> DataFrame:
+    """Read the table that ``upserting`` wrote. Until then it is empty, shaped like ``groups``."""
+    table = KeyedTable(groups.sparkSession, f"{output}/{name}", keys, merge=merge)
+    return table.read() if table.exists() else table.read(schema=groups.schema.toDDL())
 
 
 def each_batch(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -47,6 +48,17 @@ def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
     assert rows_of(table.read().groupBy("value").count()) == [("new", 1), ("old", 99)]
 
 
+def test_summaries_are_merged_across_snapshots(spark, table):
+    sums, expected = replace(table, order=(), merge=[F.sum("amount").alias("amount")]), Counter()
+    for commit in range(5):
+        batch = [(None, 1), (commit % 2, 2), (commit % 2, 3), (commit, 4)]
+        sums.upsert(small_table(spark, batch, "key int, amount bigint"))
+        for key, amount in batch:
+            expected[key] += amount
+        assert dict(rows_of(sums.read())) == expected
+        assert sums.last_commit() == commit
+
+
 def test_a_table_that_was_never_written(table):
     assert not table.exists()
     assert table.read(schema=SCHEMA).isEmpty()

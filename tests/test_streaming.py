@@ -12,7 +12,7 @@ from pricewright.plans.forest import price_creatures
 from pricewright.sources.tables import read_table
 from pricewright.streaming import dumps, dumps_sql, quotes, quotes_sql, updates, updates_sql
 from tests import awkward_tables
-from tests.support import add_rows, assert_matches_sql, card, quote, rows_of, update
+from tests.support import add_rows, assert_matches_sql, card, executed_plans, quote, rows_of, update
 
 STREAMS = {
     dumps.stream_dump_ingest: ("dump_lines", dumps_sql.INGESTED_ROWS),
@@ -92,6 +92,42 @@ def test_one_stream_sets_each_late_quote_aside_once_despite_replays(spark, tmp_p
     )
 
 
+def test_daily_prices_keep_no_state_but_the_quote_ids(spark, awkward_dir, tmp_path):
+    quotes.stream_daily_prices(spark, awkward_dir, str(tmp_path))
+    state = spark.read.format("state-metadata").load(f"{tmp_path}/progress/daily_prices")
+    assert rows_of(state, "operatorName") == [("dedupe",)]
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_daily_prices_with_null_keys_ties_repeats_and_empty_batches(spark, tmp_path):
+    undated = {"quoted_at": None}
+    first = [quote(5, 1, 9, "5"), quote(6, None, 9, "6"), quote(7, 1, 0, "7") | undated]
+    batches = [
+        [quote(0, 1, 0, "n/a")],
+        first + first,
+        [quote(4, 1, 9, "8"), quote(3, None, 2, "3"), quote(2, 1, 0, "9") | undated],
+        [],
+        [*first, quote(None, 1, 9, "2"), quote(1, 1, 23, "4"), quote(8, 2, 24, "1")],
+    ]
+    for batch in batches:
+        data_dir = add_rows(tmp_path / "data", price_quotes=batch)
+        result = quotes.stream_daily_prices(spark, data_dir, str(tmp_path / "output"))
+    ties_with_null_first = f"SET default_null_order = 'nulls_first'; {quotes_sql.DAILY_PRICES}"
+    assert_matches_sql(result, data_dir, ties_with_null_first)
+
+
+def test_a_batch_whose_daily_records_were_cut_off_is_stored_again(spark, tmp_path):
+    output = tmp_path / "output"
+    for at in range(2):
+        data_dir = add_rows(tmp_path / "data", price_quotes=[quote(at, 1, at, str(at + 1))])
+        quotes.stream_daily_prices(spark, data_dir, str(output))
+    max(output.glob("daily_prices/*/_SUCCESS")).unlink()
+    for confirmation in output.glob("progress/*/commits/*1*"):
+        confirmation.unlink()
+    resumed = quotes.stream_daily_prices(spark, data_dir, str(output))
+    assert rows_of(resumed, "quotes", "first_price", "last_price") == [(2, 1.0, 2.0)]
+
+
 def test_resumed_streams_keep_their_model_when_the_catalog_changes(spark, tmp_path):
     for at, eur in enumerate(["1", "9"]):
         data_dir = add_rows(
