@@ -11,12 +11,12 @@ from pricewright.functions.numbers import percent
 from pricewright.operators.joins import lookup_join
 from pricewright.operators.profiling import field_gaps
 from pricewright.plans.baseline import with_baseline
-from pricewright.session import checkpoint, new_folder
+from pricewright.session import checkpoint, new_folder, settings
 from pricewright.sources.folders import write_once
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import sinks
-from pricewright.streaming.repeats import drop_repeats
+from pricewright.streaming.repeats import FIXED_WIDTH_EVENTS, drop_repeats
 
 LATE_AFTER = timedelta(hours=24)
 DAILY_GAPS = (
@@ -88,6 +88,7 @@ def track_daily_prices(quotes: DataFrame, output: str) -> DataFrame:
     A stored record holds all that is needed to add quotes to it, so the stream's only state is the
     ids that it has seen.
     """
+    spark = quotes.sparkSession
     keys = ["card_id", "quote_day"]
     merge = [
         F.sum("quotes").alias("quotes"),
@@ -99,7 +100,8 @@ def track_daily_prices(quotes: DataFrame, output: str) -> DataFrame:
     ]
     once = drop_repeats(cards.usable_quotes(quotes), "quote_id")
     writer = sinks.upserting(once, output, "daily_prices", keys, merge, _daily_records)
-    sinks.drain(quotes.sparkSession, writer)
+    with settings(spark, FIXED_WIDTH_EVENTS):
+        sinks.drain(spark, writer)
     return sinks.upserted(_daily_records(once), output, "daily_prices", keys, merge).select(
         *keys,
         "quotes",
@@ -152,7 +154,8 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
         sinks.add_to_totals(totals, sums, batch_id)
 
     once = drop_repeats(cards.usable_quotes(quotes), "quote_id")
-    sinks.drain(spark, sinks.each_batch(once, output, "window_errors", store))
+    with settings(spark, FIXED_WIDTH_EVENTS):
+        sinks.drain(spark, sinks.each_batch(once, output, "window_errors", store))
     return totals.read(schema=WINDOW_ERRORS).select(
         "window_start",
         "quotes",

@@ -6,6 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Settings for ``drop_repeats`` on events of fixed width, whose batches are bounded by their rows.
+# Under any byte limit but the largest, Spark measures all of a batch's buffers after every row.
+FIXED_WIDTH_EVENTS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+
 
 def drop_repeats(events: DataFrame, key: str) -> DataFrame:
     """Keep the first event of each key. No watermark is set, as it would drop late events.

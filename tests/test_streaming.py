@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricewright import cards
 from pricewright.plans import dumps_sql as batch_dumps_sql
 from pricewright.plans.forest import price_creatures
+from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.tables import read_table
 from pricewright.streaming import dumps, dumps_sql, quotes, quotes_sql, updates, updates_sql
 from tests import awkward_tables
@@ -128,6 +129,24 @@ def test_a_batch_whose_daily_records_were_cut_off_is_stored_again(spark, tmp_pat
     assert rows_of(resumed, "quotes", "first_price", "last_price") == [(2, 1.0, 2.0)]
 
 
+@pytest.mark.parametrize("stream", [quotes.stream_daily_prices, quotes.stream_error_monitor])
+def test_arrow_batches_of_quotes_are_bounded_by_rows_alone(spark, awkward_dir, monkeypatch, stream):
+    def limits(session):
+        names = [f"spark.sql.execution.arrow.max{unit}PerBatch" for unit in ("Records", "Bytes")]
+        return [session.conf.get(name) for name in names]
+
+    of_caller, of_batches, upsert = limits(spark), [], KeyedTable.upsert
+
+    def watched(table, rows, **options):
+        of_batches.append(limits(rows.sparkSession))
+        upsert(table, rows, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    assert_matches_sql(stream(spark, awkward_dir), awkward_dir, STREAMS[stream][1])
+    assert of_batches == [["10000", str(2**31 - 1)]]
+    assert limits(spark) == of_caller
+
+
 def test_resumed_streams_keep_their_model_when_the_catalog_changes(spark, tmp_path):
     for at, eur in enumerate(["1", "9"]):
         data_dir = add_rows(
