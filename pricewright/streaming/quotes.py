@@ -141,9 +141,11 @@ def track_prediction_errors(quotes: DataFrame, predictions: DataFrame, output: s
 
     def store(batch: DataFrame, batch_id: int) -> None:
         error, day = F.col("prediction") - F.col("price"), F.col("quote_day")
-        batch = checkpoint(batch)
+        # The batch is read several times. Without the id that it is partitioned by, it is smaller,
+        # and Spark can tell that its scans are alike and reuse their shuffles.
+        batch = checkpoint(batch.select("card_id", _quote_day(), "price"))
         quoted = predictions.join(batch.select("card_id").distinct(), "card_id", "left_semi")
-        days = lookup_join(batch, quoted, "card_id").groupBy(_quote_day()).agg(
+        days = lookup_join(batch, quoted, "card_id").groupBy("quote_day").agg(
             F.count("*").alias("quotes"),
             F.sum(error * error).alias("squared_error"),
             F.sum(F.abs(error)).alias("absolute_error"),

@@ -147,6 +147,34 @@ def test_arrow_batches_of_quotes_are_bounded_by_rows_alone(spark, awkward_dir, m
     assert limits(spark) == of_caller
 
 
+@pytest.fixture
+def predictions_are_shuffled(monkeypatch, small_groups_are_heavy):
+    """Treat the predictions as too large to broadcast, and a busy card as a hot key."""
+    monkeypatch.setattr(quotes, "lookup_join", partial(quotes.lookup_join, max_broadcast_bytes=0))
+
+
+@pytest.mark.usefixtures("predictions_are_shuffled")
+def test_the_error_monitor_finds_hot_cards_from_one_shuffle(spark, awkward_dir):
+    with executed_plans(spark) as plans:
+        errors = quotes.stream_error_monitor(spark, awkward_dir)
+    (search,) = [plan for plan in plans if "_size" in plan]
+    assert "ReusedExchange" in search and "ReusedSubquery" in search
+    assert "quote_id" not in search
+    assert_matches_sql(errors, awkward_dir, quotes_sql.WEEKLY_ERRORS)
+
+
+@pytest.mark.usefixtures("predictions_are_shuffled")
+def test_the_error_monitor_with_null_keys_repeats_and_empty_batches(spark, tmp_path):
+    counted = [quote(1, 1, 0, "2"), quote(None, 1, 23, "4")]
+    unmatched = [quote(2, None, 0, "9"), quote(3, 2, 0, "9"), quote(4, 1, 0, None)]
+    undated = quote(5, 1, 0, "9") | {"quoted_at": None}
+    data_dir = add_rows(tmp_path / "data", cards=[card(1, eur="1")])
+    for batch in ([], [*counted, *counted, *unmatched, undated], counted):
+        add_rows(data_dir, price_quotes=batch)
+        errors = quotes.stream_error_monitor(spark, data_dir, str(tmp_path / "output"))
+    assert rows_of(errors, "quotes", "rmse", "mae") == [(2, 5**0.5, 2.0)] * quotes.WINDOW_DAYS
+
+
 def test_resumed_streams_keep_their_model_when_the_catalog_changes(spark, tmp_path):
     for at, eur in enumerate(["1", "9"]):
         data_dir = add_rows(
