Stop shuffling whole records in dump_load_job

Symptom: dump_load_job wrote and read 84 MB of shuffle for 21 MB of input.
Evidence: 78 MB of it was every parsed record, sorted and sent by card id only to drop the few superseded ones.
Fix: Records are staged as Parquet, bucketed by the partition that parsed them. The newest line is chosen from ids and times, and only its address is sent back; no broadcast is added. The staged table is listed in the session's catalog while the load runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 316 -> 337 s, shuffle 0.85 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.53 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 243 -> 75 MB; at 6 GB of input CPU 1021 -> 999 s, shuffle 5.15 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 3.17 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 654 -> 268 MB; with hot keys, at 1 GB of input CPU 330 -> 332 s, shuffle 0.85 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.53 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 243 -> 75 MB.

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import field
+from pricewright.operators.history import latest_per_key
 from pricewright.schemas import RECORD_TYPES, record_schema, with_numeric_cost
 from pricewright.session import checkpoint, concurrently, new_folder, spread
 from pricewright.sources import json_dumps
 from pricewright.sources.json_schema import discover_schema, path_counts
 from pricewright.sources.keyed_table import KeyedTable
 from pricewright.sources.reports import write_report, write_reports
+from pricewright.sources.staging import ADDRESS, rows_at, staged
 from pricewright.sources.tables import read_table
 
 # What is known of a record before its schema is discovered. A face may have any fields.
@@ -100,6 +102,8 @@ def load_dump(lines: DataFrame, output: str) -> DataFrame:
     A line is 'framing', 'malformed', 'invalid' for lack of an integer id or a rarity, 'superseded'
     by a newer line about its card, or 'loaded'. Lines may come in any order, over any number of
     runs and more than once: both tables end up the same.
+
+    Each card's newest line is chosen from ids and times alone, so the records are not shuffled.
     """
     spark = lines.sparkSession
     kind = F.col("line_kind")
@@ -107,20 +111,27 @@ def load_dump(lines: DataFrame, output: str) -> DataFrame:
     reason = F.when(kind != "record", kind).when(lacks_field, "invalid")
     is_valid = F.col("reason").isNull()
     records = json_dumps.parse_records(json_dumps.classify_lines(lines), record_schema())
-    parsed = checkpoint(
+    table, origin = loaded_cards(spark, output), [*LINE_ORDER, "line_no"]
+    parsed = (
         with_numeric_cost(records)
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(~is_valid, F.col("line_text")))
+        .select(*RECORD_TYPES, *origin, "line_text", "reason")
     )
 
-    table, origin = loaded_cards(spark, output), [*LINE_ORDER, "line_no"]
-    accepted = parsed.where(is_valid).select(*RECORD_TYPES, *origin)
-    rejected = parsed.where(F.col("reason") != "framing").select(*origin, "line_text", "reason")
-    writes = [(table, accepted), (quarantined_lines(spark, output), rejected)]
-    concurrently(spark, lambda write: KeyedTable.upsert(*write), writes)
+    with staged(parsed) as stored:
+        checked = checkpoint(stored.select(*ADDRESS, "id", *LINE_ORDER, "reason"))
+        newest = latest_per_key(checked.where(is_valid).drop("reason"), ["id"], LINE_ORDER)
+        accepted = rows_at(stored, newest).select(*RECORD_TYPES, *origin)
+        rejected = stored.where(F.col("reason") != "framing").select(*origin, "line_text", "reason")
+        writes = [
+            lambda: table.upsert(accepted, unique=True),
+            lambda: quarantined_lines(spark, output).upsert(rejected),
+        ]
+        concurrently(spark, lambda write: write(), writes)
 
     winners = table.read(*LINE_ORDER).withColumn("verdict", F.lit("loaded"))
-    return parsed.join(winners, list(LINE_ORDER), "left").select(
+    return checked.join(winners, list(LINE_ORDER), "left").select(
         "file_name",
         "line_id",
         F.coalesce("reason", "verdict", F.lit("superseded")).alias("outcome"),

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 
@@ -165,6 +166,44 @@ def test_loading_is_the_same_in_any_order_and_when_repeated(spark, tmp_path):
     }
 
 
+def test_loading_does_not_shuffle_sort_or_broadcast_records(spark, tiny_dir, tmp_path):
+    lines, tables = read_table(spark, tiny_dir, "dump_lines"), spark.catalog.listTables()
+    with executed_plans(spark) as plans:
+        dumps.load_dump(lines, str(tmp_path))
+    moved = re.findall(r"\) (?:Exchange|Sort)\b.*\nInput.*", "".join(plans))
+    assert moved and not any("oracle_text" in step for step in moved)
+    assert "BroadcastExchange" not in "".join(plans)
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_loading_copies_null_keys_and_empty_dumps(spark, tmp_path):
+    def record(line_id, card_id, name, **columns):
+        return line(line_id, json.dumps(card(card_id, name=name))) | columns
+
+    busy = [record(at, 1, f"version {at}") for at in range(10, 40)]
+    odd = [
+        record(1, 2, "dated", file_name=None),
+        record(2, 2, "undated", fetched_at=None),
+        *[record(3, 3, "copied"), line(4, None), line(5, '{"id":null,"rarity":"rare"}')] * 2,
+    ]
+    output = str(tmp_path / "out")
+    for at, batch in enumerate([[], busy + odd, [], busy + odd]):
+        data_dir = add_rows(tmp_path / str(at), dump_lines=batch)
+        outcomes = sorted(rows_of(dumps.dump_load_job(spark, data_dir, output)))
+        assert len(outcomes) == len(batch)
+    assert [row for row in outcomes if row[1] != "superseded"] == [
+        *[(3, "loaded", 3)] * 2,
+        *[(4, "framing", None)] * 2,
+        *[(5, "invalid", None)] * 2,
+        (39, "loaded", 1),
+    ]
+    newest = [(1, "version 39"), (2, "dated"), (3, "copied")]
+    commits = [spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("out/cards/*"))]
+    assert [rows_of(commit, "id", "name") for commit in commits] == [[], newest, [], newest]
+    assert rows_of(dumps.quarantined_lines(spark, output).read("line_id")) == [(5,)]
+
+
 def test_loading_a_folder_prefers_the_newer_file(spark, tmp_path):
     texts = {name: json.dumps(card(1, name=name)) for name in ("new", "old")}
     folder = write_files(tmp_path / "dumps", **texts)
